@@ -47,6 +47,11 @@ def epoch_seconds(column: str) -> Column:
     return time_bucket(column, 1)
 
 
+def seconds_until(now: datetime, column: str) -> Column:
+    """Whole seconds from a time to `now`, cut towards zero."""
+    return (moment(now) - F.col(column)).cast("bigint")
+
+
 def days_before(origin: datetime, column: str) -> Column:
     """0 for the 24 hours up to and including `origin`, 1 for those before, and negative for later times."""
     return time_bucket(f"{EPOCH} + (TIMESTAMP_NTZ'{origin}' - {column})", SECONDS_PER_DAY)

@@ -48,14 +48,17 @@ def stars(vote: Column) -> Column:
     return F.repeat(F.lit(STAR), vote)
 
 
-def age_text(seconds: Column) -> Column:
-    """'45s', '12m' or '17h'; halves round to even."""
+def age_unit(seconds: Column) -> Column:
+    """The unit in which an age is told."""
+    return F.when(seconds < 60, "seconds").when(seconds < 3600, "minutes").when(seconds >= 3600, "hours")
+
 
-    def counted(length: int, unit: str) -> Column:
-        return F.concat(F.bround(seconds / length).cast("bigint"), F.lit(unit))
+def age_amount(seconds: Column) -> Column:
+    """An age in whole numbers of its unit; halves round to even."""
+    length = F.when(seconds < 60, 1).when(seconds < 3600, 60).otherwise(3600)
+    return F.bround(seconds / length).cast("bigint")
 
-    return (
-        F.when(seconds < 60, counted(1, "s"))
-        .when(seconds < 3600, counted(60, "m"))
-        .otherwise(counted(3600, "h"))
-    )
+
+def age_text(seconds: Column) -> Column:
+    """'45s', '12m' or '17h'."""
+    return F.concat(age_amount(seconds), F.substring(age_unit(seconds), 1, 1))

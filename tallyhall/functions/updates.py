@@ -51,6 +51,10 @@ def is_from_operator(settings: Settings) -> Column:
     return F.col("user_id").isin(*settings.operator_ids).eqNullSafe(True)
 
 
+def is_from_admin() -> Column:
+    return F.expr("(sender_status IN ('creator', 'administrator')) IS TRUE")
+
+
 def first_argument() -> Column:
     return F.expr("get(args, 0)")
 

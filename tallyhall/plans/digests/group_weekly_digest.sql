@@ -1,33 +1,16 @@
-WITH visible AS {{visible_groups}}, talk AS (
-    SELECT group_id, message_date > TIMESTAMP '2024-01-24' AS is_new, count(*) AS messages,
-           count(DISTINCT user_id) AS active,
-           rank() OVER (PARTITION BY lang, is_new ORDER BY count(*) DESC) AS messages_rank,
-           rank() OVER (PARTITION BY lang, is_new ORDER BY count(DISTINCT user_id) DESC) AS active_rank
-    FROM messages JOIN visible USING (group_id)
-    WHERE message_date >= TIMESTAMP '2024-01-17' GROUP BY group_id, lang, is_new
-), samples AS (
-    SELECT * FROM (SELECT *, unnest([false, true]) AS is_new FROM member_counts) JOIN visible USING (group_id)
-    WHERE is_new OR updated_date <= TIMESTAMP '2024-01-24'
-    QUALIFY row_number() OVER (PARTITION BY group_id, is_new ORDER BY updated_date DESC, amount DESC) = 1
-), size AS (
-    SELECT group_id, is_new, amount::BIGINT AS members,
-           rank() OVER (PARTITION BY lang, is_new ORDER BY amount DESC) AS members_rank
-    FROM samples
-), totals AS (
-    SELECT group_id, lang, is_new, count(*) AS votes, sum(vote) AS total,
-           sum(count(*)) OVER (PARTITION BY lang, is_new) AS n, sum(sum(vote)) OVER (PARTITION BY lang, is_new) AS s
-    FROM (SELECT *, unnest([false, true]) AS is_new FROM votes) JOIN visible USING (group_id)
-    WHERE is_new OR vote_date <= TIMESTAMP '2024-01-24' GROUP BY group_id, lang, is_new
-), rating AS (
-    SELECT group_id, is_new, votes, sign(total) * ((20 * abs(total) + votes) // (2 * votes)) / 10 AS average,
-           rank() OVER (PARTITION BY lang, is_new ORDER BY
-               CASE WHEN lang IS NOT NULL THEN (total * n + 10 * s) / ((votes + 10) * n) END DESC) AS votes_rank
-    FROM totals WHERE votes >= 10
-), periods AS (
-    SELECT group_id, lang, is_new, coalesce(COLUMNS(* EXCLUDE (group_id, lang, is_new)), 0)
-    FROM (SELECT group_id, lang, unnest([false, true]) AS is_new FROM chat_groups WHERE weekly_digest AND bot_inside)
-    LEFT JOIN talk USING (group_id, is_new) LEFT JOIN size USING (group_id, is_new)
-    LEFT JOIN rating USING (group_id, is_new)
+WITH periods AS (
+    SELECT group_id, g.lang, period = 'new' AS is_new, coalesce(max(average), 0) AS average,
+           coalesce(max(value) FILTER (measure = 'messages'), 0) AS messages,
+           coalesce(max(rank) FILTER (measure = 'messages'), 0) AS messages_rank,
+           coalesce(max(value) FILTER (measure = 'members'), 0) AS members,
+           coalesce(max(rank) FILTER (measure = 'members'), 0) AS members_rank,
+           coalesce(max(value) FILTER (measure = 'active'), 0) AS active,
+           coalesce(max(rank) FILTER (measure = 'active'), 0) AS active_rank,
+           coalesce(max(value) FILTER (measure = 'votes'), 0) AS votes,
+           coalesce(max(rank) FILTER (measure = 'votes'), 0) AS votes_rank
+    FROM (SELECT group_id, lang, unnest(['old', 'new']) AS period FROM chat_groups WHERE weekly_digest AND bot_inside) g
+    LEFT JOIN {{digest_standings}} USING (group_id, period)
+    GROUP BY group_id, g.lang, period
 )
 SELECT group_id, o.lang,
        o.messages AS messages_old, n.messages AS messages_new, n.messages - o.messages AS messages_diff,

@@ -1,12 +1,3 @@
-WITH parts AS (
-    SELECT *, coalesce(banned_until >= TIMESTAMP '2024-01-31', false) AS banned,
-           printf(coalesce(t['datetime'], ''), day(banned_until)::VARCHAR,
-                  coalesce(t['month_' || month(banned_until)], ''), year(banned_until)::VARCHAR,
-                  strftime(banned_until, '%H:%M:%S')) AS ending,
-           coalesce(replace(replace(replace(replace(replace(ban_reason,
-               '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#x27;'), t['no_reason'], '') AS reason
-    FROM chat_groups JOIN {{group_templates}} USING (group_id)
-)
-SELECT group_id, banned, CASE WHEN banned THEN banned_until END AS banned_until,
-       CASE WHEN banned THEN printf(coalesce(t['ban_notice'], ''), ending, reason) END AS notice
-FROM parts
+SELECT group_id, coalesce(banned_until >= TIMESTAMP '2024-01-31', false) AS banned,
+       CASE WHEN banned THEN banned_until END AS banned_until, CASE WHEN banned THEN notice END AS notice
+FROM {{ban_texts}}

@@ -3,6 +3,7 @@
 import tomllib
 from dataclasses import dataclass, fields
 from datetime import UTC, datetime
+from pathlib import Path
 
 
 class SettingsError(ValueError):
@@ -53,12 +54,12 @@ DEFAULTS = Settings()
 REQUIRED_IN_FILE = ("data_dir", "warehouse", "as_of")
 
 
-def parse_settings(text: str) -> tuple[str, Settings]:
-    """Read a TOML settings file's text into the input folder and the run's settings."""
+def load_settings(path: str) -> tuple[str, Settings]:
+    """Read a TOML settings file into the input folder and the run's settings."""
     try:
-        values = tomllib.loads(text)
-    except tomllib.TOMLDecodeError as error:
-        raise SettingsError(f"the settings are not valid TOML: {error}") from error
+        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise SettingsError(f"cannot read the settings: {error}") from error
     if missing := [name for name in REQUIRED_IN_FILE if not values.get(name)]:
         raise SettingsError(f"missing settings: {', '.join(missing)}")
     data_dir = values.pop("data_dir")
