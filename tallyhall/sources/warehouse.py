@@ -103,7 +103,8 @@ class Warehouse:
         expired = self._folders(table, [day for day in self.partitions(table) if day < last_day])
         divided = self._folders(table, [] if cutoff.time() == time.min else [last_day])
         is_old = F.col(table.layout.column) < moment(cutoff)
-        self._write(table, self._scan(table, divided).where(~is_old), expired | divided)
+        if expired or divided:
+            self._write(table, self._scan(table, divided).where(~is_old), expired | divided)
         return self._scan(table, expired | divided).where(is_old)
 
     def mark(self, job: str) -> str | None:

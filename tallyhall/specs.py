@@ -5,12 +5,20 @@ and serve as a second opinion in tests. One may build on another by writing {{NA
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
-PACKAGE = Path(__file__).parent
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+
+
+def spec_names() -> set[str]:
+    return set(_files())
 
 
 def spec(name: str) -> str:
     """The complete SQL text of NAME.sql."""
-    (path,) = PACKAGE.rglob(f"{name}.sql")
-    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{spec(used[1])})", path.read_text(encoding="utf-8"))
+    text = _files()[name].read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{spec(used[1])})", text)
