@@ -129,7 +129,8 @@ def _votes(draw: _Draw) -> list[tuple]:
 
 
 def _samples(draw: _Draw) -> list[tuple]:
-    rows = [(draw.choice(GROUPS[:36]), draw.choice([0, 7, 20, 40, 60, 1234567, -3]), draw.past()) for _ in range(200)]
+    sampled, amounts = GROUPS[:35] + GROUPS[-1:], [0, 7, 20, 40, 60, 1234567, -3]
+    rows = [(draw.choice(sampled), draw.choice(amounts), draw.past()) for _ in range(200)]
     return rows + [(group, amount + 1, at) for group, amount, at in rows[::6]]
 
 
