@@ -21,11 +21,6 @@ def is_from_public_group() -> Column:
     return is_from_group() & F.expr("group_username IS NOT NULL")
 
 
-def is_post() -> Column:
-    """An ordinary message in a public group; commands are never counted."""
-    return is_from_public_group() & F.expr("command IS NULL")
-
-
 def is_private() -> Column:
     return F.expr("chat_type = 'private' AND user_id IS NOT NULL")
 

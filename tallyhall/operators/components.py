@@ -4,19 +4,21 @@ After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 the logarithm of a component's size, not with the length of its chains, and no step adds edges.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.joins import lookup
-from tallyhall.session import materialize
+from tallyhall.session import materialize, materialize_step
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between ids `a` and `b`: each linked `node` and its `component`, the lowest id it can reach."""
     links = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links = materialize(links.distinct())
+    links, steps = materialize(links.distinct()), count(1)
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize_step(_small_star(_large_star(links)), next(steps))
     return links.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct()
 
 

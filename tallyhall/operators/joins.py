@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -11,12 +12,18 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
 
     Adaptive execution broadcasts `other` if it measures it small, and otherwise cuts a hot key's partition
     into many tasks. It declines to cut when a neighbouring aggregation or join shares the join's
-    partitioning, as happens whenever totals are joined back to their rows. Joining on a struct of the keys
-    gives the join a partitioning of its own.
+    partitioning, as happens whenever totals are joined back to their rows. Adding a hash of the keys to
+    the condition gives the join a partitioning of its own.
     """
-    packed = f"struct({', '.join(keys)}) AS _key"
+    if unlike := [key for key in keys if dict(rows.dtypes)[key] != dict(other.dtypes)[key]]:
+        raise TypeError(f"join keys must be of one type on both sides to hash alike: {unlike}")
+    hashed = f"xxhash64({', '.join(keys)})"
+    theirs = {f"_their_{key}": key for key in keys}
     values = [name for name in other.columns if name not in keys]
-    return rows.selectExpr("*", packed).join(other.selectExpr(packed, *values), "_key", how).drop("_key")
+    left = rows.selectExpr("*", f"{hashed} AS _hash")
+    right = other.selectExpr(f"{hashed} AS _their_hash", *(f"{key} AS {name}" for name, key in theirs.items()), *values)
+    same = " AND ".join(["_hash = _their_hash", *(f"{key} <=> {name}" for name, key in theirs.items())])
+    return left.join(right, F.expr(same), how).drop("_hash", "_their_hash", *theirs)
 
 
 def stacked(*frames: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.functions.updates import is_post
 from tallyhall.operators.joins import lookup
+from tallyhall.plans.ingest.flood import posts_of
 from tallyhall.session import materialize, materialize_keys
 from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.message_index import LOG_INDEX, MESSAGE_ID
@@ -21,7 +21,7 @@ def add_to_log(store: Warehouse, messages: DataFrame) -> None:
 
 def backfill_log(store: Warehouse, updates: DataFrame) -> DataFrame:
     """Log the first copy of each message, without flood checks or bans, and return each update's `effect`."""
-    posts = updates.where(is_post()).select("update_id", *MESSAGE_ID, "user_id", "message_date")
+    posts = posts_of(updates)
     firsts = materialize_keys(posts.groupBy(*MESSAGE_ID).agg(F.min("update_id").alias("first_id")))
     logged = LOG_INDEX.find(store, firsts).selectExpr(*MESSAGE_ID, "true AS logged")
     effects = materialize(

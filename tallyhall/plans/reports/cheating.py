@@ -9,7 +9,7 @@ from tallyhall.operators.joins import lookup, stacked
 from tallyhall.operators.ordered import look_back
 from tallyhall.operators.ranking import ranked
 from tallyhall.plans.boards.measures import MIN_VOTES, visible_groups
-from tallyhall.plans.ingest.flood import first_copies, with_verdict
+from tallyhall.plans.ingest.flood import first_copies, floods, posts_of
 from tallyhall.session import materialize, materialize_keys
 from tallyhall.settings import DEFAULTS, FloodCheck, Settings
 from tallyhall.sources.tables import CHAT_GROUPS, MEMBER_COUNTS, MESSAGE_UPDATES, MESSAGES, VOTES
@@ -24,14 +24,17 @@ MIN_JUMP_SHARE = 0.5
 
 def flood_gains(updates: DataFrame, groups: DataFrame, checks: Sequence[FloodCheck]) -> DataFrame:
     """Each group's messages and rank with floods counted and without."""
-    judged = with_verdict(materialize(first_copies(updates)), checks)
-    by_poster = judged.groupBy("group_id", "user_id").agg(
-        F.count("*").alias("received"), F.expr("count_if(verdict = 'kept') AS kept")
+    posts = materialize(first_copies(posts_of(updates)))
+    received = posts.groupBy("group_id").agg(F.count("*").alias("received"))
+    lost = floods(posts, checks).groupBy("group_id").agg(
+        F.count("*").alias("lost"), F.count_distinct("user_id").alias("flooders")
     )
-    by_group = by_poster.groupBy("group_id").agg(
-        F.sum("received").alias("received"), F.sum("kept").alias("kept"), F.expr("count_if(kept < received) AS flooders")
+    counts = materialize(
+        groups.join(received, "group_id")
+        .join(lost, "group_id", "left")
+        .fillna({"lost": 0, "flooders": 0})
+        .selectExpr("group_id", "lang", "received", "received - lost AS kept", "flooders")
     )
-    counts = materialize(groups.select("group_id", "lang").join(by_group, "group_id"))
     return ranked(ranked(counts, ["lang"], ["received"], "received_rank"), ["lang"], ["kept"], "kept_rank")
 
 

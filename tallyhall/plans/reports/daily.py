@@ -22,7 +22,7 @@ DAILY_ACTIVITY = Table(
 )
 FIRST_POSTS = Table(
     "first_posts",
-    "group_id bigint, user_id bigint, first_day date",
+    "group_id bigint, user_id bigint, day date",
     key=("group_id", "user_id"),
     layout=ByHash("user_id"),
 )
@@ -34,19 +34,15 @@ def poster_days(messages: DataFrame) -> DataFrame:
 
 
 def first_posts(days: DataFrame) -> DataFrame:
-    return days.groupBy(*POSTER).agg(F.min("day").alias("first_day"))
+    return days.groupBy(*POSTER).agg(F.min("day").alias("day"))
 
 
 def daily_activity(days: DataFrame, firsts: DataFrame, samples: DataFrame) -> DataFrame:
-    """Sum poster days up per group, beside the last member count that was known by the end of the day."""
-    activity = (
-        days.join(firsts, POSTER)
-        .groupBy("group_id", "day")
-        .agg(
-            F.sum("messages").alias("messages"),
-            F.count("*").alias("posters"),
-            F.expr("count_if(day = first_day) AS first_posters"),
-        )
+    """Sum poster days and first posts up per group, beside the last member count known by the end of the day."""
+    activity = stacked(days, firsts).groupBy("group_id", "day").agg(
+        F.sum("messages").alias("messages"),
+        F.count("messages").alias("posters"),
+        F.count_if(F.isnull("messages")).alias("first_posters"),
     )
     counted = latest_samples(samples.withColumn("day", F.col("updated_date").cast("date")), "day")
     samples_first = Window.partitionBy("group_id").orderBy("day", F.asc_nulls_first("messages"))
@@ -78,14 +74,17 @@ def load_messages(store: Warehouse, batch: DataFrame) -> None:
         new = materialize(batch.distinct().join(known, MESSAGE_ID, "left_anti"))
         add_to_log(draft, new)
 
-        stored = draft.read_near(FIRST_POSTS, new).withColumnRenamed("first_day", "day")
-        moved = materialize(first_posts(poster_days(new)).join(stored, POSTER, "left").where("(first_day >= day) IS NOT TRUE"))
+        stored = draft.read_near(FIRST_POSTS, new).withColumnRenamed("day", "old_day")
+        compared = first_posts(poster_days(new)).join(stored, POSTER, "left")
+        moved = materialize(compared.where("old_day IS NULL OR day < old_day"))
         upsert(draft, FIRST_POSTS, moved)
 
-        affected = materialize_keys(stacked(poster_days(new), moved).select("group_id", "day").dropna().distinct())
+        vacated = moved.selectExpr("group_id", "old_day AS day").dropna()
+        affected = materialize_keys(stacked(poster_days(new), vacated).select(*DAILY_ACTIVITY.key).distinct())
         log = draft.read_near(MESSAGES, affected.selectExpr("day AS message_date"))
-        days = lookup(poster_days(log), affected, ["group_id", "day"], "left_semi")
-        upsert(draft, DAILY_ACTIVITY, daily_activity(days, draft.read(FIRST_POSTS), draft.read(MEMBER_COUNTS)))
+        days = lookup(poster_days(log), affected, DAILY_ACTIVITY.key, "left_semi")
+        firsts = lookup(draft.read(FIRST_POSTS), affected, DAILY_ACTIVITY.key, "left_semi")
+        upsert(draft, DAILY_ACTIVITY, daily_activity(days, firsts, draft.read(MEMBER_COUNTS)))
 
 
 def daily_activity_rollup(

@@ -23,7 +23,9 @@ RECOMMENDED_CONF = {
 }
 
 # A hash table of this many id tuples takes well under 100 MB.
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_KEYS = 500_000
+
+STEPS_BETWEEN_TABLES = 4
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
@@ -54,15 +56,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_keys(keys: DataFrame) -> DataFrame:
-    """Materialize a set of id tuples that will filter a large table.
+def materialize_step(rows: DataFrame, step: int) -> DataFrame:
+    """Materialize one step of a loop that joins its result with itself.
+
+    A checkpoint inherits the planner's size estimate, which such a loop squares at every step until planning
+    takes longer than the work. So every few steps the rows become a table, whose size is measured afresh.
+    """
+    if step % STEPS_BETWEEN_TABLES:
+        return materialize(rows)
+    folder = new_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Prepare materialized id tuples for filtering a large table.
 
     They are counted: few enough are broadcast, so that the table is not shuffled; more are joined as usual.
     """
-    keys = materialize(keys)
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def materialize_keys(keys: DataFrame) -> DataFrame:
+    return broadcast_if_few(materialize(keys))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs together and return their results once all have ended."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

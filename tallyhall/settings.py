@@ -21,6 +21,11 @@ class FloodCheck:
         if self.limit < 1 or self.seconds < 1:
             raise SettingsError(f"a flood check needs a positive limit and length: {self}")
 
+    @property
+    def first_rejected(self) -> int:
+        """The number, within its bucket, of the first message that is turned away. The first always passes."""
+        return max(self.limit, 2)
+
 
 @dataclass(frozen=True)
 class Settings:

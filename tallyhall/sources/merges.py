@@ -79,6 +79,9 @@ def insert_missing(store: Warehouse, table: Table, rows: DataFrame) -> None:
 
 def revise(store: Warehouse, table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
     """Turn the stored rows `before` into the rows `after`, leaving alone those in both. Returns the new rows."""
+    if not store.partitions(table):
+        store.append(table, after)
+        return store.read(table)
     names = table.schema.names
     balance = before.selectExpr(*names, "-1 AS change").union(after.selectExpr(*names, "1"))
     changes = materialize(balance.groupBy(*names).agg(F.sum("change").alias("change")).where("change != 0"))

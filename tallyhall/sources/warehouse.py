@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.clock import moment
-from tallyhall.session import materialize, materialize_keys, new_folder
+from tallyhall.session import broadcast_if_few, materialize, new_folder
 from tallyhall.sources.export import no_rows, table_path
 from tallyhall.sources.files import Location
-from tallyhall.sources.tables import ByHash, Table
+from tallyhall.sources.tables import ByHash, ByValue, Table
 
 BUCKET_BYTES = 256 * 2**20
 
@@ -80,7 +80,8 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, partition: str | None = None) -> None:
         """Make `rows` the whole table, or the whole of one partition."""
         folders = self._folders(table)
-        self._write(table, rows, {path: held for path, held in folders.items() if partition in (None, held)})
+        superseded = {path: held for path, held in folders.items() if partition in (None, held)}
+        self._write(table, rows, superseded, partition)
 
     def rewrite(
         self, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -160,7 +161,7 @@ class Warehouse:
 
     def _folders_holding(self, table: Table, folders: Folders, rows: DataFrame) -> Folders:
         """Narrow a partition that grew by many appends down to the appends in which the keys occur."""
-        keys = materialize_keys(rows.select(*table.key))
+        keys = broadcast_if_few(rows.select(*table.key))
         ending = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1).alias("ending")
         hits = self._scan(table, folders).select(*table.key, ending).join(keys, list(table.key), "left_semi")
         found = {row.ending for row in hits.select("ending").distinct().collect()}
@@ -177,7 +178,7 @@ class Warehouse:
             return no_rows(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(*folders)
 
-    def _write(self, table: Table, rows: DataFrame, instead_of: Folders) -> None:
+    def _write(self, table: Table, rows: DataFrame, instead_of: Folders, partition: str | None = None) -> None:
         expected = {table.name: self._state["tables"].get(table.name)}
         entry = self._entry(table)
         kept = {path: held for path, held in entry["folders"].items() if path not in instead_of}
@@ -189,12 +190,14 @@ class Warehouse:
         target = f"{self.root}/{table.name}/{uuid.uuid4().hex}"
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in table.schema]
         rows = rows.selectExpr(*typed)
-        if hashed and buckets == 1:
-            rows.write.parquet(f"{target}/part=0")
+        if partition or (hashed and buckets == 1):
+            rows.write.parquet(f"{target}/part={partition or 0}")
         else:
-            # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
-            labelled = rows.withColumn("part", table.layout.label(buckets))
-            labelled.hint("rebalance", "part").write.partitionBy("part").parquet(target)
+            rows = rows.withColumn("part", table.layout.label(buckets))
+            if not isinstance(table.layout, ByValue):
+                # With many partitions, this gives small ones one file each and spreads a large one over tasks.
+                rows = rows.hint("rebalance", "part")
+            rows.write.partitionBy("part").parquet(target)
 
         names = Location(self.spark, target).children()
         written = {f"{target}/{name}": name.removeprefix("part=") for name in names}

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions.clock import WEEK, moment, monday_of, week_start
@@ -83,35 +83,36 @@ def rerank_with_messages(store: Warehouse, messages: DataFrame) -> None:
     store.replace(LIVE_MESSAGE_RANKS, ranked(listed, ["lang"], ["messages"]).withColumn("cached_at", moment(clock)))
 
 
-def add_to_sliding_weeks(store: Warehouse, messages: DataFrame) -> None:
-    """A poster is new to a window if none of the days on which they posted before lies in it."""
-    back = WEEK.days - 1
-    days = materialize(poster_days(messages))
-    within_reach = days.select("day").distinct().selectExpr(f"explode(sequence(day - {back}, day + {back})) AS day")
-    earlier = store.read_near(DAYS_POSTED, within_reach).join(days, POSTER, "left_semi")
-
-    def windows_of(condition: str) -> str:
-        return f"flatten(transform(collect_list(IF({condition}, day, NULL)), day -> sequence(day - {back}, day)))"
-
-    entered = (
-        stacked(days, earlier)
-        .groupBy(*POSTER)
-        .agg(F.expr(f"array_except({windows_of('messages > 0')}, {windows_of('messages IS NULL')}) AS starts"))
-        .selectExpr("group_id", "explode(starts) AS start", "0 AS messages", "1 AS active_users")
-    )
-    written = (
-        days.groupBy("group_id", "day")
-        .agg(F.sum("messages").alias("messages"))
-        .selectExpr("group_id", f"explode(sequence(day - {back}, day)) AS start", "messages", "0 AS active_users")
+def window_additions(days: DataFrame, known_days: DataFrame) -> DataFrame:
+    """What new poster `days` add to each window, given the days on which those posters are known to have posted.
+
+    A day brings its poster into the windows that hold neither an earlier day of theirs nor a known later one.
+    """
+    in_time = Window.partitionBy(*POSTER).orderBy("day", F.asc_nulls_first("messages"))
+    later = in_time.rowsBetween(1, WEEK.days)
+    spaced = stacked(days, known_days).select(
+        "group_id",
+        "day",
+        "messages",
+        F.datediff("day", F.lag("day").over(in_time)).alias("since_previous"),
+        F.datediff(F.min(F.expr("IF(messages IS NULL, day, NULL)")).over(later), "day").alias("until_known"),
     )
-    figures = ("messages", "active_users")
-    additions = (
-        stacked(entered, written)
-        .groupBy("group_id", "start")
-        .agg(*(F.sum(name).alias(name) for name in figures))
-        .withColumn("window_start", F.col("start").cast("timestamp_ntz"))
+    gaps = (F.least(name, F.lit(WEEK.days)).alias(name) for name in ("since_previous", "until_known"))
+    alike = spaced.dropna(subset="messages").groupBy("group_id", "day", *gaps)
+    is_first = f"back < since_previous AND back + until_known >= {WEEK.days}"
+    return (
+        alike.agg(F.sum("messages").alias("messages"), F.count("*").alias("posters"))
+        .selectExpr("*", f"explode(sequence(0, {WEEK.days - 1})) AS back")
+        .groupBy("group_id", F.expr("CAST(day - back AS TIMESTAMP_NTZ) AS window_start"))
+        .agg(F.sum("messages").alias("messages"), F.expr(f"sum(IF({is_first}, posters, 0)) AS active_users"))
     )
-    totals = {name: f"coalesce(old.{name}, 0) + new.{name}" for name in figures}
+
+
+def add_to_sliding_weeks(store: Warehouse, messages: DataFrame) -> None:
+    days, reach = materialize(poster_days(messages)), WEEK.days - 1
+    nearby = days.select("day").distinct().selectExpr(f"explode(sequence(day - {reach}, day + {reach})) AS day")
+    additions = window_additions(days, store.read_near(DAYS_POSTED, nearby).join(days, POSTER, "left_semi"))
+    totals = {name: f"coalesce(old.{name}, 0) + new.{name}" for name in ("messages", "active_users")}
     concurrently(
         store.spark,
         lambda: merge(store, SLIDING_WEEKS, additions, update=totals, insert=totals),

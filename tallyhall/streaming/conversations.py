@@ -4,6 +4,8 @@ A session window would hold a busy group in one task, and could not count poster
 first reduced to half hours, in which no pause can be long enough, and only those are chained.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,37 +40,41 @@ def chained(stretches: DataFrame) -> DataFrame:
     """Give stretches of talk, which may overlap, the time at which their whole conversation `began`."""
     in_time = Window.partitionBy("group_id").orderBy("started_at")
     heard_until = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.expr(f"IF(started_at < heard_until + {PAUSE}, NULL, started_at)")
-    return stretches.withColumn("heard_until", heard_until).withColumn("began", F.max(opening).over(in_time))
+    goes_on = F.col("started_at") < heard_until + F.expr(PAUSE)
+    began = F.max(F.expr("IF(goes_on, NULL, started_at)")).over(in_time)
+    return stretches.withColumn("goes_on", goes_on).withColumn("began", began).drop("goes_on")
+
+
+def within_reach(store: Warehouse, stretches: DataFrame) -> DataFrame:
+    """The stored conversations that did not end a whole pause before their group's first new stretch."""
+    if not store.partitions(CONVERSATIONS):
+        return store.read(CONVERSATIONS)
+    reach = materialize(stretches.groupBy("group_id").agg(F.expr(f"min(started_at) - {PAUSE} AS since")))
+    recent = store.read_since(CONVERSATIONS, reach.agg(F.min("since")).first()[0] or datetime.max)
+    return materialize(lookup(recent, reach, ["group_id"], "inner").where("ended_at > since").drop("since"))
 
 
 def add_to_conversations(store: Warehouse, messages: DataFrame) -> None:
     """Let a batch start, extend and join conversations."""
-    half_hour = time_bucket("message_date", PAUSE_SECONDS).alias("half_hour")
-    turns = materialize(
-        messages.groupBy("group_id", half_hour, "user_id").agg(
-            F.min("message_date").alias("started_at"), F.max("message_date").alias("ended_at"), F.count("*").alias("messages")
-        )
+    messages = messages.withColumn("half_hour", time_bucket("message_date", PAUSE_SECONDS))
+    half_hours = messages.groupBy("group_id", "half_hour").agg(
+        F.min("message_date").alias("started_at"),
+        F.max("message_date").alias("ended_at"),
+        F.count("*").alias("messages"),
     )
-    extent = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("messages").alias("messages")]
-
-    reopened = store.read(CONVERSATIONS)
-    if store.partitions(CONVERSATIONS):
-        reach = materialize(turns.groupBy("group_id").agg(F.expr(f"min(started_at) - {PAUSE} AS since")))
-        if (earliest := reach.agg(F.min("since")).first()[0]) is None:
-            return
-        recent = lookup(store.read_after(CONVERSATIONS, earliest), reach, ["group_id"], "inner")
-        reopened = materialize(recent.where("ended_at > since").drop("since"))
-    stretches = materialize(chained(stacked(turns.groupBy("group_id", "half_hour").agg(*extent), reopened)))
+    reopened = within_reach(store, half_hours)
+    stretches = materialize(chained(stacked(half_hours, reopened.drop("posters"))))
 
     old_starts = stretches.where("half_hour IS NULL").select(*CONVERSATION, "began")
     new_starts = stretches.where("half_hour IS NOT NULL").select("group_id", "half_hour", "began")
     known = lookup(store.read_near(PARTICIPANTS, reopened), old_starts, CONVERSATION, "inner")
-    speakers = stacked(known, lookup(turns, new_starts, ["group_id", "half_hour"]))
+    speakers = stacked(known, lookup(messages, new_starts, ["group_id", "half_hour"]))
     participants = materialize(speakers.selectExpr("group_id", "began AS started_at", "user_id").distinct())
 
-    posters = participants.groupBy(*CONVERSATION).agg(F.count("*").alias("posters"))
-    conversations = stretches.groupBy("group_id", "began").agg(*extent).join(posters, CONVERSATION)
+    shares = stacked(stretches.withColumn("started_at", F.col("began")), participants)
+    conversations = shares.groupBy(*CONVERSATION).agg(
+        F.max("ended_at").alias("ended_at"), F.sum("messages").alias("messages"), F.count("user_id").alias("posters")
+    )
     concurrently(
         store.spark,
         lambda: revise(store, CONVERSATIONS, reopened, conversations),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhall.operators.components import connected_components
 from tallyhall.operators.cooldown import with_opening
 from tallyhall.operators.diffusion import two_sided_graph
+from tallyhall.operators.joins import lookup
 from tallyhall.operators.ordered import look_back, numbered
 from tallyhall.operators.overlap import overlaps
 from tallyhall.operators.paging import chunked, clamped
@@ -126,3 +127,15 @@ def test_nearest_sets_are_exact_without_listing_all_pairs(sets_with_hubs, monkey
     found = rows_of(overlaps(memberships, min_shared=3, nearest=2, hub_degree=4), "a", "b", "shared", "jaccard")
     assert two_nearest(found) == two_nearest(related)
     assert len(found) < len(related)
+
+
+def test_many_steps_do_not_overwhelm_the_planner(spark):
+    chain = spark.range(5000).selectExpr("id AS a", "id + 1 AS b")
+    assert rows_of(connected_components(chain).groupBy("component").count()) == [(0, 5001)]
+    ticks = with_opening(spark.range(30_000).selectExpr("0 AS key", "id AS at"), ["key"], 2)
+    assert ticks.where("opened = at - at % 2").count() == 30_000
+
+
+def test_a_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="one type"):
+        lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
