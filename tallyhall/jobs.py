@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame
 from tallyhall import models, plans, service, streaming
 
 
+def _is_job(member: object) -> bool:
+    parameters = list(inspect.signature(member).parameters) if inspect.isfunction(member) else []
+    return parameters[:3] == ["spark", "data_dir", "settings"]
+
+
 @cache
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (service, plans, streaming, models):
-        for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(listed.name)).items():
-                is_own_function = inspect.isfunction(member) and member.__module__ == listed.name
-                if is_own_function and list(inspect.signature(member).parameters)[:3] == ["spark", "data_dir", "settings"]:
-                    found[name] = member
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            found.update(inspect.getmembers(importlib.import_module(module.name), _is_job))
     return found

@@ -50,12 +50,12 @@ def with_suggestion(store: Warehouse, posters: DataFrame, groups: DataFrame) ->
             F.expr("double(max(weight)) / (double(sum(weight)) + 1) AS confidence"),
         )
     )
-    commonest, its_share = store.read(CATEGORY_SIZES).selectExpr(
-        "min_by(category, struct(-groups, category))", "coalesce(max(groups) / sum(groups), 0)"
-    ).first()
-    return groups.join(winners, "group_id", "left").withColumns(
-        {"predicted": F.coalesce("predicted", F.lit(commonest)), "confidence": F.coalesce("confidence", F.lit(its_share))}
+    commonest = store.read(CATEGORY_SIZES).selectExpr(
+        "min_by(category, struct(-groups, category)) AS predicted",
+        "coalesce(max(groups) / sum(groups), 0) AS confidence",
     )
+    fallbacks = {name: F.coalesce(name, F.lit(value)) for name, value in commonest.first().asDict().items()}
+    return groups.join(winners, "group_id", "left").withColumns(fallbacks)
 
 
 def group_category_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -49,7 +49,9 @@ def fit_churn(days: DataFrame) -> LogisticRegressionModel | None:
     examples = with_outcome(poster_features(week_earlier), week_earlier)
     # The features are small counts, so many posters give the same example and can be weighted into one.
     examples = materialize(examples.groupBy("features", F.col("churned").cast("double").alias("label")).count())
-    return None if examples.isEmpty() else LogisticRegression(weightCol="count", regParam=1e-3, maxIter=25).fit(examples)
+    if examples.isEmpty():
+        return None
+    return LogisticRegression(weightCol="count", regParam=1e-3, maxIter=25).fit(examples)
 
 
 def with_risk(posters: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:

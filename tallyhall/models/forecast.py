@@ -20,7 +20,10 @@ FEATURES = ["last_week", "last_days", "week_before"]
 
 def group_weeks(days: DataFrame) -> DataFrame:
     """The sums of every group that has a past, from its `messages` on days of each `age`."""
-    sums = (F.expr(f"sum(IF(age BETWEEN {low} AND {high}, messages, 0)) AS {name}") for name, (low, high) in SPANS.items())
+    sums = (
+        F.expr(f"sum(IF(age BETWEEN {youngest} AND {oldest}, messages, 0)) AS {name}")
+        for name, (youngest, oldest) in SPANS.items()
+    )
     summed = days.groupBy("group_id").agg(*sums, F.max("age").alias("oldest")).where("oldest >= 0")
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(summed)
 

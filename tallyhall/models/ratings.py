@@ -17,8 +17,8 @@ SHRINKAGE = 3
 ITERATIONS = 3
 
 MEAN_VOTE = "model/mean_vote"
-GROUP_OFFSETS = Table("vote_model_groups", "group_id bigint, value double", key=("group_id",), layout=ByHash("group_id"))
-VOTER_OFFSETS = Table("vote_model_voters", "user_id bigint, value double", key=("user_id",), layout=ByHash("user_id"))
+GROUP_OFFSETS = Table("group_offsets", "group_id bigint, value double", key=("group_id",), layout=ByHash("group_id"))
+VOTER_OFFSETS = Table("voter_offsets", "user_id bigint, value double", key=("user_id",), layout=ByHash("user_id"))
 
 
 def fit_vote_model(store: Warehouse, votes: DataFrame) -> None:

@@ -17,7 +17,10 @@ HOURS = range(24)
 GROUPS_PER_PARTITION = 100_000
 
 RHYTHMS = Table(
-    "rhythm_profiles", "cluster int, groups bigint, mean_profile array<double>", key=("cluster",), layout=ByHash("cluster")
+    "rhythm_profiles",
+    "cluster int, groups bigint, mean_profile array<double>",
+    key=("cluster",),
+    layout=ByHash("cluster"),
 )
 
 
@@ -52,7 +55,7 @@ def with_cluster(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
 def group_rhythm_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sort groups into six daily rhythms, store those, and say how far each group is from its own."""
     store = Warehouse(spark, data_dir, settings.warehouse)
-    clustered = with_cluster(hourly_profiles(store.read(MESSAGES)))
+    clustered = materialize(with_cluster(hourly_profiles(store.read(MESSAGES))))
     mean = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in HOURS)}) AS mean_profile")
     store.replace(RHYTHMS, clustered.groupBy("cluster").agg(F.count("*").alias("groups"), mean))
     distance = "sqrt(aggregate(zip_with(profile, mean_profile, (a, b) -> (a - b) * (a - b)), 0D, (a, b) -> a + b))"

@@ -11,7 +11,7 @@ from tallyhall.operators.joins import lookup
 from tallyhall.session import materialize
 
 SIDES = ("group_id", "user_id")
-EDGES_PER_SHARD = 500_000
+EDGES_PER_SHARD = 20_000
 
 
 @dataclass(frozen=True)

@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 from tallyhall.operators.joins import lookup
 from tallyhall.session import materialize
 
-# Stands in for the group where all rows form one sequence.
-WHOLE = "_whole"
+
+def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's `_slice` and a `_row` number that rises in steps of one within it.
+
+    Slice bounds come from a sample, so everything that follows must read one stored outcome of it.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
 
 
 def look_back(
@@ -30,16 +36,7 @@ def look_back(
     value that is not null.
     """
     sums, lasts = dict(sums or {}), dict(lasts or {})
-    if not by:
-        return look_back(rows.withColumn(WHOLE, F.lit(0)), [WHOLE], order, sums, lasts).drop(WHOLE)
-
-    # Slice bounds come from a sample, so both passes must read one stored outcome of it.
-    sliced = materialize(
-        rows.withColumns(sums | lasts)
-        .repartitionByRange(*by, *order)
-        .sortWithinPartitions(*by, *order)
-        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row")
-    )
+    sliced = _sliced(rows.withColumns(sums | lasts), [*by, *order])
     piece = [*by, "_slice"]
 
     def over_earlier(partition: Sequence[str], ordering: str) -> dict[str, Column]:
@@ -70,4 +67,11 @@ def numbered(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str = "position"
 ) -> DataFrame:
     """Number each group's rows from 1, or all rows if `by` is empty."""
-    return look_back(rows, by, order, sums={name: F.lit(1)}).withColumn(name, F.col(name) + 1)
+    if by:
+        return look_back(rows, by, order, sums={name: F.lit(1)}).withColumn(name, F.col(name) + 1)
+    # In a single sequence, a row's place in its slice only has to be shifted by the size of the earlier slices.
+    sliced = _sliced(rows, order)
+    slices = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.max("_row").alias("last"))
+    shift = F.sum("size").over(Window.orderBy("_slice")) - F.col("last")
+    shifted = sliced.join(F.broadcast(slices.select("_slice", shift.alias("_shift"))), "_slice")
+    return shifted.selectExpr(*rows.columns, f"_row + _shift AS {name}")

@@ -58,6 +58,7 @@ def weighted_scores(totals: DataFrame, by: Sequence[str] = (), min_votes: int =
     overall = totals.groupBy(*region).agg(
         F.expr("CAST(sum(votes) AS DOUBLE) AS all_votes"), F.expr("CAST(sum(vote_sum) AS DOUBLE) AS all_sum")
     )
-    score = f"(vote_sum * all_votes + {min_votes} * all_sum) / ((votes + {min_votes}) * all_votes)"
+    fraction = f"(vote_sum * all_votes + {min_votes} * all_sum) / ((votes + {min_votes}) * all_votes)"
+    score = F.when(F.isnotnull("lang"), F.expr(fraction))
     rated = lookup(totals.where(f"votes >= {min_votes}"), overall, region)
-    return rated.select(*totals.columns, shown_average().alias("average"), F.expr(f"nvl2(lang, {score}, NULL) AS score"))
+    return rated.select(*totals.columns, shown_average().alias("average"), score.alias("score"))

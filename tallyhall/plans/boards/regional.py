@@ -14,7 +14,7 @@ from tallyhall.operators.joins import lookup, stacked
 from tallyhall.operators.ranking import ranked
 from tallyhall.plans.boards.measures import latest_samples, message_counts, visible_groups, vote_totals, weighted_scores
 from tallyhall.plans.boards.validity import VALIDITY_COLUMNS, stamped, unexpired
-from tallyhall.session import materialize
+from tallyhall.session import materialize, materialize_keys
 from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.merges import exchange
 from tallyhall.sources.tables import CHAT_GROUPS, GROUPS_REF, MEMBER_COUNTS, MESSAGES, VOTES, ByValue, Table
@@ -112,14 +112,14 @@ def read_board(store: Warehouse, board: Board, now: datetime, region: str | None
 
 
 def serve_board(store: Warehouse, board: Board, now: datetime, regions: DataFrame) -> DataFrame:
-    """The lists of the wanted regions (`lang`). Any that is missing or expired is published for one period."""
-    regions = regions.select("lang").distinct()
-    lacking = regions.join(read_board(store, board, now).select("lang").distinct(), "lang", "left_anti")
-    groups = materialize(lookup(visible_groups(store.read(CHAT_GROUPS), now), lacking, ["lang"], "left_semi"))
+    """The servable lists, after publishing for one period those of `regions` (`lang`) that are missing or expired."""
+    servable = read_board(store, board, now).select("lang").distinct()
+    lacking = materialize_keys(regions.select("lang").distinct().join(servable, "lang", "left_anti"))
+    groups = lookup(visible_groups(store.read(CHAT_GROUPS), now), lacking, ["lang"], "left_semi")
     if not groups.isEmpty():
         expired = lookup(store.read(board.table), lacking, ["lang"], "left_semi")
         exchange(store, board.table, remove=expired, add=_lists(store, board, now, groups, board.refresh_seconds))
-    return lookup(read_board(store, board, now), regions, ["lang"], "left_semi")
+    return read_board(store, board, now)
 
 
 def _published(board: Board, store: Warehouse, as_of: datetime, region: str | None) -> DataFrame:

@@ -12,7 +12,8 @@ WITH visible AS {{visible_groups}}, talk AS (
     FROM (SELECT *, unnest(['old', 'new']) AS period FROM votes) JOIN visible USING (group_id)
     WHERE period = 'new' OR vote_date <= TIMESTAMP '2024-01-24' GROUP BY group_id, lang, period
 ), measured AS (
-    SELECT group_id, 'messages' AS measure, period, lang, messages AS value, NULL AS average, messages AS score FROM talk
+    SELECT group_id, 'messages' AS measure, period, lang, messages AS value, NULL AS average, messages AS score
+    FROM talk
     UNION ALL SELECT group_id, 'active', period, lang, active, NULL, active FROM talk
     UNION ALL SELECT group_id, 'members', period, lang, amount, NULL, amount FROM samples
     UNION ALL SELECT group_id, 'votes', period, lang, votes, round(10 * total / votes)::BIGINT / 10,

@@ -8,7 +8,7 @@ from tallyhall.plans.ingest.flood import posts_of
 from tallyhall.session import materialize, materialize_keys
 from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.message_index import LOG_INDEX, MESSAGE_ID
-from tallyhall.sources.tables import MESSAGE_UPDATES, MESSAGES
+from tallyhall.sources.tables import MESSAGES, MESSAGE_UPDATES
 from tallyhall.sources.warehouse import Warehouse
 
 

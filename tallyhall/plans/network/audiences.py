@@ -51,7 +51,10 @@ def communities(messages: DataFrame) -> DataFrame:
         .agg(F.count_if(is_regular).alias("regulars"))
         .join(lookup(linked, sizes, ["component"]).withColumnRenamed("node", "group_id"), "group_id", "left")
         .selectExpr(
-            "group_id", "regulars", "coalesce(component, group_id) AS community_id", "coalesce(size, 1) AS community_size"
+            "group_id",
+            "regulars",
+            "coalesce(component, group_id) AS community_id",
+            "coalesce(size, 1) AS community_size",
         )
     )
 

@@ -33,9 +33,7 @@ def votes_in_company(votes: DataFrame) -> DataFrame:
     A crowd is a run of equal votes for a group without a pause too long to agree across. If it is so short
     that all its votes agree, they are all given its first time, which makes lockstep voters look the same.
     """
-    timed = votes.select(
-        "user_id", *BALLOT, epoch_micros("vote_date").alias("at"), time_bucket("vote_date", AGREEMENT_SECONDS).alias("hour")
-    )
+    timed = votes.withColumns({"at": epoch_micros("vote_date"), "hour": time_bucket("vote_date", AGREEMENT_SECONDS)})
     in_time = Window.partitionBy(*BALLOT).orderBy("hour")
     run = Window.partitionBy(*BALLOT, "first_hour")
     continues = F.col("earliest") - F.lag("latest").over(in_time) <= CLOSE
@@ -115,11 +113,12 @@ def rings(votes: DataFrame) -> DataFrame:
     outside = partners.groupBy("node").agg(F.sum("accounts").alias("outside")).join(connected_components(links), "node")
     linked = materialize(
         blocs.join(outside.withColumnRenamed("node", "bloc"), "bloc", "left")
-        .selectExpr("bloc", "accounts", "coalesce(component, bloc) AS ring_id", "accounts - 1 + coalesce(outside, 0) AS links")
+        .selectExpr("*", "coalesce(component, bloc) AS ring_id", "accounts - 1 + coalesce(outside, 0) AS links")
         .where("links > 0")
     )
     sized = lookup(linked, linked.groupBy("ring_id").agg(F.sum("accounts").alias("ring_size")), ["ring_id"])
-    return lookup(accounts.select("user_id", "bloc"), sized, ["bloc"], "inner").select("user_id", "ring_id", "ring_size", "links")
+    members = lookup(accounts.select("user_id", "bloc"), sized, ["bloc"], "inner")
+    return members.select("user_id", "ring_id", "ring_size", "links")
 
 
 def vote_rings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

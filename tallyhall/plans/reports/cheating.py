@@ -12,7 +12,7 @@ from tallyhall.plans.boards.measures import MIN_VOTES, visible_groups
 from tallyhall.plans.ingest.flood import first_copies, floods, posts_of
 from tallyhall.session import materialize, materialize_keys
 from tallyhall.settings import DEFAULTS, FloodCheck, Settings
-from tallyhall.sources.tables import CHAT_GROUPS, MEMBER_COUNTS, MESSAGE_UPDATES, MESSAGES, VOTES
+from tallyhall.sources.tables import CHAT_GROUPS, MEMBER_COUNTS, MESSAGES, MESSAGE_UPDATES, VOTES
 from tallyhall.sources.warehouse import Warehouse
 
 PEAK_LENGTH = "INTERVAL 1 HOUR"
@@ -47,8 +47,10 @@ def vote_peaks(votes: DataFrame) -> DataFrame:
         .agg(F.sum("step").alias("step"), F.expr("max(step) > 0 AS has_vote"))
     )
     swept = look_back(steps, ["group_id"], [F.desc("start")], sums={"later": F.col("step")})
-    peaks = swept.where("has_vote").groupBy("group_id").agg(F.expr("min(struct(-(later + step) AS fewer, start)) AS peak"))
-    return peaks.selectExpr("group_id", "-peak.fewer AS peak_votes", "peak.start AS peak_start")
+    stretches = swept.where("has_vote").withColumn("votes", F.col("later") + F.col("step"))
+    return stretches.groupBy("group_id").agg(
+        F.max("votes").alias("peak_votes"), F.expr("min_by(start, struct(-votes, start)) AS peak_start")
+    )
 
 
 def vote_evidence(votes: DataFrame, messages: DataFrame) -> DataFrame:

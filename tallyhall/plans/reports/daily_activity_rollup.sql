@@ -1,7 +1,8 @@
 WITH activity AS (
     SELECT group_id, day, count(*) AS messages, count(DISTINCT user_id) AS posters,
            count(DISTINCT user_id) FILTER (day = first_day) AS first_posters
-    FROM (SELECT *, message_date::DATE AS day, min(day) OVER (PARTITION BY group_id, user_id) AS first_day FROM messages)
+    FROM (SELECT *, message_date::DATE AS day, min(day) OVER (PARTITION BY group_id, user_id) AS first_day
+          FROM messages)
     GROUP BY group_id, day
 )
 SELECT a.*, amount AS members, CASE WHEN amount > 0 THEN posters / amount END AS poster_share

@@ -40,7 +40,8 @@ def concentration(messages: DataFrame) -> DataFrame:
 
     All are read off a tally of how many posters wrote each number of messages, which is short for any group.
     """
-    tally = poster_counts(messages).groupBy("group_id", F.col("messages").alias("each")).agg(F.count("*").alias("level"))
+    counts = poster_counts(messages).withColumnRenamed("messages", "each")
+    tally = counts.groupBy("group_id", "each").agg(F.count("*").alias("level"))
     group = Window.partitionBy("group_id")
     from_top = group.orderBy(F.desc("each"))
     written = F.col("each") * F.col("level")

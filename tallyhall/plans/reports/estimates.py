@@ -68,7 +68,7 @@ def active_users_approx(spark: SparkSession, data_dir: str, settings: Settings =
     """Estimate each visible group's distinct posters in both periods of the weekly digest."""
     store = Warehouse(spark, data_dir, settings.warehouse)
     sketches = poster_sketches(period_messages(store, settings.as_of), "group_id", "period")
-    estimates = sketches.select("group_id", "period", "messages", F.hll_sketch_estimate("posters").alias("active_users"))
+    estimates = sketches.withColumn("active_users", F.hll_sketch_estimate("posters")).drop("posters")
     return estimates.join(visible_groups(store.read(CHAT_GROUPS), settings.as_of).select("group_id"), "group_id")
 
 

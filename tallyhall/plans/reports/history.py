@@ -12,10 +12,18 @@ from tallyhall.functions.clock import WEEK, moment, monday_of, week_start
 from tallyhall.operators.joins import stacked
 from tallyhall.operators.ordered import look_back
 from tallyhall.operators.ranking import ranked
-from tallyhall.plans.boards.measures import MIN_VOTES, latest_samples, message_counts, shown_average, visible_groups, vote_totals, weighted_scores
+from tallyhall.plans.boards.measures import (
+    MIN_VOTES,
+    latest_samples,
+    message_counts,
+    shown_average,
+    visible_groups,
+    vote_totals,
+    weighted_scores,
+)
 from tallyhall.session import materialize
 from tallyhall.settings import DEFAULTS, Settings
-from tallyhall.sources.tables import CHAT_GROUPS, MEMBER_COUNTS, MESSAGE_UPDATES, MESSAGES, VOTES, ByHash, Table
+from tallyhall.sources.tables import CHAT_GROUPS, MEMBER_COUNTS, MESSAGES, MESSAGE_UPDATES, VOTES, ByHash, Table
 from tallyhall.sources.warehouse import Warehouse
 
 DAY = timedelta(days=1)

@@ -44,14 +44,13 @@ def audit_findings(store: Warehouse, as_of: datetime) -> DataFrame:
     """
     messages, votes, samples, groups = map(store.read, RULES)
     posted = materialize(messages.select("group_id", "user_id").distinct())
-    mentioned = stacked(*(rows.select("group_id") for rows in (posted, votes, samples))).distinct()
+    group_ids = stacked(*(rows.selectExpr("group_id", "true AS no_group") for rows in (posted, votes, samples)))
+    user_ids = posted.selectExpr("user_id", "true AS no_user")
     amounts = samples.groupBy("group_id", "updated_date").agg(F.expr("min(amount) != max(amount) AS in_conflict"))
     no_group, no_user, conflicts = concurrently(
         store.spark,
-        lambda: materialize_keys(mentioned.join(groups, "group_id", "left_anti").selectExpr("*", "true AS no_group")),
-        lambda: materialize_keys(
-            posted.selectExpr("user_id", "true AS no_user").distinct().join(store.read(USERS_REF), "user_id", "left_anti")
-        ),
+        lambda: materialize_keys(group_ids.distinct().join(groups, "group_id", "left_anti")),
+        lambda: materialize_keys(user_ids.distinct().join(store.read(USERS_REF), "user_id", "left_anti")),
         lambda: materialize_keys(amounts.where("in_conflict")),
     )
     return stacked(

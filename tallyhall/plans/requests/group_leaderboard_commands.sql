@@ -2,7 +2,8 @@ WITH typed AS (
     SELECT update_id, if(starts_with(args[1], 'p='), list_reverse(args), args) AS words,
            lower(if(starts_with(words[1], '@'), replace(words[1], '@', ''), words[1])) AS handle,
            CASE WHEN starts_with(words[1], 'p=') THEN NULL WHEN len(words) = 1 THEN 1
-                WHEN len(words) = 2 AND regexp_full_match(words[2], 'p=[0-9]{1,9}') THEN words[2][3:]::BIGINT END AS asked
+                WHEN len(words) = 2 AND regexp_full_match(words[2], 'p=[0-9]{1,9}') THEN words[2][3:]::BIGINT
+           END AS asked
     FROM {{private_updates}} WHERE command = 'groupleaderboard'
 ), requests AS (
     SELECT update_id, true AS in_private, asked, CASE WHEN count(group_id) = 1 THEN min(group_id) END AS group_id,

@@ -36,7 +36,9 @@ def stream_table(
 
 def check_schema(spark: SparkSession, data_dir: str, table: Table) -> None:
     """Refuse input whose declared columns are absent or of another type; Parquet would read them as null."""
-    found = dict(spark.read.parquet(table_path(data_dir, table)).dtypes)
+    # Times are UTC either way, so it does not matter whether a file marks them as having a zone.
+    stored = spark.read.parquet(table_path(data_dir, table)).dtypes
+    found = {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in stored}
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(table.columns)}
     faults = [
         f"{name} should be {kind} but is {found.get(name, 'missing')}"

@@ -38,7 +38,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None) -> None:
         self.spark = spark
         self.data_dir = data_dir
-        self.root = root or new_folder(spark)
+        self.root = Location(spark, root).uri() if root else new_folder(spark)
         self._parent: Warehouse | None = None
         self._lock = threading.Lock()
         self._last_listed: dict[str, int] = {}
@@ -142,6 +142,14 @@ class Warehouse:
                 Location(self.spark, path).remove()
                 del self._last_listed[path]
 
+    def unused_folders(self) -> list[str]:
+        """Folders that no table lists any more. Those of earlier runs are left for an operator to expire."""
+        listed = {path for entry in self._state["tables"].values() for path in entry["folders"]}
+        folders = [f"{self.root}/{name}" for name in self._state["tables"]]
+        for _ in ("writes", "partitions"):
+            folders = [f"{folder}/{name}" for folder in folders for name in Location(self.spark, folder).children()]
+        return [folder for folder in folders if folder not in listed]
+
     def _entry(self, table: Table) -> dict:
         initial = {table_path(self.data_dir, table): UNSORTED} if table.exported else {}
         return self._state["tables"].get(table.name, {"buckets": 1, "folders": initial})

@@ -70,14 +70,15 @@ def rerank_with_messages(store: Warehouse, messages: DataFrame) -> None:
         .groupBy("group_id", "week_start")
         .agg(F.expr("count_if(message_date > week_start) AS messages"), F.max("message_date").alias("newest"))
     )
-    times = [counts.agg(F.max("newest").cast("string")).first()[0], store.mark(RANKING_CLOCK)]
-    if times[0] is None:
+    if (clock := counts.agg(F.max("newest")).first()[0]) is None:
         return
-    clock = max(datetime.fromisoformat(time) for time in times if time)
+    if earlier := store.mark(RANKING_CLOCK):
+        clock = max(clock, datetime.fromisoformat(earlier))
     store.set_mark(RANKING_CLOCK, clock.isoformat())
 
     this_week = stacked(store.read(CURRENT_WEEK_COUNTS), counts).where(F.col("week_start") == moment(monday_of(clock)))
-    store.replace(CURRENT_WEEK_COUNTS, this_week.groupBy("group_id", "week_start").agg(F.sum("messages").alias("messages")))
+    totals = this_week.groupBy("group_id", "week_start").agg(F.sum("messages").alias("messages"))
+    store.replace(CURRENT_WEEK_COUNTS, totals)
     groups = visible_groups(store.read(CHAT_GROUPS), clock).select("group_id", "lang")
     listed = store.read(CURRENT_WEEK_COUNTS).where("messages > 0").join(groups, "group_id")
     store.replace(LIVE_MESSAGE_RANKS, ranked(listed, ["lang"], ["messages"]).withColumn("cached_at", moment(clock)))

@@ -40,8 +40,9 @@ CONVERSIONS = Table(
 def link_events(updates: DataFrame, presses: DataFrame) -> DataFrame:
     group_id = captured_number(F.lower(first_argument()), f"{VOTE_LINK}({ID})")
     starts = updates.where(is_private() & (F.col("command") == "start")).withColumn("group_id", group_id)
+    openings = starts.where("group_id IS NOT NULL")
     return stacked(
-        starts.where("group_id IS NOT NULL").selectExpr("update_id", "true AS is_opening", *VOTER, "message_date AS at"),
+        openings.selectExpr("update_id", "true AS is_opening", *VOTER, "message_date AS at"),
         ratings(presses).selectExpr("update_id", "false AS is_opening", *VOTER, "vote_date AS at", "vote"),
     )
 
@@ -57,13 +58,23 @@ def matched_openings(events: DataFrame) -> DataFrame:
     )
 
 
+def stored_context(store: Warehouse, new: DataFrame) -> DataFrame:
+    """The stored openings that new events may change, and all stored ratings that any of the openings may match.
+
+    An event can change openings of its own day and the day before; those can match ratings up to the day after.
+    """
+    days = (
+        new.selectExpr(*VOTER, "at", "explode(array(-1, 0, 1)) AS shift")
+        .groupBy(*VOTER, F.expr("date(at) + shift AS day"))
+        .agg(F.expr("min(shift) < 1 AS may_change"))
+    )
+    stored = store.read_near(LINK_EVENTS, days.selectExpr("day AS at")).withColumn("day", F.expr("date(at)"))
+    return lookup(stored, days, [*VOTER, "day"], "inner").where("may_change OR NOT is_opening").select(*new.columns)
+
+
 def match_link_events(store: Warehouse, events: DataFrame) -> None:
     new = materialize(missing_from(store, LINK_EVENTS, events.distinct()))
-    # An event can change openings of its day and the day before; those can match ratings up to the day after.
-    around = new.selectExpr(*VOTER, "inline(transform(array(-1, 0, 1), n -> struct(date(at) + n AS day, n < 1 AS is_open)))")
-    days = around.groupBy(*VOTER, "day").agg(F.bool_or("is_open").alias("is_open"))
-    stored = store.read_near(LINK_EVENTS, days.withColumnRenamed("day", "at")).withColumn("day", F.expr("date(at)"))
-    context = lookup(stored, days, [*VOTER, "day"], "inner").where("is_open OR NOT is_opening").select(*new.columns)
+    context = stored_context(store, new)
     concurrently(
         store.spark,
         lambda: store.append(LINK_EVENTS, new),

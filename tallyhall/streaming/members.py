@@ -11,7 +11,7 @@ from tallyhall.streaming.runner import follow, run_stream
 
 LATEST_MEMBERS = Table(
     "latest_members",
-    "group_id bigint, amount int, updated_date timestamp_ntz, previous_amount int, previous_date timestamp_ntz, change bigint",
+    f"{MEMBER_COUNTS.columns}, previous_amount int, previous_date timestamp_ntz, change bigint",
     key=("group_id",),
     layout=ByHash("group_id"),
 )
@@ -22,7 +22,8 @@ def newest_two(stored: DataFrame, samples: DataFrame) -> DataFrame:
     remembered = stored.selectExpr(
         "group_id", "stack(2, amount, updated_date, previous_amount, previous_date) AS (amount, updated_date)"
     )
-    series = remembered.dropna().unionByName(samples).groupBy("group_id", "updated_date").agg(F.max("amount").alias("amount"))
+    known = remembered.dropna().unionByName(samples)
+    series = known.groupBy("group_id", "updated_date").agg(F.max("amount").alias("amount"))
     return (
         top(series, ["group_id"], [F.desc("updated_date")], 2)
         .groupBy("group_id")
@@ -36,9 +37,12 @@ def newest_two(stored: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
+def add_samples(store: Warehouse, samples: DataFrame) -> None:
+    store.rewrite(LATEST_MEMBERS, samples, newest_two)
+
+
 def members_latest_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each group's two newest member counts current, however samples repeat or overtake one another."""
     store = Warehouse(spark, data_dir, settings.warehouse)
-    samples = follow(store, MEMBER_COUNTS, settings)
-    run_stream(store, "latest_members", samples, lambda draft, batch: draft.rewrite(LATEST_MEMBERS, batch, newest_two), settings)
+    run_stream(store, "latest_members", follow(store, MEMBER_COUNTS, settings), add_samples, settings)
     return store.read(LATEST_MEMBERS)

@@ -1,5 +1,6 @@
 WITH contacts AS (
-    SELECT user_id, first(guessed_lang ORDER BY update_id) AS guess, first(message_date ORDER BY update_id) AS first_date,
+    SELECT user_id, first(guessed_lang ORDER BY update_id) AS guess,
+           first(message_date ORDER BY update_id) AS first_date,
            last(message_date ORDER BY update_id) AS last_date,
            last(sender.language_code ORDER BY update_id) FILTER (sender.language_code IS NOT NULL) AS tag
     FROM {{private_updates}} GROUP BY user_id

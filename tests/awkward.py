@@ -136,12 +136,16 @@ def _samples(draw: _Draw) -> list[tuple]:
 
 def _command(draw: _Draw) -> dict:
     group, handle = str(draw.group()), draw.choice([*HANDLES[:12], "Twin", "nobody"])
-    handles = [[handle], [f"@{handle.upper()}@"], [f"{handle}@"], [handle, "p=2"], ["p=9", handle], ["p=1"], [handle, "p=0"]]
+    handles = [[handle], [f"@{handle.upper()}@"], [f"{handle}@"]]
+    handles += [[handle, "p=2"], ["p=9", handle], ["p=1"], [handle, "p=0"]]
     ids = [[group], [group], [f"-0{group[1:]}"], [f"{group}\n"], [str(draw.user())], ["-0"], ["9" * 19], [group, group]]
-    options = [draw.choices(["p=1", "p=2", "p=007", "p=0", "c=1", "c=8", "c=13", "c=14", "x", None], k=k) for k in (1, 1, 2)]
-    bans = [[group, "for", days, *reason] for days in ("3", "99999", "1e1") for reason in ([], ["for", None, "a", "for", "b"])]
+    words = ["p=1", "p=2", "p=007", "p=0", "c=1", "c=8", "c=13", "c=14", "x", None]
+    options = [draw.choices(words, k=count) for count in (1, 1, 2)]
+    reasons = [[], ["for", None, "a", "for", "b"]]
+    bans = [[group, "for", days, *reason] for days in ("3", "99999", "1e1") for reason in reasons]
+    vote_links = [[f"vote{group}"], [f"VOTE{group}", "x"], [f"vote{BUSY_GROUP}"], ["vote"]]
     forms = {
-        "start": [[f"vote{group}"], [f"VOTE{group}", "x"], [f"vote{BUSY_GROUP}"], ["vote"], [f"groupleaderboarddirectlink{group}"]],
+        "start": [*vote_links, [f"groupleaderboarddirectlink{group}"]],
         "vote": handles,
         "grouprank": handles,
         "groupleaderboard": [*handles, ["2"], ["0"]],
@@ -154,8 +158,10 @@ def _command(draw: _Draw) -> dict:
         "leadermember": options,
     }
     command = draw.choice(["start", "start", *forms])
-    senders = [OWNER, OPERATOR, OPERATOR, None, RELAY] if command in ("infoid", "bangroup", "unbangroup") else [draw.user()]
-    return {"command": command, "args": draw.choice([*forms[command] * 3, None, [], [None]]), "user_id": draw.choice(senders)}
+    for_operators = command in ("infoid", "bangroup", "unbangroup")
+    senders = [OWNER, OPERATOR, OPERATOR, None, RELAY] if for_operators else [draw.user()]
+    arguments = draw.choice([*forms[command] * 3, None, [], [None]])
+    return {"command": command, "args": arguments, "user_id": draw.choice(senders)}
 
 
 def _updates(draw: _Draw) -> list[dict]:
@@ -184,18 +190,21 @@ def _updates(draw: _Draw) -> list[dict]:
         start = NOW + timedelta(days=first_id // 1000)
         dates = [start + timedelta(seconds=step * number) for number in range(count)]
         moved_copy = in_group() | poster | {"msg_id": first_id, "message_date": start + timedelta(hours=30)}
-        return [in_group() | poster | {"msg_id": first_id + n, "message_date": at} for n, at in enumerate(dates)] + [moved_copy]
+        posts = [in_group() | poster | {"msg_id": first_id + n, "message_date": at} for n, at in enumerate(dates)]
+        return [*posts, moved_copy]
 
     prompts = ["\N{ZERO WIDTH NO-BREAK SPACE}Tell us"] * 6 + ["Tell us", None]
     rows = [in_group() for _ in range(400)] + [in_private() for _ in range(30)]
     rows += [in_private() | _command(draw) for _ in range(400)] + [in_group() | _command(draw) for _ in range(150)]
     rows += [
-        in_private() | {"user_id": draw.choice([RELAY] * 4 + USERS[1:3]), "reply_user_id": BOT, "reply_text": draw.choice(prompts)}
+        in_private()
+        | {"user_id": draw.choice([RELAY] * 4 + USERS[1:3]), "reply_user_id": BOT, "reply_text": draw.choice(prompts)}
         for _ in range(60)
     ]
+    answers = [(BOT, RELAY, None), (OWNER, USERS[1], "x"), (BOT, RELAY, prompts[0]), (RELAY, RELAY, "")]
     rows += [
         in_private() | {"user_id": OWNER, "reply_user_id": author, "forward_user_id": user, "reply_text": text}
-        for author, user, text in [(BOT, RELAY, None), (OWNER, USERS[1], "x"), (BOT, RELAY, prompts[0]), (RELAY, RELAY, "")]
+        for author, user, text in answers
     ]
     rows += burst(2000, 4, 1) + burst(3000, 5, 0) + burst(4000, 20, 5) + burst(5000, 19, 5) + burst(6000, 70, 1)
     draw.shuffle(rows)
@@ -265,21 +274,28 @@ def _polls(draw: _Draw) -> list[tuple]:
         return draw.choice([update] * 12 + [None, 7, [update], json.dumps(update)])
 
     def body() -> str | None:
-        response = {"ok": draw.choice([True] * 12 + [False, "true"]), "result": [element() for _ in range(draw.randrange(6))]}
+        ok = draw.choice([True] * 12 + [False, "true"])
+        response = {"ok": ok, "result": [element() for _ in range(draw.randrange(6))]}
         text = json.dumps(response, ensure_ascii=draw.choice([True, False]))
-        broken = [None, "", "<html>", text[:-1], f"{text} x", f"[{text}]", text.replace('"', "'"), '{"ok":true,"result":{}}']
-        return draw.choice([text] * 16 + broken)
+        broken = [None, "", "<html>", text[:-1], f"{text} x", f"[{text}]", text.replace('"', "'")]
+        return draw.choice([text] * 16 + broken + ['{"ok":true,"result":{}}'])
 
     return [(poll_id, NOW, body()) for poll_id in range(90)]
 
 
 def _templates(draw: _Draw) -> list[tuple]:
     places = {"greeting": 1, "user_total": 3, "user_line": 3, "user_footer": 0, "group_header": 0, "group_poster": 4}
-    places |= {"ban_notice": 2, "datetime": 4, "no_reason": 0, "month_1": 0, "month_12": 0, "age_hours": 1, "age_seconds": 1}
+    places |= {"ban_notice": 2, "datetime": 4, "no_reason": 0, "month_1": 0, "month_12": 0}
+    places |= {"age_hours": 1, "age_seconds": 1}
     places |= {f"group_{section}": 6 for section in ("messages", "members", "votes", "active")}
 
     def template(key: str, lang: str) -> str:
         shuffled = "|".join(f"{{{place}}}" for place in draw.sample(range(places[key]), places[key]))
         return f"{lang} {key} 5% {{x}} {shuffled}{'🌱' * 150 * (key == 'user_line')}\n"
 
-    return [(key, lang, template(key, lang)) for key in places for lang in ("en", "it") if lang == "en" or draw.random() < 0.7]
+    return [
+        (key, lang, template(key, lang))
+        for key in places
+        for lang in ("en", "it")
+        if lang == "en" or draw.random() < 0.7
+    ]

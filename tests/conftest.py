@@ -13,6 +13,7 @@ TEST_CONF = {
     "spark.sql.shuffle.partitions": "4",
     "spark.driver.memory": "6g",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.crossJoin.enabled": "false",
     # Not UTC on purpose: no result may depend on the session's zone.
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from tests.support import frame, rows_of, spark_conf
 
 @pytest.fixture(autouse=True, scope="module")
 def several_partitions(spark):
-    with spark_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"}):
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"}
+    with spark_conf(spark, uncoalesced):
         yield
 
 
@@ -60,7 +61,8 @@ def test_pages_are_clamped_to_the_list(spark):
 
 
 def test_chunks_join_up_to_the_whole_text(spark, draw):
-    pieces = [(key, at, "".join(draw.choices("ab🌱\n", k=draw.choice([0, 1, 6, 7, 30])))) for key in (1, 2) for at in range(80)]
+    lengths = [0, 1, 6, 7, 30]
+    pieces = [(key, at, "".join(draw.choices("ab🌱\n", k=draw.choice(lengths)))) for key in (1, 2) for at in range(80)]
     texts = {key: "".join(piece[2] for piece in group) for key, group in groupby(pieces, lambda piece: piece[0])}
     expected = [(key, at // 7 + 1, text[at : at + 7]) for key, text in texts.items() for at in range(0, len(text), 7)]
     assert rows_of(chunked(frame(spark, "key int, at int, text string", pieces), ["key"], ["at"], 7)) == expected
@@ -78,7 +80,7 @@ def test_windows_open_as_in_a_replay(spark, draw):
 
 def test_components_follow_long_chains_and_hubs(spark, draw):
     chain, spokes = draw.sample(range(-60, 60), 120), range(100, 200)
-    edges = [*zip(chain, chain[1:], strict=False), *((500, spoke) for spoke in spokes), (900, 900), (701, 700), (700, 701)]
+    edges = [*pairwise(chain), *((500, spoke) for spoke in spokes), (900, 900), (701, 700), (700, 701)]
     expected = dict.fromkeys(chain, -60) | dict.fromkeys([*spokes, 500], 100) | {700: 700, 701: 700}
     assert rows_of(connected_components(frame(spark, "a bigint, b bigint", edges))) == sorted(expected.items())
 
@@ -86,7 +88,8 @@ def test_components_follow_long_chains_and_hubs(spark, draw):
 def test_values_reach_every_shard_of_a_hot_node(spark):
     edges = [(-1, user) for user in range(20)] + [(-2, 0)]
     with two_sided_graph(frame(spark, "group_id bigint, user_id bigint", edges), edges_per_shard=3) as graph:
-        users = graph.send("group_id", graph.nodes("group_id").withColumn("value", F.lit(20)), "sum(value DIV sender_degree)")
+        twenty_each = graph.nodes("group_id").withColumn("value", F.lit(20))
+        users = graph.send("group_id", twenty_each, "sum(value DIV sender_degree)")
         groups = graph.send("user_id", users, "sum(value)")
         assert rows_of(users, "user_id", "value") == [(0, 21)] + [(user, 1) for user in range(1, 20)]
         assert rows_of(groups, "group_id", "degree", "value") == [(-2, 1, 21), (-1, 20, 40)]
@@ -96,10 +99,11 @@ def test_values_reach_every_shard_of_a_hot_node(spark):
 def sets_with_hubs(spark, draw):
     hubs = range(1000, 1007)
     sets = {
-        number: set(draw.sample(range(150), draw.randrange(7))) | set(hubs[: draw.choice([0, 3, 4])]) | {draw.choice(hubs)}
+        number: {*draw.sample(range(150), draw.randrange(7)), *hubs[: draw.choice([0, 3, 4])], draw.choice(hubs)}
         for number in range(90)
     }
-    pairs = {(a, b): (len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)}
+    shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sets, 2)}
+    pairs = {(a, b): (count, count / len(sets[a] | sets[b])) for (a, b), count in shared.items()}
     rows = [(number, member) for number, members in sets.items() for member in members]
     return frame(spark, "set_id bigint, member bigint", rows), pairs
 

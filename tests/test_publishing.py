@@ -46,7 +46,8 @@ def test_only_missing_or_expired_lists_are_computed_on_demand(spark, reopen):
     publish_board(store, BY_MESSAGES, NOW, region="it")
 
     def served_at(seconds):
-        lists = serve_board(store, BY_MESSAGES, later(seconds), frame(spark, "lang string", [("it",), ("pt",), ("xx",)]))
+        wanted = frame(spark, "lang string", [("it",), ("pt",), ("xx",)])
+        lists = serve_board(store, BY_MESSAGES, later(seconds), wanted)
         return dict(rows_of(lists, "lang", "cached_at"))
 
     assert served_at(10) == {"it": NOW, "pt": later(10)}

@@ -23,7 +23,8 @@ EXAMPLE = Path(__file__).parents[1] / "settings.example.toml"
 
 def settings_file(folder: Path, data_dir: object, extra: str = "") -> str:
     path = folder / "settings.toml"
-    path.write_text(f"data_dir = '{data_dir}'\nwarehouse = '{folder}/warehouse'\nas_of = 2024-01-31T01:00:00+01:00\n{extra}")
+    lines = [f"data_dir = '{data_dir}'", f"warehouse = '{folder}/warehouse'", "as_of = 2024-01-31T01:00:00+01:00"]
+    path.write_text("\n".join([*lines, extra]))
     return str(path)
 
 
@@ -82,10 +83,14 @@ def test_a_restart_runs_only_the_remaining_jobs(spark, awkward_dir, settings, mo
 
 
 def test_the_service_agrees_with_the_single_jobs(spark, tmp_path, settings):
-    # The single jobs see only the stored bans, so the feed gets none. Its ids follow the clock, a tenth of them late.
+    def day_of_arrival(update):
+        is_late = update["update_id"] % 10 == 0
+        return (update["message_date"] - NOW).days + 3 * is_late
+
+    # The single jobs see only the stored bans, so the feed gets no ban commands.
     tables = awkward_tables()
     tables["message_updates"] = [
-        row | {"update_id": 10_000 * ((row["message_date"] - NOW).days + 3 * (row["update_id"] % 10 == 0)) + row["update_id"]}
+        row | {"update_id": 10_000 * day_of_arrival(row) + row["update_id"]}
         for row in tables["message_updates"]
         if row.get("command") not in ("bangroup", "unbangroup")
     ]

@@ -80,7 +80,7 @@ def test_incomplete_group_updates_are_quarantined_once(piecemeal, job):
 @pytest.mark.parametrize("job", [activity.weekly_counts_stream, accounts.private_ingest_stream])
 def test_a_batch_counts_once_whether_it_is_stopped_before_or_after_its_commit(spark, awkward_dir, settings, job):
     for step in ("set_mark", "reclaim"):
-        with pytest.MonkeyPatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        with pytest.MonkeyPatch.context() as patched, pytest.raises(StreamingQueryException, match="by the test"):
             patched.setattr(Warehouse, step, stop)
             job(spark, awkward_dir, settings)
     assert_meets_spec(job(spark, awkward_dir, settings), awkward_dir, job.__name__)
@@ -103,7 +103,8 @@ def test_a_late_message_withdraws_a_flood_and_an_earlier_copy_restores_it(spark,
 
 def test_new_message_ids_are_not_searched_for_in_old_days(spark, reopen):
     store = reopen()
-    store.replace(MESSAGES, frame(spark, MESSAGES.columns, [(n, -1, 5, NOW + timedelta(days=n // 10)) for n in range(30)]))
+    ten_a_day = [(msg_id, -1, 5, NOW + timedelta(days=msg_id // 10)) for msg_id in range(30)]
+    store.replace(MESSAGES, frame(spark, MESSAGES.columns, ten_a_day))
     ids = frame(spark, "group_id bigint, msg_id bigint", [(-1, 15), (-1, 30), (-2, 3)])
     assert LOG_INDEX.days_to_search(store, ids) == {"2024-02-01"}
 

@@ -42,7 +42,8 @@ def test_the_sweep_marks_removed_groups_and_no_others(spark, data_root, settings
     before = inside(Warehouse(spark, data_dir))
     for _ in range(2):
         removed = presence.inactive_group_sweep(spark, data_dir, settings).where("NOT bot_inside")
-        assert set() < set(rows_of(removed, "group_id")) == before - inside(Warehouse(spark, data_dir, settings.warehouse))
+        after = inside(Warehouse(spark, data_dir, settings.warehouse))
+        assert set() < set(rows_of(removed, "group_id")) == before - after
 
 
 def test_a_stopped_cleanup_loses_no_kept_row(spark, awkward_dir, settings, reopen, monkeypatch):

@@ -72,7 +72,7 @@ def test_a_removal_rewrites_only_the_append_that_holds_the_row(spark, reopen):
     assert untouched < files(store, MESSAGES)
     assert rows_of(store.read(MESSAGES).where("group_id = -1"), "msg_id") == [(1,), (2,), (4,)]
 
-    exchange(store, MESSAGES, remove=store.read(MESSAGES).where("group_id != -1 AND msg_id = 900"), add=batches[1].limit(0))
+    exchange(store, MESSAGES, remove=store.read(MESSAGES).where("msg_id = 900"), add=batches[1].limit(0))
     assert store.read(MESSAGES).count() == exported + 2
 
 
@@ -106,3 +106,4 @@ def test_only_own_superseded_folders_are_reclaimed(spark, reopen):
     oldest, older, current = write(store), write(store), write(store)
     store.reclaim(grace=2)
     assert [path.exists() for path in (of_earlier_run, oldest, older, current)] == [True, False, True, True]
+    assert set(reopen().unused_folders()) == {f"file:{path.parent}" for path in (of_earlier_run, older)}
