@@ -12,6 +12,8 @@ from tests.support import write_tables
 TEST_CONF = {
     "spark.sql.shuffle.partitions": "4",
     "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.crossJoin.enabled": "false",
     # Not UTC on purpose: no result may depend on the session's zone.
