@@ -14,7 +14,7 @@ from tallyhall.sources.warehouse import Warehouse
 CLUSTERS = 6
 MIN_MESSAGES = 50
 HOURS = range(24)
-GROUPS_PER_PARTITION = 100_000
+GROUPS_PER_PARTITION = 20_000
 
 RHYTHMS = Table(
     "rhythm_profiles",

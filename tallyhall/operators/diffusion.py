@@ -54,11 +54,13 @@ def two_sided_graph(edges: DataFrame, edges_per_shard: int = EDGES_PER_SHARD) ->
     for side in SIDES:
         counted = lookup(counted, edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree")), [side], "inner")
     counted = materialize(counted)
+    most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most, counted.count() // edges_per_shard + 1)
 
     laid_out = {}
     for source, target in (SIDES, SIDES[::-1]):
         shard = F.expr(f"pmod(xxhash64({target}), ({source}_degree - 1) DIV {edges_per_shard} + 1)")
-        sharded = counted.withColumn("shard", shard).repartition(source, "shard")
+        sharded = counted.withColumn("shard", shard).repartition(partitions, source, "shard")
         laid_out[source] = sharded.sortWithinPartitions(source, "shard").persist()
     try:
         yield TwoSidedGraph(laid_out, edges_per_shard)

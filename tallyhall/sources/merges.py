@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.session import materialize
+from tallyhall.session import broadcast_if_few, materialize
 from tallyhall.sources.tables import Table
 from tallyhall.sources.warehouse import Warehouse
 
@@ -67,9 +67,11 @@ def exchange(store: Warehouse, table: Table, remove: DataFrame, add: DataFrame)
 
 def missing_from(store: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """The rows whose key is not stored yet. Rows with one key must belong to one partition."""
-    if len(store.partitions(table)) > 1:
-        rows = materialize(rows)
-    return rows.join(store.read_near(table, rows), list(table.key), "left_anti")
+    if not store.partitions(table):
+        return rows
+    rows, key = materialize(rows), list(table.key)
+    stored = store.read_near(table, rows).join(broadcast_if_few(rows.select(*key)), key, "left_semi")
+    return rows.join(stored, key, "left_anti")
 
 
 def insert_missing(store: Warehouse, table: Table, rows: DataFrame) -> None:

@@ -6,6 +6,7 @@ table. Writing the next such file makes a job's changes visible at once. One pro
 """
 
 import copy
+import hashlib
 import json
 import math
 import threading
@@ -50,6 +51,10 @@ class Warehouse:
         """Whether the table was ever written here."""
         return table.name in self._state["tables"]
 
+    def revision(self, table: Table) -> str:
+        """A token that changes whenever the table does, by which a derived table can tell that it is stale."""
+        return hashlib.sha256(json.dumps(sorted(self._folders(table))).encode()).hexdigest()
+
     def partitions(self, table: Table) -> set[str]:
         return set(self._entry(table)["folders"].values())
 

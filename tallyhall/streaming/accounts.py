@@ -5,18 +5,38 @@ deciding, so an update that is delivered again or out of turn does no harm.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhall.functions.codes import REGIONS
-from tallyhall.plans.boards.regional import BY_VOTES, standings
+from tallyhall.operators.joins import stacked
+from tallyhall.operators.ranking import ranked
+from tallyhall.plans.boards.measures import visible_groups, vote_totals, weighted_scores
 from tallyhall.plans.ingest.users import private_contacts, register_users
 from tallyhall.plans.ingest.votes import latest_ratings, record_votes
+from tallyhall.session import broadcast_if_few, materialize
 from tallyhall.settings import DEFAULTS, Settings
-from tallyhall.sources.tables import BOT_USERS, BUTTON_PRESSES, MESSAGE_UPDATES, ByValue, Table
+from tallyhall.sources.merges import merge
+from tallyhall.sources.tables import (
+    BOT_USERS,
+    BUTTON_PRESSES,
+    CHAT_GROUPS,
+    MESSAGE_UPDATES,
+    VOTES,
+    ByHash,
+    ByValue,
+    Table,
+)
 from tallyhall.sources.warehouse import Warehouse
 from tallyhall.streaming.runner import follow, run_stream
 
+TOTALS_REVISION = "vote_totals_revision"
+
+VOTE_TOTALS = Table(
+    "vote_totals", "group_id bigint, votes bigint, vote_sum bigint", key=("group_id",), layout=ByHash("group_id")
+)
 LIVE_VOTE_RANKS = Table(
     "live_vote_ranks",
     "group_id bigint, lang string, votes bigint, vote_sum bigint, score double, rank bigint",
@@ -25,10 +45,31 @@ LIVE_VOTE_RANKS = Table(
 )
 
 
+def total_changes(store: Warehouse, votes: DataFrame) -> DataFrame:
+    """What materialized votes add to each group's totals: a changed vote only moves the sum."""
+    key = list(VOTES.key)
+    replaced = store.read_near(VOTES, votes).join(broadcast_if_few(votes.select(*key)), key, "left_semi")
+    signed = stacked(votes.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1)))
+    return signed.groupBy("group_id").agg(F.sum("sign").alias("votes"), F.expr("sum(sign * vote) AS vote_sum"))
+
+
 def rerank_with_votes(store: Warehouse, votes: DataFrame, as_of: datetime) -> None:
-    """Store changed votes and rank again. One vote moves its region's mean, and with it every score there."""
+    """Store changed votes and rank again. One vote moves its region's mean, and with it every score there.
+
+    The votes are only counted in full at the start, or if another job has changed them since the last batch.
+    """
+    are_current = store.mark(TOTALS_REVISION) == store.revision(VOTES)
+    if are_current:
+        sums = {name: f"coalesce(old.{name}, 0) + new.{name}" for name in ("votes", "vote_sum")}
+        merge(store, VOTE_TOTALS, total_changes(store, votes), update=sums, insert=sums)
     record_votes(store, votes)
-    store.replace(LIVE_VOTE_RANKS, standings(store, [BY_VOTES], as_of))
+    if not are_current:
+        store.replace(VOTE_TOTALS, vote_totals(store.read(VOTES)))
+    store.set_mark(TOTALS_REVISION, store.revision(VOTES))
+
+    groups = visible_groups(store.read(CHAT_GROUPS), as_of).select("group_id", "lang")
+    scores = materialize(weighted_scores(store.read(VOTE_TOTALS).join(groups, "group_id")))
+    store.replace(LIVE_VOTE_RANKS, ranked(scores, ["lang"], ["score"]))
 
 
 def private_ingest_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,12 +86,6 @@ def votes_leaderboard_stream(spark: SparkSession, data_dir: str, settings: Setti
     """Republish the weighted vote ranking after each batch of star presses, and return the last one."""
     store = Warehouse(spark, data_dir, settings.warehouse)
     votes = latest_ratings(follow(store, BUTTON_PRESSES, settings))
-    run_stream(
-        store,
-        "vote_ranking",
-        votes,
-        lambda draft, changed: rerank_with_votes(draft, changed, settings.as_of),
-        settings,
-        output_mode="update",
-    )
+    rerank = partial(rerank_with_votes, as_of=settings.as_of)
+    run_stream(store, "vote_ranking", votes, rerank, settings, output_mode="update")
     return store.read(LIVE_VOTE_RANKS)

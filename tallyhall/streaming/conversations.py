@@ -13,7 +13,7 @@ from tallyhall.functions.clock import time_bucket
 from tallyhall.operators.joins import lookup, stacked
 from tallyhall.session import concurrently, materialize
 from tallyhall.settings import DEFAULTS, Settings
-from tallyhall.sources.merges import revise
+from tallyhall.sources.merges import exchange, missing_from, revise
 from tallyhall.sources.tables import MESSAGES, ByDay, Table
 from tallyhall.sources.warehouse import Warehouse
 from tallyhall.streaming.runner import follow, run_stream
@@ -63,22 +63,27 @@ def add_to_conversations(store: Warehouse, messages: DataFrame) -> None:
         F.count("*").alias("messages"),
     )
     reopened = within_reach(store, half_hours)
-    stretches = materialize(chained(stacked(half_hours, reopened.drop("posters"))))
-
-    old_starts = stretches.where("half_hour IS NULL").select(*CONVERSATION, "began")
-    new_starts = stretches.where("half_hour IS NOT NULL").select("group_id", "half_hour", "began")
-    known = lookup(store.read_near(PARTICIPANTS, reopened), old_starts, CONVERSATION, "inner")
-    speakers = stacked(known, lookup(messages, new_starts, ["group_id", "half_hour"]))
-    participants = materialize(speakers.selectExpr("group_id", "began AS started_at", "user_id").distinct())
-
-    shares = stacked(stretches.withColumn("started_at", F.col("began")), participants)
+    stretches = materialize(chained(stacked(half_hours, reopened)))
+
+    # Participants are filed under their conversation's start, so they only move if that turns out to be earlier.
+    absorbed = stretches.where("half_hour IS NULL AND began < started_at").select(*CONVERSATION, "began")
+    moved = lookup(store.read_near(PARTICIPANTS, absorbed), absorbed, CONVERSATION, "inner")
+    starts = stretches.where("half_hour IS NOT NULL").select("group_id", "half_hour", "began")
+    speakers = stacked(moved, lookup(messages, starts, ["group_id", "half_hour"]))
+    filed = speakers.selectExpr("group_id", "began AS started_at", "user_id").distinct()
+    arrivals = materialize(missing_from(store, PARTICIPANTS, filed))
+
+    shares = stacked(
+        stretches.withColumns({"started_at": F.col("began"), "posters": F.expr("IF(began = started_at, posters, 0)")}),
+        arrivals.withColumn("posters", F.lit(1)),
+    )
     conversations = shares.groupBy(*CONVERSATION).agg(
-        F.max("ended_at").alias("ended_at"), F.sum("messages").alias("messages"), F.count("user_id").alias("posters")
+        F.max("ended_at").alias("ended_at"), F.sum("messages").alias("messages"), F.sum("posters").alias("posters")
     )
     concurrently(
         store.spark,
         lambda: revise(store, CONVERSATIONS, reopened, conversations),
-        lambda: revise(store, PARTICIPANTS, known, participants),
+        lambda: exchange(store, PARTICIPANTS, remove=moved, add=arrivals),
     )
 
 

@@ -12,8 +12,9 @@ from pyspark.errors import StreamingQueryException
 from tallyhall import Settings, Warehouse
 from tallyhall.jobs import all_jobs
 from tallyhall.plans.ingest.routing import INVALID_UPDATES
+from tallyhall.plans.ingest.votes import votes_upsert
 from tallyhall.sources.message_index import LOG_INDEX
-from tallyhall.sources.tables import MESSAGES
+from tallyhall.sources.tables import MESSAGES, VOTES
 from tallyhall.streaming import accounts, activity, conversations, floods, heavy_posters, limits
 from tests.awkward import NOW, awkward_tables
 from tests.support import assert_meets_spec, deliver, frame, rows_of, stop, write_tables
@@ -101,6 +102,33 @@ def test_a_late_message_withdraws_a_flood_and_an_earlier_copy_restores_it(spark,
     assert log_after(post(2, 5, 90_000)) == [1, 2, 3, 4, 5]
 
 
+def test_limits_carry_on_from_the_last_window_before_a_batch(spark, reopen):
+    store = reopen()
+
+    def reminders_after(*seconds):
+        rows = [(second, -1, NOW + timedelta(seconds=second)) for second in seconds]
+        limits.remind_creators(store, frame(spark, limits.REMINDER_TRIGGERS.columns, rows))
+        return rows_of(store.read(limits.REMINDER_OUTBOX), "reminder_no", "update_id")
+
+    def places_after(*days):
+        rows = [(day, 5, NOW + timedelta(days=day), False, day) for day in days]
+        limits.limit_feedback(store, frame(spark, limits.FEEDBACK_EVENTS.columns, rows))
+        return [used for _, used in rows_of(store.read(limits.FEEDBACK_VERDICTS), "update_id", "used")]
+
+    assert reminders_after(0, 60, 61, 150, 200) == [(1, 0), (2, 61), (3, 150)]
+    assert reminders_after(100, 130) == [(1, 0), (2, 61), (3, 130), (4, 200)]
+    assert places_after(0, 1, 7, 9, 16, 22) == [1, 2, 1, 2, 1, 2]
+    assert places_after(10, 14) == [1, 2, 1, 2, 3, 1, 2, 1]
+
+
+def test_the_vote_ranking_notices_votes_that_another_job_stored(spark, awkward_dir, settings, reopen):
+    no_votes = frame(spark, VOTES.columns, [])
+    accounts.rerank_with_votes(reopen(), no_votes, NOW)
+    votes_upsert(spark, awkward_dir, settings)
+    accounts.rerank_with_votes(reopen(), no_votes, NOW)
+    assert_meets_spec(reopen().read(accounts.LIVE_VOTE_RANKS), awkward_dir, "votes_leaderboard_stream")
+
+
 def test_new_message_ids_are_not_searched_for_in_old_days(spark, reopen):
     store = reopen()
     ten_a_day = [(msg_id, -1, 5, NOW + timedelta(days=msg_id // 10)) for msg_id in range(30)]
