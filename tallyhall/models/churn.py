@@ -15,22 +15,26 @@ from tallyhall.sources.tables import MESSAGES
 from tallyhall.sources.warehouse import Warehouse
 
 FEATURES = {
-    "volume": "ln(sum(IF(age < 7, messages, 0)))",
-    "active_days": "ln(count_if(age < 7))",
-    "days_silent": "min(age)",
-    "volume_before": "log1p(sum(IF(age >= 7, messages, 0)))",
-    "active_days_before": "log1p(count_if(age >= 7))",
+    "volume": "ln(sum(messages) FILTER (WHERE week = 0))",
+    "active_days": "ln(count_if(week = 0))",
+    "days_silent": "min(age) FILTER (WHERE week = 0)",
+    "volume_before": "log1p(sum(IF(week = 1, messages, 0)))",
+    "active_days_before": "log1p(count_if(week = 1))",
 }
 RISK_WITHOUT_HISTORY = 0.5
 
 
-def poster_features(days: DataFrame) -> DataFrame:
-    """Describe the posters of the last seven days, from their `messages` on days of each `age`."""
+def described_posters(days: DataFrame) -> DataFrame:
+    """The posters of the last seven days, from their `messages` on days of each `age`.
+
+    `features` describe their last two weeks; days of negative age only decide whether they `churned`.
+    """
     described = (
-        days.where("age BETWEEN 0 AND 13")
+        days.withColumn("week", F.floor(F.col("age") / WEEK.days))
         .groupBy("user_id")
         .agg(
-            F.expr("sum(IF(age < 7, messages, 0)) AS recent_messages"),
+            F.expr("sum(messages) FILTER (WHERE week = 0) AS recent_messages"),
+            F.expr("min(age) >= 0 AS churned"),
             *(F.expr(value).alias(name) for name, value in FEATURES.items()),
         )
         .where("recent_messages > 0")
@@ -38,15 +42,10 @@ def poster_features(days: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(described)
 
 
-def with_outcome(posters: DataFrame, days: DataFrame) -> DataFrame:
-    came_back = days.where("age < 0").select("user_id", F.lit(False).alias("churned")).distinct()
-    return posters.join(came_back, "user_id", "left").fillna({"churned": True})
-
-
 def fit_churn(days: DataFrame) -> LogisticRegressionModel | None:
     """Learn from the same question asked a week earlier, whose answer is known by now."""
     week_earlier = days.where("age >= 0").withColumn("age", F.col("age") - WEEK.days)
-    examples = with_outcome(poster_features(week_earlier), week_earlier)
+    examples = described_posters(week_earlier)
     # The features are small counts, so many posters give the same example and can be weighted into one.
     examples = materialize(examples.groupBy("features", F.col("churned").cast("double").alias("label")).count())
     if examples.isEmpty():
@@ -68,5 +67,5 @@ def poster_churn_model(spark: SparkSession, data_dir: str, settings: Settings =
     days = materialize(message_counts(store.read_after(MESSAGES, origin - 3 * WEEK), "user_id", age))
     if model := fit_churn(days):
         save_model(store, "poster_churn", model)
-    scored = with_risk(poster_features(days), load_model(store, "poster_churn", LogisticRegressionModel))
-    return with_outcome(scored, days).select("user_id", "recent_messages", "churned", "risk")
+    scored = with_risk(described_posters(days), load_model(store, "poster_churn", LogisticRegressionModel))
+    return scored.select("user_id", "recent_messages", "churned", "risk")

@@ -17,21 +17,25 @@ HUB_DEGREE = 32
 # Sets with up to this many hubs are compared by their list of hubs; the others are taken one by one.
 MAX_LISTED_HUBS = 256
 
+# Keeps a product such as 0.3 * 10 from being rounded up to 4.
+ROUNDING_MARGIN = 1e-12
+
 
 def overlaps(
     memberships: DataFrame,
     min_shared: int,
     min_jaccard: float = 0.0,
+    min_size: int = 0,
     nearest: int | None = None,
     hub_degree: int = HUB_DEGREE,
 ) -> DataFrame:
     """Pairs of sets `a` < `b` with their sizes, `shared` members and `jaccard` similarity.
 
     `memberships` has distinct rows of `set_id` and `member`, and is read several times. All pairs that reach
-    both minimums are returned, or with `nearest` at least each set's that many most similar ones.
+    the minimums are returned, or with `nearest` at least each set's that many most similar ones.
     """
     degrees = memberships.groupBy("member").agg(F.count("*").alias("degree")).where("degree > 1")
-    sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
+    sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     members = materialize(lookup(lookup(memberships, degrees, ["member"], "inner"), sizes, ["set_id"], "inner"))
     ordinary, hubs = members.where(f"degree <= {hub_degree}"), members.where(f"degree > {hub_degree}")
 
@@ -83,20 +87,24 @@ def _pairs_through_hubs(
 ) -> DataFrame:
     """The pairs that may qualify by their hubs alone.
 
-    Two sets that must share n hubs still share one when each leaves out its n - 1 widest. And sets with the
-    same hubs differ only in size as far as hubs go, so only the smallest few can be among anyone's nearest.
+    Two sets that must share n hubs still share one when each leaves out its n - 1 widest. For a similarity of
+    t, n is at least the share t of the larger set and 2t / (1 + t) of the smaller one. And sets with the same
+    hubs differ only in size as far as hubs go, so only the smallest few can be among anyone's nearest.
     """
-    needed = f"greatest({min_shared}, int(floor(size * {min_jaccard}D)))"
-    eligible = profiles.where(f"hubs >= {needed}")
-    left_out = eligible.selectExpr("set_id", f"slice(widest, 1, {needed} - 1) AS left_out")
-    probes = lookup(hubs, left_out, ["set_id"], "inner").where("NOT array_contains(left_out, member)")
-    targets = probes
+
+    def telling_hubs(sets: DataFrame, share: float) -> DataFrame:
+        needed = f"greatest({min_shared}, int(ceil(size * {share * (1 - ROUNDING_MARGIN)}D)))"
+        left_out = sets.where(f"hubs >= {needed}").selectExpr("set_id", f"slice(widest, 1, {needed} - 1) AS left_out")
+        return lookup(hubs, left_out, ["set_id"], "inner").where("NOT array_contains(left_out, member)")
+
+    partners = profiles
     if nearest is not None:
-        alike = eligible.withColumn("unlisted", F.expr(f"IF(hubs > {MAX_LISTED_HUBS}, set_id, NULL)"))
-        smallest = top(alike, ["widest", "unlisted"], ["size", "set_id"], nearest + 1)
-        targets = lookup(probes, smallest.select("set_id"), ["set_id"], "inner")
+        alike = profiles.withColumn("unlisted", F.expr(f"IF(hubs > {MAX_LISTED_HUBS}, set_id, NULL)"))
+        partners = top(alike, ["widest", "unlisted"], ["size", "set_id"], nearest + 1)
+    # A set's nearest partner may be the larger of the two; otherwise a pair only has to be found from its larger set.
+    partner_share = min_jaccard if nearest else 2 * min_jaccard / (1 + min_jaccard)
     return (
-        _pairs(probes, targets)
+        _pairs(telling_hubs(profiles, min_jaccard), telling_hubs(partners, partner_share))
         .where("a != b")
         .selectExpr(
             "least(a, b) AS a",

@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from tallyhall.operators.joins import lookup
 
 
-def ranked(rows: DataFrame, by: Sequence[str], scores: Sequence[str], name: str = "rank") -> DataFrame:
-    """Add 1 plus the number of the group's rows that score higher: ties share a rank and leave a gap.
+def score_ranks(rows: DataFrame, by: Sequence[str], scores: Sequence[str], name: str = "rank") -> DataFrame:
+    """For each score that occurs in a group, 1 plus the number of the group's rows that score higher.
 
-    Only the tally of distinct scores is sorted. It stays small however many rows there are: counts that
-    add up to N take fewer than sqrt(2N) different values.
+    Only this tally is sorted. It stays small however many rows there are: counts that add up to N take fewer
+    than sqrt(2N) different values.
     """
     tally = rows.groupBy(*by, *scores).agg(F.count("*").alias("_level"))
     down_to_here = Window.partitionBy(*by).orderBy(*(F.desc_nulls_first(score) for score in scores))
-    rank = F.sum("_level").over(down_to_here) - F.col("_level") + 1
-    return lookup(rows, tally.select(*by, *scores, rank.alias(name)), [*by, *scores])
+    return tally.select(*by, *scores, (F.sum("_level").over(down_to_here) - F.col("_level") + 1).alias(name))
+
+
+def ranked(rows: DataFrame, by: Sequence[str], scores: Sequence[str], name: str = "rank") -> DataFrame:
+    """Add each row's rank in its group: ties share one and leave a gap. `rows` is read twice."""
+    return lookup(rows, score_ranks(rows, by, scores, name), [*by, *scores])
 
 
 def top(

@@ -25,15 +25,15 @@ def audiences(messages: DataFrame) -> DataFrame:
 
 
 def related_groups(messages: DataFrame, limit: int = RELATED_GROUPS) -> DataFrame:
-    pairs = overlaps(audiences(messages), MIN_SHARED_POSTERS, nearest=limit)
+    pairs = overlaps(audiences(messages), MIN_SHARED_POSTERS, min_size=MIN_SHARED_POSTERS, nearest=limit)
     both_ways = pairs.selectExpr("stack(2, a, b, b, a) AS (group_id, other_group_id)", "shared", "jaccard")
     return top(both_ways, ["group_id"], [F.desc("jaccard"), F.desc("shared"), "other_group_id"], limit)
 
 
 def twin_groups(messages: DataFrame) -> DataFrame:
     # Audiences of the minimum size cannot reach the minimum similarity with fewer than three shared posters.
-    pairs = overlaps(audiences(messages), min_shared=3, min_jaccard=MIN_TWIN_SIMILARITY)
-    return pairs.where(F.least("a_size", "b_size") >= MIN_TWIN_AUDIENCE).selectExpr(
+    pairs = overlaps(audiences(messages), min_shared=3, min_jaccard=MIN_TWIN_SIMILARITY, min_size=MIN_TWIN_AUDIENCE)
+    return pairs.selectExpr(
         "a AS group_id", "b AS other_group_id", "a_size AS posters", "b_size AS other_posters", "jaccard AS similarity"
     )
 

@@ -13,7 +13,7 @@ from tallyhall.operators.diffusion import two_sided_graph
 from tallyhall.operators.joins import lookup
 from tallyhall.operators.ordered import look_back, numbered
 from tallyhall.operators.overlap import overlaps
-from tallyhall.operators.paging import chunked, clamped
+from tallyhall.operators.paging import chunked, chunked_pieces, clamped
 from tallyhall.operators.ranking import ranked
 from tests.support import frame, rows_of, spark_conf
 
@@ -65,7 +65,8 @@ def test_chunks_join_up_to_the_whole_text(spark, draw):
     pieces = [(key, at, "".join(draw.choices("ab🌱\n", k=draw.choice(lengths)))) for key in (1, 2) for at in range(80)]
     texts = {key: "".join(piece[2] for piece in group) for key, group in groupby(pieces, lambda piece: piece[0])}
     expected = [(key, at // 7 + 1, text[at : at + 7]) for key, text in texts.items() for at in range(0, len(text), 7)]
-    assert rows_of(chunked(frame(spark, "key int, at int, text string", pieces), ["key"], ["at"], 7)) == expected
+    assert rows_of(chunked_pieces(frame(spark, "key int, at int, text string", pieces), ["key"], ["at"], 7)) == expected
+    assert rows_of(chunked(frame(spark, "key int, text string", [*texts.items(), (3, "")]), ["key"], 7)) == expected
 
 
 def test_windows_open_as_in_a_replay(spark, draw):

@@ -12,9 +12,9 @@ from tallyhall.plans.boards.regional import BY_MEMBERS, BY_MESSAGES, BY_VOTES, p
 from tallyhall.plans.digests import groups as group_digests
 from tallyhall.plans.digests import users as user_digests
 from tallyhall.plans.ingest.directory import mark_left
-from tallyhall.sources.tables import BOT_USERS, CHAT_GROUPS, GROUPS_REF, MESSAGES
+from tallyhall.sources.tables import BOT_USERS, CHAT_GROUPS, GROUPS_REF, MESSAGES, TEXT_TEMPLATES, USERS_REF
 from tests.awkward import BUSY_GROUP, NOW, RELAY
-from tests.support import frame, rows_of
+from tests.support import assert_meets_spec, frame, rows_of
 
 
 def later(seconds: int):
@@ -86,13 +86,19 @@ def test_a_user_record_lists_the_busiest_group_first(reopen):
     assert user_records.read_user_records(store, later(360)).isEmpty()
 
 
-def test_a_long_record_continues_in_parts_without_loss(reopen):
-    activity = user_records.subscriber_activity(*map(reopen().read, (MESSAGES, BOT_USERS, GROUPS_REF)))
+def test_a_long_record_continues_in_parts_without_loss(reopen, awkward_dir):
+    store = reopen()
+    recent = store.read_after(MESSAGES, NOW - timedelta(days=7))
+    activity = user_records.subscriber_activity(recent, store.read(BOT_USERS), store.read(GROUPS_REF))
     nested = user_records.nested_by_user(activity, groups_per_record=5)
     assert nested.where(F.col("user_id") == RELAY).count() > 3
     unnested = nested.selectExpr("*", "inline(groups)")
     assert rows_of(unnested, *activity.columns) == rows_of(activity)
 
+    digests = nested.join(store.read(USERS_REF).select("user_id", "name"), "user_id", "left")
+    chunks = user_digests.user_digest_chunks(digests, store.read(TEXT_TEMPLATES), groups_per_record=5)
+    assert_meets_spec(chunks, awkward_dir, "user_digest_outbox")
+
 
 @pytest.mark.parametrize(
     ("job", "table"),
