@@ -63,15 +63,15 @@ def look_back(
     )
 
 
-def numbered(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str = "position"
-) -> DataFrame:
+def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Number each group's rows from 1, or all rows if `by` is empty."""
     if by:
         return look_back(rows, by, order, sums={name: F.lit(1)}).withColumn(name, F.col(name) + 1)
     # In a single sequence, a row's place in its slice only has to be shifted by the size of the earlier slices.
     sliced = _sliced(rows, order)
-    slices = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.max("_row").alias("last"))
-    shift = F.sum("size").over(Window.orderBy("_slice")) - F.col("last")
-    shifted = sliced.join(F.broadcast(slices.select("_slice", shift.alias("_shift"))), "_slice")
-    return shifted.selectExpr(*rows.columns, f"_row + _shift AS {name}")
+    shifts, total = {}, 0
+    for number, size, last in sorted(sliced.groupBy("_slice").agg(F.count("*"), F.max("_row")).collect()):
+        total += size
+        shifts[number] = total - last
+    by_slice = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    return sliced.selectExpr(*rows.columns, f"_row + array({by_slice})[_slice] AS {name}")

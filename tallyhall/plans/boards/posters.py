@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.clock import WEEK, monday_of
 from tallyhall.operators.joins import lookup
-from tallyhall.operators.ordered import look_back, numbered
-from tallyhall.operators.ranking import ranked, top
+from tallyhall.operators.ordered import numbered
+from tallyhall.operators.ranking import ranked, score_ranks, top
 from tallyhall.plans.boards.measures import poster_counts
 from tallyhall.plans.boards.validity import VALIDITY_COLUMNS, stamped, unexpired
 from tallyhall.session import materialize
@@ -52,9 +52,9 @@ def with_world_rank(totals: DataFrame) -> DataFrame:
 def world_ranks(totals: DataFrame) -> DataFrame:
     """Add the shared, the dense and the unique rank among all users."""
     level = ["messages", "group_count"]
-    tally = totals.groupBy(*level).count()
-    levels = look_back(tally, [], [*map(F.desc, level)], sums={"users": F.col("count"), "levels": F.lit(1)})
-    ranks = levels.selectExpr(*level, "users + 1 AS shared_rank", "levels + 1 AS dense_rank")
+    downwards = Window.orderBy("shared_rank")
+    ranks = score_ranks(totals, [], level, "shared_rank")
+    ranks = ranks.withColumn("dense_rank", F.row_number().over(downwards).cast("bigint"))
     placed = lookup(with_world_rank(totals), ranks, level)
     return placed.select(*totals.columns, "shared_rank", "dense_rank", "world_rank")
 

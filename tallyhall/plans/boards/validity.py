@@ -16,3 +16,8 @@ def stamped(rows: DataFrame, as_of: datetime, seconds: int) -> DataFrame:
 
 def unexpired(published: DataFrame, now: datetime) -> DataFrame:
     return published.where(F.col("expires_at") > moment(now)).drop("expires_at")
+
+
+def has_lapsed(published: DataFrame, now: datetime) -> bool:
+    """Whether there is nothing left to serve."""
+    return unexpired(published, now).isEmpty()

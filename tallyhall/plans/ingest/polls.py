@@ -43,27 +43,24 @@ def response_elements(responses: DataFrame) -> DataFrame:
     """One row per element of a good body, and one per bad body, which has a `fault`."""
     # The parser stops after the first JSON value. In a list with an end marker, trailing text is an error.
     listed = F.from_json(F.expr("concat('[', body, ',{}]')"), f"array<{RESPONSE_SCHEMA}>", STRICT_JSON)
+    # A string that holds an update reads like the update itself; only a second parse tells them apart.
+    typed = r"""IF(contains(body, '\\"update_id'), try_variant_get(try_parse_json(body), '$.result', 'array<variant>'),
+                   NULL) AS typed"""
     judged = responses.withColumn("listed", listed).selectExpr(
         "poll_id",
         "body",
         "get(listed, 0).result AS result",
+        typed,
         """CASE WHEN body IS NULL OR trim(body) = '' THEN 'empty_body'
                 WHEN NOT array_size(listed) <=> 2 THEN 'not_a_json_object'
                 WHEN listed[0].ok IS NOT TRUE THEN 'not_ok'
                 WHEN listed[0].result IS NULL THEN 'no_result_list' END AS fault""",
     )
-    elements = judged.selectExpr("*", "posexplode(IF(fault IS NULL, result, array(body))) AS (index, record)")
-    # A string that holds an object reads like the object itself; only a second parse tells them apart.
-    is_quoted = F.expr(
-        r"""contains(body, '\\"update_id')
-            AND schema_of_variant(try_variant_get(try_parse_json(body), '$.result', 'array<variant>')[index])
-                = 'STRING'"""
-    )
-    return elements.select(
+    return judged.selectExpr("*", "posexplode(IF(fault IS NULL, result, array(body))) AS (index, record)").selectExpr(
         "poll_id",
-        F.expr(f"IF(fault IS NULL, index, {WHOLE_BODY}) AS position"),
+        f"IF(fault IS NULL, index, {WHOLE_BODY}) AS position",
         "record",
-        F.coalesce("fault", F.when(is_quoted, "not_an_object")).alias("fault"),
+        "coalesce(fault, IF(schema_of_variant(get(typed, index)) = 'STRING', 'not_an_object', NULL)) AS fault",
     )
 
 

@@ -25,6 +25,7 @@ from tallyhall.sources.files import Location
 from tallyhall.sources.tables import ByHash, ByValue, Table
 
 BUCKET_BYTES = 256 * 2**20
+MAX_FOLDERS_PER_BUCKET = 32
 
 # Stands for the partition of an exported table, whose rows may belong to any.
 UNSORTED = "*"
@@ -38,7 +39,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None) -> None:
         self.spark = spark
-        self.data_dir = data_dir
+        self.data_dir = Location(spark, data_dir).uri()
         self.root = Location(spark, root).uri() if root else new_folder(spark)
         self._parent: Warehouse | None = None
         self._lock = threading.Lock()
@@ -80,7 +81,12 @@ class Warehouse:
         self._commit({table.name: {"buckets": 1, "folders": {}}}, {}, expected={table.name: None})
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, instead_of={})
+        """Add rows in folders of their own. Buckets never expire as days do, so theirs are merged now and then."""
+        entry = self._entry(table)
+        if isinstance(table.layout, ByHash) and len(entry["folders"]) >= MAX_FOLDERS_PER_BUCKET * entry["buckets"]:
+            self.replace(table, self.read(table).union(rows.select(*table.schema.names)))
+        else:
+            self._write(table, rows, instead_of={})
 
     def replace(self, table: Table, rows: DataFrame, partition: str | None = None) -> None:
         """Make `rows` the whole table, or the whole of one partition."""

@@ -16,7 +16,7 @@ from tallyhall.sources.tables import CHAT_GROUPS, MESSAGES, USERS_REF, VOTES
 from tallyhall.specs import spec
 from tallyhall.streaming.limits import FEEDBACK_VERDICTS
 from tests.awkward import NOW, OPERATOR, awkward_tables
-from tests.support import Stop, assert_meets_spec, assert_same_rows, deliver, duck, rows_of, stop, write_tables
+from tests.support import Stop, assert_meets_spec, assert_same_rows, deliver, duck, frame, rows_of, stop, write_tables
 
 EXAMPLE = Path(__file__).parents[1] / "settings.example.toml"
 
@@ -107,6 +107,12 @@ def test_the_service_agrees_with_the_single_jobs(spark, tmp_path, settings):
     assert_meets_spec(store.read(FEEDBACK_VERDICTS), data_dir, "feedback_rate_limit_stream")
 
 
+def test_weeks_without_events_get_no_digest(spark):
+    times = [datetime(2023, 5, 1), datetime(2024, 2, 5), datetime(2999, 1, 1)]
+    events = frame(spark, "at timestamp_ntz", [(at,) for at in times])
+    assert live.week_turns(events, NOW) == [datetime(2024, 2, 5), datetime(2024, 2, 12)]
+
+
 def test_an_update_delivered_again_does_not_undo_a_later_one(spark, tmp_path, settings):
     def command(update_id, name, *args):
         sent = {"chat_type": "private", "msg_id": update_id, "user_id": OPERATOR, "command": name, "args": list(args)}

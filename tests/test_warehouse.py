@@ -60,6 +60,15 @@ def test_a_growing_table_is_bucketed_and_then_changed_bucket_by_bucket(spark, re
     assert rows_of(store.read(SCORES)) == [(number, 5 * (number == 7)) for number in range(301)]
 
 
+def test_many_small_appends_are_merged(spark, reopen, monkeypatch):
+    monkeypatch.setattr("tallyhall.sources.warehouse.MAX_FOLDERS_PER_BUCKET", 2)
+    store = reopen()
+    for number in range(3):
+        store.append(SCORES, frame(spark, SCORES.columns, [(number, 0)]))
+    assert len({Path(file).parent for file in files(store, SCORES)}) == 1
+    assert rows_of(store.read(SCORES)) == [(0, 0), (1, 0), (2, 0)]
+
+
 def test_a_removal_rewrites_only_the_append_that_holds_the_row(spark, reopen):
     store = reopen()
     exported = store.read(MESSAGES).count()
