@@ -17,6 +17,9 @@ from tallyhall.sources.warehouse import Warehouse
 SPANS = {"actual": (-7, -1), "last_week": (0, 6), "last_days": (0, 2), "week_before": (7, 13)}
 FEATURES = ["last_week", "last_days", "week_before"]
 
+# One week is little to learn from, so the forecast lies halfway between the model's and no change at all.
+TRUST = 0.5
+
 
 def group_weeks(days: DataFrame) -> DataFrame:
     """The sums of every group that has a past, from its `messages` on days of each `age`."""
@@ -47,7 +50,8 @@ def fit_forecast(days: DataFrame) -> LinearRegressionModel | None:
 def with_forecast(weeks: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
     """Without a model, for lack of history, no change is expected."""
     changed = model.transform(weeks) if model else weeks.withColumn("prediction", F.lit(0.0))
-    return changed.withColumn("forecast", F.round(F.expr("greatest(last_week + prediction, 0)"), STABLE_DECIMALS))
+    forecast = F.greatest(F.col("last_week") + TRUST * F.col("prediction"), F.lit(0.0))
+    return changed.withColumn("forecast", F.round(forecast, STABLE_DECIMALS))
 
 
 def group_activity_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

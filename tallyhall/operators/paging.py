@@ -42,7 +42,7 @@ def joined_in_order(order: Column | str, text: Column | str, separator: str = ""
 
 def chunked(texts: DataFrame, by: Sequence[str], size: int) -> DataFrame:
     """Cut each row's `text` every `size` code points, as `chunk_no` from 1 and `body`."""
-    starts = texts.where("text != ''").selectExpr("*", f"explode(sequence(1, length(text), {size})) AS start")
+    starts = texts.selectExpr("*", f"explode(IF(text = '', NULL, sequence(1, length(text), {size}))) AS start")
     return starts.selectExpr(*by, f"int(ceil(start / {size})) AS chunk_no", f"substr(text, start, {size}) AS body")
 
 

@@ -23,8 +23,10 @@ from tallyhall.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Board:
-    """A leaderboard. `measure` adds its figures to the visible groups that have them; `score` names the one
-    that ranks. `code` stands for the board in button payloads, and `command` asks for it."""
+    """A leaderboard, which `code` stands for in button payloads and `command` asks for.
+
+    `measure` adds the board's `figures` to the visible groups that have them, and `score` names the one that ranks.
+    """
 
     name: str
     code: str
@@ -63,9 +65,7 @@ BY_MEMBERS = Board("members", "mml", "leadermember", "members int", "members", 6
 BOARDS = (BY_VOTES, BY_MESSAGES, BY_MEMBERS)
 
 
-def standings(
-    store: Warehouse, boards: Sequence[Board], as_of: datetime, groups: DataFrame | None = None
-) -> DataFrame:
+def standings(store: Warehouse, boards: Sequence[Board], as_of: datetime, groups: DataFrame | None = None) -> DataFrame:
     """One row per `board` and visible group on it, with the board's figures and the group's `rank`.
 
     All boards are ranked in one pass. `groups` may narrow the work to whole regions.

@@ -46,7 +46,7 @@ def response_elements(responses: DataFrame) -> DataFrame:
     # A string that holds an update reads like the update itself; only a second parse tells them apart.
     typed = r"""IF(contains(body, '\\"update_id'), try_variant_get(try_parse_json(body), '$.result', 'array<variant>'),
                    NULL) AS typed"""
-    judged = responses.withColumn("listed", listed).selectExpr(
+    checked = responses.withColumn("listed", listed).selectExpr(
         "poll_id",
         "body",
         "get(listed, 0).result AS result",
@@ -56,7 +56,7 @@ def response_elements(responses: DataFrame) -> DataFrame:
                 WHEN listed[0].ok IS NOT TRUE THEN 'not_ok'
                 WHEN listed[0].result IS NULL THEN 'no_result_list' END AS fault""",
     )
-    return judged.selectExpr("*", "posexplode(IF(fault IS NULL, result, array(body))) AS (index, record)").selectExpr(
+    return checked.selectExpr("*", "posexplode(IF(fault IS NULL, result, array(body))) AS (index, record)").selectExpr(
         "poll_id",
         f"IF(fault IS NULL, index, {WHOLE_BODY}) AS position",
         "record",

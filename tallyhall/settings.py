@@ -31,7 +31,7 @@ class FloodCheck:
 class Settings:
     """Parameters shared by all jobs.
 
-    as_of: the moment that reports describe, in UTC without a zone. No job reads the wall clock.
+    as_of: the moment that reports describe, in UTC without a zone; normally when the tables were exported.
     warehouse: folder of the stored tables. Without one, each run gets a new folder on shared storage.
     files_per_batch: how many input files a stream takes at once; all that are waiting by default.
     poll_seconds: keeps streams running at this pace; by default they stop once they have caught up.

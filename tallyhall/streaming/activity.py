@@ -101,8 +101,10 @@ def window_additions(days: DataFrame, known_days: DataFrame) -> DataFrame:
     gaps = (F.least(name, F.lit(WEEK.days)).alias(name) for name in ("since_previous", "until_known"))
     alike = spaced.dropna(subset="messages").groupBy("group_id", "day", *gaps)
     is_first = f"back < since_previous AND back + until_known >= {WEEK.days}"
+    # By now a group has a few rows per day, so it can be brought together before they are multiplied by seven.
     return (
         alike.agg(F.sum("messages").alias("messages"), F.count("*").alias("posters"))
+        .repartition("group_id")
         .selectExpr("*", f"explode(sequence(0, {WEEK.days - 1})) AS back")
         .groupBy("group_id", F.expr("CAST(day - back AS TIMESTAMP_NTZ) AS window_start"))
         .agg(F.sum("messages").alias("messages"), F.expr(f"sum(IF({is_first}, posters, 0)) AS active_users"))

@@ -117,5 +117,5 @@ def test_flood_verdicts_match_counting_one_by_one(spark, limits):
         return (msg_id, "withdrawn", hits[0]) if hits else (msg_id, "kept", None)
 
     rows = [(msg_id, -1, user, NOW + timedelta(seconds=second)) for second, msg_id, user in posts]
-    judged = flood.with_verdict(frame(spark, MESSAGES.columns, rows), [FloodCheck(*limit) for limit in limits])
-    assert rows_of(judged, "msg_id", "verdict", "check_no") == sorted(verdict(*post) for post in posts)
+    checked = flood.with_verdict(frame(spark, MESSAGES.columns, rows), [FloodCheck(*limit) for limit in limits])
+    assert rows_of(checked, "msg_id", "verdict", "check_no") == sorted(verdict(*post) for post in posts)
