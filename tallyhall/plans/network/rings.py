@@ -5,12 +5,13 @@ that agree with none are dropped, accounts that voted in lockstep count as one,
 crowded votes are only checked for partners that its other votes proposed.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.clock import MICROS_PER_SECOND, epoch_micros, time_bucket
 from tallyhall.operators.components import connected_components
 from tallyhall.operators.joins import lookup, stacked
+from tallyhall.operators.ordered import look_back
 from tallyhall.operators.ranking import top
 from tallyhall.session import materialize
 from tallyhall.settings import DEFAULTS, Settings
@@ -28,44 +29,32 @@ BALLOT = ["group_id", "vote"]
 
 
 def votes_in_company(votes: DataFrame) -> DataFrame:
-    """The votes that agree with another, with their time `at`, its `hour` and the size of their `crowd`.
+    """The votes that agree with another, with their time `at` and its `hour`.
 
-    A crowd is a run of equal votes for a group without a pause too long to agree across. If it is so short
-    that all its votes agree, they are all given its first time, which makes lockstep voters look the same.
+    Equal votes for a group have the same `circle` if they agree with exactly the same votes, and all share one
+    `crowd`: the most that any of them agrees with.
     """
     timed = votes.withColumns({"at": epoch_micros("vote_date"), "hour": time_bucket("vote_date", AGREEMENT_SECONDS)})
-    in_time = Window.partitionBy(*BALLOT).orderBy("hour")
-    run = Window.partitionBy(*BALLOT, "first_hour")
-    continues = F.col("earliest") - F.lag("latest").over(in_time) <= CLOSE
-    hours = (
-        timed.groupBy(*BALLOT, "hour")
-        .agg(F.count("*").alias("votes"), F.min("at").alias("earliest"), F.max("at").alias("latest"))
-        .withColumn("starts_run", ~continues.eqNullSafe(True))
-        .withColumn("first_hour", F.max(F.expr("IF(starts_run, hour, NULL)")).over(in_time))
-        .select(
-            *BALLOT,
-            "hour",
-            "first_hour",
-            F.sum("votes").over(run).alias("crowd"),
-            F.min("earliest").over(run).alias("began"),
-            F.max("latest").over(run).alias("ended"),
-        )
-    )
-    return lookup(timed, hours.where("crowd > 1"), [*BALLOT, "hour"], "inner").selectExpr(
-        "user_id",
-        *BALLOT,
-        f"IF(ended - began <= {CLOSE}, began, at) AS at",
-        f"IF(ended - began <= {CLOSE}, first_hour, hour) AS hour",
-        "crowd",
+    # Going forward in time, votes come within reach shortly before they are cast, and pass out of it after.
+    steps = f"stack(3, at - {CLOSE}, count, at, 0L, at + {CLOSE + 1}, -count) AS (at, step)"
+    swept = look_back(
+        timed.groupBy(*BALLOT, "at").count().selectExpr(*BALLOT, steps),
+        BALLOT,
+        ["at", F.col("step") == 0, "step"],
+        sums={"within_reach": F.col("step"), "circle": F.abs("step")},
     )
+    company = materialize(swept.where("step = 0 AND within_reach > 1"))
+    crowds = company.groupBy(*BALLOT).agg(F.max("within_reach").alias("crowd"))
+    placed = lookup(timed, lookup(company, crowds, BALLOT), [*BALLOT, "at"], "inner")
+    return placed.select("user_id", *BALLOT, "at", "hour", "circle", "crowd")
 
 
 def lockstep_blocs(votes: DataFrame) -> DataFrame:
-    """Each account with enough votes, its `bloc` (the lowest id with the same votes) and its `crowded` groups."""
+    """Each account with enough votes, its `bloc` (the lowest id in the same circles) and its `crowded` groups."""
     busiest_first = top(votes, ["user_id"], [F.desc("crowd"), "group_id"], MAX_LISTED_VOTES + 1)
     accounts = materialize(
         busiest_first.groupBy("user_id")
-        .agg(F.expr("sort_array(collect_list(struct(position, group_id, vote, at))) AS cast_votes"))
+        .agg(F.expr("sort_array(collect_list(struct(position, group_id, vote, circle))) AS cast_votes"))
         .where(F.array_size("cast_votes") >= MIN_AGREEMENTS)
         .withColumn("unlisted", F.expr(f"IF(array_size(cast_votes) > {MAX_LISTED_VOTES}, user_id, NULL)"))
     )

@@ -1,5 +1,6 @@
 """The central rules on a few rows each, with the results worked out by hand."""
 
+import itertools
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -88,6 +89,8 @@ def test_a_huge_ring_is_counted_without_pairing_its_accounts(spark, tmp_path):
     votes = [(user, group_id, 5, at) for user, at in times.items() for group_id in (-1, -2, -3)]
     votes += [(size - 1, group_id, 1, NOW) for group_id in (-4, -5, -6)]
     votes += [(size, group_id, 1, NOW + timedelta(hours=1)) for group_id in (-4, -5, -6)]
+    bystanders = itertools.count(2 * size)
+    votes += [(next(bystanders), -n, 5, NOW + timedelta(minutes=at)) for n in (1, 2, 3) for at in range(-299, 300, 20)]
     result = vote_rings(spark, write_tables(tmp_path, votes=votes)).groupBy("ring_id", "ring_size", "links").count()
     assert rows_of(result) == [(0, size + 1, 1, 1), (0, size + 1, size - 1, size - 1), (0, size + 1, size, 1)]
 
