@@ -111,7 +111,7 @@ def test_limits_carry_on_from_the_last_window_before_a_batch(spark, reopen):
         return rows_of(store.read(limits.REMINDER_OUTBOX), "reminder_no", "update_id")
 
     def places_after(*days):
-        rows = [(day, 5, NOW + timedelta(days=day), False, day) for day in days]
+        rows = [(day, 5, NOW + timedelta(days=day), False, day, None) for day in days]
         limits.limit_feedback(store, frame(spark, limits.FEEDBACK_EVENTS.columns, rows))
         return [used for _, used in rows_of(store.read(limits.FEEDBACK_VERDICTS), "update_id", "used")]
 
