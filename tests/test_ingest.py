@@ -6,12 +6,12 @@ from datetime import timedelta
 
 import pytest
 
-from tallyhall import FloodCheck
+from tallyhall import FloodCheck, Warehouse
 from tallyhall.plans.ingest import bans, directory, flood, message_log, notices, polls, preferences, routing, votes
 from tallyhall.sources.export import SchemaError
-from tallyhall.sources.tables import BOT_USERS, CHAT_GROUPS, GROUPS_REF, MESSAGES, USERS_REF, VOTES
-from tests.awkward import NOW
-from tests.support import duck, frame, rows_of
+from tallyhall.sources.tables import BOT_USERS, CHAT_GROUPS, GROUPS_REF, MESSAGE_UPDATES, MESSAGES, USERS_REF, VOTES
+from tests.awkward import NOW, OPERATOR
+from tests.support import duck, frame, rows_of, write_tables
 
 
 @pytest.mark.parametrize(
@@ -76,6 +76,17 @@ def test_ban_commands_from_others_are_all_quarantined(spark, awkward_dir, settin
     assert not refused.where("reason = 'malformed'").isEmpty()
 
 
+def test_a_ban_does_not_undo_activity_that_came_after_it(spark, tmp_path, settings):
+    heard = {-1: NOW - timedelta(hours=1), -2: NOW + timedelta(hours=1)}
+    groups = [{"group_id": group, "bot_inside": True, "last_date": at} for group, at in heard.items()]
+    ban = {"user_id": OPERATOR, "message_date": NOW, "command": "bangroup"}
+    updates = [ban | {"update_id": group, "args": [str(group), "for", "1"]} for group in heard]
+    store = Warehouse(spark, write_tables(tmp_path, chat_groups=groups, message_updates=updates))
+    bans.apply_bans(store, store.read(MESSAGE_UPDATES), settings, activity_noted=True)
+    outcome = rows_of(store.read(CHAT_GROUPS), "group_id", "banned_on", "bot_inside")
+    assert outcome == [(-2, NOW, True), (-1, NOW, False)]
+
+
 def test_each_bad_response_gets_its_reason(spark):
     # Made-up responses, damaged on purpose.
     bodies = [
