@@ -26,9 +26,11 @@ from tallyhall.session import materialize, materialize_keys
 
 # A stem lets a rare form of a word count as its relatives do.
 STEM_BYTES = 5
-TERMS_PER_WORD = 2
 
-PRIOR_TEXTS = 10.0
+# Saying a word again within this many words is no new evidence.
+ECHO_WORDS = 100
+
+PRIOR_TEXTS = 3.0
 MIN_LOG_ODDS = 1.5
 MIN_Z_SCORE = 3.0
 HIGHEST_BACKGROUND = -0.005
@@ -196,8 +198,9 @@ def _segments(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, leave_out: bo
     for chunk in chunks(batches):
         words = split_terms(chunk["text"])
         label = np.repeat(chunk["label"].to_numpy(), words.counts()) if leave_out else 0
-        scores = np.maximum(*(log_odds[label, index.get_indexer(terms)] for terms in _terms(words)))
-        hits = np.flatnonzero(scores)
+        whole, stems = _terms(words)
+        scores = np.maximum(log_odds[label, index.get_indexer(whole)], log_odds[label, index.get_indexer(stems)])
+        hits = _without_echoes(np.flatnonzero(scores), whole, words.bounds)
         firsts, lasts, totals, bounds = [], [], [], [0]
         for low, high in pairwise(np.searchsorted(hits, words.bounds)):
             if len(own := hits[low:high]):
@@ -214,6 +217,14 @@ def _segments(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, leave_out: bo
         yield described.append_column("segments", as_lists(np.array(bounds), segments))
 
 
+def _without_echoes(hits: np.ndarray, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The places of the hits that do not follow closely on the same word in the same text."""
+    by_word = hits[np.argsort(hashes[hits], kind="stable")]
+    same_text = np.diff(np.searchsorted(bounds, by_word, side="right")) == 0
+    is_echo = same_text & (np.diff(hashes[by_word]) == 0) & (np.diff(by_word) <= ECHO_WORDS)
+    return np.sort(np.delete(by_word, np.flatnonzero(is_echo) + 1))
+
+
 def _with_evidence(found: DataFrame, law: ExtremeValueLaw, significance: float) -> DataFrame:
     """Add the `passages`, and as `evidence` the log of their summed surprise, or else of the best segment's."""
 
