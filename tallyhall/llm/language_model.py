@@ -40,7 +40,7 @@ class ModelShape:
     Parameters are averaged `rounds` times. `listed_tokens` bounds the counts sent to tasks and changes no score.
     """
 
-    context: int = 4
+    context: int = 3
     width: int = 12
     symbols: int = 1 << 14
     rounds: int = 3

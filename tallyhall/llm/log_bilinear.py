@@ -12,11 +12,10 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 
 from tallyhall.llm.words import run_bounds
 
-BATCH_TOKENS = 2048
+BATCH_TOKENS = 4096
 SCORING_TOKENS = 8192
 SOFTMAX_TOKENS = 1024
 NOISE_SAMPLES = 2
@@ -140,7 +139,7 @@ class LogBilinear:
         errors[:2] += 1
 
         by_prediction = np.einsum("ctd,ct->td", vectors[:, :, :-1], errors)
-        by_input = positions[:, :-1].reshape(self.context, self.width, -1).transpose(1, 0, 2) @ by_prediction.T
+        by_input = (positions[:, :-1] @ by_prediction.T).reshape(self.context, self.width, -1).swapaxes(0, 1)
         _ascend(inputs, *_summed_by_row(contexts.T, by_input))
         _ascend(outputs, *_summed_by_row(chosen, (errors * component for component in predicted.T.copy())))
         _ascend(positions, np.arange(len(positions)), stacked.T @ by_prediction, POSITION_LEARNING_RATE)
@@ -148,7 +147,11 @@ class LogBilinear:
 
 def _summed_by_row(rows: np.ndarray, components: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows and their gradients, from the gradient's components at each mention of a row."""
-    codes, distinct = pd.factorize(rows.ravel())
+    mentions = rows.ravel()
+    numbers = np.bincount(mentions)
+    distinct = np.flatnonzero(numbers > 0)
+    numbers[distinct] = np.arange(len(distinct))
+    codes = numbers[mentions]
     return distinct, np.array([np.bincount(codes, component.ravel()) for component in components], np.float32).T
 
 
