@@ -4,8 +4,7 @@ After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 the logarithm of a component's size, not with the length of its chains, and no step adds edges.
 """
 
-from itertools import count
-
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +15,22 @@ from tallyhall.session import materialize, materialize_step
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between ids `a` and `b`: each linked `node` and its `component`, the lowest id it can reach."""
     links = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links, steps = materialize(links.distinct()), count(1)
+    links = materialize(links.distinct())
     while not _only_stars(links):
-        links = materialize_step(_small_star(_large_star(links)), next(steps))
+        links = materialize_step(_small_star(_large_star(links)))
     return links.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct()
 
 
+def lowest_reachable(nodes: int, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """The same within one task, for links between nodes that are numbered from 0."""
+    roots = np.arange(nodes)
+    while (roots[ours] != roots[theirs]).any():
+        np.minimum.at(roots, np.maximum(roots[ours], roots[theirs]), np.minimum(roots[ours], roots[theirs]))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
 

@@ -28,8 +28,6 @@ RECOMMENDED_CONF = {
 # A hash table of this many id tuples takes well under 100 MB.
 MAX_BROADCAST_KEYS = 500_000
 
-STEPS_BETWEEN_TABLES = 4
-
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; `spark-submit` supplies the master if none is given."""
@@ -59,17 +57,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_step(rows: DataFrame, step: int) -> DataFrame:
+def materialize_step(rows: DataFrame) -> DataFrame:
     """Materialize one step of a loop that joins its result with itself.
 
     A checkpoint inherits the planner's size estimate, which such a loop squares at every step until planning
-    takes longer than the work. So every few steps the rows become a table, whose size is measured afresh.
+    takes longer than the work. A new frame over the checkpoint's rows starts without one.
     """
-    if step % STEPS_BETWEEN_TABLES:
-        return materialize(rows)
-    folder = new_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored, spark = materialize(rows)._jdf, rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
