@@ -10,10 +10,3 @@ They take a frame of documents with `doc_id` and `text`. Unless an operator says
 
 Words and word sequences are compared by 64-bit hashes.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Functions that run in tasks travel with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.llm.corpus import only, texts_of, without
-from tallyhall.llm.prefix_filter import PREFIX_COLUMNS, entries, lowest_reachable, overlaps, similar_rows, with_prefixes
+from tallyhall.llm.prefix_filter import PREFIX_COLUMNS, entries, overlaps, similar_rows, with_prefixes
 from tallyhall.llm.shingle_index import describe_sets, shared_bundles
-from tallyhall.operators.components import connected_components
+from tallyhall.operators.components import connected_components, lowest_reachable
 from tallyhall.operators.joins import lookup
 from tallyhall.session import materialize
 

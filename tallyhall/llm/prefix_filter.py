@@ -103,16 +103,6 @@ def overlaps(left: Entries, right: Entries) -> np.ndarray:
     return total.astype(np.int64)
 
 
-def lowest_reachable(nodes: int, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """For each of the nodes from 0, the lowest node that these links lead to."""
-    roots = np.arange(nodes)
-    while (roots[ours] != roots[theirs]).any():
-        np.minimum.at(roots, np.maximum(roots[ours], roots[theirs]), np.minimum(roots[ours], roots[theirs]))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
-
-
 def _dense(sparse: Entries, keys: np.ndarray) -> np.ndarray:
     columns = np.minimum(np.searchsorted(keys, sparse.keys), len(keys) - 1)
     found = keys[columns] == sparse.keys

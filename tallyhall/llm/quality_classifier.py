@@ -140,7 +140,9 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, metadata: Sequen
     return _inputs(docs, metadata).mapInArrow(scores, "doc_id bigint, score double")
 
 
-def fit_machine(rows: SparseRows, labels: np.ndarray, training: Training, width: int = FEATURES) -> FactorisationMachine:
+def fit_machine(
+    rows: SparseRows, labels: np.ndarray, training: Training, width: int = FEATURES
+) -> FactorisationMachine:
     """Minimise the log loss by Adagrad over shuffled batches."""
     random = np.random.default_rng(training.seed)
     factors = random.normal(0, 0.01, (training.rank, width)).astype(np.float32)

@@ -70,7 +70,7 @@ class ExtremeValueLaw:
     decay: float
 
     def p_value(self, score: Column, n_words: Column) -> Column:
-        return -F.expm1(-self.rate * n_words * F.exp(-self.decay * score))
+        return -F.expm1(-self.rate * n_words * F.exp(-self.decay * (score - MIN_LOG_ODDS)))
 
 
 @dataclass(frozen=True)
@@ -244,14 +244,15 @@ def _with_evidence(found: DataFrame, law: ExtremeValueLaw, significance: float)
 def _fit_law(clean: DataFrame) -> ExtremeValueLaw:
     """Fit the law to the best segments of clean texts.
 
-    Segments are rare there, so the best scores are nearly exponential, and texts without any fix the rate. One
-    imagined segment of the lowest possible score keeps both estimates finite.
+    The texts without any segment fix the rate, and the best scores' excess over the lowest possible one the decay.
+    Exact log-odds would decay at 1, and estimated ones are not trusted to do better. One imagined segment keeps both
+    estimates finite.
     """
-    best = F.array_max("segments.score")
+    excess = F.array_max("segments.score") - MIN_LOG_ODDS
     tally = (
         clean.where("n_words > 0")
         .groupBy(F.round(F.log("n_words"), 1).alias("log_words"))
-        .agg(F.count("*").alias("texts"), F.count(best).alias("hit"), F.sum(best).alias("scores"))
+        .agg(F.count("*").alias("texts"), F.count(excess).alias("hit"), F.sum(excess).alias("excess"))
         .toPandas()
     )
     words, hit, missed = np.exp(tally["log_words"]), tally["hit"], tally["texts"] - tally["hit"]
@@ -259,7 +260,7 @@ def _fit_law(clean: DataFrame) -> ExtremeValueLaw:
     likelihoods = [
         math.log(rate) + hit @ np.log(-np.expm1(-rate * words)) - rate * (missed @ words) for rate in rates.tolist()
     ]
-    decay = (hit.sum() + 1) / (tally["scores"].sum() + MIN_LOG_ODDS)
+    decay = min((hit.sum() + 1) / (tally["excess"].sum() + 1), 1)
     return ExtremeValueLaw(float(rates[np.argmax(likelihoods)]), float(decay))
 
 
