@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.functions.clock import from_epoch_seconds
+from tallyhall.functions.clock import MICROS_PER_SECOND, from_epoch_seconds
 from tallyhall.session import concurrently, materialize
 from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.merges import insert_missing
@@ -26,7 +26,7 @@ QUARANTINED_POLLS = Table(
 WHOLE_BODY = -1
 
 # Elements stay text at first, so that one of the wrong shape cannot spoil its neighbours.
-RESPONSE_SCHEMA = "struct<ok: boolean, result: array<string>>"
+RESPONSE_SCHEMA = "struct<ok: boolean, result: array<string>, end_of: string>"
 UPDATE_SCHEMA = """
     update_id bigint,
     message struct<message_id: bigint, date: bigint, chat: struct<id: bigint, type: string>,
@@ -35,14 +35,16 @@ UPDATE_SCHEMA = """
 """
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The first second of the year 1 and the last of the year 9999. Other dates are landed as null.
-CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
+# A timestamp holds this many seconds on either side of 1970.
+MAX_SECONDS = (2**63 - 1) // MICROS_PER_SECOND
 
 
 def response_elements(responses: DataFrame) -> DataFrame:
     """One row per element of a good body, and one per bad body, which has a `fault`."""
     # The parser stops after the first JSON value. In a list with an end marker, trailing text is an error.
-    listed = F.from_json(F.expr("concat('[', body, ',{}]')"), f"array<{RESPONSE_SCHEMA}>", STRICT_JSON)
+    # The marker is the body's digest, which the body cannot contain.
+    closed = F.concat(F.lit("["), "body", F.lit(',{"end_of":"'), F.md5("body"), F.lit('"}]'))
+    listed = F.from_json(closed, f"array<{RESPONSE_SCHEMA}>", STRICT_JSON)
     # A string that holds an update reads like the update itself; only a second parse tells them apart.
     typed = r"""IF(contains(body, '\\"update_id'), try_variant_get(try_parse_json(body), '$.result', 'array<variant>'),
                    NULL) AS typed"""
@@ -52,7 +54,7 @@ def response_elements(responses: DataFrame) -> DataFrame:
         "get(listed, 0).result AS result",
         typed,
         """CASE WHEN body IS NULL OR trim(body) = '' THEN 'empty_body'
-                WHEN NOT array_size(listed) <=> 2 THEN 'not_a_json_object'
+                WHEN NOT get(listed, 1).end_of <=> md5(body) THEN 'not_a_json_object'
                 WHEN listed[0].ok IS NOT TRUE THEN 'not_ok'
                 WHEN listed[0].result IS NULL THEN 'no_result_list' END AS fault""",
     )
@@ -75,14 +77,14 @@ def parse_responses(responses: DataFrame) -> DataFrame:
                 WHEN callback_query.from.id IS NOT NULL THEN 'button' END AS kind""",
     ).withColumn("message", F.expr("IF(kind = 'message', message, NULL)"))
     seconds = F.col("message.date")
-    return kinds.withColumn(
-        "message_date", F.when(seconds.between(*CALENDAR_SECONDS), from_epoch_seconds(seconds))
-    ).selectExpr(
+    date = F.when(seconds.between(-MAX_SECONDS, MAX_SECONDS), from_epoch_seconds(seconds))
+    return kinds.withColumn("message_date", date).selectExpr(
         "poll_id",
         "position",
         "record",
         """coalesce(fault, CASE WHEN update_id IS NULL THEN 'no_update_id'
-                                WHEN kind IS NULL THEN 'no_complete_message_or_button' END) AS reason""",
+                                WHEN kind IS NULL THEN 'no_complete_message_or_button'
+                                WHEN kind = 'message' AND message_date IS NULL THEN 'impossible_date' END) AS reason""",
         "update_id",
         "kind",
         "coalesce(message.from.id, callback_query.from.id) AS user_id",
