@@ -2,7 +2,7 @@
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.clock import WEEK, days_before
@@ -17,8 +17,8 @@ from tallyhall.sources.warehouse import Warehouse
 SPANS = {"actual": (-7, -1), "last_week": (0, 6), "last_days": (0, 2), "week_before": (7, 13)}
 FEATURES = ["last_week", "last_days", "week_before"]
 
-# One week is little to learn from, so the forecast lies halfway between the model's and no change at all.
-TRUST = 0.5
+# One week is little to learn from, so the forecast goes only a part of the way from no change to the model's.
+TRUST_LEVELS = (0.25, 0.5, 0.75)
 
 
 def group_weeks(days: DataFrame) -> DataFrame:
@@ -31,14 +31,18 @@ def group_weeks(days: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(summed)
 
 
+def a_week_earlier(days: DataFrame) -> DataFrame:
+    """The past as it looked a week ago, with the last week as its future."""
+    return days.where("age >= 0").withColumn("age", F.col("age") - WEEK.days)
+
+
 def fit_forecast(days: DataFrame) -> LinearRegressionModel | None:
     """Regress the last week's change on what was known a week earlier.
 
     Busy groups swing by more messages than quiet ones, so examples are weighted down by their size.
     """
-    week_earlier = days.where("age >= 0").withColumn("age", F.col("age") - WEEK.days)
     examples = materialize(
-        group_weeks(week_earlier).selectExpr(
+        group_weeks(a_week_earlier(days)).selectExpr(
             "features", "double(actual - last_week) AS label", "1 / (last_week + week_before + 1) AS weight"
         )
     )
@@ -47,13 +51,23 @@ def fit_forecast(days: DataFrame) -> LinearRegressionModel | None:
     return LinearRegression(weightCol="weight", fitIntercept=False, solver="normal").fit(examples)
 
 
-def with_forecast(weeks: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
+def with_forecast(weeks: DataFrame, model: LinearRegressionModel | None, trust: Column | float) -> DataFrame:
     """Without a model, for lack of history, no change is expected."""
     changed = model.transform(weeks) if model else weeks.withColumn("prediction", F.lit(0.0))
-    forecast = F.greatest(F.col("last_week") + TRUST * F.col("prediction"), F.lit(0.0))
+    forecast = F.greatest(F.col("last_week") + F.col("prediction") * trust, F.lit(0.0))
     return changed.withColumn("forecast", F.round(forecast, STABLE_DECIMALS))
 
 
+def earned_trust(days: DataFrame) -> float:
+    """The level of trust with which the same method would have forecast the last week best."""
+    past = a_week_earlier(days)
+    trials = group_weeks(past).withColumn("trust", F.explode(F.lit(list(TRUST_LEVELS))))
+    errors = with_forecast(trials, fit_forecast(past), F.col("trust")).groupBy("trust").agg(
+        F.round(F.sum(F.abs(F.col("forecast") - F.col("actual"))), 2).alias("error")
+    )
+    return min(((error, trust) for trust, error in errors.collect()), default=(0, TRUST_LEVELS[0]))[1]
+
+
 def group_activity_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """As of a week ago, forecast each group's messages for seven days, beside how many came."""
     store = Warehouse(spark, data_dir, settings.warehouse)
@@ -61,5 +75,6 @@ def group_activity_forecast(spark: SparkSession, data_dir: str, settings: Settin
     days = materialize(message_counts(store.read(MESSAGES), "group_id", age))
     if model := fit_forecast(days):
         save_model(store, "group_activity", model)
-    forecasts = with_forecast(group_weeks(days), load_model(store, "group_activity", LinearRegressionModel))
+    model = load_model(store, "group_activity", LinearRegressionModel)
+    forecasts = with_forecast(group_weeks(days), model, earned_trust(days))
     return forecasts.select("group_id", "last_week", "actual", "forecast")

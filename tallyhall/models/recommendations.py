@@ -2,10 +2,13 @@
 
 Groups stand on shelves, ordered by their number of posters: one shelf for all, one per region, and one per
 region and category. A user is expected to pick a shelf as often as their own groups stand on it, and a group
-from it by popularity. So only the front of a user's own shelves is scored, never every group for every user.
+from it by popularity. A group's score adds this up over its three shelves.
+
+The best groups are exact, although only the front of a user's own shelves is scored. Shelves are nested, so take the
+narrowest of a user's shelves on which a group stands: all that stand before it there score at least as well.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions.clock import WEEK, moment
@@ -20,8 +23,12 @@ from tallyhall.sources.warehouse import Warehouse
 
 LIST_LENGTH = 10
 
-# Scores are added up as whole multiples of one part in this many, so that the order of tasks cannot matter.
-SCORE_UNITS = 10**15
+# An account that posts everywhere looks far along its shelves. Blocks of places spread that over tasks.
+PLACES_PER_BLOCK = 1000
+
+# From the widest shelf to the narrowest: a group's place on each, if it has one.
+SHELVES = ("0L", "nvl2(lang, xxhash64(lang), NULL)", "nvl2(lang || category, xxhash64(lang, category), NULL)")
+LEVELS = range(len(SHELVES))
 
 RECOMMENDATIONS = Table(
     "recommendations",
@@ -32,40 +39,51 @@ RECOMMENDATIONS = Table(
 
 
 def _on_shelves(groups: DataFrame) -> DataFrame:
-    shelves = """array(0L, nvl2(lang, xxhash64(lang), NULL),
-                       IF(lang IS NULL OR category IS NULL, NULL, xxhash64(lang, category)))"""
-    return groups.withColumn("shelf", F.explode(F.expr(shelves))).where("shelf IS NOT NULL").drop("lang", "category")
+    """Each row once per `shelf`, with its `path`: the shelves from the widest down to this one."""
+    paths = groups.withColumn("path", F.expr(f"array_compact(array({', '.join(SHELVES)}))")).drop("lang", "category")
+    return paths.select("*", F.posexplode("path").alias("level", "shelf")).withColumn(
+        "path", F.expr("slice(path, 1, level + 1)")
+    )
+
+
+def _worth_per_poster(posted: DataFrame, groups: DataFrame, stocked: DataFrame) -> DataFrame:
+    """For each user's shelves: their `own_groups` there, and what a poster adds to a score from there outwards."""
+    shelved = _on_shelves(lookup(posted, groups.select("group_id", "lang", "category"), ["group_id"]))
+    visits = shelved.groupBy("user_id", "shelf", "level", "path").agg(F.count("*").alias("own_groups"))
+    sizes = stocked.groupBy("shelf").agg(F.sum("posters").alias("shelf_posters"))
+
+    def at_level(level: int, value: str) -> Column:
+        beneath = Window.partitionBy("user_id", F.get("path", level))
+        return F.max(F.when(F.col("level") == level, F.expr(value))).over(beneath)
+
+    shares = sum(F.coalesce(at_level(level, "own_groups / shelf_posters"), F.lit(0.0)) for level in LEVELS)
+    by_user = lookup(visits, sizes, ["shelf"], "inner").repartition("user_id")
+    return by_user.select("user_id", "shelf", "own_groups", (shares / at_level(0, "own_groups")).alias("worth"))
 
 
 def recommend(messages: DataFrame, groups: DataFrame, eligible: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Each poster's best `eligible` groups among those that have messages and none from them."""
     posted = materialize(messages.select("group_id", "user_id").distinct())
-    described = ["group_id", "lang", "category"]
     audiences = posted.groupBy("group_id").agg(F.count("*").alias("posters"))
-    stocked = materialize(_on_shelves(audiences.join(eligible.select(*described), "group_id")))
-    popularity = lookup(
-        numbered(stocked, ["shelf"], [F.desc("posters"), "group_id"], "place"),
-        stocked.groupBy("shelf").agg(F.sum("posters").alias("shelf_posters")),
-        ["shelf"],
-    ).selectExpr("shelf", "place", "group_id", "posters / shelf_posters AS popularity")
-
-    visits = _on_shelves(lookup(posted, groups.select(*described), ["group_id"])).groupBy("user_id", "shelf").count()
-    tastes = lookup(visits, posted.groupBy("user_id").agg(F.count("*").alias("own_groups")), ["user_id"])
+    stocked = materialize(_on_shelves(audiences.join(eligible.select("group_id", "lang", "category"), "group_id")))
+    placed = numbered(stocked.drop("path", "level"), ["shelf"], [F.desc("posters"), "group_id"], "place")
+
     # Looking as much further along a shelf as the user has groups on it always leaves a full list.
-    browsed = tastes.selectExpr(
-        "user_id", "shelf", "count / own_groups AS taste", f"explode(sequence(1L, count + {length})) AS place"
-    )
-    offers = lookup(browsed, materialize(popularity), ["shelf", "place"], "inner").selectExpr(
-        "user_id", "group_id", f"bigint(taste * popularity * {SCORE_UNITS}) AS units"
+    depth = f"own_groups + {length}"
+    browsed = (
+        _worth_per_poster(posted, groups, stocked)
+        .selectExpr("*", f"explode(sequence(1L, {depth}, {PLACES_PER_BLOCK})) AS first")
+        .repartition("user_id", "shelf", "first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {PLACES_PER_BLOCK - 1}, {depth}))) AS place")
     )
+    offers = lookup(browsed, materialize(placed), ["shelf", "place"], "inner")
     unvisited = (
-        stacked(offers, posted)
+        stacked(offers.selectExpr("user_id", "group_id", "worth * posters AS score"), posted)
         .groupBy("user_id", "group_id")
-        .agg(F.sum("units").alias("units"), F.expr("bool_or(units IS NULL) AS visited"))
+        .agg(F.max("score").alias("score"), F.expr("bool_or(score IS NULL) AS visited"))
         .where("NOT visited")
     )
-    best = top(unvisited, ["user_id"], [F.desc("units"), "group_id"], length)
-    return best.withColumn("score", F.col("units") / SCORE_UNITS)
+    return top(unvisited, ["user_id"], [F.desc("score"), "group_id"], length)
 
 
 def group_recommendations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
