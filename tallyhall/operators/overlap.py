@@ -2,10 +2,11 @@
 
 Most members belong to a few sets and give a few pairs each. A hub, a member of many sets, would give the
 square of that number, so hubs are mostly just counted for pairs that ordinary members proposed. Pairs that
-share nothing but hubs are found separately, and only among the sets for which hubs alone can be enough.
+share nothing but hubs are found separately. A set with a few hubs is filed under every combination of them, so that
+it only meets sets with which it has enough in common. Only sets with many hubs meet others at single hubs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.joins import lookup, stacked
@@ -14,12 +15,17 @@ from tallyhall.session import materialize
 
 HUB_DEGREE = 32
 
+# Up to this many hubs give about a thousand combinations at most.
+MAX_COMBINED_HUBS = 10
+
 # Sets with up to this many hubs are compared by their list of hubs; the others are taken one by one.
 MAX_LISTED_HUBS = 256
 
 # Keeps a product such as 0.3 * 10 from being rounded up to 4.
 ROUNDING_MARGIN = 1e-12
 
+PAIR = ["a", "b", "a_size", "b_size"]
+
 
 def overlaps(
     memberships: DataFrame,
@@ -38,14 +44,11 @@ def overlaps(
     sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     members = materialize(lookup(lookup(memberships, degrees, ["member"], "inner"), sizes, ["set_id"], "inner"))
     ordinary, hubs = members.where(f"degree <= {hub_degree}"), members.where(f"degree > {hub_degree}")
+    plain = materialize(_pairs(ordinary, ordinary).where("a < b").groupBy(*PAIR).agg(F.count("*").alias("shared")))
 
-    profiles = materialize(_hub_profiles(hubs))
-    proposed = stacked(
-        _pairs(ordinary, ordinary).where("a < b").withColumn("shared", F.lit(1)),
-        _pairs_through_hubs(hubs, profiles, min_shared, min_jaccard, nearest).withColumn("shared", F.lit(0)),
-    )
-    pair = ["a", "b", "a_size", "b_size"]
-    candidates = proposed.groupBy(*pair).agg(F.sum("shared").alias("shared"))
+    profiles = materialize(_with_floor(_hub_profiles(hubs), plain, min_shared, min_jaccard, nearest))
+    through_hubs = pairs_through_hubs(hubs, profiles, min_shared, min_jaccard, nearest).withColumn("shared", F.lit(0))
+    candidates = stacked(plain, through_hubs).groupBy(*PAIR).agg(F.sum("shared").alias("shared"))
     for side in "ab":
         candidates = lookup(candidates, profiles.selectExpr(f"set_id AS {side}", f"hubs AS {side}_hubs"), [side])
 
@@ -53,15 +56,43 @@ def overlaps(
         return f"{shared} >= {min_shared} AND {shared} / greatest(a_size + b_size - {shared}, 1) >= {min_jaccard}D"
 
     hopeful = materialize(candidates.fillna(0).where(is_enough("(shared + least(a_hubs, b_hubs))")))
-    counted = stacked(hopeful.select(*pair, "shared"), _shared_hubs(hopeful, hubs).selectExpr(*pair, "1 AS shared"))
+    counted = stacked(hopeful.select(*PAIR, "shared"), _shared_hubs(hopeful, hubs).selectExpr(*PAIR, "1 AS shared"))
     return (
-        counted.groupBy(*pair)
+        counted.groupBy(*PAIR)
         .agg(F.sum("shared").alias("shared"))
         .where(is_enough("shared"))
         .selectExpr("*", "shared / (a_size + b_size - shared) AS jaccard")
     )
 
 
+def pairs_through_hubs(
+    hubs: DataFrame, profiles: DataFrame, min_shared: int, min_jaccard: float, nearest: int | None
+) -> DataFrame:
+    """The pairs that may qualify by their hubs alone, some more than once.
+
+    For a similarity of t, two sets share at least the part t of the larger one and 2t / (1 + t) of the smaller. So a
+    pair only has to be found from its larger set, unless it is wanted as the smaller one's `nearest`.
+    """
+
+    def share_of_size(share: Column | float) -> Column:
+        return F.greatest(F.lit(min_shared), F.ceil(F.col("size") * share * (1 - ROUNDING_MARGIN)).cast("int"))
+
+    offered_share = min_jaccard if nearest else 2 * min_jaccard / (1 + min_jaccard)
+    sets = profiles.withColumns({"sought": share_of_size(F.col("floor")), "offered": share_of_size(offered_share)})
+    sets = sets.withColumn("has_few", F.col("hubs") <= min(MAX_COMBINED_HUBS, MAX_LISTED_HUBS))
+    few = sets.where("has_few")
+    if nearest:
+        among_few = _nearest_by_combination(few, nearest)
+    else:
+        among_few = _pairs(_combinations(few, "sought", "offered"), _combinations(few, "offered", "hubs"))
+    return stacked(among_few, _pairs_at_single_hubs(hubs, sets, nearest)).where("a != b").selectExpr(
+        "least(a, b) AS a",
+        "greatest(a, b) AS b",
+        "IF(a < b, a_size, b_size) AS a_size",
+        "IF(a < b, b_size, a_size) AS b_size",
+    )
+
+
 def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row per set on the left, set on the right and member of both."""
     return lookup(
@@ -82,36 +113,66 @@ def _hub_profiles(hubs: DataFrame) -> DataFrame:
     return hubs.groupBy("set_id", "size").agg(F.count("*").alias("hubs")).join(widest, "set_id")
 
 
-def _pairs_through_hubs(
-    hubs: DataFrame, profiles: DataFrame, min_shared: int, min_jaccard: float, nearest: int | None
+def _with_floor(
+    profiles: DataFrame, plain: DataFrame, min_shared: int, min_jaccard: float, nearest: int | None
 ) -> DataFrame:
-    """The pairs that may qualify by their hubs alone.
+    """Add the `floor` below which a set wants no partner. Its ordinary members may already give it enough above one."""
+    if not nearest:
+        return profiles.withColumn("floor", F.lit(min_jaccard))
+    certain = plain.where(F.col("shared") >= min_shared).selectExpr(
+        "explode(array(a, b)) AS set_id", "shared / (a_size + b_size - shared) AS floor"
+    )
+    floors = top(certain, ["set_id"], [F.desc("floor")], nearest).where(F.col("position") == nearest).drop("position")
+    return profiles.join(floors, "set_id", "left").withColumn("floor", F.greatest("floor", F.lit(min_jaccard)))
+
+
+def _combinations(sets: DataFrame, fewest: str, most: str) -> DataFrame:
+    """Each set once for every combination of so many of its hubs, which stands as a `member` for `shared` of them."""
+    choices = f"filter(sequence(0, shiftleft(1, int(hubs)) - 1), bits -> bit_count(bits) BETWEEN {fewest} AND {most})"
+    return sets.selectExpr("*", f"explode({choices}) AS chosen").selectExpr(
+        "set_id",
+        "size",
+        "bit_count(chosen) AS shared",
+        "xxhash64(filter(widest, (hub, place) -> bit_get(chosen, place) = 1)) AS member",
+    )
+
+
+def _nearest_by_combination(sets: DataFrame, nearest: int) -> DataFrame:
+    """Each set with its nearest partners by hubs alone. Of all that share a combination, the smallest are nearest."""
+    smallest = (
+        top(_combinations(sets, "offered", "hubs"), ["member"], ["size", "set_id"], nearest + 1)
+        .groupBy("member")
+        .agg(F.collect_list(F.struct("set_id", "size")).alias("offers"))
+        .where("array_size(offers) > 1")
+    )
+    by_distance = "transform(offers, it -> struct((size + it.size) / shared, -shared, it.set_id AS partner))"
+    best = F.expr(f"slice(array_distinct(sort_array(flatten(collect_list({by_distance}))).partner), 1, {nearest + 1})")
+    met = lookup(_combinations(sets, "sought", "hubs"), smallest, ["member"], "inner")
+    pairs = met.groupBy("set_id", "size").agg(best.alias("best"))
+    listed = pairs.selectExpr("set_id AS a", "size AS a_size", "explode(best) AS b")
+    return lookup(listed, sets.selectExpr("set_id AS b", "size AS b_size"), ["b"])
 
-    Two sets that must share n hubs still share one when each leaves out its n - 1 widest. For a similarity of
-    t, n is at least the share t of the larger set and 2t / (1 + t) of the smaller one. And sets with the same
+
+def _pairs_at_single_hubs(hubs: DataFrame, sets: DataFrame, nearest: int | None) -> DataFrame:
+    """The pairs in which a set has many hubs.
+
+    Two sets that must share n hubs still share one when each leaves out its n - 1 widest. And sets with the same
     hubs differ only in size as far as hubs go, so only the smallest few can be among anyone's nearest.
     """
 
-    def telling_hubs(sets: DataFrame, share: float) -> DataFrame:
-        needed = f"greatest({min_shared}, int(ceil(size * {share * (1 - ROUNDING_MARGIN)}D)))"
-        left_out = sets.where(f"hubs >= {needed}").selectExpr("set_id", f"slice(widest, 1, {needed} - 1) AS left_out")
+    def telling_hubs(chosen: DataFrame, needed: str) -> DataFrame:
+        left_out = chosen.where(f"hubs >= {needed}").selectExpr(
+            "set_id", "has_few", f"slice(widest, 1, {needed} - 1) AS left_out"
+        )
         return lookup(hubs, left_out, ["set_id"], "inner").where("NOT array_contains(left_out, member)")
 
-    partners = profiles
-    if nearest is not None:
-        alike = profiles.withColumn("unlisted", F.expr(f"IF(hubs > {MAX_LISTED_HUBS}, set_id, NULL)"))
+    partners = sets
+    if nearest:
+        alike = sets.withColumn("unlisted", F.expr(f"IF(hubs > {MAX_LISTED_HUBS}, set_id, NULL)"))
         partners = top(alike, ["widest", "unlisted"], ["size", "set_id"], nearest + 1)
-    # A set's nearest partner may be the larger of the two; otherwise a pair only has to be found from its larger set.
-    partner_share = min_jaccard if nearest else 2 * min_jaccard / (1 + min_jaccard)
-    return (
-        _pairs(telling_hubs(profiles, min_jaccard), telling_hubs(partners, partner_share))
-        .where("a != b")
-        .selectExpr(
-            "least(a, b) AS a",
-            "greatest(a, b) AS b",
-            "IF(a < b, a_size, b_size) AS a_size",
-            "IF(a < b, b_size, a_size) AS b_size",
-        )
+    seeking, offering = telling_hubs(sets, "sought"), telling_hubs(partners, "offered")
+    return stacked(
+        _pairs(seeking.where("NOT has_few"), offering), _pairs(seeking.where("has_few"), offering.where("NOT has_few"))
     )
 
 

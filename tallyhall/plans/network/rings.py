@@ -2,7 +2,8 @@
 
 Comparing all of a group's votes with one another would be quadratic. Three exact reductions avoid it: votes
 that agree with none are dropped, accounts that voted in lockstep count as one, and each account's most
-crowded votes are only checked for partners that its other votes proposed.
+crowded votes are only checked for partners that its other votes proposed. Accounts for which even those are
+crowded are compared in blocks (`mobs`), so that a large ring does not become a row per pair.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from tallyhall.operators.components import connected_components
 from tallyhall.operators.joins import lookup, stacked
 from tallyhall.operators.ordered import look_back
 from tallyhall.operators.ranking import top
+from tallyhall.plans.network.mobs import mob_links
 from tallyhall.session import materialize
 from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.tables import VOTES
@@ -22,7 +24,10 @@ AGREEMENT_SECONDS = 3600
 MIN_AGREEMENTS = 3
 
 # Accounts with more votes than this are not compared by their whole list of votes.
-MAX_LISTED_VOTES = 64
+MAX_LISTED_VOTES = 256
+
+# A vote may propose this many partners one by one.
+MAX_PAIRED_CROWD = 32
 
 CLOSE = AGREEMENT_SECONDS * MICROS_PER_SECOND
 BALLOT = ["group_id", "vote"]
@@ -54,54 +59,69 @@ def lockstep_blocs(votes: DataFrame) -> DataFrame:
     busiest_first = top(votes, ["user_id"], [F.desc("crowd"), "group_id"], MAX_LISTED_VOTES + 1)
     accounts = materialize(
         busiest_first.groupBy("user_id")
-        .agg(F.expr("sort_array(collect_list(struct(position, group_id, vote, circle))) AS cast_votes"))
+        .agg(F.expr("sort_array(collect_list(struct(position, group_id, vote, circle, crowd))) AS cast_votes"))
         .where(F.array_size("cast_votes") >= MIN_AGREEMENTS)
         .withColumn("unlisted", F.expr(f"IF(array_size(cast_votes) > {MAX_LISTED_VOTES}, user_id, NULL)"))
     )
     same = ["cast_votes", "unlisted"]
     blocs = accounts.groupBy(*same).agg(F.min("user_id").alias("bloc"), F.count("*").alias("accounts"))
     return lookup(accounts, blocs, same).selectExpr(
-        "user_id", "bloc", "accounts", f"slice(cast_votes.group_id, 1, {MIN_AGREEMENTS - 1}) AS crowded"
+        *("user_id", "bloc", "accounts"),
+        f"slice(cast_votes.group_id, 1, {MIN_AGREEMENTS - 1}) AS crowded",
+        f"unlisted IS NULL AND cast_votes[{MIN_AGREEMENTS - 1}].crowd > {MAX_PAIRED_CROWD} AS in_mob",
     )
 
 
-def bloc_links(votes: DataFrame, blocs: DataFrame) -> DataFrame:
-    """The pairs of blocs `a` < `b` that agree on enough groups.
+def listed_links(cast: DataFrame) -> DataFrame:
+    """The links in which a bloc is not `in_mob`, in both directions: `bloc`, `anchor` and the latter's `partners`.
 
     The least crowded of a pair's agreements cannot be among either side's most crowded votes, because the
-    other agreements come before it on both sides. So those votes need not propose partners.
+    other agreements come before it on both sides. So only the other, `telling` votes need propose partners.
     """
-    cast = materialize(lookup(votes, blocs.where("user_id = bloc").select("user_id", "crowded"), ["user_id"], "inner"))
-    telling = cast.where("NOT array_contains(crowded, group_id)")
-    nearby = telling.selectExpr(
-        *BALLOT, "explode(sequence(hour - 1, hour + 1)) AS hour", "user_id AS a", "at AS a_at", "crowded AS a_crowded"
-    )
-    partners = telling.selectExpr(*BALLOT, "hour", "user_id AS b", "at AS b_at", "crowded AS b_crowded")
+
+    def side(name: str) -> list[str]:
+        return [f"bloc AS {name}", *(f"{column} AS {name}_{column}" for column in ("at", "crowded", "accounts"))]
+
+    telling, pair = cast.where("telling"), ["a", "b", "a_accounts", "b_accounts"]
+    hours = "explode(sequence(hour - 1, hour + 1)) AS hour"
+    nearby = telling.where("NOT in_mob").selectExpr(*BALLOT, hours, *side("a"))
     proposed = materialize(
-        lookup(nearby, partners, [*BALLOT, "hour"], "inner")
-        .where(f"a < b AND abs(a_at - b_at) <= {CLOSE}")
-        .groupBy("a", "b", F.array_union("a_crowded", "b_crowded").alias("unchecked"))
+        lookup(nearby, telling.selectExpr(*BALLOT, "hour", "in_mob", *side("b")), [*BALLOT, "hour"], "inner")
+        .where(f"(a < b OR in_mob) AND abs(a_at - b_at) <= {CLOSE}")
+        .groupBy(*pair, F.array_union("a_crowded", "b_crowded").alias("unchecked"))
         .agg(F.count("*").alias("agreements"))
     )
-    checked = proposed.selectExpr("a", "b", "explode(unchecked) AS group_id")
-    for side in "ab":
-        theirs = cast.selectExpr(f"user_id AS {side}", "group_id", f"vote AS {side}_vote", f"at AS {side}_at")
-        checked = lookup(checked, theirs, [side, "group_id"], "inner")
-    further = checked.where(f"a_vote = b_vote AND abs(a_at - b_at) <= {CLOSE}").selectExpr("a", "b", "1 AS agreements")
-    totals = stacked(proposed, further).groupBy("a", "b").agg(F.sum("agreements").alias("agreements"))
-    return totals.where(F.col("agreements") >= MIN_AGREEMENTS).select("a", "b")
+    checked = proposed.selectExpr(*pair, "explode(unchecked) AS group_id")
+    for name in "ab":
+        theirs = cast.selectExpr(f"bloc AS {name}", "group_id", f"vote AS {name}_vote", f"at AS {name}_at")
+        checked = lookup(checked, theirs, [name, "group_id"], "inner")
+    further = checked.where(f"a_vote = b_vote AND abs(a_at - b_at) <= {CLOSE}").selectExpr(*pair, "1 AS agreements")
+    totals = stacked(proposed, further).groupBy(*pair).agg(F.sum("agreements").alias("agreements"))
+    return totals.where(F.col("agreements") >= MIN_AGREEMENTS).selectExpr(
+        "stack(2, a, b, b_accounts, b, a, a_accounts) AS (bloc, anchor, partners)"
+    )
+
+
+def bloc_links(votes: DataFrame, blocs: DataFrame) -> DataFrame:
+    """Rows that connect each ring, and whose `partners` add up to the accounts outside a `bloc` linked with it."""
+    cast = lookup(votes.withColumnRenamed("user_id", "bloc"), blocs.drop("user_id"), ["bloc"], "inner")
+    cast = materialize(cast.withColumn("telling", F.expr("NOT array_contains(crowded, group_id)")))
+    if (mobs := cast.where("in_mob")).isEmpty():
+        return listed_links(cast)
+    return listed_links(cast).union(mob_links(mobs, CLOSE, MIN_AGREEMENTS))
 
 
 def rings(votes: DataFrame) -> DataFrame:
     votes = materialize(votes_in_company(votes))
     accounts = materialize(lockstep_blocs(votes))
-    blocs = accounts.where("user_id = bloc").select("bloc", "accounts")
-    links = materialize(bloc_links(votes, accounts))
+    blocs = accounts.where("user_id = bloc")
+    links = materialize(bloc_links(votes, blocs))
 
-    partners = lookup(links.selectExpr("stack(2, a, b, b, a) AS (node, bloc)"), blocs, ["bloc"])
-    outside = partners.groupBy("node").agg(F.sum("accounts").alias("outside")).join(connected_components(links), "node")
+    components = connected_components(links.selectExpr("bloc AS a", "anchor AS b")).withColumnRenamed("node", "bloc")
+    outside = links.groupBy("bloc").agg(F.sum("partners").alias("outside")).join(components, "bloc")
     linked = materialize(
-        blocs.join(outside.withColumnRenamed("node", "bloc"), "bloc", "left")
+        blocs.select("bloc", "accounts")
+        .join(outside, "bloc", "left")
         .selectExpr("*", "coalesce(component, bloc) AS ring_id", "accounts - 1 + coalesce(outside, 0) AS links")
         .where("links > 0")
     )
