@@ -6,22 +6,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.operators.joins import lookup
+from tallyhall.operators.ordered import look_back
 
 
-def score_ranks(rows: DataFrame, by: Sequence[str], scores: Sequence[str], name: str = "rank") -> DataFrame:
-    """For each score that occurs in a group, 1 plus the number of the group's rows that score higher.
+def score_ranks(rows: DataFrame, by: Sequence[str], counts: Sequence[str], name: str = "rank") -> DataFrame:
+    """For each count that occurs in a group, 1 plus the number of the group's rows with a higher one.
 
     Only this tally is sorted. It stays small however many rows there are: counts that add up to N take fewer
     than sqrt(2N) different values.
     """
-    tally = rows.groupBy(*by, *scores).agg(F.count("*").alias("_level"))
-    down_to_here = Window.partitionBy(*by).orderBy(*(F.desc_nulls_first(score) for score in scores))
-    return tally.select(*by, *scores, (F.sum("_level").over(down_to_here) - F.col("_level") + 1).alias(name))
+    tally = rows.groupBy(*by, *counts).agg(F.count("*").alias("_level"))
+    down_to_here = Window.partitionBy(*by).orderBy(*(F.desc_nulls_first(count) for count in counts))
+    return tally.select(*by, *counts, (F.sum("_level").over(down_to_here) - F.col("_level") + 1).alias(name))
 
 
-def ranked(rows: DataFrame, by: Sequence[str], scores: Sequence[str], name: str = "rank") -> DataFrame:
+def ranked(rows: DataFrame, by: Sequence[str], counts: Sequence[str], name: str = "rank") -> DataFrame:
     """Add each row's rank in its group: ties share one and leave a gap. `rows` is read twice."""
-    return lookup(rows, score_ranks(rows, by, scores, name), [*by, *scores])
+    return lookup(rows, score_ranks(rows, by, counts, name), [*by, *counts])
+
+
+def ranked_by_score(rows: DataFrame, by: Sequence[str], score: str) -> DataFrame:
+    """The same for a score that may differ in nearly every row, so that even the tally must be spread over tasks."""
+    tally = rows.groupBy(*by, score).agg(F.count("*").alias("_level"))
+    ahead = look_back(tally, by, [F.desc_nulls_first(score)], sums={"_ahead": F.col("_level")})
+    return lookup(rows, ahead.selectExpr(*by, score, "_ahead + 1 AS rank"), [*by, score])
 
 
 def top(

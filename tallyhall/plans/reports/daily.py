@@ -8,7 +8,7 @@ from tallyhall.plans.boards.measures import latest_samples, message_counts
 from tallyhall.plans.ingest.message_log import add_to_log
 from tallyhall.session import materialize, materialize_keys
 from tallyhall.settings import DEFAULTS, Settings
-from tallyhall.sources.merges import upsert
+from tallyhall.sources.merges import stored_rows, upsert
 from tallyhall.sources.message_index import LOG_INDEX, MESSAGE_ID
 from tallyhall.sources.tables import MEMBER_COUNTS, MESSAGES, ByDay, ByHash, Table
 from tallyhall.sources.warehouse import Warehouse
@@ -34,15 +34,15 @@ def poster_days(messages: DataFrame) -> DataFrame:
 
 
 def first_posts(days: DataFrame) -> DataFrame:
-    return days.groupBy(*POSTER).agg(F.min("day").alias("day"))
+    return days.groupBy(*POSTER).agg(F.min("day").alias("day"), F.lit(1).alias("first_posters"))
 
 
 def daily_activity(days: DataFrame, firsts: DataFrame, samples: DataFrame) -> DataFrame:
-    """Sum poster days and first posts up per group, beside the last member count known by the end of the day."""
+    """Sum poster days and `first_posters` up per group, beside the last member count known by the end of the day."""
     activity = stacked(days, firsts).groupBy("group_id", "day").agg(
         F.sum("messages").alias("messages"),
         F.count("messages").alias("posters"),
-        F.count_if(F.isnull("messages")).alias("first_posters"),
+        F.expr("coalesce(sum(first_posters), 0) AS first_posters"),
     )
     counted = latest_samples(samples.withColumn("day", F.col("updated_date").cast("date")), "day")
     samples_first = Window.partitionBy("group_id").orderBy("day", F.asc_nulls_first("messages"))
@@ -59,7 +59,8 @@ def rebuild_daily_activity(store: Warehouse) -> None:
     days = materialize(poster_days(store.read(MESSAGES)))
     with store.atomic() as draft:
         draft.replace(FIRST_POSTS, first_posts(days))
-        draft.replace(DAILY_ACTIVITY, daily_activity(days, draft.read(FIRST_POSTS), draft.read(MEMBER_COUNTS)))
+        firsts = draft.read(FIRST_POSTS).withColumn("first_posters", F.lit(1))
+        draft.replace(DAILY_ACTIVITY, daily_activity(days, firsts, draft.read(MEMBER_COUNTS)))
 
 
 def load_messages(store: Warehouse, batch: DataFrame) -> None:
@@ -69,22 +70,25 @@ def load_messages(store: Warehouse, batch: DataFrame) -> None:
     """
     if not store.has(DAILY_ACTIVITY):
         rebuild_daily_activity(store)
+    store.partition_export(MESSAGES)
     with store.atomic() as draft:
         known = LOG_INDEX.find(draft, materialize_keys(batch.select(*MESSAGE_ID)))
         new = materialize(batch.distinct().join(known, MESSAGE_ID, "left_anti"))
         add_to_log(draft, new)
 
-        stored = draft.read_near(FIRST_POSTS, new).withColumnRenamed("day", "old_day")
-        compared = first_posts(poster_days(new)).join(stored, POSTER, "left")
-        moved = materialize(compared.where("old_day IS NULL OR day < old_day"))
-        upsert(draft, FIRST_POSTS, moved)
+        earliest = materialize(first_posts(poster_days(new)))
+        stored = stored_rows(draft, FIRST_POSTS, earliest).withColumnRenamed("day", "old_day")
+        moved = materialize(earliest.join(stored, POSTER, "left").where("old_day IS NULL OR day < old_day"))
+        draft.patch(FIRST_POSTS, moved)
 
-        vacated = moved.selectExpr("group_id", "old_day AS day").dropna()
+        vacated = moved.selectExpr("group_id", "old_day AS day", "-1 AS first_posters").dropna()
         affected = materialize_keys(stacked(poster_days(new), vacated).select(*DAILY_ACTIVITY.key).distinct())
         log = draft.read_near(MESSAGES, affected.selectExpr("day AS message_date"))
-        days = lookup(poster_days(log), affected, DAILY_ACTIVITY.key, "left_semi")
-        firsts = lookup(draft.read(FIRST_POSTS), affected, DAILY_ACTIVITY.key, "left_semi")
-        upsert(draft, DAILY_ACTIVITY, daily_activity(days, firsts, draft.read(MEMBER_COUNTS)))
+        dated = log.withColumn("day", F.col("message_date").cast("date"))
+        days = poster_days(lookup(dated, affected, DAILY_ACTIVITY.key, "left_semi"))
+        so_far = stored_rows(draft, DAILY_ACTIVITY, affected).select(*DAILY_ACTIVITY.key, "first_posters")
+        samples = draft.read(MEMBER_COUNTS).join(affected, "group_id", "left_semi")
+        upsert(draft, DAILY_ACTIVITY, daily_activity(days, stacked(so_far, moved, vacated), samples))
 
 
 def daily_activity_rollup(

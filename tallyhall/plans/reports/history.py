@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.clock import WEEK, moment, monday_of, week_start
 from tallyhall.operators.joins import stacked
 from tallyhall.operators.ordered import look_back
-from tallyhall.operators.ranking import ranked
+from tallyhall.operators.ranking import ranked, ranked_by_score
 from tallyhall.plans.boards.measures import (
     MIN_VOTES,
     latest_samples,
@@ -89,7 +89,7 @@ def daily_member_ranks(samples: DataFrame, groups: DataFrame, first: datetime, l
         .withColumn("as_of", _each_until(F.col("held_until"), DAY))
         .withColumn("change", F.col("members").cast("bigint") - F.lag("members").over(in_time))
     )
-    ranks = ranked(materialize(daily), ["as_of", "lang"], ["members"])
+    ranks = ranked_by_score(materialize(daily), ["as_of", "lang"], "members")
     return ranks.select("as_of", "group_id", "lang", "members", "sampled_at", "rank", "change")
 
 
@@ -104,7 +104,7 @@ def weekly_vote_ranks(votes: DataFrame, groups: DataFrame, first: datetime, last
         .groupBy("as_of", "group_id", "lang")
         .agg(F.sum("votes").alias("votes"), F.sum("vote_sum").alias("vote_sum"))
     )
-    ranks = ranked(weighted_scores(materialize(totals), ["as_of"]), ["as_of", "lang"], ["score"])
+    ranks = ranked_by_score(weighted_scores(materialize(totals), ["as_of"]), ["as_of", "lang"], "score")
     return ranks.select("as_of", "group_id", "lang", "votes", "score", "rank")
 
 

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyhall.session import broadcast_if_few, materialize
 from tallyhall.sources.tables import Table
-from tallyhall.sources.warehouse import Warehouse
+from tallyhall.sources.warehouse import MAX_PATCH_SHARE, Warehouse
+
+# About what a row of the service's tables takes in Parquet.
+ROW_BYTES = 25
 
 
 def merge(
@@ -21,11 +24,13 @@ def merge(
     update: Mapping[str, str],
     insert: Mapping[str, str] | None = None,
     insert_if: str = "true",
+    sparse: bool = False,
 ) -> None:
     """SQL's MERGE, for `changes` with one row per key.
 
     `update` and `insert` map columns to SQL expressions over `old`, the stored row, and `new`, the change.
     Other columns keep their value, or are null in an inserted row. Without `insert`, unknown keys are ignored.
+    Changes that are often `sparse`, as a stream's are, are counted first, and few of them are written as a patch.
     """
 
     def merged(name: str) -> str:
@@ -42,6 +47,11 @@ def merge(
             paired = old.join(new, list(table.key), "full").where(f"old.present OR ({insert_if})")
         return paired.selectExpr(*table.key, *(merged(name) for name in stored.columns if name not in table.key))
 
+    if sparse:
+        changes = materialize(changes)
+        if changes.count() * ROW_BYTES <= MAX_PATCH_SHARE * store.size(table):
+            store.patch(table, combine(stored_rows(store, table, changes), changes))
+            return
     store.rewrite(table, changes, combine)
 
 
@@ -65,13 +75,18 @@ def exchange(store: Warehouse, table: Table, remove: DataFrame, add: DataFrame)
         )
 
 
+def stored_rows(store: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows that have the keys of the materialized `rows`."""
+    key = list(table.key)
+    return store.read_near(table, rows).join(broadcast_if_few(rows.select(*key)), key, "left_semi")
+
+
 def missing_from(store: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """The rows whose key is not stored yet. Rows with one key must belong to one partition."""
     if not store.partitions(table):
         return rows
-    rows, key = materialize(rows), list(table.key)
-    stored = store.read_near(table, rows).join(broadcast_if_few(rows.select(*key)), key, "left_semi")
-    return rows.join(stored, key, "left_anti")
+    rows = materialize(rows)
+    return rows.join(stored_rows(store, table, rows), list(table.key), "left_anti")
 
 
 def insert_missing(store: Warehouse, table: Table, rows: DataFrame) -> None:

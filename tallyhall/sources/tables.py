@@ -1,6 +1,6 @@
 """How a table is declared, and the declarations of the service's own tables and feeds."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column
@@ -45,7 +45,8 @@ class Table:
     """A table's columns in DDL, its key and its partitioning.
 
     An `exported` table starts out as the file of its name in the input folder. `bookkeeping` lists
-    columns that only the stored table has; they read as null from the export.
+    columns that only the stored table has; they read as null from the export. With `combined_by`, one SQL
+    aggregate per column outside the key, rows are changed by appending more rows with the same key.
     """
 
     name: str
@@ -54,11 +55,20 @@ class Table:
     layout: ByDay | ByHash | ByValue
     exported: bool = False
     bookkeeping: str = ""
+    combined_by: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(", ".join(filter(None, [self.columns, self.bookkeeping])))
 
+    @cached_property
+    def patches(self) -> "Table":
+        """Holds newer versions of a few rows, until there are enough to be worth writing the table again."""
+        columns = ", ".join(filter(None, [self.columns, self.bookkeeping, "patch_no bigint"]))
+        values = [name for name in [*self.schema.names, "patch_no"] if name not in self.key]
+        newest = tuple(f"max_by({name}, patch_no) AS {name}" for name in values)
+        return Table(f"{self.name}_patches", columns, self.key, self.layout, combined_by=newest)
+
 
 MESSAGES = Table(
     "messages",
@@ -124,6 +134,7 @@ TEXT_TEMPLATES = Table(
     layout=ByHash("template_key"),
     exported=True,
 )
+REPLY_TEMPLATES = replace(TEXT_TEMPLATES, name="reply_templates")
 
 MESSAGE_UPDATES = Table(
     "message_updates",
@@ -152,6 +163,10 @@ SERVICE_REPLIES = Table(
     layout=ByDay("called_at"),
     exported=True,
 )
+# Further deliveries in the form of the feeds above. An input folder need not have them.
+COMMAND_UPDATES = replace(MESSAGE_UPDATES, name="command_updates")
+LATER_REPLIES = replace(SERVICE_REPLIES, name="later_replies")
+
 POLL_RESPONSES = Table(
     "poll_responses",
     "poll_id bigint, polled_at timestamp_ntz, body string",

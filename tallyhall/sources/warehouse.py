@@ -26,6 +26,7 @@ from tallyhall.sources.tables import ByHash, ByValue, Table
 
 BUCKET_BYTES = 256 * 2**20
 MAX_FOLDERS_PER_BUCKET = 32
+MAX_PATCH_SHARE = 0.25
 
 # Stands for the partition of an exported table, whose rows may belong to any.
 UNSORTED = "*"
@@ -52,16 +53,24 @@ class Warehouse:
         """Whether the table was ever written here."""
         return table.name in self._state["tables"]
 
+    def exists(self, table: Table) -> bool:
+        """Whether the table can be read: it was written here, or the input folder has it."""
+        return self.has(table) or Location(self.spark, table_path(self.data_dir, table)).exists()
+
+    def size(self, table: Table) -> int:
+        return sum(Location(self.spark, path).size() for path in self._folders(table))
+
     def revision(self, table: Table) -> str:
         """A token that changes whenever the table does, by which a derived table can tell that it is stale."""
-        return hashlib.sha256(json.dumps(sorted(self._folders(table))).encode()).hexdigest()
+        folders = self._folders(table) | self._folders(table.patches)
+        return hashlib.sha256(json.dumps(sorted(folders)).encode()).hexdigest()
 
     def partitions(self, table: Table) -> set[str]:
         return set(self._entry(table)["folders"].values())
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now. Naming partitions skips the folders that cannot hold their rows."""
-        return self._scan(table, self._folders(table, partitions))
+        return self._current(table, self._folders(table, partitions))
 
     def read_since(self, table: Table, start: datetime) -> DataFrame:
         """The rows dated at or after `start` of a table that is partitioned by day."""
@@ -74,30 +83,48 @@ class Warehouse:
 
     def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
         """The partitions in which `rows` would lie."""
-        return self._scan(table, self._folders_near(table, rows))
+        return self._current(table, self._folders_near(table, rows))
 
     def create(self, table: Table) -> None:
         """Start a table empty, for which there is no export."""
         self._commit({table.name: {"buckets": 1, "folders": {}}}, {}, expected={table.name: None})
 
+    def partition_export(self, table: Table) -> None:
+        """Sort a table's export into partitions, once. Until then, every read of the table scans all of it."""
+        if exported := self._folders(table, []):
+            self._write(table, self._scan(table, exported), exported)
+
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows in folders of their own. Buckets never expire as days do, so theirs are merged now and then."""
-        entry = self._entry(table)
-        if isinstance(table.layout, ByHash) and len(entry["folders"]) >= MAX_FOLDERS_PER_BUCKET * entry["buckets"]:
-            self.replace(table, self.read(table).union(rows.select(*table.schema.names)))
-        else:
-            self._write(table, rows, instead_of={})
+        """Add rows in folders of their own. Those of buckets and of combined rows are merged now and then."""
+        self._absorb_patches(table)
+        self._write(table, rows, instead_of={})
+        if table.combined_by or isinstance(table.layout, ByHash):
+            for partition in self.partitions(table):
+                self._compact(table, partition)
+
+    def patch(self, table: Table, rows: DataFrame) -> None:
+        """Store a few whole rows of a bucketed table, in place of those with their keys, without writing the others."""
+        number = int(self.mark(table.patches.name) or 0) + 1
+        with self.atomic() as draft:
+            draft.append(table.patches, rows.withColumn("patch_no", F.lit(number)))
+            draft.set_mark(table.patches.name, str(number))
+            if draft.size(table.patches) > MAX_PATCH_SHARE * draft.size(table):
+                draft._absorb_patches(table)
 
     def replace(self, table: Table, rows: DataFrame, partition: str | None = None) -> None:
         """Make `rows` the whole table, or the whole of one partition."""
         folders = self._folders(table)
         superseded = {path: held for path, held in folders.items() if partition in (None, held)}
-        self._write(table, rows, superseded, partition)
+        with self.atomic() as draft:
+            draft._write(table, rows, superseded, partition)
+            if self._folders(table.patches):
+                draft._commit({table.patches.name: {"buckets": 1, "folders": {}}}, {})
 
     def rewrite(
         self, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Replace the folders that hold the keys of `changes` by `combine(their rows, changes)`."""
+        self._absorb_patches(table)
         folders = self._folders(table)
         if len(folders) > 1:
             changes = materialize(changes)
@@ -192,6 +219,32 @@ class Warehouse:
             if (in_export if held == UNSORTED else endings[path] in found)
         }
 
+    def _current(self, table: Table, folders: Folders) -> DataFrame:
+        rows = self._combined(table, folders)
+        if not self._folders(table.patches):
+            return rows
+        newer = self.read(table.patches).drop("patch_no")
+        return newer.unionByName(rows.join(newer, list(table.key), "left_anti"))
+
+    def _combined(self, table: Table, folders: Folders) -> DataFrame:
+        rows = self._scan(table, folders)
+        if not table.combined_by or len(folders) == len(set(folders.values())):
+            return rows
+        return rows.groupBy(*table.key).agg(*map(F.expr, table.combined_by)).select(*table.schema.names)
+
+    def _compact(self, table: Table, partition: str) -> None:
+        """Merge a partition's many appends, but for the oldest ones that each outweigh all that came after them."""
+        paths = [path for path, held in self._folders(table).items() if held == partition]
+        if len(paths) > MAX_FOLDERS_PER_BUCKET:
+            sizes = [Location(self.spark, path).size() for path in paths]
+            first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), 0)
+            merged = dict.fromkeys(paths[first:], partition)
+            self._write(table, self._combined(table, merged), merged)
+
+    def _absorb_patches(self, table: Table) -> None:
+        if self._folders(table.patches):
+            self.replace(table, self.read(table))
+
     def _scan(self, table: Table, folders: Folders) -> DataFrame:
         if not folders:
             return no_rows(self.spark, table.schema)

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.codes import REGIONS
 from tallyhall.operators.joins import stacked
-from tallyhall.operators.ranking import ranked
+from tallyhall.operators.ranking import ranked_by_score
 from tallyhall.plans.boards.measures import visible_groups, vote_totals, weighted_scores
 from tallyhall.plans.ingest.users import private_contacts, register_users
 from tallyhall.plans.ingest.votes import latest_ratings, record_votes
-from tallyhall.session import broadcast_if_few, materialize
+from tallyhall.session import materialize
 from tallyhall.settings import DEFAULTS, Settings
-from tallyhall.sources.merges import merge
+from tallyhall.sources.merges import merge, stored_rows
 from tallyhall.sources.tables import (
     BOT_USERS,
     BUTTON_PRESSES,
@@ -47,8 +47,7 @@ LIVE_VOTE_RANKS = Table(
 
 def total_changes(store: Warehouse, votes: DataFrame) -> DataFrame:
     """What materialized votes add to each group's totals: a changed vote only moves the sum."""
-    key = list(VOTES.key)
-    replaced = store.read_near(VOTES, votes).join(broadcast_if_few(votes.select(*key)), key, "left_semi")
+    replaced = stored_rows(store, VOTES, votes)
     signed = stacked(votes.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1)))
     return signed.groupBy("group_id").agg(F.sum("sign").alias("votes"), F.expr("sum(sign * vote) AS vote_sum"))
 
@@ -61,7 +60,7 @@ def rerank_with_votes(store: Warehouse, votes: DataFrame, as_of: datetime) -> No
     are_current = store.mark(TOTALS_REVISION) == store.revision(VOTES)
     if are_current:
         sums = {name: f"coalesce(old.{name}, 0) + new.{name}" for name in ("votes", "vote_sum")}
-        merge(store, VOTE_TOTALS, total_changes(store, votes), update=sums, insert=sums)
+        merge(store, VOTE_TOTALS, total_changes(store, votes), update=sums, insert=sums, sparse=True)
     record_votes(store, votes)
     if not are_current:
         store.replace(VOTE_TOTALS, vote_totals(store.read(VOTES)))
@@ -69,7 +68,7 @@ def rerank_with_votes(store: Warehouse, votes: DataFrame, as_of: datetime) -> No
 
     groups = visible_groups(store.read(CHAT_GROUPS), as_of).select("group_id", "lang")
     scores = materialize(weighted_scores(store.read(VOTE_TOTALS).join(groups, "group_id")))
-    store.replace(LIVE_VOTE_RANKS, ranked(scores, ["lang"], ["score"]))
+    store.replace(LIVE_VOTE_RANKS, ranked_by_score(scores, ["lang"], "score"))
 
 
 def private_ingest_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Running counts over the message stream: by week, over sliding weeks, and the live weekly ranking."""
+"""Running counts over the message stream: by week, over sliding weeks, and the live weekly ranking.
+
+The counts of a batch are appended to the stored ones and added up on reading, so a batch writes only what it changes.
+"""
 
 from datetime import datetime
 
@@ -11,9 +14,8 @@ from tallyhall.operators.joins import stacked
 from tallyhall.operators.ranking import ranked
 from tallyhall.plans.boards.measures import visible_groups
 from tallyhall.plans.reports.daily import POSTER, poster_days
-from tallyhall.session import concurrently, materialize
+from tallyhall.session import broadcast_if_few, concurrently, materialize
 from tallyhall.settings import DEFAULTS, Settings
-from tallyhall.sources.merges import insert_missing, merge
 from tallyhall.sources.tables import CHAT_GROUPS, MESSAGES, ByDay, ByHash, ByValue, Table
 from tallyhall.sources.warehouse import Warehouse
 from tallyhall.streaming.runner import follow, run_stream
@@ -23,6 +25,7 @@ WEEKLY_COUNTS = Table(
     "week_start timestamp_ntz, group_id bigint, user_id bigint, messages bigint, last_message_date timestamp_ntz",
     key=("week_start", "group_id", "user_id"),
     layout=ByDay("week_start"),
+    combined_by=("sum(messages) AS messages", "max(last_message_date) AS last_message_date"),
 )
 CURRENT_WEEK_COUNTS = Table(
     "current_week_counts",
@@ -44,6 +47,7 @@ SLIDING_WEEKS = Table(
     "group_id bigint, window_start timestamp_ntz, messages bigint, active_users bigint",
     key=("group_id", "window_start"),
     layout=ByDay("window_start"),
+    combined_by=("sum(messages) AS messages", "sum(active_users) AS active_users"),
 )
 RANKING_CLOCK = "message_ranking_clock"
 
@@ -56,11 +60,7 @@ def add_weekly_counts(store: Warehouse, messages: DataFrame) -> None:
         .groupBy(*WEEKLY_COUNTS.key)
         .agg(F.count("*").alias("messages"), F.max("message_date").alias("last_message_date"))
     )
-    totals = {
-        "messages": "coalesce(old.messages, 0) + new.messages",
-        "last_message_date": "greatest(old.last_message_date, new.last_message_date)",
-    }
-    merge(store, WEEKLY_COUNTS, counts, update=totals, insert=totals)
+    store.append(WEEKLY_COUNTS, counts)
 
 
 def rerank_with_messages(store: Warehouse, messages: DataFrame) -> None:
@@ -114,12 +114,12 @@ def window_additions(days: DataFrame, known_days: DataFrame) -> DataFrame:
 def add_to_sliding_weeks(store: Warehouse, messages: DataFrame) -> None:
     days, reach = materialize(poster_days(messages)), WEEK.days - 1
     nearby = days.select("day").distinct().selectExpr(f"explode(sequence(day - {reach}, day + {reach})) AS day")
-    additions = window_additions(days, store.read_near(DAYS_POSTED, nearby).join(days, POSTER, "left_semi"))
-    totals = {name: f"coalesce(old.{name}, 0) + new.{name}" for name in ("messages", "active_users")}
+    posters = broadcast_if_few(days.select(*POSTER))
+    known_days = materialize(store.read_near(DAYS_POSTED, nearby).join(posters, POSTER, "left_semi"))
     concurrently(
         store.spark,
-        lambda: merge(store, SLIDING_WEEKS, additions, update=totals, insert=totals),
-        lambda: insert_missing(store, DAYS_POSTED, days),
+        lambda: store.append(SLIDING_WEEKS, window_additions(days, known_days)),
+        lambda: store.append(DAYS_POSTED, days.join(known_days, list(DAYS_POSTED.key), "left_anti")),
     )
 
 

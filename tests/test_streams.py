@@ -5,7 +5,9 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,6 +15,7 @@ from tallyhall import Settings, Warehouse
 from tallyhall.jobs import all_jobs
 from tallyhall.plans.ingest.routing import INVALID_UPDATES
 from tallyhall.plans.ingest.votes import votes_upsert
+from tallyhall.plans.reports.daily import daily_activity_rollup
 from tallyhall.sources.message_index import LOG_INDEX
 from tallyhall.sources.tables import MESSAGES, VOTES
 from tallyhall.streaming import accounts, activity, conversations, floods, heavy_posters, limits
@@ -129,12 +132,43 @@ def test_the_vote_ranking_notices_votes_that_another_job_stored(spark, awkward_d
     assert_meets_spec(reopen().read(accounts.LIVE_VOTE_RANKS), awkward_dir, "votes_leaderboard_stream")
 
 
-def test_new_message_ids_are_not_searched_for_in_old_days(spark, reopen):
-    store = reopen()
-    ten_a_day = [(msg_id, -1, 5, NOW + timedelta(days=msg_id // 10)) for msg_id in range(30)]
-    store.replace(MESSAGES, frame(spark, MESSAGES.columns, ten_a_day))
-    ids = frame(spark, "group_id bigint, msg_id bigint", [(-1, 15), (-1, 30), (-2, 3)])
-    assert LOG_INDEX.days_to_search(store, ids) == {"2024-02-01"}
+@pytest.mark.parametrize("loader", ["stream", "rollup"])
+def test_starting_from_an_export_new_message_ids_read_no_old_day(spark, tmp_path, settings, loader):
+    data_dir = write_tables(tmp_path, messages=[(n, -1, 5, NOW + timedelta(days=n // 10)) for n in range(30)])
+    if loader == "stream":
+        floods.message_ingest_stream(spark, data_dir, settings)
+    else:
+        daily_activity_rollup(spark, data_dir, settings, frame(spark, MESSAGES.columns, [(0, -3, 5, NOW)]))
+
+    def days_read(*ids):
+        wanted = frame(spark, "group_id bigint, msg_id bigint", list(ids))
+        files = LOG_INDEX.find(Warehouse(spark, data_dir, settings.warehouse), wanted).inputFiles()
+        return {Path(file).parent.name for file in files}
+
+    assert days_read((-1, 30), (-2, 3)) == set()
+    assert days_read((-1, 15)) == {"part=2024-02-01"}
+
+
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [(activity.weekly_counts_stream, 1), (activity.active_users_stream, 8), (accounts.votes_leaderboard_stream, 3)],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_batch_of_one_row_onto_a_large_state_writes_a_few(spark, tmp_path, settings, job, rows):
+    users = range(20_000)
+    data_dir = write_tables(
+        tmp_path,
+        chat_groups=[{"group_id": -1, "lang": "it", "bot_inside": True}],
+        messages=[(user, -1, user, NOW) for user in users],
+        votes=[(user, -1, 3, NOW) for user in users],
+    )
+    job(spark, data_dir, settings)
+    before = set(Path(settings.warehouse).rglob("*.parquet"))
+    deliver(tmp_path, "messages", [(-1, -1, 7, NOW + timedelta(days=1))])
+    deliver(tmp_path, "button_presses", [(1, 7, None, None, NOW, "rate:5:-1")])
+    assert_meets_spec(job(spark, data_dir, settings), data_dir, job.__name__)
+    written = set(Path(settings.warehouse).rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) == rows
 
 
 def test_a_late_message_joins_two_conversations(spark, reopen):
