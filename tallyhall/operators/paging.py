@@ -40,14 +40,8 @@ def joined_in_order(order: Column | str, text: Column | str, separator: str = ""
     return F.array_join(F.sort_array(pieces).getField("text"), separator)
 
 
-def chunked(texts: DataFrame, by: Sequence[str], size: int) -> DataFrame:
-    """Cut each row's `text` every `size` code points, as `chunk_no` from 1 and `body`."""
-    starts = texts.selectExpr("*", f"explode(IF(text = '', NULL, sequence(1, length(text), {size}))) AS start")
-    return starts.selectExpr(*by, f"int(ceil(start / {size})) AS chunk_no", f"substr(text, start, {size}) AS body")
-
-
 def chunked_pieces(pieces: DataFrame, by: Sequence[str], order: Sequence[Column | str], size: int) -> DataFrame:
-    """The same for texts too long for one row, given as each group's pieces of `text`.
+    """Cut each group's pieces of `text`, laid end to end, every `size` code points: `chunk_no` from 1 and `body`.
 
     The whole text is never built: each piece learns its offset and goes straight to the chunks it overlaps.
     """

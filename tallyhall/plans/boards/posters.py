@@ -1,5 +1,7 @@
 """Rankings of posters: within their groups and worldwide."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ POSTER_LISTS = Table(
 )
 
 
+def week_counts(store: Warehouse, as_of: datetime) -> DataFrame:
+    """The `messages` of each poster in each group since Monday."""
+    return poster_counts(store.read_after(MESSAGES, monday_of(as_of)))
+
+
 def poster_lists(counts: DataFrame, names: DataFrame) -> DataFrame:
     """Every poster with their `rank` in the group and their names."""
     return lookup(ranked(counts, ["group_id"], ["messages"]), names.drop("tg_lang", "message_date"), ["user_id"])
@@ -65,7 +72,7 @@ def group_user_leaderboard(
     """Publish and return every group's posters, or one group's, ranked by their messages since Monday."""
     store = Warehouse(spark, data_dir, settings.warehouse)
     wanted = F.lit(True) if group_id is None else F.col("group_id") == group_id
-    counts = poster_counts(store.read_after(MESSAGES, monday_of(settings.as_of)).where(wanted))
+    counts = week_counts(store, settings.as_of).where(wanted)
     lists = stamped(poster_lists(counts, store.read(USERS_REF)), settings.as_of, POSTER_LIST_SECONDS)
     if group_id is None:
         store.replace(POSTER_LISTS, lists)
@@ -86,4 +93,4 @@ def top_users_per_group(
 def user_world_rank(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank everyone who posted since Monday worldwide."""
     store = Warehouse(spark, data_dir, settings.warehouse)
-    return world_ranks(materialize(user_totals(poster_counts(store.read_after(MESSAGES, monday_of(settings.as_of))))))
+    return world_ranks(materialize(user_totals(week_counts(store, settings.as_of))))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.clock import epoch_seconds, monday_of
 from tallyhall.functions.codes import REGIONS
 from tallyhall.operators.joins import lookup, stacked
-from tallyhall.operators.ranking import ranked
+from tallyhall.operators.ranking import ranked, ranked_by_score
 from tallyhall.plans.boards.measures import latest_samples, message_counts, visible_groups, vote_totals, weighted_scores
 from tallyhall.plans.boards.validity import VALIDITY_COLUMNS, stamped, unexpired
 from tallyhall.session import materialize, materialize_keys
@@ -25,7 +25,8 @@ from tallyhall.sources.warehouse import Warehouse
 class Board:
     """A leaderboard, which `code` stands for in button payloads and `command` asks for.
 
-    `measure` adds the board's `figures` to the visible groups that have them, and `score` names the one that ranks.
+    `measure` adds the board's `figures` to the visible groups that have them, given the warehouse and the week's
+    message counts. `score` names the figure that ranks.
     """
 
     name: str
@@ -34,7 +35,12 @@ class Board:
     figures: str
     score: str
     refresh_seconds: int
-    measure: Callable[[Warehouse, DataFrame, datetime], DataFrame]
+    measure: Callable[[DataFrame, Warehouse, DataFrame], DataFrame]
+
+    @property
+    def valid_seconds(self) -> int:
+        """Lists outlive two refreshes, so that none ever lapses."""
+        return 2 * self.refresh_seconds
 
     @cached_property
     def table(self) -> Table:
@@ -47,15 +53,15 @@ class Board:
         )
 
 
-def _by_votes(store: Warehouse, groups: DataFrame, as_of: datetime) -> DataFrame:
+def _by_votes(groups: DataFrame, store: Warehouse, week: DataFrame) -> DataFrame:
     return weighted_scores(vote_totals(store.read(VOTES)).join(groups, "group_id"))
 
 
-def _by_messages(store: Warehouse, groups: DataFrame, as_of: datetime) -> DataFrame:
-    return message_counts(store.read_after(MESSAGES, monday_of(as_of)), "group_id").join(groups, "group_id")
+def _by_messages(groups: DataFrame, store: Warehouse, week: DataFrame) -> DataFrame:
+    return week.groupBy("group_id").agg(F.sum("messages").alias("messages")).join(groups, "group_id")
 
 
-def _by_members(store: Warehouse, groups: DataFrame, as_of: datetime) -> DataFrame:
+def _by_members(groups: DataFrame, store: Warehouse, week: DataFrame) -> DataFrame:
     return latest_samples(store.read(MEMBER_COUNTS)).join(groups, "group_id")
 
 
@@ -65,43 +71,57 @@ BY_MEMBERS = Board("members", "mml", "leadermember", "members int", "members", 6
 BOARDS = (BY_VOTES, BY_MESSAGES, BY_MEMBERS)
 
 
-def standings(store: Warehouse, boards: Sequence[Board], as_of: datetime, groups: DataFrame | None = None) -> DataFrame:
+def standings(
+    store: Warehouse,
+    boards: Sequence[Board],
+    as_of: datetime,
+    groups: DataFrame | None = None,
+    week: DataFrame | None = None,
+) -> DataFrame:
     """One row per `board` and visible group on it, with the board's figures and the group's `rank`.
 
-    All boards are ranked in one pass. `groups` may narrow the work to whole regions.
+    All boards are ranked in one pass. `groups` may narrow the work to whole regions, and the `week`'s poster counts
+    may be given to spare reading the log.
     """
     groups = visible_groups(store.read(CHAT_GROUPS) if groups is None else groups, as_of)
     shown = groups.select("group_id", "lang", "nsfw", "category", "joined_the_bot")
+    if week is None:
+        week = message_counts(store.read_after(MESSAGES, monday_of(as_of)), "group_id")
     measured = [
-        board.measure(store, shown, as_of).selectExpr(
+        board.measure(shown, store, week).selectExpr(
             "*", f"'{board.name}' AS board", f"CAST({board.score} AS DOUBLE) AS standing"
         )
         for board in boards
     ]
-    return ranked(materialize(stacked(*measured)), ["board", "lang"], ["standing"])
+    figures, region = materialize(stacked(*measured)), ["board", "lang"]
+    if list(boards) == [BY_MESSAGES]:
+        return ranked(figures, region, ["standing"])
+    return ranked_by_score(figures, region, "standing")
 
 
-def named_standings(
-    store: Warehouse, boards: Sequence[Board], as_of: datetime, groups: DataFrame | None = None
-) -> DataFrame:
-    """The standings with each group's title and handle."""
-    names = store.read(GROUPS_REF).select("group_id", "title", "username")
-    return standings(store, boards, as_of, groups).join(names, "group_id", "left")
+def with_names(store: Warehouse, ranks: DataFrame) -> DataFrame:
+    """Add each group's title and handle."""
+    return ranks.join(store.read(GROUPS_REF).select("group_id", "title", "username"), "group_id", "left")
+
+
+def _lists(store: Warehouse, ranks: DataFrame, as_of: datetime, seconds: int) -> DataFrame:
+    return stamped(with_names(store, ranks).withColumn("joined_epoch", epoch_seconds("joined_the_bot")), as_of, seconds)
 
 
-def _lists(store: Warehouse, board: Board, as_of: datetime, groups: DataFrame, seconds: int) -> DataFrame:
-    named = named_standings(store, [board], as_of, groups)
-    return stamped(named.withColumn("joined_epoch", epoch_seconds("joined_the_bot")), as_of, seconds)
+def publish_standings(store: Warehouse, board: Board, ranks: DataFrame, as_of: datetime) -> None:
+    """Replace every region's list by the board's part of the standings."""
+    own = ranks.where(F.col("board") == board.name)
+    store.replace(board.table, _lists(store, own, as_of, board.valid_seconds))
 
 
 def publish_board(store: Warehouse, board: Board, as_of: datetime, region: str | None = None) -> None:
-    """Replace every region's list, or just one. Lists outlive two refreshes, so that none ever lapses."""
-    groups, seconds = store.read(CHAT_GROUPS), 2 * board.refresh_seconds
+    """Rank the groups and replace every region's list, or just one."""
     if region is None:
-        store.replace(board.table, _lists(store, board, as_of, groups, seconds))
+        publish_standings(store, board, standings(store, [board], as_of), as_of)
     else:
         in_region = F.col("lang") == region
-        fresh = _lists(store, board, as_of, groups.where(in_region), seconds)
+        ranks = standings(store, [board], as_of, store.read(CHAT_GROUPS).where(in_region))
+        fresh = _lists(store, ranks, as_of, board.valid_seconds)
         exchange(store, board.table, remove=store.read(board.table).where(in_region), add=fresh)
 
 
@@ -118,7 +138,8 @@ def serve_board(store: Warehouse, board: Board, now: datetime, regions: DataFram
     groups = lookup(visible_groups(store.read(CHAT_GROUPS), now), lacking, ["lang"], "left_semi")
     if not groups.isEmpty():
         expired = lookup(store.read(board.table), lacking, ["lang"], "left_semi")
-        exchange(store, board.table, remove=expired, add=_lists(store, board, now, groups, board.refresh_seconds))
+        fresh = _lists(store, standings(store, [board], now, groups), now, board.refresh_seconds)
+        exchange(store, board.table, remove=expired, add=fresh)
     return read_board(store, board, now)
 
 

@@ -13,8 +13,8 @@ from tallyhall.operators.diffusion import two_sided_graph
 from tallyhall.operators.joins import lookup
 from tallyhall.operators.ordered import look_back, numbered
 from tallyhall.operators.overlap import overlaps
-from tallyhall.operators.paging import chunked, chunked_pieces, clamped
-from tallyhall.operators.ranking import ranked
+from tallyhall.operators.paging import chunked_pieces, clamped
+from tallyhall.operators.ranking import ranked, ranked_by_score
 from tests.support import frame, rows_of, spark_conf
 
 
@@ -36,6 +36,12 @@ def test_ties_share_a_rank_and_leave_a_gap(spark):
     assert rows_of(result, "id", "rank") == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 2), (6, 1), (7, 1)]
 
 
+def test_scores_that_nearly_all_differ_rank_like_counts(spark, draw):
+    rows = [(n, draw.choice(["hot"] * 8 + ["a", None]), draw.choice([None, 0.5, draw.random()])) for n in range(900)]
+    given = frame(spark, "id int, region string, score double", rows)
+    assert rows_of(ranked_by_score(given, ["region"], "score")) == rows_of(ranked(given, ["region"], ["score"]))
+
+
 def test_look_back_carries_across_slices(spark, draw):
     rows = [(draw.choice(["hot"] * 8 + ["a", None]), at, draw.choice([None] * 60 + [at])) for at in range(600)]
     expected, total, last = [], Counter(), {}
@@ -66,7 +72,6 @@ def test_chunks_join_up_to_the_whole_text(spark, draw):
     texts = {key: "".join(piece[2] for piece in group) for key, group in groupby(pieces, lambda piece: piece[0])}
     expected = [(key, at // 7 + 1, text[at : at + 7]) for key, text in texts.items() for at in range(0, len(text), 7)]
     assert rows_of(chunked_pieces(frame(spark, "key int, at int, text string", pieces), ["key"], ["at"], 7)) == expected
-    assert rows_of(chunked(frame(spark, "key int, text string", [*texts.items(), (3, "")]), ["key"], 7)) == expected
 
 
 def test_windows_open_as_in_a_replay(spark, draw):
@@ -109,7 +114,9 @@ def sets_with_hubs(spark, draw):
     return frame(spark, "set_id bigint, member bigint", rows), pairs
 
 
-def test_overlaps_find_every_similar_pair(sets_with_hubs):
+@pytest.mark.parametrize("combined_hubs", [10, 4])
+def test_overlaps_find_every_similar_pair(sets_with_hubs, monkeypatch, combined_hubs):
+    monkeypatch.setattr("tallyhall.operators.overlap.MAX_COMBINED_HUBS", combined_hubs)
     memberships, pairs = sets_with_hubs
     found = overlaps(memberships, min_shared=3, min_jaccard=0.3, hub_degree=4)
     expected = [(*pair, shared, jaccard) for pair, (shared, jaccard) in pairs.items() if shared >= 3 and jaccard >= 0.3]

@@ -7,14 +7,15 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhall import Warehouse
 from tallyhall.plans.boards import group_records, posters, user_records
 from tallyhall.plans.boards.regional import BY_MEMBERS, BY_MESSAGES, BY_VOTES, publish_board, read_board, serve_board
 from tallyhall.plans.digests import groups as group_digests
 from tallyhall.plans.digests import users as user_digests
 from tallyhall.plans.ingest.directory import mark_left
-from tallyhall.sources.tables import BOT_USERS, CHAT_GROUPS, GROUPS_REF, MESSAGES, TEXT_TEMPLATES, USERS_REF
+from tallyhall.sources.tables import CHAT_GROUPS
 from tests.awkward import BUSY_GROUP, NOW, RELAY
-from tests.support import assert_meets_spec, frame, rows_of
+from tests.support import frame, rows_of, write_tables
 
 
 def later(seconds: int):
@@ -86,18 +87,16 @@ def test_a_user_record_lists_the_busiest_group_first(reopen):
     assert user_records.read_user_records(store, later(360)).isEmpty()
 
 
-def test_a_long_record_continues_in_parts_without_loss(reopen, awkward_dir):
-    store = reopen()
-    recent = store.read_after(MESSAGES, NOW - timedelta(days=7))
-    activity = user_records.subscriber_activity(recent, store.read(BOT_USERS), store.read(GROUPS_REF))
-    nested = user_records.nested_by_user(activity, groups_per_record=5)
-    assert nested.where(F.col("user_id") == RELAY).count() > 3
-    unnested = nested.selectExpr("*", "inline(groups)")
-    assert rows_of(unnested, *activity.columns) == rows_of(activity)
-
-    digests = nested.join(store.read(USERS_REF).select("user_id", "name"), "user_id", "left")
-    chunks = user_digests.user_digest_chunks(digests, store.read(TEXT_TEMPLATES), groups_per_record=5)
-    assert_meets_spec(chunks, awkward_dir, "user_digest_outbox")
+def test_an_account_in_very_many_groups_has_one_record_in_order(spark, tmp_path, settings):
+    groups = range(-10_001, 0)
+    messages = [(msg_id, group, RELAY, NOW) for group in groups for msg_id in range(1 + group % 3)]
+    subscriber = {"user_id": RELAY, "weekly_own_digest": True, "bot_blocked": False}
+    store = Warehouse(spark, write_tables(tmp_path, messages=messages, bot_users=[subscriber]), settings.warehouse)
+    user_records.publish_user_records(store, NOW)
+    ((record,),) = rows_of(store.read(user_records.USER_RECORDS), "record")
+    ((digest,),) = rows_of(user_digests.write_user_digests(store, NOW), "groups")
+    for listed in (json.loads(record)["groups"], digest):
+        assert [entry["group_id"] for entry in listed] == sorted(groups, key=lambda group: -(group % 3))
 
 
 @pytest.mark.parametrize(
