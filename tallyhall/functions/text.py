@@ -33,6 +33,11 @@ def markdown_safe(text: Column) -> Column:
     return F.translate(text, "".join(MARKDOWN_STAND_INS), "".join(MARKDOWN_STAND_INS.values()))
 
 
+def markdown_escaped(text: Column) -> Column:
+    """A backslash before each character that would open Markdown formatting, so that the text shows as it is."""
+    return F.regexp_replace(text, r"[*_\[`]", r"\\$0")
+
+
 def html_safe(text: Column) -> Column:
     for character, entity in HTML_ENTITIES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))

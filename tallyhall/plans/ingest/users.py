@@ -51,9 +51,16 @@ def register_users(store: Warehouse, contacts: DataFrame) -> None:
         contacts,
         update=every_time | corrections,
         insert=every_time | at_first_sight | {"weekly_own_digest": "true"},
+        sparse=True,
     )
 
 
+def user_languages(updates: DataFrame, users: DataFrame) -> DataFrame:
+    """Each user's `lang` once the updates have registered the unknown ones."""
+    guessed = private_contacts(updates).join(users, "user_id", "left_anti").select("user_id", "first.lang")
+    return users.select("user_id", "lang").union(guessed)
+
+
 def newcomers(updates: DataFrame, users: DataFrame) -> DataFrame:
     """Unregistered users whose first private message is /start."""
     starters = private_contacts(updates).where("first.command = 'start'")

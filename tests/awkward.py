@@ -43,7 +43,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "button_presses": draw.with_copies(_presses(draw)),
         "service_replies": draw.with_copies(_replies(draw)),
         "poll_responses": _polls(draw),
-        "text_templates": _templates(draw),
+        "text_templates": _text_templates(draw),
+        "reply_templates": _reply_templates(draw),
+        "command_updates": [row | {"update_id": 5000 + row["update_id"]} for row in _updates(draw) if "command" in row],
     }
 
 
@@ -283,12 +285,21 @@ def _polls(draw: _Draw) -> list[tuple]:
     return [(poll_id, NOW, body()) for poll_id in range(90)]
 
 
-def _templates(draw: _Draw) -> list[tuple]:
+def _text_templates(draw: _Draw) -> list[tuple]:
     places = {"greeting": 1, "user_total": 3, "user_line": 3, "user_footer": 0, "group_header": 0, "group_poster": 4}
     places |= {"ban_notice": 2, "datetime": 4, "no_reason": 0, "month_1": 0, "month_12": 0}
     places |= {"age_hours": 1, "age_seconds": 1}
     places |= {f"group_{section}": 6 for section in ("messages", "members", "votes", "active")}
+    return _templates(draw, places)
 
+
+def _reply_templates(draw: _Draw) -> list[tuple]:
+    places = {"poster_header": 1, "vote_group": 3, "vote_earlier": 2, "date": 3, "feedback_tag": 1, "answer_receipt": 1}
+    plain = ["not_public", "choose_language", "welcome_back", "vote_unknown", "vote_ask"]
+    return _templates(draw, places | dict.fromkeys([*plain, "feedback_thanks", "feedback_refused"], 0))
+
+
+def _templates(draw: _Draw, places: dict[str, int]) -> list[tuple]:
     def template(key: str, lang: str) -> str:
         shuffled = "|".join(f"{{{place}}}" for place in draw.sample(range(places[key]), places[key]))
         return f"{lang} {key} 5% {{x}} {shuffled}{'🌱' * 150 * (key == 'user_line')}\n"
