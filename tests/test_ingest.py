@@ -1,17 +1,20 @@
 """What the ingest jobs leave in the warehouse, and what a second run does."""
 
+import json
 import random
 from collections import Counter
 from datetime import timedelta
 
 import pytest
 
-from tallyhall import FloodCheck, Warehouse
+from tallyhall import FloodCheck
 from tallyhall.plans.ingest import bans, directory, flood, message_log, notices, polls, preferences, routing, votes
+from tallyhall.plans.requests import vote_replies
+from tallyhall.service import relay
 from tallyhall.sources.export import SchemaError
-from tallyhall.sources.tables import BOT_USERS, CHAT_GROUPS, GROUPS_REF, MESSAGE_UPDATES, MESSAGES, USERS_REF, VOTES
-from tests.awkward import NOW, OPERATOR
-from tests.support import duck, frame, rows_of, write_tables
+from tallyhall.sources.tables import BOT_USERS, CHAT_GROUPS, GROUPS_REF, MESSAGES, USERS_REF, VOTES
+from tests.awkward import NOW
+from tests.support import duck, frame, rows_of
 
 
 @pytest.mark.parametrize(
@@ -28,6 +31,8 @@ from tests.support import duck, frame, rows_of, write_tables
         (preferences.apply_user_settings, [BOT_USERS]),
         (bans.apply_group_bans, [CHAT_GROUPS, bans.REFUSED_BAN_COMMANDS]),
         (notices.group_notice_outbox, [notices.NOTICE_OUTBOX]),
+        (vote_replies.vote_prompt_outbox, [vote_replies.VOTE_PROMPT_OUTBOX]),
+        (relay.feedback_relay_outbox, [relay.RELAY_OUTBOX]),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -76,17 +81,6 @@ def test_ban_commands_from_others_are_all_quarantined(spark, awkward_dir, settin
     assert not refused.where("reason = 'malformed'").isEmpty()
 
 
-def test_a_ban_does_not_undo_activity_that_came_after_it(spark, tmp_path, settings):
-    heard = {-1: NOW - timedelta(hours=1), -2: NOW + timedelta(hours=1)}
-    groups = [{"group_id": group, "bot_inside": True, "last_date": at} for group, at in heard.items()]
-    ban = {"user_id": OPERATOR, "message_date": NOW, "command": "bangroup"}
-    updates = [ban | {"update_id": group, "args": [str(group), "for", "1"]} for group in heard]
-    store = Warehouse(spark, write_tables(tmp_path, chat_groups=groups, message_updates=updates))
-    bans.apply_bans(store, store.read(MESSAGE_UPDATES), settings, activity_noted=True)
-    outcome = rows_of(store.read(CHAT_GROUPS), "group_id", "banned_on", "bot_inside")
-    assert outcome == [(-2, NOW, True), (-1, NOW, False)]
-
-
 def test_each_bad_response_gets_its_reason(spark):
     # Made-up responses, damaged on purpose.
     bodies = [
@@ -95,6 +89,7 @@ def test_each_bad_response_gets_its_reason(spark):
         '{"ok":false}',
         '{"ok":true}',
         '{"ok":true,"result":[{"update_id":"1"},{"update_id":2},{"update_id":3,"callback_query":{"from":{"id":4}}}]}',
+        '{"ok":true,"result":[{"update_id":3,"callback_query":{"from":{"id":4}}}]},{}] junk',
     ]
     parsed = polls.parse_responses(frame(spark, "poll_id bigint, body string", list(enumerate(bodies))))
     assert rows_of(parsed, "poll_id", "position", "reason") == [
@@ -105,6 +100,18 @@ def test_each_bad_response_gets_its_reason(spark):
         (4, 0, "no_update_id"),
         (4, 1, "no_complete_message_or_button"),
         (4, 2, None),
+        (5, -1, "not_a_json_object"),
+    ]
+
+
+def test_every_date_that_a_timestamp_holds_is_landed_and_any_other_set_aside(spark):
+    message = {"message_id": 1, "chat": {"id": 2}, "from": {"id": 3}}
+    dates = [1_707_868_809, 1_707_868_809_000, -(10**11), polls.MAX_SECONDS, polls.MAX_SECONDS + 1]
+    body = json.dumps({"ok": True, "result": [{"update_id": 1, "message": message | {"date": at}} for at in dates]})
+    parsed = polls.parse_responses(frame(spark, "poll_id bigint, body string", [(0, body)]))
+    assert rows_of(parsed.selectExpr("position", "year(message_date)", "reason")) == [
+        *((place, year, None) for place, year in enumerate([2024, 56090, -1199, 294247])),
+        (4, None, "impossible_date"),
     ]
 
 

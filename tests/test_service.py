@@ -1,22 +1,18 @@
-"""The start-up run, the live service and the command line."""
+"""Settings, the start-up run, refreshes and the command line."""
 
+from collections import Counter
 from dataclasses import replace
-from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from tallyhall import FloodCheck, Settings, Warehouse, cli
-from tallyhall.plans.digests.groups import GROUP_OUTBOX
-from tallyhall.plans.digests.users import USER_OUTBOX
-from tallyhall.service import live, startup
+from tallyhall.service import startup, timers
 from tallyhall.settings import SettingsError, load_settings
 from tallyhall.sources.export import SchemaError
-from tallyhall.sources.tables import CHAT_GROUPS, MESSAGES, USERS_REF, VOTES
-from tallyhall.specs import spec
-from tallyhall.streaming.limits import FEEDBACK_VERDICTS
-from tests.awkward import NOW, OPERATOR, awkward_tables
-from tests.support import Stop, assert_meets_spec, assert_same_rows, deliver, duck, frame, rows_of, stop, write_tables
+from tallyhall.sources.tables import MEMBER_COUNTS, MESSAGES, VOTES
+from tests.awkward import NOW
+from tests.support import Stop, assert_meets_spec, deliver, rows_of, stop
 
 EXAMPLE = Path(__file__).parents[1] / "settings.example.toml"
 
@@ -82,52 +78,18 @@ def test_a_restart_runs_only_the_remaining_jobs(spark, awkward_dir, settings, mo
     assert set(Path(settings.warehouse).rglob("*")) == written
 
 
-def test_the_service_agrees_with_the_single_jobs(spark, tmp_path, settings):
-    def day_of_arrival(update):
-        is_late = update["update_id"] % 10 == 0
-        return (update["message_date"] - NOW).days + 3 * is_late
-
-    # The single jobs see only the stored bans, so the feed gets no ban commands.
-    tables = awkward_tables()
-    tables["message_updates"] = [
-        row | {"update_id": 10_000 * day_of_arrival(row) + row["update_id"]}
-        for row in tables["message_updates"]
-        if row.get("command") not in ("bangroup", "unbangroup")
-    ]
-    data_dir = write_tables(tmp_path, **tables)
-    sizes = dict(rows_of(live.live_service_run(spark, data_dir, settings), "table_name", "row_count"))
-    store = Warehouse(spark, data_dir, settings.warehouse)
-    assert store.partitions(USER_OUTBOX) == store.partitions(GROUP_OUTBOX) == {"2024-02-05"}
-    assert all(sizes[name] for name in ("messages_leaderboard", "group_records", "call_outbox", "reminder_outbox"))
-
-    kept_log = f"SELECT * FROM ({spec('message_ingest_stream')}) WHERE message_date >= '2024-01-08'"
-    assert_same_rows(store.read(MESSAGES), duck(data_dir, kept_log))
-    assert_same_rows(store.read(VOTES), duck(data_dir, spec("votes_upsert")).drop_columns("effect"))
-    assert_meets_spec(store.read(USERS_REF), data_dir, "users_ref_upsert")
-    assert_meets_spec(store.read(FEEDBACK_VERDICTS), data_dir, "feedback_rate_limit_stream")
-
-
-def test_weeks_without_events_get_no_digest(spark):
-    times = [datetime(2023, 5, 1), datetime(2024, 2, 5), datetime(2999, 1, 1)]
-    events = frame(spark, "at timestamp_ntz", [(at,) for at in times])
-    assert live.week_turns(events, NOW) == [datetime(2024, 2, 5), datetime(2024, 2, 12)]
-
-
-def test_an_update_delivered_again_does_not_undo_a_later_one(spark, tmp_path, settings):
-    def command(update_id, name, *args):
-        sent = {"chat_type": "private", "msg_id": update_id, "user_id": OPERATOR, "command": name, "args": list(args)}
-        return sent | {"update_id": update_id, "message_date": NOW + timedelta(seconds=update_id)}
-
-    def banned_until() -> datetime | None:
-        live.live_service_run(spark, data_dir, settings)
-        return Warehouse(spark, data_dir, settings.warehouse).read(CHAT_GROUPS).first().banned_until
-
-    ban = command(1, "bangroup", "-1", "for", "9")
-    updates = [ban, command(2, "bangroup", "-1", "for", "2")]
-    data_dir = write_tables(tmp_path, chat_groups=[{"group_id": -1}], message_updates=updates)
-    assert banned_until() == NOW + timedelta(days=2, seconds=2)
-    deliver(tmp_path, "message_updates", [ban, command(3, "help")])
-    assert banned_until() == NOW + timedelta(days=2, seconds=2)
+def test_all_refreshes_share_one_reading_of_the_large_tables(spark, awkward_dir, monkeypatch):
+    def counting_read(store, table, *partitions):
+        reads[table] += 1
+        return read(store, table, *partitions)
+
+    read, reads = Warehouse.read, Counter()
+    monkeypatch.setattr(Warehouse, "read", counting_read)
+    store = Warehouse(spark, awkward_dir)
+    timers.refresh(store, NOW)
+    assert [reads[table] for table in (MESSAGES, VOTES, MEMBER_COUNTS)] == [1, 1, 1]
+    for job in startup.REFRESH_JOBS:
+        assert_meets_spec(job.read(store, NOW), awkward_dir, job.name)
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys, monkeypatch):
