@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from tallyhall import Settings, Warehouse
 from tallyhall.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import rows_of, write_tables
 
 TEST_CONF = {
     "spark.sql.shuffle.partitions": "4",
@@ -30,6 +30,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,6 +50,16 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Runs a job on the given tables, and returns some or all of its columns as sorted tuples."""
+
+    def rows(job, *columns, **tables):
+        return rows_of(job(spark, write_tables(tmp_path_factory.mktemp("example"), **tables)), *columns)
+
+    return rows
+
+
 @pytest.fixture
 def settings(tmp_path) -> Settings:
     """Settings whose warehouse outlasts a job, so that a test can run it again or look inside."""

@@ -13,21 +13,11 @@ from tallyhall.plans.digests.groups import group_weekly_digest
 from tallyhall.plans.network.rings import vote_rings
 from tallyhall.plans.reports.engagement import activity_concentration
 from tests.awkward import NOW, TICK
-from tests.support import rows_of, write_tables
+from tests.support import group, log, rows_of, write_tables
 
 MONDAY = datetime(2024, 1, 29)
 
 
-def group(group_id: int, **settings: object) -> dict:
-    return {"group_id": group_id, "lang": "it", "bot_inside": True, "weekly_digest": True} | settings
-
-
-def log(*bursts: tuple) -> list[tuple]:
-    """Messages from (group, user, time, how many)."""
-    posts = [burst[:3] for burst in bursts for _ in range(burst[3])]
-    return [(msg_id, *post) for msg_id, post in enumerate(posts)]
-
-
 def test_only_groups_with_the_bot_and_no_running_ban_are_ranked(spark, tmp_path):
     groups = [group(-1, banned_until=NOW - TICK), group(-2, banned_until=NOW), group(-3, bot_inside=None), group(-4)]
     messages = log(*((group_id, 1, MONDAY + TICK, 1) for group_id in (-1, -2, -3, -9)), (-4, 1, MONDAY, 1))
