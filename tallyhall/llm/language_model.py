@@ -32,6 +32,9 @@ SMOOTHING = 0.5
 MIN_SYMBOL_COUNT = 5
 PARAMETERS_PER_ROW = 32
 
+# Averaging many models that have each seen little learns little, so tasks are merged up to this share of a round.
+MIN_TOKENS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class ModelShape:
@@ -81,8 +84,9 @@ def train_language_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> L
 
     masses = _symbol_masses(listing, train_tokens, vocabulary)
     network = LogBilinear.untrained(masses / masses.sum(), shape.context, shape.width, shape.seed)
+    tasks = train_tokens // (shape.rounds * MIN_TOKENS_PER_TASK) + 1
     for number in range(shape.rounds):
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), shape.rounds) == number).select("text")
+        share = texts.where(F.pmod(F.xxhash64("doc_id"), shape.rounds) == number).select("text").coalesce(tasks)
         network = _train_round(share, listing, network, [shape.seed, number])
     return LanguageModel(counts, train_tokens, vocabulary, listing, network)
 
