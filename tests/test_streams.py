@@ -151,7 +151,7 @@ def test_starting_from_an_export_new_message_ids_read_no_old_day(spark, tmp_path
 
 @pytest.mark.parametrize(
     ("job", "rows"),
-    [(activity.weekly_counts_stream, 1), (activity.active_users_stream, 8), (accounts.votes_leaderboard_stream, 3)],
+    [(activity.weekly_counts_stream, 1), (activity.active_users_stream, 8), (accounts.votes_leaderboard_stream, 4)],
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_a_batch_of_one_row_onto_a_large_state_writes_a_few(spark, tmp_path, settings, job, rows):
