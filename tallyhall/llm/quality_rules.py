@@ -40,7 +40,7 @@ class RiskControl:
     """With the given `confidence`, no stratum loses more than `risk` of its good documents that pass the base rules.
 
     Strata with fewer than `min_good` good labelled documents are calibrated as one, and the bound holds for them
-    together. Within the bound, a cutoff gives up one good document to catch `false_rejection_cost` bad ones.
+    together. Within the bound, a cutoff gives up one good document to catch `false_rejection_cost` more bad ones.
     """
 
     risk: float = 0.05
@@ -93,23 +93,22 @@ def calibrate_cutoffs(measures: DataFrame, labels: DataFrame, control: RiskContr
     `labels.quality` is 1 for good and 0 for bad documents; copies of a text count once. A rule gets a cutoff only if
     one is certified and worth its cost, and a stratum without any has no row. Null is a stratum like any other.
     """
-    levels = F.create_map(
-        *(part for rule, share in RULES.items() for part in (F.lit(rule), F.ceil(F.expr(share) * CUTOFF_STEPS)))
+    labelled = measures.where(~F.col("base_failed")).join(binary_labels(labels, "quality"), "doc_id")
+    levels = (F.ceil(F.expr(share) * CUTOFF_STEPS).alias(rule) for rule, share in RULES.items())
+    holdout = materialize(labelled.drop("doc_id").distinct().select("stratum", "label", *levels))
+    strata = materialize_keys(
+        holdout.groupBy("stratum")
+        .agg((F.sum("label") < control.min_good).alias("pooled"))
+        .selectExpr("stratum", "struct(pooled, IF(pooled, NULL, stratum) AS name) AS family")
     )
-    holdout = measures.where(~F.col("base_failed")).join(binary_labels(labels, "quality"), "doc_id")
-    tally = materialize(
-        holdout.drop("doc_id")
-        .distinct()
-        .select("stratum", "label", F.explode(levels).alias("rule", "level"))
-        .groupBy("stratum", "rule", "level")
-        .agg(F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("bad"))
-        .withColumn("pooled", F.sum("good").over(Window.partitionBy("stratum", "rule")) < control.min_good)
-        .withColumn("family", F.expr("struct(pooled, IF(pooled, NULL, stratum) AS name)"))
-    )
-    families = tally.groupBy("family").agg(F.expr(f"sum(good) DIV {len(RULES)} AS good_documents"))
-    allowances = certified_blocks(families, control.risk, (1 - control.confidence) / max(families.count(), 1))
-    cutoffs = _best_cutoffs(tally, allowances, control.false_rejection_cost)
-    return tally.select("stratum", "family").distinct().join(cutoffs, "family").drop("family")
+    holdout = lookup(holdout, strata, ["stratum"])
+    worst = F.struct(*(F.max(rule).alias(rule) for rule in RULES)).alias("worst_good")
+    families = materialize_keys(holdout.where("label = 1").groupBy("family").agg(F.count("*").alias("n"), worst))
+
+    error = (1 - control.confidence) / max(families.count(), 1)
+    allowances = certified_blocks(families.selectExpr("family", "n AS good_documents"), control.risk, error)
+    cutoffs = _best_cutoffs(lookup(holdout, families, ["family"], "inner"), allowances, control.false_rejection_cost)
+    return strata.join(cutoffs, "family").drop("family")
 
 
 def certified_blocks(holdouts: DataFrame, risk: float, error: float) -> DataFrame:
@@ -161,26 +160,28 @@ def drop_low_quality(
     return without(docs, judge_quality(docs, labels, stratum, control).where(~F.col("kept")))
 
 
-def _best_cutoffs(tally: DataFrame, allowances: DataFrame, false_rejection_cost: float) -> DataFrame:
-    """Of each rule's certified cutoffs the one that gains most, placed midway in the gap between two documents."""
+def _best_cutoffs(holdout: DataFrame, allowances: DataFrame, false_rejection_cost: float) -> DataFrame:
+    """Of each rule's certified cutoffs the one that gains most, placed midway in the gap between two documents.
+
+    A bad document that some rule catches without losing a good one is no reason to lose one by another rule.
+    """
+    is_subtle = F.expr(" AND ".join(["label = 0", *(f"{rule} <= worst_good.{rule}" for rule in RULES)]))
+    worth = F.when(is_subtle, 1.0).otherwise(-false_rejection_cost * F.col("label"))
     downwards = Window.partitionBy("family", "rule").orderBy(F.desc("level"))
+    totals = {"good_lost": F.sum("label"), "bad_caught": F.sum(1 - F.col("label")), "gain": F.sum("worth")}
     candidates = (
-        tally.groupBy("family", "rule", "level")
-        .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-        .select(
-            "family",
-            "rule",
-            F.sum("good").over(downwards).alias("good_lost"),
-            F.sum("bad").over(downwards).alias("bad_caught"),
-            ((F.col("level") - 1 + F.lead("level").over(downwards)) / (2 * CUTOFF_STEPS)).alias("cutoff"),
-        )
+        holdout.withColumn("worth", worth)
+        .unpivot(["family", "label", "worth"], list(RULES), "rule", "level")
+        .groupBy("family", "rule", "level")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumns({name: F.sum(name).over(downwards) for name in totals})
+        .withColumn("cutoff", (F.col("level") - 1 + F.lead("level").over(downwards)) / (2 * CUTOFF_STEPS))
     )
     return (
         candidates.join(allowances, "family")
-        .withColumn("gain", F.col("bad_caught") - false_rejection_cost * F.col("good_lost"))
-        .where(f"(good_lost + 1) * {len(RULES)} <= blocks AND gain > 0 AND cutoff IS NOT NULL")
+        .where(f"(good_lost + 1) * {len(RULES)} <= blocks AND bad_caught > 0 AND gain >= 0 AND cutoff IS NOT NULL")
         .groupBy("family", "good_documents", "rule")
-        .agg(F.max(F.struct("gain", "cutoff"))["cutoff"].alias("cutoff"))
+        .agg(F.max_by("cutoff", F.expr("struct(gain, -good_lost, bad_caught)")).alias("cutoff"))
         .groupBy("family", "good_documents")
         .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("rule", "cutoff")))).alias("cutoffs"))
     )
