@@ -45,6 +45,10 @@ def passengers(docs: DataFrame, replaced: Sequence[str]) -> tuple[list[Column],
     return [F.col(quoted[alias]).alias(alias) for alias in names], [F.col(alias).alias(names[alias]) for alias in names]
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_fold(fold: int) -> Column:
     """Whether a row's id falls into the given fifth of all ids. Rows without an id are in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)

@@ -4,8 +4,9 @@
 2. Each set picks the length of its prefix by the estimated cost of its candidates (`prefix_filter`).
 3. Sets with a common bundle in their shortest prefixes meet at that bundle's *hub*, the lowest of them. Bundles with
    one hub are handled together, so near copies meet once or twice rather than at every bundle.
-4. The sets at a hub are cut into blocks, and every two blocks make a *tile* of bounded size. A tile counts the matches
-   in the lengthened prefixes, verifies the pairs that have enough, and returns one row per linked set.
+4. The sets at a crowded hub are cut into blocks, and every two blocks make a *tile* of bounded size; small hubs share
+   one. A tile counts the matches in the lengthened prefixes, verifies the pairs that have enough, and returns one row
+   per linked set.
 5. At a crowded hub, sets close enough to the crowd's consensus are provably similar to one another. They form a *team*
    whose pairs need no tile, so a flood of near copies costs time in proportion to its size.
 """
@@ -26,10 +27,11 @@ from tallyhall.operators.joins import lookup
 from tallyhall.session import materialize
 
 SETS_PER_BLOCK = 512
+SETS_PER_SHARED_TILE = 64
 CONSENSUS_VOTERS = 64
 
 TEAM_COLUMNS = "set_id bigint, team bigint, links bigint"
-TILE = ["hub", "low_block", "high_block"]
+TILE = ["crowded", "site", "low_block", "high_block"]
 
 
 @dataclass(frozen=True)
@@ -239,11 +241,11 @@ def _tiles(records: DataFrame, seats: DataFrame, teams: DataFrame) -> DataFrame:
         .join(records, "set_id")
         .withColumn("partner", F.explode("partners"))
         .selectExpr(
-            "hub",
+            f"IF(crowded, hub, pmod(xxhash64(hub), {seats.count() // SETS_PER_SHARED_TILE + 1})) AS site",
             "least(block, partner) AS low_block",
             "greatest(block, partner) AS high_block",
             "coalesce(team, set_id) AS team",
-            *("block", "earlier", "earlier_indexed", *records.columns),
+            *("crowded", "hub", "block", "earlier", "earlier_indexed", *records.columns),
         )
     )
 
@@ -254,13 +256,14 @@ def _numbers(first: str, end: str) -> str:
 
 def _compare(tile: pa.Table, percent: int) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]:
     """A tile's sets, and the rows and overlap of its similar pairs. A pair counts only at the first hub of its sets."""
-    (sets,) = tile.sort_by("block").combine_chunks().to_batches()
+    (sets,) = tile.sort_by([("block", "ascending"), ("set_id", "ascending")]).combine_chunks().to_batches()
     in_low_block = pc.sum(pc.equal(sets["block"], sets["low_block"])).as_py()
     on_diagonal = sets["low_block"][0] == sets["high_block"][0]
     right_from = 0 if on_diagonal else in_low_block
     left, right = sets.slice(0, in_low_block), sets.slice(right_from)
 
-    wanted = left["team"].to_numpy()[:, None] != right["team"].to_numpy()
+    wanted = left["hub"].to_numpy()[:, None] == right["hub"].to_numpy()
+    wanted &= left["team"].to_numpy()[:, None] != right["team"].to_numpy()
     for ours, theirs in (("earlier", "earlier_indexed"), ("earlier_indexed", "earlier")):
         wanted &= overlaps(entries(left[ours]), entries(right[theirs])) == 0
     ours, theirs, shared = similar_rows(left, right, np.triu(wanted) if on_diagonal else wanted, percent)

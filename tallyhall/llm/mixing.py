@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.llm.corpus import passengers, whole_text
+from tallyhall.llm.corpus import passengers, shuffle_partitions, whole_text
 from tallyhall.operators.joins import lookup
 from tallyhall.session import broadcast_if_few, materialize
 
@@ -62,7 +62,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, labelled: bool
     )
     if not rates.where(F.col("rate") > COPIES_PER_BLOCK).isEmpty():
         # A few documents are to fill much of the mixture, so many tasks must share the copying.
-        blocks = blocks.repartition(_shuffle_partitions(docs), "draw", "first")
+        blocks = blocks.repartition(shuffle_partitions(docs), "draw", "first")
     copied = blocks.withColumn(
         "copy", F.explode(F.expr(f"sequence(first, least(first + {COPIES_PER_BLOCK}, copies) - 1)"))
     )
@@ -88,12 +88,8 @@ def _uniform(hashed: str) -> Column:
     return F.shiftright(hashed, 11) / float(1 << 53) + 0.5
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _sorted_by_hash(rows: DataFrame) -> DataFrame:
     """Hashes spread evenly, so equal ranges of them spare the pass in which a general sort samples its input."""
-    partitions = _shuffle_partitions(rows)
+    partitions = shuffle_partitions(rows)
     part = F.floor(_uniform("shuffle_key") * partitions).cast("int")
     return rows.repartitionById(partitions, part).sortWithinPartitions("shuffle_key")

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.llm.corpus import text_hash, texts_of
+from tallyhall.llm.corpus import shuffle_partitions, text_hash, texts_of
 from tallyhall.llm.words import (
     CHUNK_BYTES,
     GOLDEN,
@@ -98,7 +98,7 @@ def shared_bundles(docs: DataFrame, width: int, postings: int, hot: pd.Series) -
     """For each `set_id`, the `doc_id` of a text: its `bundles`, rarest first, as `frequency`, `bundle` and `weight`.
 
     All `postings` of a shingle meet in one bucket, to which they travel in packed arrays. Those of `hot` shingles
-    are spread over all buckets instead, and stay bundles of one.
+    are spread over all buckets instead, and stay bundles of one. Buckets are equally full, and are dealt out in turn.
     """
     buckets = postings // POSTINGS_PER_BUCKET + 1
 
@@ -113,7 +113,7 @@ def shared_bundles(docs: DataFrame, width: int, postings: int, hot: pd.Series) -
             runs = run_bounds(bucket[order])
             yield pa.record_batch(
                 {
-                    "bucket": bucket[order[runs[:-1]]].astype(np.int64),
+                    "bucket": bucket[order[runs[:-1]]].astype(np.int32),
                     "shingles": as_lists(runs, shingles[order]),
                     "owners": as_lists(runs, owners[order]),
                 }
@@ -125,7 +125,8 @@ def shared_bundles(docs: DataFrame, width: int, postings: int, hot: pd.Series) -
 
     return (
         texts_of(docs)
-        .mapInArrow(post, "bucket bigint, shingles array<bigint>, owners array<bigint>")
+        .mapInArrow(post, "bucket int, shingles array<bigint>, owners array<bigint>")
+        .repartitionById(shuffle_partitions(docs), "bucket")
         .groupBy("bucket")
         .applyInArrow(share, "set_id bigint, frequency bigint, bundle bigint")
         .groupBy("set_id", "frequency", "bundle")
