@@ -6,13 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.session import materialize_keys
+from tallyhall.sources.files import Location
 
 FOLDS = 5
 
+# By default Spark does not cut files into smaller splits than this.
+MIN_SPLIT_MEGABYTES = 4
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus: `doc_id`, `text`, `lang`, `source` and `n_chars`."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    """The corpus: `doc_id`, `text`, `lang`, `source` and `n_chars`.
+
+    Work on text costs far more than reading it, so a table too small to give each core a split is dealt out to them.
+    """
+    path, cores = f"{data_dir}/documents.parquet", spark.sparkContext.defaultParallelism
+    docs, megabytes = spark.read.parquet(path), Location(spark, path).size() >> 20
+    return docs.repartition(min(megabytes, cores), "doc_id") if 1 < megabytes < cores * MIN_SPLIT_MEGABYTES else docs
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
