@@ -49,7 +49,9 @@ def merge(
 
     if sparse:
         changes = materialize(changes)
-        if changes.count() * ROW_BYTES <= MAX_PATCH_SHARE * store.size(table):
+        if not (count := changes.count()):
+            return
+        if count * ROW_BYTES <= MAX_PATCH_SHARE * store.size(table):
             store.patch(table, combine(stored_rows(store, table, changes), changes))
             return
     store.rewrite(table, changes, combine)
