@@ -175,7 +175,9 @@ def _teams(records: DataFrame, seats: DataFrame, percent: int, countable: bool)
         .groupBy("hub")
         .agg(F.collect_list(F.struct("keys", "weights")).alias("core"), F.sum("weights").alias("core_size"))
     )
-    in_core = "aggregate(array_intersect(arrays_zip(keys, weights), core), 0L, (total, it) -> total + it.weights)"
+    # Maps are matched by hashing, whereas intersecting lists of structs would compare every two entries.
+    common = "map_zip_with(map_from_arrays(keys, weights), map_from_entries(core), (key, a, b) -> nvl2(a, b, NULL))"
+    in_core = f"aggregate(array_compact(map_values({common})), 0L, (total, weight) -> total + weight)"
     placed = materialize(
         lookup(crowded, consensus, ["hub"], "inner").selectExpr(
             "set_id",
