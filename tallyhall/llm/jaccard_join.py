@@ -247,7 +247,7 @@ def _tiles(records: DataFrame, seats: DataFrame, teams: DataFrame) -> DataFrame:
             "least(block, partner) AS low_block",
             "greatest(block, partner) AS high_block",
             "coalesce(team, set_id) AS team",
-            *("crowded", "hub", "block", "earlier", "earlier_indexed", *records.columns),
+            *("crowded", "hub", "indexed", "block", "earlier", "earlier_indexed", *records.columns),
         )
     )
 
@@ -257,15 +257,20 @@ def _numbers(first: str, end: str) -> str:
 
 
 def _compare(tile: pa.Table, percent: int) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]:
-    """A tile's sets, and the rows and overlap of its similar pairs. A pair counts only at the first hub of its sets."""
+    """A tile's sets, and the rows and overlap of its similar pairs.
+
+    A pair counts only at the first hub at which both of its sets sit and one of them is indexed.
+    """
     (sets,) = tile.sort_by([("block", "ascending"), ("set_id", "ascending")]).combine_chunks().to_batches()
     in_low_block = pc.sum(pc.equal(sets["block"], sets["low_block"])).as_py()
     on_diagonal = sets["low_block"][0] == sets["high_block"][0]
     right_from = 0 if on_diagonal else in_low_block
     left, right = sets.slice(0, in_low_block), sets.slice(right_from)
 
-    wanted = left["hub"].to_numpy()[:, None] == right["hub"].to_numpy()
-    wanted &= left["team"].to_numpy()[:, None] != right["team"].to_numpy()
+    def both(name: str) -> tuple[np.ndarray, np.ndarray]:
+        return np.array(left[name])[:, None], np.array(right[name])
+
+    wanted = np.equal(*both("hub")) & np.logical_or(*both("indexed")) & np.not_equal(*both("team"))
     for ours, theirs in (("earlier", "earlier_indexed"), ("earlier_indexed", "earlier")):
         wanted &= overlaps(entries(left[ours]), entries(right[theirs])) == 0
     ours, theirs, shared = similar_rows(left, right, np.triu(wanted) if on_diagonal else wanted, percent)

@@ -43,13 +43,14 @@ def choose_prefix(size: int, frequencies: np.ndarray, weights: np.ndarray, perce
     """The cheapest prefix of a set with these shared bundles. Its other shingles are its own, and come first."""
     reach = size - weights.sum() + np.cumsum(weights)
     overlap, overlap_with_larger = -(-percent * size // 100), -(-2 * percent * size // (100 + percent))
-    probing, indexing = np.searchsorted(reach, [size - overlap + 1, size - overlap_with_larger + 1])
-    required = reach[probing:] - (size - overlap)
-    lookups = np.cumsum(frequencies - 1)[probing:]
+    probing, indexing = np.searchsorted(reach - weights, [size - overlap + 1, size - overlap_with_larger + 1])
+    long_enough = slice(probing - 1, None)
+    required = reach[long_enough] - (size - overlap)
+    lookups = np.cumsum(frequencies - 1)[long_enough]
     # Every candidate uses up `required` of all the matches that the prefix has with other sets.
-    candidates = np.cumsum((frequencies - 1.0) * weights)[probing:] / required
+    candidates = np.cumsum((frequencies - 1.0) * weights)[long_enough] / required
     best = np.argmin(lookups + candidates * len(weights))
-    return Prefix(probing + 1, indexing + 1, probing + best + 1, required[best])
+    return Prefix(probing, indexing, probing + best, required[best])
 
 
 def with_prefixes(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:

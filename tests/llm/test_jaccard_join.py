@@ -77,6 +77,13 @@ def test_each_pair_of_distinct_sets_is_listed_once(spark, as_if_huge, similarity
     assert rows_of(pairs) == [(*pair, jaccard) for pair, jaccard in all_links(distinct, similarity).items()]
 
 
+def test_a_pair_that_first_meets_where_neither_is_indexed_counts_once(spark):
+    common = "b1 b2 b3 " + " ".join(f"c{number}" for number in range(14))
+    texts = {1: common, 2: f"x a1 a2 {common}", 3: f"y a1 a2 {common}", 4: f"w {common[9:]}"}
+    pairs, _ = similar_pairs(documents(spark, list(texts.items())), Similarity(shingle_words=1))
+    assert rows_of(pairs, "set_id", "other_id") == [(1, 2), (1, 3), (1, 4), (2, 3)]
+
+
 def test_one_row_of_each_component_stays(spark, as_if_huge):
     texts = corpus() | {doc_id: text for doc_id, text in ODD_ROWS if doc_id}
     nameless = [row for row in ODD_ROWS if row[0] is None]
@@ -102,7 +109,7 @@ def test_odd_rows(spark):
     ]
 
 
-def test_a_flood_of_near_copies_needs_no_tiles(spark, monkeypatch):
+def test_neither_a_flood_of_near_copies_nor_a_common_template_is_paired_off(spark, monkeypatch):
     def counting_tiles(*arguments):
         rows = tiles(*arguments)
         tiled.append(rows.count())
@@ -111,14 +118,16 @@ def test_a_flood_of_near_copies_needs_no_tiles(spark, monkeypatch):
     tiles, tiled, words = jaccard_join._tiles, [], made_up_words("flood", 150)
     monkeypatch.setattr(jaccard_join, "_tiles", counting_tiles)
     flood = [(n, " ".join([*words[: n % 150], str(n), *words[n % 150 + 1 :]])) for n in range(3000)]
-    assert set(rows_of(link_documents(documents(spark, flood)), "component_id", "n_links")) == {(0, 2999)}
+    forms = [(n, prose("form", 84) + "".join(f" {n}-{field}" for field in range(20))) for n in range(3000, 6000)]
+    linked = rows_of(link_documents(documents(spark, flood + forms)), "component_id", "n_links")
+    assert linked == [(0, 2999)] * 3000 + [(doc_id, 0) for doc_id, _ in forms]
     assert tiled[0] < len(flood)
 
 
 def test_a_prefix_grows_past_a_common_passage_only_while_that_pays():
     weights = np.array([1, 30, 44])
     cheap, dear = (choose_prefix(100, np.array([50, 50, last]), weights, 75) for last in (50, 10_000))
-    assert cheap == dear == (1, 1, 1, 1)
+    assert cheap == dear == (1, 0, 1, 1)
     # Here the shortest prefix holds twenty shingles of one passage, and a single match would admit all who quote it.
     weights = np.array([20, 30, 44])
     assert choose_prefix(100, np.array([50, 60, 10_000]), weights, 75) == (1, 1, 2, 31)
