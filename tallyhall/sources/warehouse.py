@@ -11,6 +11,7 @@ import json
 import math
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import datetime, time, timedelta
@@ -58,6 +59,9 @@ class Warehouse:
         return self.has(table) or Location(self.spark, table_path(self.data_dir, table)).exists()
 
     def size(self, table: Table) -> int:
+        """About how many bytes the table takes. Many buckets tell that without looking at each."""
+        if (buckets := self._entry(table)["buckets"]) > 1:
+            return buckets * BUCKET_BYTES
         return sum(Location(self.spark, path).size() for path in self._folders(table))
 
     def revision(self, table: Table) -> str:
@@ -99,8 +103,7 @@ class Warehouse:
         self._absorb_patches(table)
         self._write(table, rows, instead_of={})
         if table.combined_by or isinstance(table.layout, ByHash):
-            for partition in self.partitions(table):
-                self._compact(table, partition)
+            self._compact(table)
 
     def patch(self, table: Table, rows: DataFrame) -> None:
         """Store a few whole rows of a bucketed table, in place of those with their keys, without writing the others."""
@@ -232,11 +235,19 @@ class Warehouse:
             return rows
         return rows.groupBy(*table.key).agg(*map(F.expr, table.combined_by)).select(*table.schema.names)
 
-    def _compact(self, table: Table, partition: str) -> None:
-        """Merge a partition's many appends, but for the oldest ones that each outweigh all that came after them."""
-        paths = [path for path, held in self._folders(table).items() if held == partition]
-        if len(paths) > MAX_FOLDERS_PER_BUCKET:
+    def _compact(self, table: Table) -> None:
+        """Merge a partition's many appends, but for the oldest ones that each outweigh all that came after them.
+
+        If a bucket turns out to have doubled, the whole table is cut into more buckets instead.
+        """
+        folders = self._folders(table)
+        crowded = [held for held, count in Counter(folders.values()).items() if count > MAX_FOLDERS_PER_BUCKET]
+        for partition in crowded:
+            paths = [path for path, held in folders.items() if held == partition]
             sizes = [Location(self.spark, path).size() for path in paths]
+            if isinstance(table.layout, ByHash) and sum(sizes) > 2 * BUCKET_BYTES:
+                self.replace(table, self.read(table))
+                return
             first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), 0)
             merged = dict.fromkeys(paths[first:], partition)
             self._write(table, self._combined(table, merged), merged)

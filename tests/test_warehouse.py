@@ -70,6 +70,17 @@ def test_many_small_appends_are_merged(spark, reopen, monkeypatch):
     assert rows_of(store.read(SCORES)) == [(0, 0), (1, 0), (2, 0)]
 
 
+def test_a_table_that_grows_by_appends_gets_more_buckets(spark, reopen, monkeypatch):
+    monkeypatch.setattr("tallyhall.sources.warehouse.MAX_FOLDERS_PER_BUCKET", 1)
+    monkeypatch.setattr("tallyhall.sources.warehouse.BUCKET_BYTES", 20_000)
+    store, buckets = reopen(), []
+    for first, end in ((0, 10), (10, 12_000), (12_000, 60_000)):
+        store.append(SCORES, spark.range(first, end, numPartitions=1).selectExpr("id", "0 AS points"))
+        buckets.append(len(store.partitions(SCORES)))
+    assert 1 == buckets[0] < buckets[1] < buckets[2]
+    assert store.read(SCORES).count() == 60_000
+
+
 def test_merging_appends_combines_their_rows_and_spares_a_large_old_one(spark, reopen, monkeypatch):
     monkeypatch.setattr("tallyhall.sources.warehouse.MAX_FOLDERS_PER_BUCKET", 3)
     store, totals = reopen(), replace(SCORES, combined_by=("sum(points) AS points",))
