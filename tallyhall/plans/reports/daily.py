@@ -70,7 +70,7 @@ def load_messages(store: Warehouse, batch: DataFrame) -> None:
     """
     if not store.has(DAILY_ACTIVITY):
         rebuild_daily_activity(store)
-    store.partition_export(MESSAGES)
+    LOG_INDEX.prepare(store)
     with store.atomic() as draft:
         known = LOG_INDEX.find(draft, materialize_keys(batch.select(*MESSAGE_ID)))
         new = materialize(batch.distinct().join(known, MESSAGE_ID, "left_anti"))

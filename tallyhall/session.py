@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A month of daily folders is listed faster without starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Streams and loops run the same few hundred stages over and over; this keeps their compiled code.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
