@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.session import materialize_keys
+from tallyhall.llm.sieve import CAPACITY, sift
+from tallyhall.session import MAX_BROADCAST_KEYS, materialize
 from tallyhall.sources.files import Location
 
 FOLDS = 5
@@ -75,18 +76,38 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     )
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """`doc_id`, `text` and `label` of the rows that have one of the `binary_labels`."""
+    candidates, _, known = _for_joining(texts_of(docs), binary_labels(labels, column))
+    return candidates.join(known, "doc_id")
+
+
 def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows of `docs` that are not listed by `doc_id` and `text_hash`."""
-    return _match(docs, listed, "left_anti")
+    candidates, unlisted, keys = _for_joining(docs, listed.select("doc_id", "text_hash").distinct())
+    return _match(candidates, keys, "left_anti").union(unlisted)
 
 
 def only(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows of `docs` that are listed by `doc_id` and `text_hash`."""
-    return _match(docs, listed, "left_semi")
+    candidates, _, keys = _for_joining(docs, listed.select("doc_id", "text_hash").distinct())
+    return _match(candidates, keys, "left_semi")
+
+
+def _for_joining(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows that have to be joined, the rows that match no key, and the keys to join with.
+
+    Few keys are broadcast. Otherwise only the rows that pass their sieve are shuffled, unless they would overfill it.
+    """
+    keys = materialize(keys)
+    count = keys.count()
+    if count <= MAX_BROADCAST_KEYS:
+        return docs, docs.limit(0), F.broadcast(keys)
+    candidates, unlisted = sift(docs, keys) if count <= CAPACITY else (docs, docs.limit(0))
+    return candidates, unlisted, keys.hint("merge")
 
 
-def _match(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    keys = materialize_keys(listed.select("doc_id", "text_hash").distinct())
+def _match(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     same_id = F.col("docs.doc_id").eqNullSafe(F.col("listed.doc_id"))
     same_text = text_hash("docs.text") == F.col("listed.text_hash")
     return docs.alias("docs").join(keys.alias("listed"), same_id & same_text, how)
