@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhall.llm.corpus import binary_labels, text_hash, texts_of, without
+from tallyhall.llm.corpus import binary_labels, text_hash, texts_of
+from tallyhall.llm.sieve import sift
 from tallyhall.operators.joins import lookup
 from tallyhall.session import materialize, materialize_keys
 
@@ -60,7 +61,13 @@ def measure_texts(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     `n_repeat_words` lie in a window of three words that occurs twice or more. A null or empty text has all counts 0
     and fails the base rules.
     """
-    split = texts_of(docs, text_hash(), F.col(stratum).cast("string").alias("stratum")).withColumns(
+    return _measured_rows(docs, stratum).drop("row")
+
+
+def _measured_rows(docs: DataFrame, stratum: str) -> DataFrame:
+    """The measures of each text, beside its whole input `row`."""
+    rows = texts_of(docs, text_hash(), F.col(stratum).cast("string").alias("stratum"), F.struct("*").alias("row"))
+    split = rows.withColumns(
         {
             "words": F.regexp_extract_all("text", F.lit(WORD), 0),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
@@ -80,9 +87,10 @@ def measure_texts(docs: DataFrame, stratum: str = "lang") -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.size(F.expr(covered)),
     }
+    measures = (count.cast("bigint").alias(name) for name, count in counts.items())
     return (
         split.withColumn("windows", F.expr(windows))
-        .select("doc_id", "text_hash", "stratum", *(count.cast("bigint").alias(name) for name, count in counts.items()))
+        .select("doc_id", "text_hash", "stratum", "row", *measures)
         .withColumn("base_failed", F.expr(BASE_FAILED))
     )
 
@@ -156,8 +164,15 @@ def judge_quality(
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", control: RiskControl = RiskControl()
 ) -> DataFrame:
-    """The rows that `judge_quality` keeps. Null and empty texts go; repeated rows go or stay together."""
-    return without(docs, judge_quality(docs, labels, stratum, control).where(~F.col("kept")))
+    """The rows that `judge_quality` keeps. Null and empty texts go; repeated rows go or stay together.
+
+    The labelled texts are measured first, for the cutoffs. Each row is then judged where it is read, so no text is
+    shuffled however many go. Store the result if it is to be read more than once.
+    """
+    holdout, _ = sift(docs, labels)
+    cutoffs = calibrate_cutoffs(materialize(measure_texts(holdout, stratum)), labels, control)
+    # A filter would be pushed beneath the measures, and split the text anew for each use of its words.
+    return apply_cutoffs(_measured_rows(docs, stratum), cutoffs).select(F.inline(F.when(F.col("kept"), F.array("row"))))
 
 
 def _best_cutoffs(holdout: DataFrame, allowances: DataFrame, false_rejection_cost: float) -> DataFrame:

@@ -18,7 +18,7 @@ from tallyhall.llm.quality_rules import (
     measure_texts,
 )
 from tests.llm.support import LABELS, ODD_ROWS, by_id, documents, made_up_words, records, words_of
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, spark_conf
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -91,6 +91,8 @@ def test_each_stratum_gets_the_cutoff_that_its_labels_support(spark):
     assert [verdicts[n]["kept"] for n in range(len(kinds), len(rows))] == [False, True, True, False, False, True]
     assert "symbols" in verdicts[len(kinds)]["failed_rules"]
     assert {rule for row in verdicts.values() for rule in row["failed_rules"]} <= RULES.keys()
+    kept = by_id(drop_low_quality(documents(spark, rows), labels))
+    assert kept.keys() == {n for n in verdicts if verdicts[n]["kept"]}
 
 
 def test_without_labels_only_the_base_rules_filter_odd_rows(spark):
@@ -100,3 +102,14 @@ def test_without_labels_only_the_base_rules_filter_odd_rows(spark):
     assert Counter((row["doc_id"], row["text"]) for row in records(kept)) == Counter(
         row for row in ODD_ROWS if not counted(row[1])[-1]
     )
+
+
+def test_filtering_shuffles_no_text_and_splits_each_once(spark, sample_dir, capsys):
+    docs, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
+    with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_low_quality(docs, labels)
+        kept.explain()
+    plan = capsys.readouterr().out
+    assert kept.dtypes == docs.dtypes
+    assert "hashpartitioning" not in plan
+    assert plan.count("regexp_extract_all(text") == 3, "once each for words, symbols and capitals"
