@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.llm.corpus import binary_labels, texts_of
+from tallyhall.llm.corpus import labelled_texts, texts_of
 from tallyhall.llm.words import Words, as_lists, chunks, mixed, split_terms
-from tallyhall.session import materialize, materialize_keys
+from tallyhall.session import materialize
 
 # A stem lets a rare form of a word count as its relatives do.
 STEM_BYTES = 5
@@ -40,7 +40,10 @@ SEGMENTS = "n_words bigint, segments array<struct<start: bigint, end: bigint, sc
 
 @dataclass(frozen=True)
 class Lexicon:
-    """In how many `toxic` and `clean` texts each term occurs, and the totals of these counts over all terms."""
+    """How often each term occurs in `toxic` and in `clean` texts, and the totals of these counts over all terms.
+
+    A text counts each of its different words once. So it adds 1 to a word, and to a stem the number of its forms.
+    """
 
     terms: np.ndarray
     toxic: np.ndarray
@@ -48,15 +51,14 @@ class Lexicon:
     toxic_total: int
     clean_total: int
 
-    def log_odds(self, less_toxic: int = 0, less_clean: int = 0) -> np.ndarray:
-        """Each term's log-odds, or 0 without clear evidence, once so many texts that hold it are left out."""
-        toxic, clean = np.maximum(self.toxic - less_toxic, 0), np.maximum(self.clean - less_clean, 0)
+    def log_odds(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+        """The log-odds of terms with these counts, or 0 without clear evidence."""
         odds, z_score = _contrast(toxic, clean, self.toxic_total, self.clean_total)
         return np.where(_is_clear(odds, z_score), np.log(odds), 0.0)
 
     def background(self) -> float:
         """The log-odds of all other terms together."""
-        listed = self.log_odds() > 0
+        listed = self.log_odds(self.toxic, self.clean) > 0
         toxic_rest = 1 - self.toxic[listed].sum() / (self.toxic_total + 1)
         clean_rest = 1 - self.clean[listed].sum() / (self.clean_total + 1)
         return min(math.log(toxic_rest / clean_rest), HIGHEST_BACKGROUND)
@@ -92,7 +94,7 @@ def train_toxicity(
     Copies of a text with one label count once. Without examples of both classes the lexicon is empty, and every text
     gets about the share of toxic examples as its score.
     """
-    labelled = _valid_texts(docs).join(materialize_keys(binary_labels(labels, "toxic")), "doc_id")
+    labelled = _valid(labelled_texts(docs, labels, "toxic"))
     examples = materialize(labelled.select("label", "text").distinct())
     lexicon = _learn_lexicon(examples, max_terms)
     left_out = materialize(
@@ -108,8 +110,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A passage has a `start` and an exclusive `end` in code points, its summed log-odds `score` and a `p_value`. Null and
     empty texts have no passages and the score of any text without evidence.
     """
-    lexicon = model.lexicon
-    found = _valid_texts(docs).mapInArrow(lambda batches: _segments(batches, lexicon), f"doc_id bigint, {SEGMENTS}")
+    texts, lexicon = _valid(texts_of(docs)), model.lexicon
+    found = texts.mapInArrow(lambda batches: _segments(batches, lexicon), f"doc_id bigint, {SEGMENTS}")
     score = 1 / (1 + F.exp(-model.intercept - model.slope * F.col("evidence")))
     return _with_evidence(found, model.law, model.significance).select("doc_id", score.alias("score"), "passages")
 
@@ -136,8 +138,8 @@ def maximal_segments(before: Sequence[float], after: Sequence[float]) -> list[tu
     return [(first, last) for first, last, _ in segments]
 
 
-def _valid_texts(docs: DataFrame) -> DataFrame:
-    return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+def _valid(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("text", F.make_valid_utf8("text"))
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -145,6 +147,17 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes().view(np.int64), mixed(words.hashes(STEM_BYTES)).view(np.int64)
 
 
+def _per_text(owners: np.ndarray, terms: np.ndarray) -> pd.Index:
+    """Keys that are equal where both the text and the term are."""
+    return pd.Index(mixed(terms).view(np.int64) + owners)
+
+
+def _forms(owners: np.ndarray, terms: np.ndarray, counted: np.ndarray | None = None) -> np.ndarray:
+    """For each word, how many words of its text have the same term; only the `counted` ones, if given."""
+    codes, _ = _per_text(owners, terms).factorize()
+    return np.bincount(codes, counted).astype(np.int64)[codes]
+
+
 def _contrast(
     toxic: np.ndarray | Column, clean: np.ndarray | Column, toxic_total: int, clean_total: int
 ) -> tuple[np.ndarray | Column, np.ndarray | Column]:
@@ -163,44 +176,42 @@ def _is_clear(odds: np.ndarray | Column, z_score: np.ndarray | Column) -> np.nda
 
 
 def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each term's counts by class, and as `most_clean` the most that one clean text adds."""
     for chunk in chunks(batches):
         words = split_terms(chunk["text"])
-        owners = words.owners()
+        owners, terms = words.owners(), _terms(words)
+        different = np.flatnonzero(~_per_text(owners, terms[0]).duplicated())
+        owners = owners[different]
         is_toxic = chunk["label"].to_numpy()[owners] == 1
-        for terms in _terms(words):
-            codes, distinct = pd.factorize(terms)
-            first_in_text = ~pd.Index(owners * len(distinct) + codes).duplicated()
-            toxic, clean = (
-                np.bincount(codes[first_in_text & side], minlength=len(distinct)) for side in (is_toxic, ~is_toxic)
-            )
-            yield pa.record_batch({"term": distinct, "toxic": toxic, "clean": clean})
+        for hashes in terms:
+            codes, distinct = pd.factorize(hashes[different])
+            toxic, clean = (np.bincount(codes[side], minlength=len(distinct)) for side in (is_toxic, ~is_toxic))
+            most_clean = np.zeros_like(clean)
+            np.maximum.at(most_clean, codes, _forms(owners, hashes[different]) * ~is_toxic)
+            yield pa.record_batch({"term": distinct, "toxic": toxic, "clean": clean, "most_clean": most_clean})
 
 
 def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     counts = materialize(
-        examples.mapInArrow(_term_counts, "term bigint, toxic bigint, clean bigint")
+        examples.mapInArrow(_term_counts, "term bigint, toxic bigint, clean bigint, most_clean bigint")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.max("most_clean").alias("most_clean"))
     )
     totals = [total or 0 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first()]
     # Calibration also needs the terms that only one clean text keeps out of the lexicon.
-    odds, z_score = _contrast(F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0)), *totals)
+    odds, z_score = _contrast(F.col("toxic"), F.col("clean") - F.col("most_clean"), *totals)
     clearest = counts.where(_is_clear(odds, z_score)).orderBy(z_score.desc(), "term").limit(max_terms).toArrow()
-    return Lexicon(*(column.to_numpy() for column in clearest.columns), *totals)
+    return Lexicon(*(clearest[name].to_numpy() for name in ("term", "toxic", "clean")), *totals)
 
 
 def _segments(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, leave_out: bool = False) -> Iterator[pa.RecordBatch]:
     """Replace `text` by `n_words` and its maximal `segments`; with `leave_out`, as if its `label` were not counted."""
     index, background = pd.Index(lexicon.terms), lexicon.background()
-    # One row for each label. The last column answers for the terms that the index lacks.
-    by_label = [lexicon.log_odds(less_clean=int(leave_out)), lexicon.log_odds(less_toxic=int(leave_out))]
-    log_odds = np.pad(by_label, [(0, 0), (0, 1)])
     for chunk in chunks(batches):
         words = split_terms(chunk["text"])
-        label = np.repeat(chunk["label"].to_numpy(), words.counts()) if leave_out else 0
-        whole, stems = _terms(words)
-        scores = np.maximum(log_odds[label, index.get_indexer(whole)], log_odds[label, index.get_indexer(stems)])
-        hits = _without_echoes(np.flatnonzero(scores), whole, words.bounds)
+        terms, labels = _terms(words), chunk["label"].to_numpy() if leave_out else None
+        scores = _word_scores(words.owners(), terms, lexicon, index, labels)
+        hits = _without_echoes(np.flatnonzero(scores), terms[0], words.bounds)
         firsts, lasts, totals, bounds = [], [], [], [0]
         for low, high in pairwise(np.searchsorted(hits, words.bounds)):
             if len(own := hits[low:high]):
@@ -217,6 +228,22 @@ def _segments(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, leave_out: bo
         yield described.append_column("segments", as_lists(np.array(bounds), segments))
 
 
+def _word_scores(
+    owners: np.ndarray, terms: Sequence[np.ndarray], lexicon: Lexicon, index: pd.Index, labels: np.ndarray | None
+) -> np.ndarray:
+    """The highest log-odds among each word's terms. Texts with `labels` are first taken out of the counts."""
+    scores = np.zeros(len(owners))
+    for hashes in terms:
+        entries = index.get_indexer(hashes)
+        listed = np.flatnonzero(entries >= 0)
+        owner, toxic, clean = owners[listed], lexicon.toxic[entries[listed]], lexicon.clean[entries[listed]]
+        if labels is not None:
+            own = _forms(owner, hashes[listed], counted=~_per_text(owner, terms[0][listed]).duplicated())
+            toxic, clean = toxic - own * labels[owner], clean - own * (1 - labels[owner])
+        scores[listed] = np.maximum(scores[listed], lexicon.log_odds(toxic, clean))
+    return scores
+
+
 def _without_echoes(hits: np.ndarray, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The places of the hits that do not follow closely on the same word in the same text."""
     by_word = hits[np.argsort(hashes[hits], kind="stable")]

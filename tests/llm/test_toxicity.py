@@ -81,3 +81,16 @@ def test_one_class_alone_gives_every_text_its_label(spark, label):
     docs = documents(spark, [(doc_id, prose(doc_id)) for doc_id in range(20)])
     model = train_toxicity(docs, frame(spark, LABELS, [(doc_id, 1, label) for doc_id in range(15)]))
     assert {(round(row["score"]), len(row["passages"])) for row in records(score_toxicity(docs, model))} == {(label, 0)}
+
+
+def test_many_forms_in_a_few_texts_teach_their_stem(spark):
+    def insulting(doc_id: int) -> str:
+        return " ".join(f"{prose((doc_id, place), 15)} snarg{doc_id}x{place}" for place in range(5))
+
+    # Only two toxic texts have forms of the stem, all different, and one clean text has one too.
+    rows = [(doc_id, text_of(doc_id)) for doc_id in range(210)]
+    rows += [(210, insulting(210)), (217, insulting(217)), (218, f"{prose(218)} snargle")]
+    labels = frame(spark, LABELS, [(doc_id, 1, int(doc_id % 7 == 0)) for doc_id, _ in rows])
+    unseen = documents(spark, [(1, insulting(1001)), (2, prose(1002))])
+    scored = by_id(score_toxicity(unseen, train_toxicity(documents(spark, rows), labels)))
+    assert scored[2]["score"] < 0.5 <= scored[1]["score"]
