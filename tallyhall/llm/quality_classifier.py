@@ -110,7 +110,8 @@ def train_quality_model(
 ) -> FactorisationMachine:
     """Learn `labels.quality`, 0 or 1. `metadata` are categorical values of a row; null is a category of its own.
 
-    Repeated rows count each time. Without any labelled row, every text scores about one half.
+    Rows that share an id give one example, that with the lowest features, so no id can outgrow the sample's bound.
+    Without any labelled row, every text scores about one half.
     """
     draw = F.xxhash64(F.lit(training.seed), "doc_id")
     present = binary_labels(labels, "quality").join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -119,6 +120,9 @@ def train_quality_model(
         _inputs(docs, metadata)
         .join(chosen, "doc_id")
         .mapInArrow(_examples, "doc_id bigint, label int, features array<int>, values array<float>")
+        .groupBy("doc_id", "label")
+        .agg(F.min(F.struct("features", "values")).alias("example"))
+        .select("doc_id", "label", "example.*")
     )
     values = examples.agg(F.sum(F.size("values"))).first()[0] or 1
     sample = examples.where(F.pmod(draw, F.lit(values)) < training.max_values).toArrow().sort_by("doc_id")

@@ -88,7 +88,9 @@ def test_metadata_count_and_the_sample_keeps_its_bounds(spark, monkeypatch):
     monkeypatch.setattr(quality_classifier, "fit_machine", counting_fit)
     train_quality_model(docs, labels, training=Training(rank=1, max_values=10_000))
     model = train_quality_model(docs, labels, ["source"], Training(rank=2, max_examples=60))
+    one_id = documents(spark, [(7, prose(row % 50)) for row in range(400)])
+    train_quality_model(one_id, labels, training=Training(rank=1))
     assert sizes[0][1] == pytest.approx(10_000, rel=0.3)
-    assert sizes[1][0] == 60
+    assert [examples for examples, _ in sizes[1:]] == [60, 1]
     scored = by_id(score_quality(docs, model, ["source"]))
     assert scored[0]["score"] < 0.1 < 0.9 < scored[1]["score"]
