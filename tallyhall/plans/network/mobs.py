@@ -1,11 +1,17 @@
 """Links among accounts that vote in large crowds, counted without making a row for any pair.
 
 Accounts that voted alike within two hours meet at a *hub*, the lowest of them. There they are cut into blocks, and
-every two blocks make a *tile* that one task compares as a matrix. A tile returns one row per linked account: how many
+every two blocks make a *tile* that one task compares by matrices. A tile returns one row per linked account: how many
 partners it has there, and one of its ring to stand for all its links. The exact counts still take a comparison per
 pair, but that costs nanoseconds and is spread over as many tasks as there are tiles.
+
+An account is copied once for every block. So both the number of blocks and their size grow with the root of the
+crowd: four times the accounts give eight times the rows, in four times the tiles.
 """
 
+from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -15,6 +21,7 @@ from tallyhall.operators.components import lowest_reachable
 from tallyhall.operators.joins import lookup
 from tallyhall.session import materialize
 
+# The blocks of a small crowd. Larger ones are compared in strips of this length, which bounds the matrices.
 BLOCS_PER_BLOCK = 1024
 
 
@@ -24,7 +31,8 @@ def mob_tiles(cast: DataFrame) -> DataFrame:
     present = cast.where("telling").selectExpr("*", "explode(array(hour - 1, hour)) AS first_hour")
     hubs = present.groupBy(*window).agg(F.min("bloc").alias("hub"), F.count("*").alias("voters")).where("voters > 1")
     seats = materialize(lookup(present, hubs, window, "inner").select("bloc", "hub").distinct())
-    blocks = seats.groupBy("hub").agg(F.ceil(F.count("*") / BLOCS_PER_BLOCK).alias("blocks"))
+    root = F.round(F.sqrt(F.count("*") / BLOCS_PER_BLOCK)).cast("bigint")
+    blocks = seats.groupBy("hub").agg(F.greatest(root, F.lit(1)).alias("blocks"))
 
     before = Window.partitionBy("bloc").orderBy("hub").rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.collect_list(F.expr("struct(hub AS subject, 0L AS at)")).over(before)
@@ -44,19 +52,30 @@ def mob_links(cast: DataFrame, reach: int, min_agreements: int) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         ids, accounts, block = (tile[name].to_numpy() for name in ("bloc", "accounts", "block"))
         low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        linked = _agreements(tile["votes"], left, right, reach) >= min_agreements
-        linked &= _agreements(tile["earlier"], left, right, reach) == 0
-        rows, columns = np.nonzero(np.triu(linked, 1) if low == high else linked)
-        ours, theirs = left[rows], right[columns]
-        partners = np.bincount(np.append(ours, theirs), accounts[np.append(theirs, ours)], len(ids)).astype(np.int64)
-        anchors = ids[lowest_reachable(len(ids), ours, theirs)]
-        return pa.table({"bloc": ids, "anchor": anchors, "partners": partners}).filter(partners > 0)
+        partners, anchors = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for left, right in _strip_pairs(block, low, high):
+            linked = _agreements(tile["votes"], left, right, reach) >= min_agreements
+            linked &= _agreements(tile["earlier"], left, right, reach) == 0
+            rows, columns = np.nonzero(np.triu(linked, 1) if left[0] == right[0] else linked)
+            ours, theirs = left[rows], right[columns]
+            np.add.at(partners, np.append(ours, theirs), accounts[np.append(theirs, ours)])
+            anchors = lowest_reachable(len(ids), anchors[ours], anchors[theirs])[anchors]
+        return pa.table({"bloc": ids, "anchor": ids[anchors], "partners": partners}).filter(partners > 0)
 
     tiles = mob_tiles(cast).groupBy("hub", "low_block", "high_block")
     return tiles.applyInArrow(compare, "bloc bigint, anchor bigint, partners bigint")
 
 
+def _strip_pairs(block: np.ndarray, low: int, high: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every two strips of rows that a tile compares, one from either of its blocks."""
+
+    def strips(number: int) -> list[np.ndarray]:
+        rows = np.flatnonzero(block == number)
+        return [rows[first : first + BLOCS_PER_BLOCK] for first in range(0, len(rows), BLOCS_PER_BLOCK)]
+
+    return combinations_with_replacement(strips(low), 2) if low == high else product(strips(low), strips(high))
+
+
 def _agreements(lists: pa.ChunkedArray, left: np.ndarray, right: np.ndarray, reach: int) -> np.ndarray:
     """For each left and right row, how many subjects both list with times at most `reach` apart."""
 
