@@ -2,7 +2,8 @@
 
 Labelled documents give each word, and each word's stem, its log-odds of toxic against clean text under an informative
 Dirichlet prior (Monroe, Colaresi and Quinn). Terms with clear evidence form the lexicon; all other words share one
-slightly negative log-odds. The algorithm of Ruzzo and Tompa finds every maximal segment of a text in linear time.
+slightly negative log-odds. The log-odds of a word's k-th use within a short stretch are divided by the root of k, so
+denser repeats always weigh more. The algorithm of Ruzzo and Tompa finds every maximal segment of a text in linear time.
 
 In clean text of n words, the best segment exceeds a score s with probability 1 - exp(-K n exp(-decay s)) (Karlin and
 Altschul). This law is fitted to the clean training texts, each scored as if it had been left out of the counts. It
@@ -27,7 +28,7 @@ from tallyhall.session import materialize
 # A stem lets a rare form of a word count as its relatives do.
 STEM_BYTES = 5
 
-# Saying a word again within this many words is no new evidence.
+# Saying a word again within this many words is weaker evidence than saying it first.
 ECHO_WORDS = 100
 
 PRIOR_TEXTS = 3.0
@@ -211,7 +212,8 @@ def _segments(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, leave_out: bo
         words = split_terms(chunk["text"])
         terms, labels = _terms(words), chunk["label"].to_numpy() if leave_out else None
         scores = _word_scores(words.owners(), terms, lexicon, index, labels)
-        hits = _without_echoes(np.flatnonzero(scores), terms[0], words.bounds)
+        hits = np.flatnonzero(scores)
+        scores[hits] /= np.sqrt(_recent_uses(hits, terms[0], words.bounds))
         firsts, lasts, totals, bounds = [], [], [], [0]
         for low, high in pairwise(np.searchsorted(hits, words.bounds)):
             if len(own := hits[low:high]):
@@ -244,12 +246,16 @@ def _word_scores(
     return scores
 
 
-def _without_echoes(hits: np.ndarray, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The places of the hits that do not follow closely on the same word in the same text."""
-    by_word = hits[np.argsort(hashes[hits], kind="stable")]
-    same_text = np.diff(np.searchsorted(bounds, by_word, side="right")) == 0
-    is_echo = same_text & (np.diff(hashes[by_word]) == 0) & (np.diff(by_word) <= ECHO_WORDS)
-    return np.sort(np.delete(by_word, np.flatnonzero(is_echo) + 1))
+def _recent_uses(hits: np.ndarray, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How often each hit's word stands in its text from `ECHO_WORDS` words before the hit up to the hit itself.
+
+    Older uses do not count, so a word that is repeated on and on keeps adding evidence at a steady rate.
+    """
+    text_start = bounds[np.searchsorted(bounds, hits, side="right") - 1]
+    # Each word's places get a range of numbers to themselves, so that one sorted list serves all words.
+    offsets = pd.factorize(hashes[hits])[0] * len(hashes)
+    uses, earliest = np.sort(offsets + hits), np.maximum(hits - ECHO_WORDS, text_start)
+    return np.searchsorted(uses, offsets + hits, side="right") - np.searchsorted(uses, offsets + earliest)
 
 
 def _with_evidence(found: DataFrame, law: ExtremeValueLaw, significance: float) -> DataFrame:

@@ -62,14 +62,30 @@ def test_each_passage_of_a_very_long_text_is_found(spark, model):
     assert row["score"] > 0.9
 
 
-def test_the_same_segment_is_less_surprising_in_a_longer_text_and_echoes_add_nothing(spark, model):
+def test_the_same_segment_is_less_surprising_in_a_longer_text_and_echoes_add_less(spark, model):
     passage = " ".join(INSULTS)
     rows = [(1, passage), (2, passage + " w" * 5000), (3, f"{passage} " * 20)]
     short, long, echoed = (by_id(score_toxicity(documents(spark, rows), model))[n]["passages"][0] for n in (1, 2, 3))
-    assert short["score"] == long["score"] == echoed["score"]
+    assert short["score"] == long["score"]
+    # A word and the 100 before it hold at most 17 of its uses.
+    assert echoed["score"] == pytest.approx(short["score"] * sum(min(use, 17) ** -0.5 for use in range(1, 21)))
     assert short["p_value"] * 100 < long["p_value"]
 
 
+@pytest.mark.parametrize("gap", [0, 10, 40])
+def test_one_insult_repeated_is_reported_to_its_end_and_scores_more_the_longer_it_goes_on(spark, model, gap):
+    rows = [(count, f"{' w' * gap} ".join([INSULTS[0]] * count)) for count in (20, 200, 2000)]
+    scored = by_id(score_toxicity(documents(spark, rows), model))
+    for count, text in rows:
+        assert [(passage["start"], passage["end"]) for passage in scored[count]["passages"]] == [(0, len(text))]
+    assert 0.5 < scored[20]["score"] < scored[200]["score"] <= scored[2000]["score"]
+
+
+def test_a_word_in_the_text_before_is_no_echo(spark, model):
+    docs = documents(spark, [(doc_id, " ".join(INSULTS)) for doc_id in range(5)]).coalesce(1)
+    assert len({row["score"] for row in records(score_toxicity(docs, model))}) == 1
+
+
 def test_odd_rows_are_clean(spark, model):
     scored = records(score_toxicity(documents(spark, ODD_ROWS), model))
     assert Counter(row["doc_id"] for row in scored) == Counter(doc_id for doc_id, _ in ODD_ROWS)
