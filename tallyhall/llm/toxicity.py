@@ -12,7 +12,7 @@ gives every segment a p-value that allows for the text's length, and a logistic
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.llm.corpus import labelled_texts, texts_of
+from tallyhall.llm.corpus import labelled_texts, text_hash, texts_of
 from tallyhall.llm.words import Words, as_lists, chunks, mixed, split_terms
+from tallyhall.operators.joins import lookup
 from tallyhall.session import materialize
 
 # A stem lets a rare form of a word count as its relatives do.
@@ -37,6 +38,7 @@ MIN_Z_SCORE = 3.0
 HIGHEST_BACKGROUND = -0.005
 
 SEGMENTS = "n_words bigint, segments array<struct<start: bigint, end: bigint, score: double>>"
+COUNTS = ("term", "toxic", "clean")
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,7 @@ class Lexicon:
     """How often each term occurs in `toxic` and in `clean` texts, and the totals of these counts over all terms.
 
     A text counts each of its different words once. So it adds 1 to a word, and to a stem the number of its forms.
+    `background` is the log-odds of all terms without clear evidence together.
     """
 
     terms: np.ndarray
@@ -51,18 +54,19 @@ class Lexicon:
     clean: np.ndarray
     toxic_total: int
     clean_total: int
+    background: float
 
     def log_odds(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
         """The log-odds of terms with these counts, or 0 without clear evidence."""
         odds, z_score = _contrast(toxic, clean, self.toxic_total, self.clean_total)
         return np.where(_is_clear(odds, z_score), np.log(odds), 0.0)
 
-    def background(self) -> float:
-        """The log-odds of all other terms together."""
-        listed = self.log_odds(self.toxic, self.clean) > 0
-        toxic_rest = 1 - self.toxic[listed].sum() / (self.toxic_total + 1)
-        clean_rest = 1 - self.clean[listed].sum() / (self.clean_total + 1)
-        return min(math.log(toxic_rest / clean_rest), HIGHEST_BACKGROUND)
+    def extended(self, counts: pa.StructArray) -> "Lexicon":
+        """This lexicon with further terms, which may be given more than once."""
+        terms, toxic, clean = (column.to_numpy() for column in counts.flatten())
+        terms, first = np.unique(terms, return_index=True)
+        toxic, clean = np.append(self.toxic, toxic[first]), np.append(self.clean, clean[first])
+        return replace(self, terms=np.append(self.terms, terms), toxic=toxic, clean=clean)
 
 
 @dataclass(frozen=True)
@@ -78,9 +82,13 @@ class ExtremeValueLaw:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Segments with a p-value up to `significance` are passages. `intercept` and `slope` calibrate the evidence."""
+    """Segments with a p-value up to `significance` are passages. `intercept` and `slope` calibrate the evidence.
+
+    `unlisted` has the counts of the clear terms for which the `lexicon` had no room, if there are any.
+    """
 
     lexicon: Lexicon
+    unlisted: DataFrame | None
     law: ExtremeValueLaw
     significance: float
     intercept: float
@@ -90,19 +98,21 @@ class ToxicityModel:
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, max_terms: int = 100_000, significance: float = 0.01
 ) -> ToxicityModel:
-    """Learn from all documents whose `labels.toxic` is 0 or 1. The lexicon keeps the `max_terms` clearest terms.
+    """Learn from all documents whose `labels.toxic` is 0 or 1.
 
+    The `max_terms` clearest terms travel with the tasks and the others are joined, so that number changes no score.
     Copies of a text with one label count once. Without examples of both classes the lexicon is empty, and every text
     gets about the share of toxic examples as its score.
     """
     labelled = _valid(labelled_texts(docs, labels, "toxic"))
     examples = materialize(labelled.select("label", "text").distinct())
-    lexicon = _learn_lexicon(examples, max_terms)
+    lexicon, unlisted = _learn_lexicon(examples, max_terms)
+    examples = _with_unlisted(examples, lexicon, unlisted)
     left_out = materialize(
         examples.mapInArrow(lambda batches: _segments(batches, lexicon, leave_out=True), f"label int, {SEGMENTS}")
     )
     law = _fit_law(left_out.where("label = 0"))
-    return ToxicityModel(lexicon, law, significance, *_fit_curve(_with_evidence(left_out, law, significance)))
+    return ToxicityModel(lexicon, unlisted, law, significance, *_fit_curve(_with_evidence(left_out, law, significance)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -111,7 +121,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A passage has a `start` and an exclusive `end` in code points, its summed log-odds `score` and a `p_value`. Null and
     empty texts have no passages and the score of any text without evidence.
     """
-    texts, lexicon = _valid(texts_of(docs)), model.lexicon
+    lexicon = model.lexicon
+    texts = _with_unlisted(_valid(texts_of(docs)), lexicon, model.unlisted)
     found = texts.mapInArrow(lambda batches: _segments(batches, lexicon), f"doc_id bigint, {SEGMENTS}")
     score = 1 / (1 + F.exp(-model.intercept - model.slope * F.col("evidence")))
     return _with_evidence(found, model.law, model.significance).select("doc_id", score.alias("score"), "passages")
@@ -192,7 +203,7 @@ def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": distinct, "toxic": toxic, "clean": clean, "most_clean": most_clean})
 
 
-def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, max_terms: int) -> tuple[Lexicon, DataFrame | None]:
     counts = materialize(
         examples.mapInArrow(_term_counts, "term bigint, toxic bigint, clean bigint, most_clean bigint")
         .groupBy("term")
@@ -201,14 +212,48 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     totals = [total or 0 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first()]
     # Calibration also needs the terms that only one clean text keeps out of the lexicon.
     odds, z_score = _contrast(F.col("toxic"), F.col("clean") - F.col("most_clean"), *totals)
-    clearest = counts.where(_is_clear(odds, z_score)).orderBy(z_score.desc(), "term").limit(max_terms).toArrow()
-    return Lexicon(*(clearest[name].to_numpy() for name in ("term", "toxic", "clean")), *totals)
-
-
-def _segments(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, leave_out: bool = False) -> Iterator[pa.RecordBatch]:
+    clear = counts.where(_is_clear(odds, z_score))
+    clearest = clear.orderBy(z_score.desc(), "term").limit(max_terms)
+    listed = clearest.toArrow()
+    lexicon = Lexicon(*(listed[name].to_numpy() for name in COUNTS), *totals, _background(clear, *totals))
+    if listed.num_rows < max_terms:
+        return lexicon, None
+    return lexicon, materialize(clear.join(clearest.select("term"), "term", "left_anti").select(*COUNTS))
+
+
+def _background(counts: DataFrame, toxic_total: int, clean_total: int) -> float:
+    scoring = counts.where(_is_clear(*_contrast(F.col("toxic"), F.col("clean"), toxic_total, clean_total)))
+    toxic, clean = (total or 0 for total in scoring.agg(F.sum("toxic"), F.sum("clean")).first())
+    return min(math.log((1 - toxic / (toxic_total + 1)) / (1 - clean / (clean_total + 1))), HIGHEST_BACKGROUND)
+
+
+def _with_unlisted(texts: DataFrame, lexicon: Lexicon, unlisted: DataFrame | None) -> DataFrame:
+    """Add to each text the counts of the `unlisted` terms that it holds."""
+    if unlisted is None:
+        return texts
+
+    def other_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(lexicon.terms)
+        for chunk in chunks(batches):
+            words = split_terms(chunk["text"])
+            owners = words.owners()
+            for hashes in _terms(words):
+                other = (index.get_indexer(hashes) < 0) & ~_per_text(owners, hashes).duplicated()
+                yield pa.record_batch({"text_hash": chunk["text_hash"].take(owners[other]), "term": hashes[other]})
+
+    keyed = texts.select("*", text_hash())
+    found = lookup(keyed.mapInArrow(other_terms, "text_hash bigint, term bigint"), unlisted, ["term"], "inner")
+    by_text = found.groupBy("text_hash").agg(F.collect_set(F.struct(*COUNTS)).alias("unlisted"))
+    return lookup(keyed, by_text, ["text_hash"]).drop("text_hash")
+
+
+def _segments(batches: Iterable[pa.RecordBatch], listed: Lexicon, leave_out: bool = False) -> Iterator[pa.RecordBatch]:
     """Replace `text` by `n_words` and its maximal `segments`; with `leave_out`, as if its `label` were not counted."""
-    index, background = pd.Index(lexicon.terms), lexicon.background()
+    lexicon, index, background = listed, pd.Index(listed.terms), listed.background
     for chunk in chunks(batches):
+        if "unlisted" in chunk.column_names:
+            lexicon, chunk = listed.extended(chunk["unlisted"].flatten()), chunk.drop_columns("unlisted")
+            index = pd.Index(lexicon.terms)
         words = split_terms(chunk["text"])
         terms, labels = _terms(words), chunk["label"].to_numpy() if leave_out else None
         scores = _word_scores(words.owners(), terms, lexicon, index, labels)

@@ -110,3 +110,14 @@ def test_many_forms_in_a_few_texts_teach_their_stem(spark):
     unseen = documents(spark, [(1, insulting(1001)), (2, prose(1002))])
     scored = by_id(score_toxicity(unseen, train_toxicity(documents(spark, rows), labels)))
     assert scored[2]["score"] < 0.5 <= scored[1]["score"]
+
+
+@pytest.mark.parametrize("max_terms", [0, 3])
+def test_terms_that_do_not_travel_with_the_tasks_score_all_the_same(spark, max_terms):
+    docs = documents(spark, [*((doc_id, text_of(doc_id)) for doc_id in range(280)), (280, text_of(7)), *ODD_ROWS])
+    labels = frame(spark, LABELS, [(doc_id, 1, int(doc_id % 7 == 0)) for doc_id in range(210)])
+    whole, joined = (
+        sorted(records(score_toxicity(docs, train_toxicity(docs, labels, room))), key=str) for room in (1000, max_terms)
+    )
+    assert any(row["passages"] for row in whole)
+    assert joined == whole
