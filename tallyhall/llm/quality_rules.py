@@ -6,8 +6,8 @@ for each stratum on a labelled holdout. Everything is DataFrame and SQL function
 The guarantee: n good holdout documents cut the space of all good documents into blocks that are equally likely
 (Tukey's statistically equivalent blocks), and a cutoff that rejects k of them removes at most k + 1 blocks. That b
 blocks hold more than a share `risk` has probability P(Binomial(n, risk) < b) exactly. The largest b that keeps this
-below the allowed error is shared among the rules, and the allowed error among the strata (Bonferroni). Any looser
-cutoff keeps the bound, so the choice among the certified cutoffs needs no further correction.
+below the allowed error is dealt out to the rules in turn, and the allowed error shared among the strata (Bonferroni).
+Any looser cutoff keeps the bound, so the choice among the certified cutoffs needs no further correction.
 """
 
 from dataclasses import dataclass
@@ -24,6 +24,7 @@ SYMBOL = r"[#*$%&|<>]"
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
 # Each rule is a share between 0 and 1, and rejects the texts in which that share exceeds its cutoff.
+# A holdout too small to certify all of them certifies the first ones.
 RULES = {
     "symbols": "n_symbols / word_chars",
     "capitals": "n_capitals / word_chars",
@@ -134,13 +135,15 @@ def certified_blocks(holdouts: DataFrame, risk: float, error: float) -> DataFram
 def apply_cutoffs(measures: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add the `failed_rules` of each text that passes the base rules, and whether it is `kept`.
 
-    A share equal to its cutoff passes. In a stratum without cutoffs only the base rules apply.
+    A share equal to its cutoff passes. `calibrated_rules` are those with a cutoff in the text's stratum; where there
+    are none, only the base rules have judged it.
     """
     failures = ", ".join(f"IF({share} > cutoffs['{rule}'], '{rule}', NULL)" for rule, share in RULES.items())
     return (
         lookup(measures, materialize_keys(cutoffs.select("stratum", "cutoffs")), ["stratum"])
         .withColumn("failed_rules", F.expr(f"IF(base_failed, array(), array_compact(array({failures})))"))
         .withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
+        .withColumn("calibrated_rules", F.coalesce(F.map_keys("cutoffs"), F.array()))
         .drop("cutoffs")
     )
 
@@ -177,9 +180,12 @@ def _best_cutoffs(holdout: DataFrame, allowances: DataFrame, false_rejection_cos
         .withColumns({name: F.sum(name).over(downwards) for name in totals})
         .withColumn("cutoff", (F.col("level") - 1 + F.lead("level").over(downwards)) / (2 * CUTOFF_STEPS))
     )
+    # The turns are fixed before any text is seen, and the rules' shares add up to `blocks`.
+    turn = F.array_position(F.lit(list(RULES)), F.col("rule"))
     return (
         candidates.join(allowances, "family")
-        .where(f"(good_lost + 1) * {len(RULES)} <= blocks AND bad_caught > 0 AND gain >= 0 AND cutoff IS NOT NULL")
+        .where(F.col("good_lost") * len(RULES) + turn <= F.col("blocks"))
+        .where("bad_caught > 0 AND gain >= 0 AND cutoff IS NOT NULL")
         .groupBy("family", "good_documents", "rule")
         .agg(F.max_by("cutoff", F.expr("struct(gain, -good_lost, bad_caught)")).alias("cutoff"))
         .groupBy("family", "good_documents")

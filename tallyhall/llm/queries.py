@@ -100,10 +100,14 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document by the quality rules, with cutoffs calibrated for its language."""
+    """Judge every document by the quality rules, with cutoffs calibrated for its language.
+
+    `calibrated_rules` names the rules that have such a cutoff. Where it is empty, only the base rules applied.
+    """
     return judge_quality(read_documents(spark, data_dir), read_labels(spark, data_dir)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules")),
+        F.array_join("calibrated_rules", ",").alias("calibrated_rules"),
     )
 
 

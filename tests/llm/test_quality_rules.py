@@ -93,6 +93,18 @@ def test_each_stratum_gets_the_cutoff_that_its_labels_support(spark):
     assert {rule for row in verdicts.values() for rule in row["failed_rules"]} <= RULES.keys()
 
 
+def test_a_small_pool_keeps_the_cutoffs_it_can_certify_and_rows_name_them(spark):
+    kinds = [("large", 0, 1)] * 300 + [("small", 0, 1)] * 120 + [("small", 30, 0)] * 5 + [("unlabelled", 30, None)]
+    rows = [(n, with_symbols(n, symbols), lang) for n, (lang, symbols, _) in enumerate(kinds)]
+    labels = [(n, quality, 0) for n, (_, _, quality) in enumerate(kinds)]
+    docs = documents(spark, [*rows, (-1, with_symbols(-1, 0).upper(), "small")])
+    verdicts = by_id(judge_quality(docs, frame(spark, LABELS, [*labels, (-1, 0, 0)])))
+    assert {n for n, row in verdicts.items() if not row["kept"]} == {-1, *range(420, 425)}
+    # 120 good documents certify two blocks, so no third rule may have a cutoff.
+    assert verdicts[420]["calibrated_rules"] == ["capitals", "symbols"]
+    assert verdicts[425]["calibrated_rules"] == []
+
+
 def test_without_labels_only_the_base_rules_filter_odd_rows(spark):
     docs = documents(spark, ODD_ROWS)
     kept = drop_low_quality(docs, frame(spark, LABELS, []))
