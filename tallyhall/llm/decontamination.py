@@ -36,8 +36,9 @@ ROW_KEY = ["doc_id", "text_hash"]
 class Overlap:
     """What counts as overlap: `window` consecutive words of an item, at most `substitutions` of them replaced.
 
-    A shorter item must occur whole, with proportionally fewer substitutions. Items of fewer than `shortest_item`
-    words occur by chance and are not searched for. Case and punctuation never matter.
+    A shorter item must occur whole, with proportionally fewer substitutions. Near copies of items of fewer than
+    `shortest_item` words occur by chance, so those must occur without any: an item of one word matches every text that
+    has the word. Case and punctuation never matter.
     """
 
     window: int = 13
@@ -46,10 +47,10 @@ class Overlap:
 
     def __post_init__(self) -> None:
         if not (2 <= self.shortest_item <= self.window and 0 <= self.substitutions <= self.window // 3):
-            raise ValueError(f"items need 2 words to a window's worth, and at most a third may be replaced: {self}")
+            raise ValueError(f"edited items need 2 words to a window's worth, at most a third replaced: {self}")
 
     def tolerated(self, width: int) -> int:
-        return self.substitutions * width // self.window
+        return self.substitutions * width // self.window if width >= self.shortest_item else 0
 
     def masks(self, width: int) -> list[list[int]]:
         """The positions that each mask reads.
@@ -166,7 +167,7 @@ def _item_seeds(batches: Iterable[pa.RecordBatch], overlap: Overlap) -> Iterator
         words = split_terms(chunk["text"])
         hashes, owners = words.hashes(), words.owners()
         widths = np.minimum(words.counts(), overlap.window)
-        for width in np.unique(widths[widths >= overlap.shortest_item]).tolist():
+        for width in np.unique(widths[widths > 0]).tolist():
             first = _within_one_text(words, np.flatnonzero(widths[owners] == width), width)
             for seeds in _seeds(hashes, width, overlap):
                 yield pa.record_batch(
