@@ -35,6 +35,11 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat transcripts: `conv_id`, `turn`, `role` and `text`."""
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
 def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).alias("text")
 
