@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.llm.corpus import in_fold, read_benchmark, read_documents, read_labels, text_hash, whole_text
 from tallyhall.llm.decontamination import contamination_report
+from tallyhall.llm.importance import resample
 from tallyhall.llm.jaccard_join import link_documents
 from tallyhall.llm.language_model import score_texts, train_language_model
 from tallyhall.llm.mixing import mix_sources, source_rates
@@ -16,10 +17,14 @@ from tallyhall.llm.quality_rules import judge_quality
 from tallyhall.llm.secret_scan import KNOWN_SHAPES, find_secrets
 from tallyhall.llm.sharding import assign_shards, record_size
 from tallyhall.llm.token_counts import length_histogram, length_profile, read_ranks
+from tallyhall.llm.token_files import read_tokens, write_tokens
 from tallyhall.llm.toxicity import score_toxicity, train_toxicity
+from tallyhall.session import new_folder
 
 SHARDS = 40
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT_ID = 2
 
 # The fifths of the ids that the models never learn from, so that their scores there show how good they are.
 CLASSIFIER_TEST_FOLD = 0
@@ -87,9 +92,7 @@ def token_length_profile(spark: SparkSession, data_dir: str, vocabulary: str | N
 
     `vocabulary` is a file of ranks, by default the `VOCABULARY_FILE` in the folder that TOKENIZER_DIR names.
     """
-    if vocabulary is None and "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"pass a vocabulary file, or set TOKENIZER_DIR to the folder of {VOCABULARY_FILE}")
-    ranks = read_ranks(vocabulary or str(Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
+    ranks = read_ranks(vocabulary or _in_tokenizer_folder(VOCABULARY_FILE))
     return length_profile(length_histogram(read_documents(spark, data_dir), ranks))
 
 
@@ -126,6 +129,28 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_predictions(score_quality(docs, model, metadata), GOOD_FROM)
 
 
+def packed_token_index(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the corpus as packed token ids in the shared folder, and list each document's place and checksum there.
+
+    `tokenizer` is a file of the tokenizers library, by default the `TOKENIZER_FILE` in the folder of TOKENIZER_DIR.
+    """
+    folder, tokenizer = new_folder(spark), tokenizer or _in_tokenizer_folder(TOKENIZER_FILE)
+    write_tokens(read_documents(spark, data_dir), folder, tokenizer, END_OF_DOCUMENT_ID)
+    return read_tokens(spark, folder, as_bytes=True).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the `benchmark` table, and rank the quarter that is drawn."""
+    drawn = resample(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def _in_tokenizer_folder(name: str) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"pass a vocabulary file, or set TOKENIZER_DIR to the folder of {name}")
+    return str(Path(os.environ["TOKENIZER_DIR"], name))
+
+
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_labels(spark, data_dir).where(~in_fold(CLASSIFIER_TEST_FOLD))
 

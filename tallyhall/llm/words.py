@@ -126,6 +126,11 @@ def split_words(texts: pa.Array) -> Words:
     return _split(texts, _AT_WHITE_SPACE)
 
 
+def split_alphanumerics(texts: pa.Array) -> Words:
+    """Runs of digits, letters and any characters beyond ASCII, with A to Z in lower case."""
+    return _split(texts, _AT_PUNCTUATION)
+
+
 def split_terms(texts: pa.Array) -> Words:
     """Words without their punctuation: runs of letters and digits of any script, in lower case."""
     return _split(pc.replace_substring_regex(pc.utf8_lower(texts), _PUNCTUATION_BEYOND_ASCII, " "), _AT_PUNCTUATION)

@@ -28,6 +28,8 @@ FIRST_COLUMNS = {
         n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, kept boolean""",
     queries.toxicity_scores: SCORES,
     queries.quality_scores: SCORES,
+    queries.packed_token_index: "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint",
+    queries.importance_sample: "doc_id bigint, n_features bigint, weight bigint, score bigint, rank bigint",
     corpus_pipeline.run: f"{DOCUMENTS}, size bigint, shard int, slot bigint",
 }
 
