@@ -42,6 +42,12 @@ def is_feedback_answer(settings: Settings) -> Column:
     )
 
 
+def is_private_command(settings: Settings) -> Column:
+    """A command typed in private. As a reply to the bot's request for feedback, or to feedback, it is only text."""
+    is_relayed = is_feedback(settings) | is_feedback_answer(settings).eqNullSafe(True)
+    return is_private() & F.isnotnull("command") & ~is_relayed
+
+
 def is_from_operator(settings: Settings) -> Column:
     return F.col("user_id").isin(*settings.operator_ids).eqNullSafe(True)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhall.operators.joins import lookup
 from tallyhall.session import concurrently, materialize
 from tallyhall.settings import DEFAULTS, Settings
-from tallyhall.sources.tables import CHAT_GROUPS, MESSAGES, ByHash, Table
+from tallyhall.sources.tables import CHAT_GROUPS, MESSAGES, Table
 from tallyhall.sources.warehouse import Warehouse
 
 # One in this many groups with a category is held back from training to test the model on.
@@ -17,10 +17,9 @@ POSTER_INTERESTS = Table(
     "category_model_interests",
     "user_id bigint, category string, weight decimal(8, 7)",
     key=("user_id", "category"),
-    layout=ByHash("user_id"),
 )
 CATEGORY_SIZES = Table(
-    "category_model_sizes", "category string, groups bigint", key=("category",), layout=ByHash("category")
+    "category_model_sizes", "category string, groups bigint", key=("category",)
 )
 
 

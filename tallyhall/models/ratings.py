@@ -9,7 +9,7 @@ from tallyhall.operators.joins import lookup
 from tallyhall.plans.network.propagation import fit_offsets, valid_votes
 from tallyhall.session import concurrently
 from tallyhall.settings import DEFAULTS, Settings
-from tallyhall.sources.tables import VOTES, ByHash, Table
+from tallyhall.sources.tables import VOTES, Table
 from tallyhall.sources.warehouse import Warehouse
 
 # Less caution than in published ratings: for a prediction, a few votes are better than none.
@@ -17,8 +17,8 @@ SHRINKAGE = 3
 ITERATIONS = 3
 
 MEAN_VOTE = "model/mean_vote"
-GROUP_OFFSETS = Table("group_offsets", "group_id bigint, value double", key=("group_id",), layout=ByHash("group_id"))
-VOTER_OFFSETS = Table("voter_offsets", "user_id bigint, value double", key=("user_id",), layout=ByHash("user_id"))
+GROUP_OFFSETS = Table("group_offsets", "group_id bigint, value double", key=("group_id",))
+VOTER_OFFSETS = Table("voter_offsets", "user_id bigint, value double", key=("user_id",))
 
 
 def fit_vote_model(store: Warehouse, votes: DataFrame) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhall.operators.joins import lookup
 from tallyhall.session import materialize
 from tallyhall.settings import DEFAULTS, Settings
-from tallyhall.sources.tables import MESSAGES, ByHash, Table
+from tallyhall.sources.tables import MESSAGES, Table
 from tallyhall.sources.warehouse import Warehouse
 
 CLUSTERS = 6
@@ -20,7 +20,6 @@ RHYTHMS = Table(
     "rhythm_profiles",
     "cluster int, groups bigint, mean_profile array<double>",
     key=("cluster",),
-    layout=ByHash("cluster"),
 )
 
 

@@ -6,6 +6,7 @@ reduction starts on the map side, so a group's share of the log does not matter.
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ from tallyhall.operators.joins import lookup
 MIN_VOTES = 10
 
 
+class Measures(NamedTuple):
+    """What the boards rank: the `week`'s message counts, and each group's vote totals and latest sample."""
+
+    week: DataFrame
+    votes: DataFrame
+    samples: DataFrame
+
+
 def visible_groups(groups: DataFrame, as_of: datetime) -> DataFrame:
     """The groups that appear in rankings: the bot is inside and no ban is running."""
     unbanned = F.isnull("banned_until") | (F.col("banned_until") < moment(as_of))

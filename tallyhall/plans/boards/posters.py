@@ -14,7 +14,7 @@ from tallyhall.plans.boards.validity import VALIDITY_COLUMNS, stamped, unexpired
 from tallyhall.session import materialize
 from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.merges import exchange
-from tallyhall.sources.tables import MESSAGES, USERS_REF, ByHash, Table
+from tallyhall.sources.tables import MESSAGES, USERS_REF, Table
 from tallyhall.sources.warehouse import Warehouse
 
 POSTER_LIST_SECONDS = 180
@@ -25,7 +25,6 @@ POSTER_LISTS = Table(
     f"""group_id bigint, user_id bigint, messages bigint, rank bigint, name string, last_name string,
     username string, {VALIDITY_COLUMNS}""",
     key=("group_id", "user_id"),
-    layout=ByHash("group_id"),
 )
 
 

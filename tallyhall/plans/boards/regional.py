@@ -12,7 +12,14 @@ from tallyhall.functions.clock import epoch_seconds, monday_of
 from tallyhall.functions.codes import REGIONS
 from tallyhall.operators.joins import lookup, stacked
 from tallyhall.operators.ranking import ranked, ranked_by_score
-from tallyhall.plans.boards.measures import latest_samples, message_counts, visible_groups, vote_totals, weighted_scores
+from tallyhall.plans.boards.measures import (
+    Measures,
+    latest_samples,
+    message_counts,
+    visible_groups,
+    vote_totals,
+    weighted_scores,
+)
 from tallyhall.plans.boards.validity import VALIDITY_COLUMNS, stamped, unexpired
 from tallyhall.session import materialize, materialize_keys
 from tallyhall.settings import DEFAULTS, Settings
@@ -25,8 +32,7 @@ from tallyhall.sources.warehouse import Warehouse
 class Board:
     """A leaderboard, which `code` stands for in button payloads and `command` asks for.
 
-    `measure` adds the board's `figures` to the visible groups that have them, given the warehouse and the week's
-    message counts. `score` names the figure that ranks.
+    `measure` adds the board's `figures` to the visible groups that have them. `score` names the figure that ranks.
     """
 
     name: str
@@ -35,7 +41,7 @@ class Board:
     figures: str
     score: str
     refresh_seconds: int
-    measure: Callable[[DataFrame, Warehouse, DataFrame], DataFrame]
+    measure: Callable[[DataFrame, Measures], DataFrame]
 
     @property
     def valid_seconds(self) -> int:
@@ -53,16 +59,16 @@ class Board:
         )
 
 
-def _by_votes(groups: DataFrame, store: Warehouse, week: DataFrame) -> DataFrame:
-    return weighted_scores(vote_totals(store.read(VOTES)).join(groups, "group_id"))
+def _by_votes(groups: DataFrame, measures: Measures) -> DataFrame:
+    return weighted_scores(measures.votes.join(groups, "group_id"))
 
 
-def _by_messages(groups: DataFrame, store: Warehouse, week: DataFrame) -> DataFrame:
-    return week.groupBy("group_id").agg(F.sum("messages").alias("messages")).join(groups, "group_id")
+def _by_messages(groups: DataFrame, measures: Measures) -> DataFrame:
+    return measures.week.groupBy("group_id").agg(F.sum("messages").alias("messages")).join(groups, "group_id")
 
 
-def _by_members(groups: DataFrame, store: Warehouse, week: DataFrame) -> DataFrame:
-    return latest_samples(store.read(MEMBER_COUNTS)).join(groups, "group_id")
+def _by_members(groups: DataFrame, measures: Measures) -> DataFrame:
+    return measures.samples.join(groups, "group_id")
 
 
 BY_VOTES = Board("votes", "vl", "leadervote", "votes bigint, average double, score double", "score", 180, _by_votes)
@@ -71,24 +77,29 @@ BY_MEMBERS = Board("members", "mml", "leadermember", "members int", "members", 6
 BOARDS = (BY_VOTES, BY_MESSAGES, BY_MEMBERS)
 
 
+def full_measures(store: Warehouse, as_of: datetime) -> Measures:
+    """The measures as counted from the week's log, all votes and all member samples."""
+    week = message_counts(store.read_after(MESSAGES, monday_of(as_of)), "group_id")
+    return Measures(week, vote_totals(store.read(VOTES)), latest_samples(store.read(MEMBER_COUNTS)))
+
+
 def standings(
     store: Warehouse,
     boards: Sequence[Board],
     as_of: datetime,
     groups: DataFrame | None = None,
-    week: DataFrame | None = None,
+    measures: Measures | None = None,
 ) -> DataFrame:
     """One row per `board` and visible group on it, with the board's figures and the group's `rank`.
 
-    All boards are ranked in one pass. `groups` may narrow the work to whole regions, and the `week`'s poster counts
-    may be given to spare reading the log.
+    All boards are ranked in one pass. `groups` may narrow the work to whole regions, and `measures` may be given
+    to spare reading the log, the votes and the samples.
     """
     groups = visible_groups(store.read(CHAT_GROUPS) if groups is None else groups, as_of)
     shown = groups.select("group_id", "lang", "nsfw", "category", "joined_the_bot")
-    if week is None:
-        week = message_counts(store.read_after(MESSAGES, monday_of(as_of)), "group_id")
+    measures = measures or full_measures(store, as_of)
     measured = [
-        board.measure(shown, store, week).selectExpr(
+        board.measure(shown, measures).selectExpr(
             "*", f"'{board.name}' AS board", f"CAST({board.score} AS DOUBLE) AS standing"
         )
         for board in boards

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators.joins import lookup
 from tallyhall.plans.ingest.flood import posts_of
-from tallyhall.session import broadcast_if_few, materialize
+from tallyhall.session import counted, materialize
 from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.message_index import LOG_INDEX, MESSAGE_ID
 from tallyhall.sources.tables import MESSAGES, MESSAGE_UPDATES
@@ -22,8 +22,8 @@ def add_to_log(store: Warehouse, messages: DataFrame) -> None:
 def backfill_log(store: Warehouse, updates: DataFrame) -> DataFrame:
     """Log the first copy of each message, without flood checks or bans, and return each update's `effect`."""
     posts = posts_of(updates)
-    firsts = materialize(posts.groupBy(*MESSAGE_ID).agg(F.min("update_id").alias("first_id")))
-    logged = LOG_INDEX.find(store, broadcast_if_few(firsts)).selectExpr(*MESSAGE_ID, "true AS logged")
+    firsts = counted(posts.groupBy(*MESSAGE_ID).agg(F.min("update_id").alias("first_id")))
+    logged = LOG_INDEX.find(store, firsts).selectExpr(*MESSAGE_ID, "true AS logged")
     effects = materialize(
         lookup(posts.distinct(), firsts.join(logged, MESSAGE_ID, "left"), MESSAGE_ID).selectExpr(
             *posts.columns,

@@ -7,7 +7,7 @@ from tallyhall.functions.clock import MICROS_PER_SECOND, from_epoch_seconds
 from tallyhall.session import concurrently, materialize
 from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.merges import insert_missing
-from tallyhall.sources.tables import POLL_RESPONSES, ByHash, Table
+from tallyhall.sources.tables import POLL_RESPONSES, ByArrival, Table
 from tallyhall.sources.warehouse import Warehouse
 
 POLLED_UPDATES = Table(
@@ -15,13 +15,13 @@ POLLED_UPDATES = Table(
     """update_id bigint, poll_id bigint, kind string, user_id bigint, chat_id bigint, chat_type string,
     msg_id bigint, message_date timestamp_ntz, content string""",
     key=("update_id",),
-    layout=ByHash("update_id"),
+    layout=ByArrival("update_id"),
 )
 QUARANTINED_POLLS = Table(
     "quarantined_polls",
     "poll_id bigint, position int, reason string, record string",
     key=("poll_id", "position"),
-    layout=ByHash("poll_id"),
+    layout=ByArrival("poll_id"),
 )
 WHOLE_BODY = -1
 

@@ -51,7 +51,6 @@ def register_users(store: Warehouse, contacts: DataFrame) -> None:
         contacts,
         update=every_time | corrections,
         insert=every_time | at_first_sight | {"weekly_own_digest": "true"},
-        sparse=True,
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhall.operators.joins import lookup, stacked
 from tallyhall.plans.boards.measures import latest_samples, message_counts
 from tallyhall.plans.ingest.message_log import add_to_log
-from tallyhall.session import materialize, materialize_keys
+from tallyhall.session import counted, materialize, materialize_keys
 from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.merges import stored_rows, upsert
 from tallyhall.sources.message_index import LOG_INDEX, MESSAGE_ID
@@ -72,14 +72,14 @@ def load_messages(store: Warehouse, batch: DataFrame) -> None:
         rebuild_daily_activity(store)
     LOG_INDEX.prepare(store)
     with store.atomic() as draft:
-        known = LOG_INDEX.find(draft, materialize_keys(batch.select(*MESSAGE_ID)))
+        known = LOG_INDEX.find(draft, counted(batch.select(*MESSAGE_ID)))
         new = materialize(batch.distinct().join(known, MESSAGE_ID, "left_anti"))
         add_to_log(draft, new)
 
-        earliest = materialize(first_posts(poster_days(new)))
+        earliest = counted(first_posts(poster_days(new)))
         stored = stored_rows(draft, FIRST_POSTS, earliest).withColumnRenamed("day", "old_day")
         moved = materialize(earliest.join(stored, POSTER, "left").where("old_day IS NULL OR day < old_day"))
-        draft.patch(FIRST_POSTS, moved)
+        upsert(draft, FIRST_POSTS, moved)
 
         vacated = moved.selectExpr("group_id", "old_day AS day", "-1 AS first_posters").dropna()
         affected = materialize_keys(stacked(poster_days(new), vacated).select(*DAILY_ACTIVITY.key).distinct())

@@ -8,7 +8,7 @@ from tallyhall.operators.joins import lookup
 from tallyhall.plans.boards.measures import message_counts, visible_groups
 from tallyhall.plans.digests.groups import period_messages
 from tallyhall.settings import DEFAULTS, Settings
-from tallyhall.sources.tables import CHAT_GROUPS, MESSAGES, ByHash, Table
+from tallyhall.sources.tables import CHAT_GROUPS, MESSAGES, Table
 from tallyhall.sources.warehouse import Warehouse
 
 # HyperLogLog sketches of 2^14 registers: a standard error under 1%, in a few kilobytes at most.
@@ -18,7 +18,6 @@ DAILY_REACH = Table(
     "daily_reach",
     "lang string, day date, messages bigint, posters binary",
     key=("lang", "day"),
-    layout=ByHash("lang"),
 )
 
 

@@ -23,7 +23,7 @@ from tallyhall.plans.boards.measures import (
 )
 from tallyhall.session import materialize
 from tallyhall.settings import DEFAULTS, Settings
-from tallyhall.sources.tables import CHAT_GROUPS, MEMBER_COUNTS, MESSAGES, MESSAGE_UPDATES, VOTES, ByHash, Table
+from tallyhall.sources.tables import CHAT_GROUPS, MEMBER_COUNTS, MESSAGES, MESSAGE_UPDATES, VOTES, Table
 from tallyhall.sources.warehouse import Warehouse
 
 DAY = timedelta(days=1)
@@ -35,7 +35,6 @@ GROUP_NAME_VERSIONS = Table(
     """group_id bigint, version bigint, title string, username string, valid_from timestamp_ntz,
     valid_to timestamp_ntz, updates bigint""",
     key=("group_id", "version"),
-    layout=ByHash("group_id"),
 )
 
 

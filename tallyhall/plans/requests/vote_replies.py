@@ -18,7 +18,7 @@ from tallyhall.sources.tables import (
     REPLY_TEMPLATES,
     TEXT_TEMPLATES,
     VOTES,
-    ByHash,
+    ByArrival,
     Table,
 )
 from tallyhall.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ VOTE_PROMPT_OUTBOX = Table(
     "vote_prompt_outbox",
     "update_id bigint, user_id bigint, status string, lang string, body string",
     key=("update_id",),
-    layout=ByHash("update_id"),
+    layout=ByArrival("update_id"),
 )
 VOTE_KEYS = ("vote_unknown", "vote_group", "vote_ask", "vote_earlier", "date")
 

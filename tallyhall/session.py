@@ -5,9 +5,10 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 RECOMMENDED_CONF = {
@@ -30,6 +31,8 @@ RECOMMENDED_CONF = {
 # A hash table of this many id tuples takes well under 100 MB.
 MAX_BROADCAST_KEYS = 500_000
 
+_ROW_COUNTS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; `spark-submit` supplies the master if none is given."""
@@ -69,16 +72,39 @@ def materialize_step(rows: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Prepare materialized id tuples for filtering a large table.
+def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize `rows`, and take their `row_count` and any numeric `aggregates` from that same job."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    stored = materialize(rows.observe(observation, F.count("*").alias("_rows"), *named))
+    values = observation.get
+    count = values.pop("_rows")
+    # The optimizer drops all joins with a frame that it knows to be empty.
+    stored = stored if count else stored.limit(0)
+    _ROW_COUNTS[stored] = count
+    return stored, values
+
+
+def counted(rows: DataFrame) -> DataFrame:
+    """Materialize `rows`, unless that has been done here, so that their `row_count` takes no job."""
+    return rows if rows in _ROW_COUNTS else observed(rows)[0]
+
+
+def row_count(rows: DataFrame) -> int:
+    return _ROW_COUNTS[rows] if rows in _ROW_COUNTS else rows.count()
+
+
+def broadcast_if_few(rows: DataFrame, *ids: str) -> DataFrame:
+    """Prepare the `ids` of materialized rows, or all their columns, for filtering a large table.
 
     They are counted: few enough are broadcast, so that the table is not shuffled; more are joined as usual.
     """
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    keys = rows.select(*ids) if ids else rows
+    return F.broadcast(keys) if row_count(rows) <= MAX_BROADCAST_KEYS else keys
 
 
 def materialize_keys(keys: DataFrame) -> DataFrame:
-    return broadcast_if_few(materialize(keys))
+    return broadcast_if_few(counted(keys))
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -33,10 +33,10 @@ class Settings:
 
     as_of: the moment that reports describe, in UTC without a zone; normally when the tables were exported.
     warehouse: folder of the stored tables. Without one, each run gets a new folder on shared storage.
-    max_days_ahead: the live service sets events aside that are dated further ahead of its clock. With two weeks,
-        even a wrong date that passes cannot expire messages that a digest still needs.
+    clock_quorum: how many different senders must date their events at or after a time, within a stretch of the feeds
+        that is less than twice as long, before the live service takes that time to have come.
     files_per_batch: how many input files a stream takes at once; all that are waiting by default.
-    poll_seconds: keeps streams running at this pace; by default they stop once they have caught up.
+    poll_seconds: keeps streams and timers running at this pace; by default they stop once they have caught up.
     """
 
     as_of: datetime = datetime(2024, 1, 31)
@@ -46,15 +46,15 @@ class Settings:
     operator_ids: tuple[int, ...] = (100001, 100002, 100003)
     flood_checks: tuple[FloodCheck, ...] = (FloodCheck(5, 10), FloodCheck(20, 300))
     retention_months: int = 1
-    max_days_ahead: int = 14
+    clock_quorum: int = 7
     files_per_batch: int | None = None
     poll_seconds: int | None = None
 
     def __post_init__(self) -> None:
         if not isinstance(self.as_of, datetime) or self.as_of.tzinfo is not None:
             raise SettingsError(f"as_of must be a date and time in UTC without a zone: {self.as_of!r}")
-        if min(self.retention_months, self.max_days_ahead) < 1:
-            raise SettingsError("retention_months and max_days_ahead must be at least 1")
+        if min(self.retention_months, self.clock_quorum) < 1:
+            raise SettingsError("retention_months and clock_quorum must be at least 1")
 
 
 DEFAULTS = Settings()

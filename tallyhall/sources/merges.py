@@ -1,7 +1,7 @@
 """Row-level changes to stored tables, expressed as joins on the table's key.
 
-Keys are unique and never null, so these joins spread evenly. Only folders that hold a changed key are
-written again.
+Keys are unique and never null, so these joins spread evenly. A bucketed table stays where it is: the changes travel
+to its buckets, and only the changed rows are written.
 """
 
 from collections.abc import Mapping
@@ -9,12 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.session import broadcast_if_few, materialize
+from tallyhall.session import broadcast_if_few, counted, observed, row_count
 from tallyhall.sources.tables import Table
-from tallyhall.sources.warehouse import MAX_PATCH_SHARE, Warehouse
-
-# About what a row of the service's tables takes in Parquet.
-ROW_BYTES = 25
+from tallyhall.sources.warehouse import Warehouse
 
 
 def merge(
@@ -24,13 +21,12 @@ def merge(
     update: Mapping[str, str],
     insert: Mapping[str, str] | None = None,
     insert_if: str = "true",
-    sparse: bool = False,
 ) -> None:
     """SQL's MERGE, for `changes` with one row per key.
 
     `update` and `insert` map columns to SQL expressions over `old`, the stored row, and `new`, the change.
     Other columns keep their value, or are null in an inserted row. Without `insert`, unknown keys are ignored.
-    Changes that are often `sparse`, as a stream's are, are counted first, and few of them are written as a patch.
+    The first merge into an exported table also brings it into its buckets.
     """
 
     def merged(name: str) -> str:
@@ -47,47 +43,45 @@ def merge(
             paired = old.join(new, list(table.key), "full").where(f"old.present OR ({insert_if})")
         return paired.selectExpr(*table.key, *(merged(name) for name in stored.columns if name not in table.key))
 
-    if sparse:
-        changes = materialize(changes)
-        if not (count := changes.count()):
-            return
-        if count * ROW_BYTES <= MAX_PATCH_SHARE * store.size(table):
-            store.patch(table, combine(stored_rows(store, table, changes), changes))
-            return
-    store.rewrite(table, changes, combine)
+    if not (table.is_bucketed and store.has(table)):
+        store.rewrite(table, changes, combine)
+    elif row_count(changes := counted(changes)):
+        upsert(store, table, combine(stored_rows(store, table, changes), changes))
 
 
 def upsert(store: Warehouse, table: Table, rows: DataFrame) -> None:
     """Store whole rows, each in place of any stored row with its key."""
-    store.rewrite(
-        table,
-        rows.select(*table.schema.names),
-        lambda stored, new: stored.join(new, list(table.key), "left_anti").unionByName(new),
-    )
+    rows = rows.select(*table.schema.names)
+    if table.is_bucketed and store.has(table):
+        store.amend(table, rows.withColumn("removed", F.lit(False)))
+    else:
+        store.rewrite(table, rows, lambda stored, new: stored.join(new, list(table.key), "left_anti").unionByName(new))
 
 
 def exchange(store: Warehouse, table: Table, remove: DataFrame, add: DataFrame) -> None:
     """Take out the stored rows `remove` and put in the rows `add`, in one write."""
-    add = add.select(*table.schema.names)
-    if not store.partitions(table) or (remove := materialize(remove)).isEmpty():
+    names, key = table.schema.names, list(table.key)
+    add = add.select(*names)
+    if not store.partitions(table) or not row_count(remove := counted(remove)):
         store.append(table, add)
+    elif table.is_bucketed:
+        gone = remove.join(add, key, "left_anti").selectExpr(*names, "true AS removed")
+        store.amend(table, gone.union(add.withColumn("removed", F.lit(False))))
     else:
-        store.rewrite(
-            table, remove, lambda stored, old: stored.join(old, list(table.key), "left_anti").unionByName(add)
-        )
+        store.rewrite(table, remove, lambda stored, old: stored.join(old, key, "left_anti").unionByName(add))
 
 
 def stored_rows(store: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """The stored rows that have the keys of the materialized `rows`."""
-    key = list(table.key)
-    return store.read_near(table, rows).join(broadcast_if_few(rows.select(*key)), key, "left_semi")
+    return store.read_near(table, rows).join(broadcast_if_few(rows, *table.key), list(table.key), "left_semi")
 
 
 def missing_from(store: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """The rows whose key is not stored yet. Rows with one key must belong to one partition."""
     if not store.partitions(table):
         return rows
-    rows = materialize(rows)
+    if not row_count(rows := counted(rows)):
+        return rows
     return rows.join(stored_rows(store, table, rows), list(table.key), "left_anti")
 
 
@@ -97,13 +91,19 @@ def insert_missing(store: Warehouse, table: Table, rows: DataFrame) -> None:
 
 
 def revise(store: Warehouse, table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Turn the stored rows `before` into the rows `after`, leaving alone those in both. Returns the new rows."""
+    """Turn the stored rows `before` into the rows `after`, leaving alone those in both.
+
+    Returns the changes: the rows that came with a `sign` of 1, and those that went with one of -1.
+    """
     if not store.partitions(table):
         store.append(table, after)
-        return store.read(table)
+        return store.read(table).selectExpr("*", "1L AS sign")
     names = table.schema.names
-    balance = before.selectExpr(*names, "-1 AS change").union(after.selectExpr(*names, "1"))
-    changes = materialize(balance.groupBy(*names).agg(F.sum("change").alias("change")).where("change != 0"))
-    added = changes.where("change > 0")
-    exchange(store, table, remove=changes.where("change < 0"), add=added)
-    return added
+    balance = before.selectExpr(*names, "-1 AS sign").union(after.selectExpr(*names, "1"))
+    changed = balance.groupBy(*names).agg(F.sum("sign").alias("sign")).where("sign != 0")
+    changes, seen = observed(changed, removals=F.expr("count_if(sign < 0)"))
+    if seen["removals"]:
+        exchange(store, table, remove=changes.where("sign < 0"), add=changes.where("sign > 0"))
+    elif row_count(changes):
+        store.append(table, changes)
+    return changes

@@ -14,35 +14,42 @@ class ByDay:
 
     column: str
 
-    def label(self, buckets: int) -> Column:
+    def label(self) -> Column:
         return F.col(self.column).cast("date").cast("string")
 
 
 @dataclass(frozen=True)
-class ByHash:
-    """Hash buckets of a column. The warehouse picks their number from the table's size."""
+class ByValue:
+    """One partition per expected value. Null and forged values share one, so users cannot name folders."""
 
     column: str
+    expected: tuple[str, ...]
 
-    def label(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(self.column), buckets).cast("string")
+    def label(self) -> Column:
+        value = F.col(self.column)
+        return F.when(value.isin(*self.expected), value).otherwise("unlisted")
 
 
 @dataclass(frozen=True)
-class ByValue:
-    """One partition per expected value. Null and forged values share one, so users cannot name folders."""
+class ByHash:
+    """A table in Spark's catalog, bucketed by its key and sorted by the id `column` by which it is looked up.
+
+    Keys are unique, so buckets are even. Joining or grouping on the key does not shuffle such a table.
+    """
 
     column: str
-    expected: tuple[str, ...]
 
-    def label(self, buckets: int) -> Column:
-        value = F.col(self.column)
-        return F.when(value.isin(*self.expected), value).otherwise("unlisted")
+
+@dataclass(frozen=True)
+class ByArrival:
+    """Rows lie as they were appended. As the id `column` rises, Parquet's statistics let a lookup skip old files."""
+
+    column: str
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns in DDL, its key and its partitioning.
+    """A table's columns in DDL, its key and its layout. One that is only written and read whole needs none.
 
     An `exported` table starts out as the file of its name in the input folder. `bookkeeping` lists
     columns that only the stored table has; they read as null from the export. With `combined_by`, one SQL
@@ -52,7 +59,7 @@ class Table:
     name: str
     columns: str
     key: tuple[str, ...]
-    layout: ByDay | ByHash | ByValue
+    layout: ByDay | ByValue | ByHash | ByArrival | None = None
     exported: bool = False
     bookkeeping: str = ""
     combined_by: tuple[str, ...] = ()
@@ -61,13 +68,13 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(", ".join(filter(None, [self.columns, self.bookkeeping])))
 
-    @cached_property
-    def patches(self) -> "Table":
-        """Holds newer versions of a few rows, until there are enough to be worth writing the table again."""
-        columns = ", ".join(filter(None, [self.columns, self.bookkeeping, "patch_no bigint"]))
-        values = [name for name in [*self.schema.names, "patch_no"] if name not in self.key]
-        newest = tuple(f"max_by({name}, patch_no) AS {name}" for name in values)
-        return Table(f"{self.name}_patches", columns, self.key, self.layout, combined_by=newest)
+    @property
+    def is_bucketed(self) -> bool:
+        return isinstance(self.layout, ByHash)
+
+    @property
+    def is_partitioned(self) -> bool:
+        return isinstance(self.layout, ByDay | ByValue)
 
 
 MESSAGES = Table(
@@ -131,7 +138,6 @@ TEXT_TEMPLATES = Table(
     "text_templates",
     "template_key string, lang string, template string",
     key=("template_key", "lang"),
-    layout=ByHash("template_key"),
     exported=True,
 )
 REPLY_TEMPLATES = replace(TEXT_TEMPLATES, name="reply_templates")

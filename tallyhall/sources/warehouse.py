@@ -1,41 +1,58 @@
-"""The stored tables: partitioned Parquet that jobs can change safely.
+"""The stored tables: Parquet to which jobs only ever append numbered batches.
 
-Overwriting Parquet in place loses rows if a job stops halfway, and cannot change two tables together.
-So every write goes to a new folder, and a small numbered JSON file lists the folders that make up each
-table. Writing the next such file makes a job's changes visible at once. One process writes at a time.
+Overwriting Parquet in place loses rows if a job stops halfway, and cannot change two tables together. So every write
+is a new batch, and a small numbered JSON file lists the folders that make up each table. Writing the next such file
+makes a job's changes visible at once. One process writes at a time.
+
+Changed rows and added counts are appended too, and resolved by a `groupBy` on reading. A partition that has gathered
+`MAX_BATCHES` is written again as one.
 """
 
 import copy
 import hashlib
 import json
-import math
+import secrets
 import threading
-import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.clock import moment
-from tallyhall.session import broadcast_if_few, materialize, new_folder
+from tallyhall.session import broadcast_if_few, counted, new_folder, row_count
+from tallyhall.sources.buckets import BucketedTables, default_buckets
 from tallyhall.sources.export import no_rows, table_path
 from tallyhall.sources.files import Location
-from tallyhall.sources.tables import ByHash, ByValue, Table
+from tallyhall.sources.tables import ByDay, Table
 
-BUCKET_BYTES = 256 * 2**20
-MAX_FOLDERS_PER_BUCKET = 32
-MAX_PATCH_SHARE = 0.25
+MAX_BATCHES = 32
+MAX_LISTED_IDS = 1000
 
-# Stands for the partition of an exported table, whose rows may belong to any.
-UNSORTED = "*"
+# What a folder holds if not one partition: an exported table, rows of a table without partitions, or newer versions.
+UNSORTED, ROWS, CHANGES = "*", "rows", "changes"
 
-# Paths of folders, each with the partition that it holds.
+# Paths of folders, each with what it holds.
 Folders = dict[str, str]
 
 
+def near(column: str, rows: DataFrame, rises: bool = False) -> Column:
+    """A filter on an id that all materialized `rows` pass, by which Spark skips buckets, files and row groups.
+
+    A few ids are listed. Of many, only the range tells anything, and only if the id `rises` as rows are appended.
+    """
+    if (count := row_count(rows)) > MAX_LISTED_IDS:
+        return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first()) if rises else F.lit(True)
+    ids = {f"{number}L" for (number,) in (rows.select(column).collect() if count else []) if number is not None}
+    return F.expr(f"{column} IN ({', '.join(ids)})" if ids else "false")
+
+
+def _batch_of(path: str) -> int:
+    return int(path.rpartition("/batch=")[2].partition("/")[0])
+
+
 class Warehouse:
     """Tables under `root`. An exported table starts as its file in `data_dir`, which is only ever read."""
 
@@ -45,10 +62,13 @@ class Warehouse:
         self.root = Location(spark, root).uri() if root else new_folder(spark)
         self._parent: Warehouse | None = None
         self._lock = threading.Lock()
+        # The folders that this object wrote, each with its table and the last version to list it.
+        self._own: dict[str, Table] = {}
         self._last_listed: dict[str, int] = {}
-        self._state = {"version": 0, "tables": {}, "marks": {}}
+        self._state = {"version": 0, "buckets": default_buckets(spark), "tables": {}, "marks": {}}
         if root and (versions := Location(spark, f"{root}/versions").children()):
             self._state = json.loads(Location(spark, f"{root}/versions/{versions[-1]}").read_text())
+        self._bucketed = BucketedTables(spark, self.root, self._state["buckets"])
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written here."""
@@ -58,23 +78,16 @@ class Warehouse:
         """Whether the table can be read: it was written here, or the input folder has it."""
         return self.has(table) or Location(self.spark, table_path(self.data_dir, table)).exists()
 
-    def size(self, table: Table) -> int:
-        """About how many bytes the table takes. Many buckets tell that without looking at each."""
-        if (buckets := self._entry(table)["buckets"]) > 1:
-            return buckets * BUCKET_BYTES
-        return sum(Location(self.spark, path).size() for path in self._folders(table))
-
     def revision(self, table: Table) -> str:
         """A token that changes whenever the table does, by which a derived table can tell that it is stale."""
-        folders = self._folders(table) | self._folders(table.patches)
-        return hashlib.sha256(json.dumps(sorted(folders)).encode()).hexdigest()
+        return hashlib.sha256(json.dumps(sorted(self._folders(table))).encode()).hexdigest()
 
     def partitions(self, table: Table) -> set[str]:
-        return set(self._entry(table)["folders"].values())
+        return set(self._folders(table).values())
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now. Naming partitions skips the folders that cannot hold their rows."""
-        return self._current(table, self._folders(table, partitions))
+        return self._resolved(table, self._folders(table, partitions))
 
     def read_since(self, table: Table, start: datetime) -> DataFrame:
         """The rows dated at or after `start` of a table that is partitioned by day."""
@@ -86,67 +99,66 @@ class Warehouse:
         return self.read_since(table, start + timedelta(microseconds=1))
 
     def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The partitions in which `rows` would lie."""
-        return self._current(table, self._folders_near(table, rows))
+        """A part of the table that has every row which shares the column of its layout with one of `rows`."""
+        if table.is_partitioned:
+            return self._resolved(table, self._folders_near(table, rows))
+        if table.layout and self.has(table):
+            return self.read(table).where(near(table.layout.column, rows, rises=not table.is_bucketed))
+        return self.read(table)
 
     def create(self, table: Table) -> None:
         """Start a table empty, for which there is no export."""
-        self._commit({table.name: {"buckets": 1, "folders": {}}}, {}, expected={table.name: None})
+        self._commit({table.name: {}}, {}, expected={table.name: None})
 
     def partition_export(self, table: Table) -> None:
-        """Sort a table's export into partitions, once. Until then, every read of the table scans all of it."""
+        """Bring a table's export into its layout, once. Until then, every read of the table scans all of it."""
         if exported := self._folders(table, []):
             self._write(table, self._scan(table, exported), exported)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows in folders of their own. Those of buckets and of combined rows are merged now and then."""
-        self._absorb_patches(table)
+        """Add rows with new keys, or any rows to a table that combines them."""
+        if table.is_bucketed:
+            self.partition_export(table)
         self._write(table, rows, instead_of={})
-        if table.combined_by or isinstance(table.layout, ByHash):
-            self._compact(table)
-
-    def patch(self, table: Table, rows: DataFrame) -> None:
-        """Store a few whole rows of a bucketed table, in place of those with their keys, without writing the others."""
-        number = int(self.mark(table.patches.name) or 0) + 1
-        with self.atomic() as draft:
-            draft.append(table.patches, rows.withColumn("patch_no", F.lit(number)))
-            draft.set_mark(table.patches.name, str(number))
-            if draft.size(table.patches) > MAX_PATCH_SHARE * draft.size(table):
-                draft._absorb_patches(table)
+        self._compact(table)
+
+    def amend(self, table: Table, rows: DataFrame) -> None:
+        """Add to a bucketed table one newer version per key. A version that is `removed` deletes the row."""
+        self.partition_export(table)
+        self._write(table, rows, instead_of={}, holds=CHANGES)
+        self._compact(table)
 
     def replace(self, table: Table, rows: DataFrame, partition: str | None = None) -> None:
         """Make `rows` the whole table, or the whole of one partition."""
-        folders = self._folders(table)
-        superseded = {path: held for path, held in folders.items() if partition in (None, held)}
-        with self.atomic() as draft:
-            draft._write(table, rows, superseded, partition)
-            if self._folders(table.patches):
-                draft._commit({table.patches.name: {"buckets": 1, "folders": {}}}, {})
+        superseded = {path: held for path, held in self._folders(table).items() if partition in (None, held)}
+        self._write(table, rows, superseded, partition)
 
     def rewrite(
         self, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Replace the folders that hold the keys of `changes` by `combine(their rows, changes)`."""
-        self._absorb_patches(table)
+        """Replace the partitions' batches that hold the keys of `changes` by `combine(their rows, changes)`."""
         folders = self._folders(table)
-        if len(folders) > 1:
-            changes = materialize(changes)
+        if table.is_partitioned and len(folders) > 1:
+            changes = counted(changes)
             folders = self._folders_near(table, changes)
-        if len(folders) > max(1, len(set(folders.values()) - {UNSORTED})):
-            folders = self._folders_holding(table, folders, changes)
-        self._write(table, combine(self._scan(table, folders), changes), folders)
+            if len(folders) > max(1, len(set(folders.values()) - {UNSORTED})):
+                folders = self._folders_holding(table, folders, changes)
+        self._write(table, combine(self._resolved(table, folders), changes), folders)
 
     def expire(self, table: Table, cutoff: datetime) -> DataFrame:
         """Take the rows dated before `cutoff` out of a table that is partitioned by day, and return them.
 
         Whole days leave without being read; only a day that the cutoff divides is written again.
         """
-        last_day = cutoff.date().isoformat()
+        last_day, listed = cutoff.date().isoformat(), self._state["tables"].get(table.name)
         expired = self._folders(table, [day for day in self.partitions(table) if day < last_day])
         divided = self._folders(table, [] if cutoff.time() == time.min else [last_day])
         is_old = F.col(table.layout.column) < moment(cutoff)
-        if expired or divided:
+        if divided:
             self._write(table, self._scan(table, divided).where(~is_old), expired | divided)
+        elif expired:
+            kept = {path: held for path, held in listed.items() if path not in expired}
+            self._commit({table.name: kept}, {}, expected={table.name: listed})
         return self._scan(table, expired | divided).where(is_old)
 
     def mark(self, job: str) -> str | None:
@@ -167,7 +179,8 @@ class Warehouse:
             {name: value for name, value in draft._state[part].items() if start[part].get(name) != value}
             for part in ("tables", "marks")
         )
-        self._commit(tables, marks, expected={name: start["tables"].get(name) for name in tables})
+        if tables or marks:
+            self._commit(tables, marks, expected={name: start["tables"].get(name) for name in tables})
 
     def once(self, job: str, mark: object, work: Callable[["Warehouse"], object]) -> None:
         """Do `work` atomically, unless the job's last completed run had the same mark."""
@@ -180,23 +193,28 @@ class Warehouse:
         """Remove the folders that this object wrote and that none of the last `grace` versions lists."""
         for path, version in list(self._last_listed.items()):
             if version <= self._state["version"] - grace:
+                if self._own[path].is_bucketed:
+                    self._bucketed.drop(self._own[path], _batch_of(path))
                 Location(self.spark, path).remove()
-                del self._last_listed[path]
+                del self._last_listed[path], self._own[path]
 
     def unused_folders(self) -> list[str]:
         """Folders that no table lists any more. Those of earlier runs are left for an operator to expire."""
-        listed = {path for entry in self._state["tables"].values() for path in entry["folders"]}
-        folders = [f"{self.root}/{name}" for name in self._state["tables"]]
-        for _ in ("writes", "partitions"):
-            folders = [f"{folder}/{name}" for folder in folders for name in Location(self.spark, folder).children()]
-        return [folder for folder in folders if folder not in listed]
 
-    def _entry(self, table: Table) -> dict:
-        initial = {table_path(self.data_dir, table): UNSORTED} if table.exported else {}
-        return self._state["tables"].get(table.name, {"buckets": 1, "folders": initial})
+        def below(folder: str, prefix: str) -> list[str]:
+            return [f"{folder}/{name}" for name in Location(self.spark, folder).children() if name.startswith(prefix)]
+
+        return [
+            folder
+            for name, listed in self._state["tables"].items()
+            for batch in below(f"{self.root}/{name}", "batch=")
+            for folder in below(batch, "part=") or [batch]
+            if folder not in listed
+        ]
 
     def _folders(self, table: Table, partitions: Collection[str] | None = None) -> Folders:
-        folders = self._entry(table)["folders"]
+        initial = {table_path(self.data_dir, table): UNSORTED} if table.exported else {}
+        folders = self._state["tables"].get(table.name, initial)
         if partitions is None:
             return folders
         wanted = {UNSORTED, *partitions}
@@ -205,12 +223,11 @@ class Warehouse:
     def _folders_near(self, table: Table, rows: DataFrame) -> Folders:
         if len(self.partitions(table)) <= 1:
             return self._folders(table)
-        labels = rows.select(table.layout.label(self._entry(table)["buckets"])).distinct()
-        return self._folders(table, [label for (label,) in labels.collect()])
+        return self._folders(table, [label for (label,) in rows.select(table.layout.label()).distinct().collect()])
 
     def _folders_holding(self, table: Table, folders: Folders, rows: DataFrame) -> Folders:
         """Narrow a partition that grew by many appends down to the appends in which the keys occur."""
-        keys = broadcast_if_few(rows.select(*table.key))
+        keys = broadcast_if_few(rows, *table.key)
         ending = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1).alias("ending")
         hits = self._scan(table, folders).select(*table.key, ending).join(keys, list(table.key), "left_semi")
         found = {row.ending for row in hits.select("ending").distinct().collect()}
@@ -222,78 +239,65 @@ class Warehouse:
             if (in_export if held == UNSORTED else endings[path] in found)
         }
 
-    def _current(self, table: Table, folders: Folders) -> DataFrame:
-        rows = self._combined(table, folders)
-        if not self._folders(table.patches):
-            return rows
-        newer = self.read(table.patches).drop("patch_no")
-        return newer.unionByName(rows.join(newer, list(table.key), "left_anti"))
-
-    def _combined(self, table: Table, folders: Folders) -> DataFrame:
-        rows = self._scan(table, folders)
-        if not table.combined_by or len(folders) == len(set(folders.values())):
-            return rows
-        return rows.groupBy(*table.key).agg(*map(F.expr, table.combined_by)).select(*table.schema.names)
-
-    def _compact(self, table: Table) -> None:
-        """Merge a partition's many appends, but for the oldest ones that each outweigh all that came after them.
-
-        If a bucket turns out to have doubled, the whole table is cut into more buckets instead.
-        """
-        folders = self._folders(table)
-        crowded = [held for held, count in Counter(folders.values()).items() if count > MAX_FOLDERS_PER_BUCKET]
-        for partition in crowded:
-            paths = [path for path, held in folders.items() if held == partition]
-            sizes = [Location(self.spark, path).size() for path in paths]
-            if isinstance(table.layout, ByHash) and sum(sizes) > 2 * BUCKET_BYTES:
-                self.replace(table, self.read(table))
-                return
-            first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), 0)
-            merged = dict.fromkeys(paths[first:], partition)
-            self._write(table, self._combined(table, merged), merged)
-
-    def _absorb_patches(self, table: Table) -> None:
-        if self._folders(table.patches):
-            self.replace(table, self.read(table))
-
     def _scan(self, table: Table, folders: Folders) -> DataFrame:
         if not folders:
             return no_rows(self.spark, table.schema)
+        if table.is_bucketed and UNSORTED not in folders.values():
+            return self._bucketed.read(table, list(map(_batch_of, folders)))
         return self.spark.read.schema(table.schema).parquet(*folders)
 
-    def _write(self, table: Table, rows: DataFrame, instead_of: Folders, partition: str | None = None) -> None:
-        expected = {table.name: self._state["tables"].get(table.name)}
-        entry = self._entry(table)
-        kept = {path: held for path, held in entry["folders"].items() if path not in instead_of}
-        hashed, buckets = isinstance(table.layout, ByHash), entry["buckets"]
-        if hashed and not kept:
-            size = sum(Location(self.spark, path).size() for path in instead_of)
-            buckets = max(1, math.ceil(size / BUCKET_BYTES))
+    def _resolved(self, table: Table, folders: Folders) -> DataFrame:
+        rows = self._scan(table, folders)
+        if table.combined_by and len(folders) > len(set(folders.values())):
+            rows = rows.groupBy(*table.key).agg(*map(F.expr, table.combined_by))
+        elif table.is_bucketed and CHANGES in folders.values():
+            values = [name for name in (*table.schema.names, "removed") if name not in table.key]
+            newest = (F.expr(f"max_by({name}, batch) AS {name}") for name in values)
+            rows = rows.groupBy(*table.key).agg(*newest).where("NOT removed")
+        return rows.selectExpr(*table.schema.names)
+
+    def _compact(self, table: Table) -> None:
+        folders = self._folders(table)
+        batches = Counter(held if table.is_partitioned else ROWS for held in folders.values())
+        full = {held for held, count in batches.items() if count >= MAX_BATCHES}
+        if merged := {path: held for path, held in folders.items() if held in full or ROWS in full}:
+            self._write(table, self._resolved(table, merged), merged)
+
+    def _write(self, table: Table, rows: DataFrame, instead_of: Folders, holds: str | None = None) -> None:
+        expected, folders = {table.name: self._state["tables"].get(table.name)}, self._folders(table)
+        # Numbers rise by a random step, so that no write meets what an abandoned one has left behind.
+        last = max((_batch_of(path) for path, held in folders.items() if held != UNSORTED), default=0)
+        batch = last + 1 + secrets.randbits(32)
+        target = f"{self.root}/{table.name}/batch={batch}"
 
-        target = f"{self.root}/{table.name}/{uuid.uuid4().hex}"
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in table.schema]
-        rows = rows.selectExpr(*typed)
-        if partition or (hashed and buckets == 1):
-            rows.write.parquet(f"{target}/part={partition or 0}")
+        if table.is_bucketed:
+            self._bucketed.append(table, rows.selectExpr(*typed, "removed" if holds == CHANGES else "false"), batch)
+        elif table.is_partitioned and not holds:
+            labelled = rows.selectExpr(*typed).withColumn("part", table.layout.label())
+            # With many days, rebalancing gives small ones one file each and spreads a large one over tasks.
+            spread = labelled.hint("rebalance", "part") if isinstance(table.layout, ByDay) else labelled
+            spread.write.partitionBy("part").parquet(target)
         else:
-            rows = rows.withColumn("part", table.layout.label(buckets))
-            if not isinstance(table.layout, ByValue):
-                # With many partitions, this gives small ones one file each and spreads a large one over tasks.
-                rows = rows.hint("rebalance", "part")
-            rows.write.partitionBy("part").parquet(target)
+            rows.selectExpr(*typed).write.parquet(f"{target}/part={holds}" if holds else target)
 
         names = Location(self.spark, target).children()
-        written = {f"{target}/{name}": name.removeprefix("part=") for name in names}
+        if table.is_partitioned:
+            written = {f"{target}/{name}": name.removeprefix("part=") for name in names}
+        else:
+            written = {target: holds or ROWS} if names else {}
         with self._lock:
+            self._own.update(dict.fromkeys(written, table))
             self._last_listed.update(dict.fromkeys(written, self._state["version"] + 1))
-        self._commit({table.name: {"buckets": buckets, "folders": kept | written}}, {}, expected)
+        kept = {path: held for path, held in folders.items() if path not in instead_of}
+        self._commit({table.name: kept | written}, {}, expected)
 
     def _commit(self, tables: dict, marks: dict, expected: dict | None = None) -> None:
         with self._lock:
             for name, entry in (expected or {}).items():
                 if self._state["tables"].get(name) != entry:
                     raise RuntimeError(f"table {name} was changed by another job in the meantime")
-            state = {
+            state = self._state | {
                 "version": self._state["version"] + (self._parent is None),
                 "tables": self._state["tables"] | tables,
                 "marks": self._state["marks"] | marks,
@@ -301,6 +305,6 @@ class Warehouse:
             if self._parent is None:
                 listing = Location(self.spark, f"{self.root}/versions/{state['version']:012d}.json")
                 listing.create_text(json.dumps(state))
-                listed = {path for entry in state["tables"].values() for path in entry["folders"]}
+                listed = {path for folders in state["tables"].values() for path in folders}
                 self._last_listed.update(dict.fromkeys(listed & self._last_listed.keys(), state["version"]))
             self._state = state

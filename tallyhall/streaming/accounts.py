@@ -8,35 +8,19 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhall.functions.codes import REGIONS
-from tallyhall.operators.joins import stacked
 from tallyhall.operators.ranking import ranked_by_score
-from tallyhall.plans.boards.measures import visible_groups, vote_totals, weighted_scores
+from tallyhall.plans.boards.measures import visible_groups, weighted_scores
+from tallyhall.plans.boards.totals import VOTE_TOTALS, cast_votes, maintained
 from tallyhall.plans.ingest.users import private_contacts, register_users
-from tallyhall.plans.ingest.votes import latest_ratings, record_votes
+from tallyhall.plans.ingest.votes import latest_ratings
 from tallyhall.session import materialize
 from tallyhall.settings import DEFAULTS, Settings
-from tallyhall.sources.merges import merge, stored_rows
-from tallyhall.sources.tables import (
-    BOT_USERS,
-    BUTTON_PRESSES,
-    CHAT_GROUPS,
-    MESSAGE_UPDATES,
-    VOTES,
-    ByHash,
-    ByValue,
-    Table,
-)
+from tallyhall.sources.tables import BOT_USERS, BUTTON_PRESSES, CHAT_GROUPS, MESSAGE_UPDATES, VOTES, ByValue, Table
 from tallyhall.sources.warehouse import Warehouse
 from tallyhall.streaming.runner import follow, run_stream
 
-TOTALS_REVISION = "vote_totals_revision"
-
-VOTE_TOTALS = Table(
-    "vote_totals", "group_id bigint, votes bigint, vote_sum bigint", key=("group_id",), layout=ByHash("group_id")
-)
 LIVE_VOTE_RANKS = Table(
     "live_vote_ranks",
     "group_id bigint, lang string, votes bigint, vote_sum bigint, score double, rank bigint",
@@ -45,29 +29,14 @@ LIVE_VOTE_RANKS = Table(
 )
 
 
-def total_changes(store: Warehouse, votes: DataFrame) -> DataFrame:
-    """What materialized votes add to each group's totals: a changed vote only moves the sum."""
-    replaced = stored_rows(store, VOTES, votes)
-    signed = stacked(votes.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1)))
-    return signed.groupBy("group_id").agg(F.sum("sign").alias("votes"), F.expr("sum(sign * vote) AS vote_sum"))
-
-
 def rerank_with_votes(store: Warehouse, votes: DataFrame, as_of: datetime) -> None:
-    """Store changed votes and rank again. One vote moves its region's mean, and with it every score there.
-
-    The votes are only counted in full at the start, or if another job has changed them since the last batch.
-    """
-    are_current = store.mark(TOTALS_REVISION) == store.revision(VOTES)
-    if are_current:
-        sums = {name: f"coalesce(old.{name}, 0) + new.{name}" for name in ("votes", "vote_sum")}
-        merge(store, VOTE_TOTALS, total_changes(store, votes), update=sums, insert=sums, sparse=True)
-    record_votes(store, votes)
-    if not are_current:
-        store.replace(VOTE_TOTALS, vote_totals(store.read(VOTES)))
-    store.set_mark(TOTALS_REVISION, store.revision(VOTES))
+    """Store changed votes and rank again. One vote moves its region's mean, and with it every score there."""
+    with maintained(store, as_of, [VOTE_TOTALS]):
+        cast_votes(store, votes, as_of)
+        store.partition_export(VOTES)
 
     groups = visible_groups(store.read(CHAT_GROUPS), as_of).select("group_id", "lang")
-    scores = materialize(weighted_scores(store.read(VOTE_TOTALS).join(groups, "group_id")))
+    scores = materialize(weighted_scores(store.read(VOTE_TOTALS.table).join(groups, "group_id")))
     store.replace(LIVE_VOTE_RANKS, ranked_by_score(scores, ["lang"], "score"))
 
 

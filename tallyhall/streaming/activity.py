@@ -14,9 +14,9 @@ from tallyhall.operators.joins import stacked
 from tallyhall.operators.ranking import ranked
 from tallyhall.plans.boards.measures import visible_groups
 from tallyhall.plans.reports.daily import POSTER, poster_days
-from tallyhall.session import broadcast_if_few, concurrently, materialize
+from tallyhall.session import broadcast_if_few, concurrently, counted, materialize
 from tallyhall.settings import DEFAULTS, Settings
-from tallyhall.sources.tables import CHAT_GROUPS, MESSAGES, ByDay, ByHash, ByValue, Table
+from tallyhall.sources.tables import CHAT_GROUPS, MESSAGES, ByDay, ByValue, Table
 from tallyhall.sources.warehouse import Warehouse
 from tallyhall.streaming.runner import follow, run_stream
 
@@ -31,7 +31,6 @@ CURRENT_WEEK_COUNTS = Table(
     "current_week_counts",
     "group_id bigint, week_start timestamp_ntz, messages bigint",
     key=("group_id",),
-    layout=ByHash("group_id"),
 )
 LIVE_MESSAGE_RANKS = Table(
     "live_message_ranks",
@@ -112,9 +111,9 @@ def window_additions(days: DataFrame, known_days: DataFrame) -> DataFrame:
 
 
 def add_to_sliding_weeks(store: Warehouse, messages: DataFrame) -> None:
-    days, reach = materialize(poster_days(messages)), WEEK.days - 1
+    days, reach = counted(poster_days(messages)), WEEK.days - 1
     nearby = days.select("day").distinct().selectExpr(f"explode(sequence(day - {reach}, day + {reach})) AS day")
-    posters = broadcast_if_few(days.select(*POSTER))
+    posters = broadcast_if_few(days, *POSTER)
     known_days = materialize(store.read_near(DAYS_POSTED, nearby).join(posters, POSTER, "left_semi"))
     concurrently(
         store.spark,

@@ -12,16 +12,16 @@ from tallyhall.operators.ranking import top
 from tallyhall.plans.boards.measures import poster_counts
 from tallyhall.session import concurrently, materialize
 from tallyhall.settings import DEFAULTS, Settings
-from tallyhall.sources.tables import CHAT_GROUPS, MESSAGES, ByHash, Table
+from tallyhall.sources.tables import CHAT_GROUPS, MESSAGES, Table
 from tallyhall.sources.warehouse import Warehouse
 from tallyhall.streaming.runner import follow, run_stream
 
 COUNTERS = 1000
 
 POSTER_COUNTERS = Table(
-    "poster_counters", "lang string, user_id bigint, messages bigint", key=("lang", "user_id"), layout=ByHash("lang")
+    "poster_counters", "lang string, user_id bigint, messages bigint", key=("lang", "user_id")
 )
-REGION_MESSAGES = Table("region_messages", "lang string, messages bigint", key=("lang",), layout=ByHash("lang"))
+REGION_MESSAGES = Table("region_messages", "lang string, messages bigint", key=("lang",))
 
 
 def add_to_counters(store: Warehouse, messages: DataFrame, counters: int = COUNTERS) -> None:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.operators.ranking import top
+from tallyhall.session import counted
 from tallyhall.settings import DEFAULTS, Settings
+from tallyhall.sources.merges import stored_rows, upsert
 from tallyhall.sources.tables import MEMBER_COUNTS, ByHash, Table
 from tallyhall.sources.warehouse import Warehouse
 from tallyhall.streaming.runner import follow, run_stream
@@ -38,7 +40,8 @@ def newest_two(stored: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def add_samples(store: Warehouse, samples: DataFrame) -> None:
-    store.rewrite(LATEST_MEMBERS, samples, newest_two)
+    sampled = counted(samples.select("group_id").distinct())
+    upsert(store, LATEST_MEMBERS, newest_two(stored_rows(store, LATEST_MEMBERS, sampled), samples))
 
 
 def members_latest_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

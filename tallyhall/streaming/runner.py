@@ -1,5 +1,6 @@
 """Running a stream into the warehouse so that each batch takes effect exactly once."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -26,12 +27,15 @@ def run_stream(
     apply: Callable[[Warehouse, DataFrame], object],
     settings: Settings,
     output_mode: str = "append",
+    when_quiet: Callable[[Warehouse], object] | None = None,
 ) -> None:
     """Hand each batch to `apply` until the input is used up, or for good if `poll_seconds` is set.
 
     A batch's writes are committed together with its number. If Spark replays a batch after a stop, it has
-    either left no trace and runs again, or is recognized and skipped.
+    either left no trace and runs again, or is recognized and skipped. `when_quiet` is the heartbeat of a stream that
+    runs for good: it is called at the polling pace, as long as no input is waiting.
     """
+    writing = threading.Lock()
 
     def on_batch(batch: DataFrame, number: int) -> None:
         # A stream's own session has adaptive execution off. The union moves the batch to the main session,
@@ -40,18 +44,26 @@ def run_stream(
         if output_mode == "update":
             # An aggregation's state only advances when its output is computed, so even a skipped batch is.
             rows = materialize(rows)
-        store.once(name, number, lambda draft: apply(draft, rows))
-        store.reclaim(GRACE_BATCHES)
+        with writing:
+            store.once(name, number, lambda draft: apply(draft, rows))
+            store.reclaim(GRACE_BATCHES)
 
     pace = {"processingTime": f"{settings.poll_seconds} seconds"} if settings.poll_seconds else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
+        .queryName(f"{name} into {store.root}")
         .option("checkpointLocation", f"{store.root}/streams/{name}")
         .foreachBatch(on_batch)
         .trigger(**pace)
         .start()
     )
     try:
+        while when_quiet and settings.poll_seconds and not query.awaitTermination(settings.poll_seconds):
+            query.processAllAvailable()
+            with writing:
+                with store.atomic() as draft:
+                    when_quiet(draft)
+                store.reclaim(GRACE_BATCHES)
         query.awaitTermination()
     finally:
         query.stop()

@@ -1,16 +1,19 @@
-"""The lookups of the live service, worked out one event at a time with dictionaries."""
+"""The answers of the live service, worked out one event at a time with dictionaries."""
 
 import re
+from collections import Counter
 from datetime import datetime, timedelta
 
 from tallyhall import Settings
+from tallyhall.functions.codes import CATEGORIES
 from tests.support import duck
 
 SETTINGS = Settings()
+POSTER_LINK = "groupleaderboarddirectlink"
 
 
 class Replay:
-    def __init__(self, data_dir: str) -> None:
+    def __init__(self, data_dir: str, with_command_feed: bool = False) -> None:
         def rows(source: str) -> list[dict]:
             return duck(data_dir, f"SELECT DISTINCT * FROM {source}").to_pylist()
 
@@ -20,64 +23,154 @@ class Replay:
         self.votes = {(row["user_id"], row["group_id"]): (row["vote"], row["vote_date"]) for row in rows("votes")}
         # Each has kind, update_id, lang, region, matches, group_id, vote and vote_date.
         self.lookups: list[tuple] = []
+        # Each has kind, update_id, user_id, allowed, group_id and lang.
+        self.group_requests: list[tuple] = []
+        # The columns of each line that are not null.
+        self.operator_lines: list[dict] = []
 
-        replies = rows("(FROM service_replies UNION FROM later_replies) WHERE year(called_at) = 2024")
-        events = [(row["reply_id"], self.reply, row) for row in replies]
+        updates = rows("command_updates") * with_command_feed + rows("message_updates")
+        events = [(row["reply_id"], self.reply, row) for row in rows("(FROM service_replies UNION FROM later_replies)")]
         events += [(row["update_id"], self.press, row) for row in rows("button_presses")]
-        events += [(row["update_id"], self.message, row) for row in rows("message_updates WHERE user_id IS NOT NULL")]
+        events += {row["update_id"]: (row["update_id"], self.message, row) for row in updates}.values()
         for _, handle, row in sorted(events, key=lambda event: event[0]):
             handle(row)
 
     def reply(self, row: dict) -> None:
-        is_count = row["action"] == "member_count"
-        if is_count and row["outcome"] == "ok" and None not in (row["amount"], row["username"]):
-            self.handles[row["group_id"]] = row["username"]
-        if row["outcome"] == "unauthorized" or (is_count and row["outcome"] == "chat_not_found"):
-            self.groups.get(row["group_id"], {})["bot_inside"] = False
+        is_count, group = row["action"] == "member_count", row["group_id"]
+        if is_count and row["outcome"] == "ok" and row["amount"] is not None and group in self.groups:
+            self.handles[group] = self.handles.get(group) if row["username"] is None else row["username"]
+        if row["outcome"] == "unauthorized" and row["action"] == "user_digest":
+            self.users.get(row["user_id"], {})["bot_blocked"] = True
+        elif row["outcome"] == "unauthorized" or (is_count and row["outcome"] == "chat_not_found"):
+            self.groups.get(group, {})["bot_inside"] = False
 
     def press(self, row: dict) -> None:
-        if rating := re.fullmatch("rate:([1-5]):(-?[0-9]{1,18})", row["payload"] or ""):
+        payload, user = row["payload"] or "", self.users.get(row["user_id"], {})
+        group = self.groups.get(row["group_id"], {}) if row["sender_status"] == "creator" else {}
+        if rating := re.fullmatch("rate:([1-5]):(-?[0-9]{1,18})", payload):
             self.votes[row["user_id"], int(rating[2])] = (int(rating[1]), row["pressed_at"])
-        if setting := re.fullmatch("(?s)set_private_(lang_|region:)(.*)", row["payload"] or ""):
-            self.users.get(row["user_id"], {})[setting[1][:-1]] = setting[2]
+        for prefix, owner, column, parse in (
+            ("set_private_lang_", user, "lang", str),
+            ("set_private_region:", user, "region", str),
+            ("set_weekly_own_digest:", user, "weekly_own_digest", "true".__eq__),
+            ("set_group_lang_", group, "lang", str),
+            ("set_group_category:", group, "category", str),
+            ("set_adult_", group, "nsfw", "true".__eq__),
+        ):
+            if payload.startswith(prefix):
+                owner[column] = parse(payload.removeprefix(prefix))
+        if re.match("leaderboard_by:(vl|ml|mml):", payload):
+            self.group_requests.append(("menu", row["update_id"], row["user_id"], True, None, user.get("lang")))
 
     def message(self, row: dict) -> None:
-        if row["chat_type"] == "group" and row["group_id"] is not None:
-            self.in_group(row)
+        if row["user_id"] is None:
+            return
+        is_served = row["chat_type"] == "group" and row["group_id"] is not None and self.in_group(row)
+        is_served |= row["chat_type"] == "private" and self.in_private(row)
         if row["user_id"] in SETTINGS.operator_ids:
-            self.from_operator(row["command"], " ".join(filter(None, row["args"] or [])), row["message_date"])
-        if row["chat_type"] == "private":
-            guess = ((row["sender"] or {}).get("language_code") or "").split("-")[0]
-            guess = guess if guess in ("it", "pt") else "en"
-            user = self.users.setdefault(row["user_id"], {"lang": guess, "region": guess})
-            if request := self.matches(row["command"], row["args"] or []):
-                kind, found = request
-                group = found[0] if len(found) == 1 else None
-                vote = self.votes.get((row["user_id"], group) if kind == "vote_lookup" else None, (None, None))
-                self.lookups.append((kind, row["update_id"], user["lang"], user["region"], len(found), group, *vote))
-
-    def in_group(self, row: dict) -> None:
-        group = self.groups.get(row["group_id"], {})
+            self.order_ban(row["command"], " ".join(filter(None, row["args"] or [])), row["message_date"])
+            if is_served:
+                self.answer_operator(row)
+        if is_served:
+            self.ask_about_group(row)
+
+    def in_group(self, row: dict) -> bool:
+        """Whether the bot acts on the update."""
+        group = self.groups.get(row["group_id"], {"nsfw": False, "joined_the_bot": row["message_date"]})
         is_banned = (group.get("banned_until") or datetime.min) >= row["message_date"]
         barred = is_banned and SETTINGS.bot_id in (row["new_member_ids"] or [])
         group["bot_inside"] = row["group_username"] is not None and not barred
         if group["bot_inside"]:
+            group["last_date"] = row["message_date"]
             self.groups[row["group_id"]], self.handles[row["group_id"]] = group, row["group_username"]
+        return group["bot_inside"]
+
+    def in_private(self, row: dict) -> bool:
+        """Whether the message is meant for the bot, and not to be relayed."""
+        tag = (row["sender"] or {}).get("language_code")
+        guess = guess if (guess := (tag or "").split("-")[0]) in ("it", "pt") else "en"
+        new = {"lang": guess, "region": guess, "weekly_own_digest": True, "registered_at": row["message_date"]}
+        user = self.users.setdefault(row["user_id"], new)
+        user.update(bot_blocked=False, message_date=row["message_date"], **({} if tag is None else {"tg_lang": tag}))
+        if request := self.matches(row["command"], row["args"] or []):
+            kind, found = request
+            group = found[0] if len(found) == 1 else None
+            vote = self.votes.get((row["user_id"], group) if kind == "vote_lookup" else None, (None, None))
+            self.lookups.append((kind, row["update_id"], user["lang"], user["region"], len(found), group, *vote))
+        is_feedback = row["reply_user_id"] == SETTINGS.bot_id and (row["reply_text"] or "").startswith("\ufeff")
+        is_forwarded = row["forward_user_id"] and row["reply_user_id"] in (SETTINGS.bot_id, SETTINGS.owner_id)
+        return not (is_feedback or (is_forwarded and row["user_id"] == SETTINGS.owner_id))
 
-    def from_operator(self, command: str | None, words: str, at: datetime) -> None:
+    def order_ban(self, command: str | None, words: str, at: datetime) -> None:
         if command == "unbangroup" and re.fullmatch("-[1-9][0-9]*", words):
-            self.groups.get(int(words), {})["banned_until"] = None
+            self.groups.get(int(words), {}).update(banned_on=None, banned_until=None, ban_reason=None)
         if command == "bangroup" and (ban := re.fullmatch("(?s)(-[1-9][0-9]*) for ([0-9]{1,5})( for .*)?", words)):
-            self.groups.get(int(ban[1]), {}).update(banned_until=at + timedelta(days=int(ban[2])), bot_inside=False)
+            until, reason = at + timedelta(days=int(ban[2])), ban[3] and ban[3].split(" for ")[1]
+            group = self.groups.get(int(ban[1]), {})
+            group.update(banned_on=at, banned_until=until, ban_reason=reason, bot_inside=False)
+
+    def named(self, argument: str | None) -> list[int]:
+        wanted = argument and (argument.replace("@", "") if argument.startswith("@") else argument).lower()
+        return [group for group, handle in self.handles.items() if handle is not None and handle.lower() == wanted]
 
     def matches(self, command: str | None, arguments: list[str]) -> tuple[str, list[int]] | None:
-        wanted = arguments[0].lower() if arguments and arguments[0] else ""
-        if command == "start" and wanted.startswith("vote"):
-            return "vote_lookup", [group for group in self.groups if f"vote{group}" == wanted]
+        first = arguments[0].lower() if arguments and arguments[0] else ""
+        if command == "start" and first.startswith("vote"):
+            return "vote_lookup", [group for group in self.groups if f"vote{group}" == first]
         if command not in ("grouprank", "vote") or len(arguments) != 1:
             return None
-        wanted = wanted.replace("@", "") if wanted.startswith("@") else wanted
-        named = [group for group, handle in self.handles.items() if handle is not None and handle.lower() == wanted]
         if command == "grouprank":
-            return "group_rank_lookup", named
-        return "vote_lookup", [group for group in named if self.groups.get(group, {}).get("bot_inside")]
+            return "group_rank_lookup", self.named(arguments[0])
+        return "vote_lookup", [each for each in self.named(arguments[0]) if self.groups.get(each, {}).get("bot_inside")]
+
+    def ask_about_group(self, row: dict) -> None:
+        words, speaker = [word for word in row["args"] or [] if word is not None], self.users.get(row["user_id"], {})
+        command, allowed = row["command"], True
+        if row["chat_type"] == "group":
+            kind, found = {"grouprank": "own_rank", "groupleaderboard": "own_posters"}.get(command), [row["group_id"]]
+            allowed = row["sender_status"] in ("creator", "administrator")
+            speaker = self.groups[row["group_id"]] if allowed else speaker
+        elif command == "groupleaderboard":
+            kind, found = "named_posters", self.named(next((word for word in words if word[:2] != "p="), None))
+        else:
+            kind = "linked_posters" if command == "start" and words and words[0].startswith(POSTER_LINK) else None
+            found = [group for group in self.handles if [f"{POSTER_LINK}{group}"] == words[:1]]
+        if kind:
+            group = found[0] if len(found) == 1 else None
+            self.group_requests.append((kind, row["update_id"], row["user_id"], allowed, group, speaker.get("lang")))
+
+    def answer_operator(self, row: dict) -> None:
+        lines, arguments, since = [], row["args"] or [], row["message_date"] - timedelta(days=7)
+        if row["command"] == "infoid" and len(arguments) == 1 and re.fullmatch("-?[0-9]{1,18}", arguments[0] or ""):
+            lines = [self.profile(int(arguments[0]))]
+        elif row["command"] == "statsusers":
+            lines = head_count(self.users, "region", ("bot_blocked", False), "message_date", since)
+        elif row["command"] == "statsgroups":
+            lines = head_count(self.groups, "lang", ("bot_inside", True), "last_date", since)
+        for number, line in enumerate(lines, start=1):
+            line |= {"update_id": row["update_id"], "line": number, "command": row["command"]}
+            self.operator_lines.append({name: value for name, value in line.items() if value is not None})
+
+    def profile(self, entity: int) -> dict:
+        row = (self.users if entity > 0 else self.groups).get(entity, {})
+        shown = ("lang", "banned_on", "banned_until", "region", "tg_lang", "bot_blocked", "weekly_own_digest")
+        shown += ("nsfw", "joined_the_bot", "ban_reason", "bot_inside")
+        registered = row.get("registered_at") and row["registered_at"] + timedelta(seconds=0.5)
+        return {name: row.get(name) for name in shown} | {
+            "entity_id": entity,
+            "kind": "user" if entity > 0 else "group",
+            "found": bool(row),
+            "last_seen": row.get("message_date") or row.get("last_date"),
+            "registered_at": registered and registered.replace(microsecond=0),
+            "category_name": CATEGORIES.get(row.get("category")),
+        }
+
+
+def head_count(table: dict[int, dict], by: str, flag: tuple[str, bool], seen: str, since: datetime) -> list[dict]:
+    total, reachable, active = Counter(), Counter(), Counter()
+    for row in table.values():
+        total[row.get(by)] += 1
+        reachable[row.get(by)] += flag in row.items()
+        active[row.get(by)] += flag in row.items() and (row.get(seen) or since) > since
+    regions = sorted(total, key=lambda region: (-total[region], region is None, region))
+    return [{by: each, "total": total[each], "reachable": reachable[each], "active": active[each]} for each in regions]

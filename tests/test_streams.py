@@ -1,6 +1,7 @@
 """Streams give the same result however their input is batched, ordered and interrupted."""
 
 import random
+import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -124,6 +125,46 @@ def test_limits_carry_on_from_the_last_window_before_a_batch(spark, reopen):
     assert places_after(10, 14) == [1, 2, 1, 2, 3, 1, 2, 1]
 
 
+def test_events_on_time_are_limited_from_their_owners_state_alone(spark, reopen, monkeypatch):
+    store, scanned, scan = reopen(), set(), Warehouse._scan
+
+    def noting(self, table, folders):
+        scanned.update([table] if folders else [])
+        return scan(self, table, folders)
+
+    for number, seconds in enumerate([(0, 1, 2, 3), (4, 5, 60, 61), (62, 130, 7 * 86_400), (7 * 86_400 + 5,)]):
+        rows = [(second, 5, NOW + timedelta(seconds=second), second == 62, second, None) for second in seconds]
+        with monkeypatch.context() as patched:
+            patched.setattr(Warehouse, "_scan", noting if number else scan)
+            limits.limit_feedback(store, frame(spark, limits.FEEDBACK_EVENTS.columns, rows))
+            limits.remind_creators(store, frame(spark, limits.REMINDER_TRIGGERS.columns, [row[:3] for row in rows]))
+    assert scanned == {limits.FEEDBACK_STATE, limits.REMINDER_STATE}
+    verdicts = rows_of(store.read(limits.FEEDBACK_VERDICTS), "update_id", "allowed", "used")
+    assert [used * allowed for _, allowed, used in verdicts] == [1, 2, 3, 4, 5, 6, 0, 0, 1, 2, 3]
+    reminders = rows_of(store.read(limits.REMINDER_OUTBOX), "reminder_no", "update_id")
+    assert reminders == [(1, 0), (2, 61), (3, 130), (4, 7 * 86_400)]
+
+
+def test_a_flood_that_arrives_on_time_never_enters_the_log(spark, tmp_path, settings, monkeypatch):
+    def post(number, user, seconds):
+        sent = {"chat_type": "group", "group_id": -1, "group_username": "tea", "user_id": user}
+        return sent | {"update_id": number, "msg_id": number, "message_date": NOW + timedelta(seconds=seconds)}
+
+    def noting(*arguments):
+        changes.append(rows_of(log_messages(*arguments).where("user_id < 100"), "msg_id", "sign"))
+
+    # One post is dated a year ahead, which must not close the span of the flood.
+    chatter = [post(number, number, 1) for number in range(100, 300)] + [post(9, 7, 366 * 86_400)]
+    data_dir, changes, log_messages = write_tables(tmp_path), [], floods.log_messages
+    for posts in ([post(n, 5, n) for n in range(4)] + chatter, [post(4, 5, 4), post(5, 6, 5)], [post(6, 6, 360)]):
+        deliver(tmp_path, "message_updates", posts)
+        time.sleep(0.02)
+    monkeypatch.setattr(floods, "log_messages", noting)
+    logged = floods.message_ingest_stream(spark, data_dir, replace(settings, files_per_batch=1))
+    assert changes == [[], [(9, 1)], [], [(5, 1)], [(6, 1)]]
+    assert_meets_spec(logged, data_dir, "message_ingest_stream")
+
+
 def test_the_vote_ranking_notices_votes_that_another_job_stored(spark, awkward_dir, settings, reopen):
     no_votes = frame(spark, VOTES.columns, [])
     accounts.rerank_with_votes(reopen(), no_votes, NOW)
@@ -142,7 +183,8 @@ def test_starting_from_an_export_new_message_ids_read_no_old_day(spark, tmp_path
 
     def days_read(*ids):
         wanted = frame(spark, "group_id bigint, msg_id bigint", list(ids))
-        files = LOG_INDEX.find(Warehouse(spark, data_dir, settings.warehouse), wanted).inputFiles()
+        store = Warehouse(spark, data_dir, settings.warehouse)
+        files = store.read(MESSAGES, LOG_INDEX.days_to_search(store, wanted)).inputFiles()
         return {Path(file).parent.name for file in files}
 
     assert days_read((-1, 30), (-2, 3)) == set()
@@ -151,7 +193,7 @@ def test_starting_from_an_export_new_message_ids_read_no_old_day(spark, tmp_path
 
 @pytest.mark.parametrize(
     ("job", "rows"),
-    [(activity.weekly_counts_stream, 1), (activity.active_users_stream, 8), (accounts.votes_leaderboard_stream, 4)],
+    [(activity.weekly_counts_stream, 1), (activity.active_users_stream, 8), (accounts.votes_leaderboard_stream, 3)],
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_a_batch_of_one_row_onto_a_large_state_writes_a_few(spark, tmp_path, settings, job, rows):

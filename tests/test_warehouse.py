@@ -1,15 +1,19 @@
 """Stored tables: atomic changes, and writes that touch only what they must."""
 
+import re
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhall import Warehouse
-from tallyhall.sources.merges import exchange, insert_missing, merge, upsert
-from tallyhall.sources.tables import MESSAGES, ByDay, ByHash, ByValue, Table
-from tests.support import Stop, frame, rows_of, stop
+from tallyhall.session import counted
+from tallyhall.sources.buckets import BUCKETS_SETTING
+from tallyhall.sources.merges import exchange, insert_missing, merge, stored_rows, upsert
+from tallyhall.sources.tables import MESSAGES, VOTES, ByArrival, ByDay, ByHash, ByValue, Table
+from tests.support import Stop, frame, rows_of, spark_conf, stop
 
 SCORES = Table("scores", "id bigint, points bigint", key=("id",), layout=ByHash("id"))
 EVENTS = Table("events", "id bigint, at timestamp_ntz", key=("id",), layout=ByDay("at"))
@@ -48,66 +52,94 @@ def test_a_write_based_on_an_outdated_table_is_refused(spark, reopen):
         other_process.replace(SCORES, rows)
 
 
-def test_a_growing_table_is_bucketed_and_then_changed_bucket_by_bucket(spark, reopen, monkeypatch):
-    monkeypatch.setattr("tallyhall.sources.warehouse.BUCKET_BYTES", 2000)
-    store = reopen()
-    store.replace(SCORES, spark.range(300).selectExpr("id", "0 AS points"))
-    upsert(store, SCORES, frame(spark, SCORES.columns, [(300, 0)]))
-    assert len(store.partitions(SCORES)) > 2
+@pytest.mark.parametrize("table", [SCORES, replace(VOTES, exported=False)], ids=lambda table: table.name)
+def test_a_merge_does_not_shuffle_the_stored_table(spark, reopen, monkeypatch, capsys, table):
+    def rows(count):
+        values = ("id", "1L AS points", "id AS user_id", "-id AS group_id", "1S AS vote", "NULL AS vote_date")
+        return spark.range(count).selectExpr(*values)
 
-    before = files(store, SCORES)
-    merge(store, SCORES, frame(spark, SCORES.columns, [(7, 5)]), update={"points": "old.points + new.points"})
-    assert len(before - files(store, SCORES)) == 1
-    assert rows_of(store.read(SCORES)) == [(number, 5 * (number == 7)) for number in range(301)]
+    store, value = reopen(), table.schema.names[len(table.key)]
+    store.replace(table, rows(500))
+    upsert(store, table, rows(3))
 
+    monkeypatch.setattr("tallyhall.session.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("tallyhall.sources.warehouse.MAX_LISTED_IDS", 0)
+    monkeypatch.setattr(Warehouse, "amend", lambda _store, _table, merged: merged.explain())
+    with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merge(store, table, rows(200), update={value: f"old.{value} + 1"})
+    plan = capsys.readouterr().out.splitlines()
 
-def test_many_small_appends_are_merged(spark, reopen, monkeypatch):
-    monkeypatch.setattr("tallyhall.sources.warehouse.MAX_FOLDERS_PER_BUCKET", 2)
-    store = reopen()
-    for number in range(3):
-        store.append(SCORES, frame(spark, SCORES.columns, [(number, 0)]))
-    assert len({Path(file).parent for file in files(store, SCORES)}) == 1
-    assert rows_of(store.read(SCORES)) == [(0, 0), (1, 0), (2, 0)]
-
-
-def test_a_table_that_grows_by_appends_gets_more_buckets(spark, reopen, monkeypatch):
-    monkeypatch.setattr("tallyhall.sources.warehouse.MAX_FOLDERS_PER_BUCKET", 1)
-    monkeypatch.setattr("tallyhall.sources.warehouse.BUCKET_BYTES", 20_000)
-    store, buckets = reopen(), []
-    for first, end in ((0, 10), (10, 12_000), (12_000, 60_000)):
-        store.append(SCORES, spark.range(first, end, numPartitions=1).selectExpr("id", "0 AS points"))
-        buckets.append(len(store.partitions(SCORES)))
-    assert 1 == buckets[0] < buckets[1] < buckets[2]
-    assert store.read(SCORES).count() == 60_000
-
-
-def test_merging_appends_combines_their_rows_and_spares_a_large_old_one(spark, reopen, monkeypatch):
-    monkeypatch.setattr("tallyhall.sources.warehouse.MAX_FOLDERS_PER_BUCKET", 3)
-    store, totals = reopen(), replace(SCORES, combined_by=("sum(points) AS points",))
-    store.append(totals, spark.range(5000).selectExpr("id", "1 AS points"))
-    large = files(store, totals)
-    for _ in range(3):
-        store.append(totals, frame(spark, SCORES.columns, [(7, 10)]))
-    assert large < files(store, totals) and len(files(store, totals) - large) == 1
-    assert rows_of(store.read(totals).where("id BETWEEN 6 AND 7")) == [(6, 1), (7, 31)]
-
-
-def test_patches_stand_in_for_rows_until_the_table_is_written_again(spark, reopen):
+    (scan,) = (number for number, line in enumerate(plan) if "FileScan" in line)
+    up_to_join = "".join(plan[:scan]).rpartition("SortMergeJoin")
+    assert "Bucketed: true" in plan[scan] and up_to_join[1] and "Exchange" not in up_to_join[2]
+
+
+def test_a_few_keys_are_looked_up_in_their_buckets_only(spark, reopen):
+    with spark_conf(spark, {BUCKETS_SETTING: "7"}):
+        reopen().replace(SCORES, spark.range(300).selectExpr("id", "0 AS points"))
+    buckets = [Path(file.removeprefix("file:")) for file in files(reopen(), SCORES)]
+    for bucket in buckets:
+        if 5 not in pq.read_table(bucket, partitioning=None)["id"].to_pylist():
+            bucket.write_bytes(b"deliberately corrupted for the test")
+    assert (len(buckets), rows_of(stored_rows(reopen(), SCORES, counted(spark.range(5, 6))))) == (7, [(5, 0)])
+
+
+@pytest.mark.parametrize("layout", [ByHash("id"), ByArrival("id"), None], ids=str)
+@pytest.mark.parametrize("wanted", [0, 3, 4])
+def test_lookups_agree_on_both_sides_of_the_listing_limit(spark, reopen, monkeypatch, layout, wanted):
+    monkeypatch.setattr("tallyhall.sources.warehouse.MAX_LISTED_IDS", 3)
+    store, table = reopen(), replace(SCORES, layout=layout)
+    store.append(table, spark.range(-9, 9).selectExpr("id", "0 AS points"))
+    keys = counted(spark.range(wanted).selectExpr("4 * id - 5 AS id"))
+    assert rows_of(stored_rows(store, table, keys), "id") == rows_of(keys)
+
+
+def test_changes_are_appended_and_resolved_by_a_session_that_never_saw_the_table(spark, reopen):
     def add(*rows):
         points = {"points": "coalesce(old.points, 0) + new.points"}
-        merge(reopen(), SCORES, frame(spark, SCORES.columns, list(rows)), points, insert=points, sparse=True)
+        merge(reopen(), SCORES, frame(spark, SCORES.columns, list(rows)), points, insert=points)
 
-    reopen().replace(SCORES, spark.range(20_000).selectExpr("id", "0 AS points"))
+    reopen().replace(SCORES, spark.range(1000).selectExpr("id", "0 AS points"))
     whole, revision = files(reopen(), SCORES), reopen().revision(SCORES)
-    add((7, 5), (-1, 2))
-    add((7, 1))
+    add((7, 5), (-1, 2), (8, 1))
+    add((7, 1), (9, None))
+    gone = reopen().read(SCORES).where("id IN (8, 10)")
+    exchange(reopen(), SCORES, remove=gone, add=frame(spark, SCORES.columns, [(10, 4)]))
     assert whole < files(reopen(), SCORES) and reopen().revision(SCORES) != revision
-    assert rows_of(reopen().read(SCORES).where("points > 0")) == [(-1, 2), (7, 6)]
 
-    upsert(reopen(), SCORES, frame(spark, SCORES.columns, [(7, 9)]))
-    assert not reopen().partitions(SCORES.patches)
-    assert rows_of(reopen().read(SCORES).where("points > 0")) == [(-1, 2), (7, 9)]
-    assert reopen().read(SCORES).count() == 20_001
+    (name,) = set(re.findall(r"tallyhall_\w+_scores", reopen().read(SCORES)._jdf.queryExecution().toString()))
+    spark.sql(f"DROP TABLE {name}")
+    assert rows_of(reopen().read(SCORES).where("NOT points <=> 0")) == [(-1, 2), (7, 6), (9, None), (10, 4)]
+    assert reopen().read(SCORES).count() == 1000
+
+
+@pytest.mark.parametrize(
+    ("table", "expected"),
+    [
+        (SCORES, [(0, 2), (1, 1)]),
+        (replace(SCORES, combined_by=("sum(points) AS points",)), [(0, 2), (1, 1)]),
+        (replace(SCORES, layout=ByArrival("id")), [(0, 0), (0, 2), (1, 1)]),
+    ],
+    ids=["versions", "sums", "appends"],
+)
+def test_a_table_is_written_as_one_every_so_many_batches(spark, reopen, monkeypatch, table, expected):
+    monkeypatch.setattr("tallyhall.sources.warehouse.MAX_BATCHES", 3)
+    store, batches = reopen(), []
+    for number in range(3):
+        write = upsert if table == SCORES else Warehouse.append
+        write(store, table, frame(spark, SCORES.columns, [(number % 2, number)]))
+        batches.append(len({Path(file).parent for file in files(store, table)}))
+    assert (batches, rows_of(store.read(table))) == ([1, 2, 1], expected)
+
+
+def test_only_the_day_with_many_batches_is_written_again(spark, reopen, monkeypatch):
+    monkeypatch.setattr("tallyhall.sources.warehouse.MAX_BATCHES", 2)
+    store = reopen()
+    store.append(EVENTS, frame(spark, EVENTS.columns, [(1, day(1)), (2, day(2))]))
+    before = files(store, EVENTS)
+    store.append(EVENTS, frame(spark, EVENTS.columns, [(3, day(2))]))
+    assert len(files(store, EVENTS)) == 2 and len(before & files(store, EVENTS)) == 1
+    assert rows_of(store.read(EVENTS), "id") == [(1,), (2,), (3,)]
 
 
 def test_a_removal_rewrites_only_the_append_that_holds_the_row(spark, reopen):
@@ -157,3 +189,14 @@ def test_only_own_superseded_folders_are_reclaimed(spark, reopen):
     store.reclaim(grace=2)
     assert [path.exists() for path in (of_earlier_run, oldest, older, current)] == [True, False, True, True]
     assert set(reopen().unused_folders()) == {f"file:{path.parent}" for path in (of_earlier_run, older)}
+
+
+def test_expired_days_leave_the_disk_and_the_input_stays(spark, reopen):
+    store = reopen()
+    (exported,) = (Path(file.removeprefix("file:")) for file in files(store, MESSAGES))
+    store.partition_export(MESSAGES)
+    stored = {Path(file.removeprefix("file:")) for file in files(store, MESSAGES)}
+    store.expire(MESSAGES, day(10))
+    store.reclaim(grace=1)
+    assert {(file.exists(), file.parent.name >= "part=2024-01-10") for file in stored} == {(True, True), (False, False)}
+    assert exported.exists() and not reopen().unused_folders()
