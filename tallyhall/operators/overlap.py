@@ -3,24 +3,25 @@
 Most members belong to a few sets and give a few pairs each. A hub, a member of many sets, would give the
 square of that number, so hubs are mostly just counted for pairs that ordinary members proposed. Pairs that
 share nothing but hubs are found separately. A set with a few hubs is filed under every combination of them, so that
-it only meets sets with which it has enough in common. Only sets with many hubs meet others at single hubs.
+it only meets sets with which it has enough in common. Sets with many hubs are compared with the others in
+tiles, which return only the pairs that qualify.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.joins import lookup, stacked
 from tallyhall.operators.ranking import top
-from tallyhall.session import materialize
+from tallyhall.operators.tiles import Tile, places_in_runs, tiling
+from tallyhall.session import materialize, observed, row_count
 
 HUB_DEGREE = 32
 
 # Up to this many hubs give about a thousand combinations at most.
 MAX_COMBINED_HUBS = 10
 
-# Sets with up to this many hubs are compared by their list of hubs; the others are taken one by one.
-MAX_LISTED_HUBS = 256
-
 # Keeps a product such as 0.3 * 10 from being rounded up to 4.
 ROUNDING_MARGIN = 1e-12
 
@@ -79,13 +80,13 @@ def pairs_through_hubs(
 
     offered_share = min_jaccard if nearest else 2 * min_jaccard / (1 + min_jaccard)
     sets = profiles.withColumns({"sought": share_of_size(F.col("floor")), "offered": share_of_size(offered_share)})
-    sets = sets.withColumn("has_few", F.col("hubs") <= min(MAX_COMBINED_HUBS, MAX_LISTED_HUBS))
+    sets = sets.withColumn("has_few", F.col("hubs") <= MAX_COMBINED_HUBS)
     few = sets.where("has_few")
     if nearest:
         among_few = _nearest_by_combination(few, nearest)
     else:
         among_few = _pairs(_combinations(few, "sought", "offered"), _combinations(few, "offered", "hubs"))
-    return stacked(among_few, _pairs_at_single_hubs(hubs, sets, nearest)).where("a != b").selectExpr(
+    return stacked(among_few, _pairs_in_tiles(hubs, sets, nearest)).where("a != b").selectExpr(
         "least(a, b) AS a",
         "greatest(a, b) AS b",
         "IF(a < b, a_size, b_size) AS a_size",
@@ -104,13 +105,14 @@ def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _hub_profiles(hubs: DataFrame) -> DataFrame:
-    """Per set, its number of `hubs` and the list of its `widest` ones, in an order that all sets share."""
+    """Per set, its number of `hubs`, their `fingerprint` and the `widest` few, in an order that all sets share."""
     widest = (
-        top(hubs, ["set_id"], [F.desc("degree"), "member"], MAX_LISTED_HUBS)
+        top(hubs, ["set_id"], [F.desc("degree"), "member"], MAX_COMBINED_HUBS)
         .groupBy("set_id")
         .agg(F.expr("sort_array(collect_list(struct(position, member))).member AS widest"))
     )
-    return hubs.groupBy("set_id", "size").agg(F.count("*").alias("hubs")).join(widest, "set_id")
+    summary = F.count("*").alias("hubs"), F.bit_xor(F.xxhash64("member")).alias("fingerprint")
+    return hubs.groupBy("set_id", "size").agg(*summary).join(widest, "set_id")
 
 
 def _with_floor(
@@ -153,27 +155,41 @@ def _nearest_by_combination(sets: DataFrame, nearest: int) -> DataFrame:
     return lookup(listed, sets.selectExpr("set_id AS b", "size AS b_size"), ["b"])
 
 
-def _pairs_at_single_hubs(hubs: DataFrame, sets: DataFrame, nearest: int | None) -> DataFrame:
-    """The pairs in which a set has many hubs.
+def _pairs_in_tiles(hubs: DataFrame, sets: DataFrame, nearest: int | None) -> DataFrame:
+    """The pairs in which a set has many hubs: all that reach the floor by hubs alone, or each set's `nearest`.
 
-    Two sets that must share n hubs still share one when each leaves out its n - 1 widest. And sets with the same
-    hubs differ only in size as far as hubs go, so only the smallest few can be among anyone's nearest.
+    Sets with the same hubs differ only in size as far as hubs go, so only the smallest few can be among the nearest.
     """
 
-    def telling_hubs(chosen: DataFrame, needed: str) -> DataFrame:
-        left_out = chosen.where(f"hubs >= {needed}").selectExpr(
-            "set_id", "has_few", f"slice(widest, 1, {needed} - 1) AS left_out"
-        )
-        return lookup(hubs, left_out, ["set_id"], "inner").where("NOT array_contains(left_out, member)")
-
-    partners = sets
-    if nearest:
-        alike = sets.withColumn("unlisted", F.expr(f"IF(hubs > {MAX_LISTED_HUBS}, set_id, NULL)"))
-        partners = top(alike, ["widest", "unlisted"], ["size", "set_id"], nearest + 1)
-    seeking, offering = telling_hubs(sets, "sought"), telling_hubs(partners, "offered")
-    return stacked(
-        _pairs(seeking.where("NOT has_few"), offering), _pairs(seeking.where("has_few"), offering.where("NOT has_few"))
+    def compare(entries: pa.Table) -> pa.Table:
+        tile, found = Tile(entries), []
+        size, sought, floor, offers = map(tile.of_owners, ("size", "sought", "floor", "offers"))
+        for a, b, shared in tile.shared(spare=sought - 1, offering=offers):
+            jaccard = shared / (size[a] + size[b] - shared)
+            kept = np.flatnonzero((shared >= sought[a]) & (jaccard >= floor[a]) & (bool(nearest) | (a < b)))
+            if nearest:
+                kept = kept[np.lexsort((-shared[kept], -jaccard[kept], a[kept]))]
+                kept = kept[places_in_runs(a[kept]) < nearest]
+            a, b = a[kept], b[kept]
+            found.append(pa.table([tile.ids[a], tile.ids[b], size[a], size[b], shared[kept]], [*PAIR, "shared"]))
+        return pa.concat_tables(found)
+
+    sets = sets.where("hubs >= least(sought, offered)")
+    partners = top(sets, ["hubs", "fingerprint"], ["size", "set_id"], nearest + 1) if nearest else sets
+    described = sets.join(partners.selectExpr("set_id", "true AS offers"), "set_id", "left").selectExpr(
+        "set_id", "hubs AS entries", "has_few AS minor", "sought", "floor", "offers IS TRUE AS offers"
     )
+    entries = lookup(hubs.drop("degree"), described, ["set_id"], "inner")
+    entries, seen = observed(
+        entries.withColumnsRenamed({"set_id": "owner", "member": "subject"}), major=F.count_if(~F.col("minor"))
+    )
+    tiles, giants = tiling(entries if seen["major"] else entries.limit(0), row_count(entries))
+    pairs = tiles.applyInArrow(compare, ", ".join(f"{name} bigint" for name in (*PAIR, "shared")))
+    if nearest:
+        jaccard = F.expr("shared / (a_size + b_size - shared)")
+        pairs = top(pairs, ["a"], [F.desc(jaccard), F.desc("shared"), "b"], nearest)
+    giants = giants.selectExpr("owner AS set_id", "subject AS member", "size")
+    return pairs.select(*PAIR).unionByName(_pairs(giants, giants).distinct())
 
 
 def _shared_hubs(pairs: DataFrame, hubs: DataFrame) -> DataFrame:

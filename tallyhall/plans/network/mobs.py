@@ -7,6 +7,9 @@ pair, but that costs nanoseconds and is spread over as many tasks as there are t
 
 An account is copied once for every block. So both the number of blocks and their size grow with the root of the
 crowd: four times the accounts give eight times the rows, in four times the tiles.
+
+An account with very many votes would take all of them to each of very many hubs. It is compared with the others in the
+tiles of `operators.tiles` instead, to which votes travel one by one.
 """
 
 from collections.abc import Iterator
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators.components import lowest_reachable
 from tallyhall.operators.joins import lookup
+from tallyhall.operators.tiles import Tile, tiling
 from tallyhall.session import materialize
 
 # The blocks of a small crowd. Larger ones are compared in strips of this length, which bounds the matrices.
@@ -66,6 +70,34 @@ def mob_links(cast: DataFrame, reach: int, min_agreements: int) -> DataFrame:
     return tiles.applyInArrow(compare, "bloc bigint, anchor bigint, partners bigint")
 
 
+def heavy_links(cast: DataFrame, votes: int, reach: int, min_agreements: int) -> DataFrame:
+    """The same rows for the pairs in which a bloc is not `minor`. `cast` has so many `votes`."""
+
+    def compare(entries: pa.Table) -> pa.Table:
+        tile = Tile(entries)
+        accounts, blocs = tile.of_owners("accounts"), len(tile.ids)
+        partners, anchors = np.zeros(blocs, np.int64), np.arange(blocs)
+        for ours, theirs, agreements in tile.shared(reach):
+            ours, theirs = ours[agreements >= min_agreements], theirs[agreements >= min_agreements]
+            np.add.at(partners, ours, accounts[theirs])
+            anchors = lowest_reachable(blocs, anchors[ours], anchors[theirs])[anchors]
+        return pa.table({"bloc": tile.ids, "anchor": tile.ids[anchors], "partners": partners}).filter(partners > 0)
+
+    entries = cast.selectExpr(
+        "bloc AS owner", "xxhash64(group_id, vote) AS subject", "at", "hour", "accounts", "entries", "minor"
+    )
+    tiles, giants = tiling(entries, votes)
+    ours = giants.selectExpr("subject", "explode(sequence(hour - 1, hour + 1)) AS hour", "owner AS bloc", "at AS own")
+    among_giants = (
+        lookup(ours, giants, ["subject", "hour"], "inner")
+        .where(f"bloc != owner AND abs(own - at) <= {reach}")
+        .groupBy("bloc", F.col("owner").alias("anchor"), F.col("accounts").alias("partners"))
+        .count()
+        .where(F.col("count") >= min_agreements)
+    )
+    return tiles.applyInArrow(compare, "bloc bigint, anchor bigint, partners bigint").union(among_giants.drop("count"))
+
+
 def _strip_pairs(block: np.ndarray, low: int, high: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every two strips of rows that a tile compares, one from either of its blocks."""
 

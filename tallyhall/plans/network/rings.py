@@ -14,8 +14,8 @@ from tallyhall.operators.components import connected_components
 from tallyhall.operators.joins import lookup, stacked
 from tallyhall.operators.ordered import look_back
 from tallyhall.operators.ranking import top
-from tallyhall.plans.network.mobs import mob_links
-from tallyhall.session import materialize
+from tallyhall.plans.network.mobs import heavy_links, mob_links
+from tallyhall.session import materialize, observed
 from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.tables import VOTES
 from tallyhall.sources.warehouse import Warehouse
@@ -23,7 +23,7 @@ from tallyhall.sources.warehouse import Warehouse
 AGREEMENT_SECONDS = 3600
 MIN_AGREEMENTS = 3
 
-# Accounts with more votes than this are not compared by their whole list of votes.
+# An account in a mob is copied to each of its crowds with up to this many votes. A heavier one goes vote by vote.
 MAX_LISTED_VOTES = 256
 
 # A vote may propose this many partners one by one.
@@ -56,19 +56,20 @@ def votes_in_company(votes: DataFrame) -> DataFrame:
 
 def lockstep_blocs(votes: DataFrame) -> DataFrame:
     """Each account with enough votes, its `bloc` (the lowest id in the same circles) and its `crowded` groups."""
-    busiest_first = top(votes, ["user_id"], [F.desc("crowd"), "group_id"], MAX_LISTED_VOTES + 1)
-    accounts = materialize(
-        busiest_first.groupBy("user_id")
-        .agg(F.expr("sort_array(collect_list(struct(position, group_id, vote, circle, crowd))) AS cast_votes"))
-        .where(F.array_size("cast_votes") >= MIN_AGREEMENTS)
-        .withColumn("unlisted", F.expr(f"IF(array_size(cast_votes) > {MAX_LISTED_VOTES}, user_id, NULL)"))
+    busiest = (
+        top(votes, ["user_id"], [F.desc("crowd"), "group_id"], MIN_AGREEMENTS)
+        .groupBy("user_id")
+        .agg(F.expr("sort_array(collect_list(struct(position, group_id, crowd))) AS busiest"))
     )
-    same = ["cast_votes", "unlisted"]
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), *BALLOT, "circle")) for seed in (1, 2))
+    circles = votes.groupBy("user_id").agg(F.count("*").alias("entries"), F.array(*halves).alias("fingerprint"))
+    accounts = materialize(circles.where(F.col("entries") >= MIN_AGREEMENTS).join(busiest, "user_id"))
+    same = ["entries", "fingerprint"]
     blocs = accounts.groupBy(*same).agg(F.min("user_id").alias("bloc"), F.count("*").alias("accounts"))
     return lookup(accounts, blocs, same).selectExpr(
-        *("user_id", "bloc", "accounts"),
-        f"slice(cast_votes.group_id, 1, {MIN_AGREEMENTS - 1}) AS crowded",
-        f"unlisted IS NULL AND cast_votes[{MIN_AGREEMENTS - 1}].crowd > {MAX_PAIRED_CROWD} AS in_mob",
+        *("user_id", "bloc", "accounts", "entries"),
+        f"slice(busiest.group_id, 1, {MIN_AGREEMENTS - 1}) AS crowded",
+        f"busiest[{MIN_AGREEMENTS - 1}].crowd > {MAX_PAIRED_CROWD} AS in_mob",
     )
 
 
@@ -105,10 +106,18 @@ def listed_links(cast: DataFrame) -> DataFrame:
 def bloc_links(votes: DataFrame, blocs: DataFrame) -> DataFrame:
     """Rows that connect each ring, and whose `partners` add up to the accounts outside a `bloc` linked with it."""
     cast = lookup(votes.withColumnRenamed("user_id", "bloc"), blocs.drop("user_id"), ["bloc"], "inner")
-    cast = materialize(cast.withColumn("telling", F.expr("NOT array_contains(crowded, group_id)")))
-    if (mobs := cast.where("in_mob")).isEmpty():
-        return listed_links(cast)
-    return listed_links(cast).union(mob_links(mobs, CLOSE, MIN_AGREEMENTS))
+    is_light = F.col("entries") <= MAX_LISTED_VOTES
+    cast, in_mobs = observed(
+        cast.withColumns({"telling": F.expr("NOT array_contains(crowded, group_id)"), "minor": is_light}),
+        light=F.expr("count_if(in_mob AND minor)"),
+        heavy=F.expr("count_if(in_mob AND NOT minor)"),
+    )
+    links = listed_links(cast)
+    if in_mobs["light"]:
+        links = links.union(mob_links(cast.where("in_mob AND minor"), CLOSE, MIN_AGREEMENTS))
+    if in_mobs["heavy"]:
+        links = links.union(heavy_links(cast.where("in_mob"), sum(in_mobs.values()), CLOSE, MIN_AGREEMENTS))
+    return links
 
 
 def rings(votes: DataFrame) -> DataFrame:

@@ -123,9 +123,9 @@ def test_overlaps_find_every_similar_pair(sets_with_hubs, monkeypatch, combined_
     assert rows_of(found, "a", "b", "shared", "jaccard") == expected
 
 
-@pytest.mark.parametrize("listed_hubs", [256, 4])
-def test_nearest_sets_are_exact_without_listing_all_pairs(sets_with_hubs, monkeypatch, listed_hubs):
-    monkeypatch.setattr("tallyhall.operators.overlap.MAX_LISTED_HUBS", listed_hubs)
+@pytest.mark.parametrize("combined_hubs", [10, 4])
+def test_nearest_sets_are_exact_without_listing_all_pairs(sets_with_hubs, monkeypatch, combined_hubs):
+    monkeypatch.setattr("tallyhall.operators.overlap.MAX_COMBINED_HUBS", combined_hubs)
     memberships, pairs = sets_with_hubs
 
     def two_nearest(rows):
