@@ -1,12 +1,17 @@
 """Train a log-bilinear language model on a corpus, and score texts with it.
 
 Tokens are a text's words, with A to Z in lower case, and one end token. The most frequent tokens are symbols of the
-neural model. All others share one symbol, whose probability is divided among them by their counts plus one half, with
-one more half for any unknown token. So probabilities add up to 1 over the whole vocabulary, however large.
+neural model. Every other token is hashed to one of many further symbols, which have vectors like the first, so a rare
+word too is predicted from its context and predicts what follows it. A last step divides a hashed symbol's probability
+among its tokens by their counts plus one half, with one more half for an unknown token. So probabilities add up to 1
+over the whole vocabulary, however large.
 
-Training reads every training text once. In each round all tasks start from the same parameters, learn from their own
-texts, and Spark averages the results. The vocabulary stays a table: a bounded list of its most frequent tokens
-travels with the tasks, and the counts of the others are joined.
+Training reads every training text once. Texts are dealt into shards and put in order by a hash of their id and text. In
+each round some shards start from the same parameters and learn from their texts, and Spark averages the results in
+fixed point. So the model depends only on the rows and the seed, not on files, partitions or the cluster.
+
+The vocabulary stays a table: a bounded list of its most frequent tokens travels with the tasks, and the counts of the
+others are joined.
 """
 
 import math
@@ -27,25 +32,31 @@ from tallyhall.operators.joins import lookup
 from tallyhall.session import materialize
 
 END_TOKEN = 0
-SHARED_SYMBOL = 0
 SMOOTHING = 0.5
 MIN_SYMBOL_COUNT = 5
+TOKENS_PER_HASHED_SYMBOL = 50
 PARAMETERS_PER_ROW = 32
 
-# Averaging many models that have each seen little learns little, so tasks are merged up to this share of a round.
-MIN_TOKENS_PER_TASK = 500_000
+# The weights of a round's shards add up to about this, which leaves 27 bits for the size of a step.
+FIXED_POINT = 1 << 36
+
+# Averaging many models that have each seen little learns little, so a shard has up to about this many tokens.
+TOKENS_PER_SHARD = 500_000
+SHUFFLED_TOKENS = 1 << 18
 
 
 @dataclass(frozen=True)
 class ModelShape:
-    """`context` tokens predict the next, with vectors of `width` numbers for at most `symbols` symbols.
+    """`context` tokens predict the next, with vectors of `width` numbers.
 
-    Parameters are averaged `rounds` times. `listed_tokens` bounds the counts sent to tasks and changes no score.
+    At most `symbols` tokens have vectors of their own, and the others share at most `hashed_symbols`. Parameters are
+    averaged `rounds` times. `listed_tokens` bounds the counts sent to tasks and changes no score.
     """
 
     context: int = 3
     width: int = 12
     symbols: int = 1 << 14
+    hashed_symbols: int = 1 << 14
     rounds: int = 3
     listed_tokens: int = 1 << 19
     seed: int = 0
@@ -53,11 +64,23 @@ class ModelShape:
 
 @dataclass(frozen=True)
 class Listing:
-    """The most frequent tokens by falling count. The first `symbols - 1` of them are the symbols from 1 on."""
+    """The most frequent tokens by falling count. The first `own` of them are symbols, and the hashed symbols follow.
+
+    `masses` has the smoothed count of every symbol.
+    """
 
     tokens: np.ndarray
     counts: np.ndarray
-    symbols: int
+    own: int
+    masses: np.ndarray
+
+    def symbols(self, tokens: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """The symbols of tokens with these places in the listing; -1 stands for an unlisted token."""
+        return np.where((ranks >= 0) & (ranks < self.own), ranks, self.own + tokens % (len(self.masses) - self.own))
+
+    def end_symbol(self) -> int:
+        end = np.array([END_TOKEN])
+        return self.symbols(end, pd.Index(self.tokens[: self.own]).get_indexer(end))[0]
 
 
 @dataclass(frozen=True)
@@ -74,20 +97,22 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> LanguageModel:
     """Learn from every row, repeated ones each time. A null or empty text is just an end token.
 
-    Without rows the model knows only the unknown token, and every text has probability 1.
+    A very long text is learned whole, and other columns are ignored. Tokens that tie for the last symbol of their own
+    are all hashed. Without rows the model knows only the unknown token, and every text has probability 1.
     """
     texts = texts_of(docs)
     partial_counts = texts.select("text").mapInArrow(_token_counts, "token bigint, count bigint")
     counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
     train_tokens, vocabulary = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    listing = _most_frequent(counts, shape)
+    listing = _most_frequent(counts, train_tokens, shape)
 
-    masses = _symbol_masses(listing, train_tokens, vocabulary)
-    network = LogBilinear.untrained(masses / masses.sum(), shape.context, shape.width, shape.seed)
-    tasks = train_tokens // (shape.rounds * MIN_TOKENS_PER_TASK) + 1
+    network = LogBilinear.untrained(listing.masses / listing.masses.sum(), shape.context, shape.width, shape.seed)
+    shards = train_tokens // (shape.rounds * TOKENS_PER_SHARD) + 1
+    lot = F.xxhash64("doc_id", "text", F.lit(shape.seed))
     for number in range(shape.rounds):
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), shape.rounds) == number).select("text").coalesce(tasks)
-        network = _train_round(share, listing, network, [shape.seed, number])
+        share = texts.where(F.pmod(F.xxhash64("doc_id"), shape.rounds) == number).select(lot.alias("lot"), "text")
+        dealt = share.repartitionById(shards, F.pmod("lot", shards).cast("int")).sortWithinPartitions("lot")
+        network = _train_round(dealt.select("text"), shards, listing, network, [shape.seed, number])
     return LanguageModel(counts, train_tokens, vocabulary, listing, network)
 
 
@@ -95,7 +120,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row: `doc_id`, `n_tokens`, the `n_known` of them that training saw, and two log10 probabilities.
 
     `score` is the model's, and `perplexity` follows from it. `base_score` comes from the smoothed counts alone. A null
-    or empty text is one end token, and equal texts get equal scores up to rounding.
+    or empty text is one end token, a very long one is scored whole, and equal texts get equal scores up to rounding.
+    Other columns are ignored, and no rows give no rows.
     """
     listing, network = model.listing, model.network
     # Rows are numbered and stored by the same task, so a retry cannot mix two numberings.
@@ -103,20 +129,19 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         texts_of(docs)
         .mapInArrow(
             lambda batches: _partial_scores(batches, listing, network),
-            """doc_id bigint, n_tokens bigint, n_shared bigint, of_symbols double, own_masses double,
-            shared_masses double, unlisted array<bigint>""",
+            "doc_id bigint, n_tokens bigint, per_mass double, masses double, unlisted array<bigint>",
         )
         .withColumn("row", F.monotonically_increasing_id())
     )
     # The tasks took every unlisted token for unknown. Those that training saw gain what their counts add.
     unlisted = scored.select("row", F.explode("unlisted").alias("token"))
     gains = (
-        lookup(unlisted, model.counts.hint("shuffle_hash"), ["token"], "inner")
+        lookup(unlisted, model.counts.hint("merge"), ["token"], "inner")
         .groupBy("row")
         .agg(F.count("*").alias("n_found"), F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("gain"))
     )
-    masses = _symbol_masses(listing, model.train_tokens, model.vocabulary)
-    shared = F.col("shared_masses") + F.coalesce("gain", F.lit(0.0))
+    masses = F.col("masses") + F.coalesce("gain", F.lit(0.0))
+    all_mass = model.train_tokens + SMOOTHING * (model.vocabulary + 1)
     return (
         scored.withColumn("unlisted", F.size("unlisted"))
         .join(gains, "row", "left")
@@ -124,8 +149,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "doc_id",
             "n_tokens",
             F.expr("n_tokens - unlisted + coalesce(n_found, 0) AS n_known"),
-            (F.col("own_masses") + shared - F.col("n_tokens") * math.log10(masses.sum())).alias("base_score"),
-            (F.col("of_symbols") + shared - F.col("n_shared") * math.log10(masses[SHARED_SYMBOL])).alias("score"),
+            (masses - F.col("n_tokens") * math.log10(all_mass)).alias("base_score"),
+            (masses + F.col("per_mass")).alias("score"),
         )
         .withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
     )
@@ -145,7 +170,7 @@ def _token_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"token": tokens[bounds[:-1]], "count": np.diff(bounds)})
 
 
-def _most_frequent(counts: DataFrame, shape: ModelShape) -> Listing:
+def _most_frequent(counts: DataFrame, train_tokens: int, shape: ModelShape) -> Listing:
     """List tokens down to the lowest count whose tokens still all fit."""
     room = max(shape.listed_tokens, shape.symbols)
     tally = counts.groupBy("count").agg(F.count("*").alias("tokens")).orderBy(F.desc("count")).limit(room).toPandas()
@@ -153,20 +178,14 @@ def _most_frequent(counts: DataFrame, shape: ModelShape) -> Listing:
     listed = counts.where(F.col("count") >= min(fitting, default=math.inf)).toArrow()
     tokens, frequency = map(np.array, listed.sort_by([("count", "descending"), ("token", "ascending")]).columns)
     # Ties are left out together here too, so the symbols do not depend on the room.
-    highest_left_out = frequency[shape.symbols - 1] if len(frequency) >= shape.symbols else 0
-    own_symbols = int((frequency > max(highest_left_out, MIN_SYMBOL_COUNT - 1)).sum())
-    return Listing(tokens, frequency, 1 + own_symbols)
-
+    highest_hashed = max(int(frequency[shape.symbols]) if len(frequency) > shape.symbols else 0, MIN_SYMBOL_COUNT - 1)
+    own = frequency[frequency > highest_hashed]
 
-def _symbol_masses(listing: Listing, train_tokens: int, vocabulary: int) -> np.ndarray:
-    """The smoothed count of each symbol."""
-    own = listing.counts[: listing.symbols - 1] + SMOOTHING
-    return np.concatenate([[train_tokens + SMOOTHING * (vocabulary + 1) - own.sum()], own])
-
-
-def _symbols(ranks: np.ndarray, listing: Listing) -> np.ndarray:
-    """The symbols of tokens with these places in the listing; -1 stands for an unlisted token."""
-    return np.where(ranks + 1 < listing.symbols, ranks + 1, SHARED_SYMBOL)
+    hashed = min((train_tokens - int(own.sum())) // TOKENS_PER_HASHED_SYMBOL + 1, shape.hashed_symbols)
+    rare = counts.where(F.col("count") <= highest_hashed)
+    symbols, sums = rare.groupBy(F.pmod("token", hashed)).agg(F.sum(F.col("count") + SMOOTHING)).toArrow().columns
+    of_hashed = np.bincount(symbols.to_numpy(), sums.to_numpy(), minlength=hashed)
+    return Listing(tokens, frequency, len(own), np.concatenate([own, of_hashed]) + SMOOTHING)
 
 
 def _contexts(symbols: np.ndarray, bounds: np.ndarray, length: int, end_symbol: int) -> np.ndarray:
@@ -175,53 +194,63 @@ def _contexts(symbols: np.ndarray, bounds: np.ndarray, length: int, end_symbol:
     return np.column_stack([np.where(place >= back, np.roll(symbols, back), end_symbol) for back in steps_back])
 
 
-def _train_round(texts: DataFrame, listing: Listing, network: LogBilinear, seed: list[int]) -> LogBilinear:
-    """Let every task learn from its texts, and return the mean of their models, weighted by their tokens."""
-    size = len(network.parameters)
+def _examples(batches: Iterable[pa.RecordBatch], listing: Listing, context: int) -> Iterator[np.ndarray]:
+    """Rows of a context and its next symbol, in stretches whose ends do not depend on where the batches end."""
+    index, end_symbol = pd.Index(listing.tokens[: listing.own]), listing.end_symbol()
+    waiting = np.empty((0, context + 1), np.int64)
+    for chunk in chunks(batches):
+        tokens, bounds = _tokens(chunk["text"])
+        symbols = listing.symbols(tokens, index.get_indexer(tokens))
+        waiting = np.vstack([waiting, np.column_stack([_contexts(symbols, bounds, context, end_symbol), symbols])])
+        while len(waiting) >= SHUFFLED_TOKENS:
+            stretch, waiting = np.split(waiting, [SHUFFLED_TOKENS])
+            yield stretch
+    yield waiting
+
+
+def _train_round(texts: DataFrame, shards: int, listing: Listing, network: LogBilinear, seed: list[int]) -> LogBilinear:
+    """Let every shard learn from its texts, and return the mean of their models, weighted by their tokens."""
+    size, weight_per_token = len(network.parameters), FIXED_POINT / (shards * TOKENS_PER_SHARD)
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = replace(network, parameters=network.parameters.astype(np.float32))
-        index, noise = pd.Index(listing.tokens[: listing.symbols - 1]), own.choices.noise_table()
-        end_symbol = 1 + index.get_indexer([END_TOKEN])[0]
         random, learned = np.random.default_rng([*seed, TaskContext.get().partitionId()]), 0
-        for chunk in chunks(batches):
-            tokens, bounds = _tokens(chunk["text"])
-            symbols = 1 + index.get_indexer(tokens)
-            own.learn(_contexts(symbols, bounds, own.context, end_symbol), symbols, noise, random)
-            learned += len(tokens)
+        noise = own.choices.noise_table()
+        for examples in _examples(batches, listing, own.context):
+            own.learn(examples[:, :-1].copy(), examples[:, -1], noise, random)
+            learned += len(examples)
         if learned:
-            starts = np.arange(0, size, PARAMETERS_PER_ROW)
-            values = as_lists(np.append(starts, size), own.parameters)
-            yield pa.record_batch({"start": starts, "tokens": np.full(len(starts), float(learned)), "values": values})
-
-    weighted = [f"sum(get(values, {place}) * tokens) / sum(tokens)" for place in range(PARAMETERS_PER_ROW)]
-    learned = texts.mapInArrow(learn, "start bigint, tokens double, values array<float>")
-    means = learned.groupBy("start").agg(*map(F.expr, weighted)).toArrow().sort_by("start").drop_columns("start")
+            starts, weight = np.arange(0, size, PARAMETERS_PER_ROW), math.ceil(learned * weight_per_token)
+            steps = as_lists(np.append(starts, size), own.parameters - network.parameters)
+            yield pa.record_batch({"start": starts, "weight": np.full(len(starts), weight), "steps": steps})
+
+    # Whole numbers add up to the same in any order.
+    sums = [f"sum(bigint(double(get(steps, {place})) * weight)) / sum(weight)" for place in range(PARAMETERS_PER_ROW)]
+    learned = texts.mapInArrow(learn, "start bigint, weight bigint, steps array<float>")
+    means = learned.groupBy("start").agg(*map(F.expr, sums)).toArrow().sort_by("start").drop_columns("start")
     if not means.num_rows:
         return network
-    return replace(network, parameters=np.column_stack(means.columns).ravel()[:size].astype(np.float32))
+    moved = network.parameters + np.column_stack(means.columns).ravel()[:size]
+    return replace(network, parameters=moved.astype(np.float32))
 
 
 def _partial_scores(
     batches: Iterable[pa.RecordBatch], listing: Listing, network: LogBilinear
 ) -> Iterator[pa.RecordBatch]:
-    """Per text, in log10: its symbols' probability, and the smoothed counts of tokens with own and shared symbols."""
+    """Per text, in log10: its tokens' smoothed counts, and its symbols' probabilities per unit of such counts."""
     index, log_masses = pd.Index(listing.tokens), np.log10(np.append(listing.counts, 0) + SMOOTHING)
-    end_symbol = _symbols(index.get_indexer([END_TOKEN]), listing)[0]
+    end_symbol, of_symbols = listing.end_symbol(), np.log10(listing.masses)
     for chunk in chunks(batches):
         tokens, bounds = _tokens(chunk["text"])
         ranks = index.get_indexer(tokens)
-        symbols, masses, unlisted = _symbols(ranks, listing), log_masses[ranks], np.flatnonzero(ranks < 0)
-        is_shared = symbols == SHARED_SYMBOL
-        of_symbols = network.log_probabilities(_contexts(symbols, bounds, network.context, end_symbol), symbols)
+        symbols, unlisted = listing.symbols(tokens, ranks), np.flatnonzero(ranks < 0)
+        predicted = network.log_probabilities(_contexts(symbols, bounds, network.context, end_symbol), symbols)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": np.diff(bounds),
-                "n_shared": segment_sums(is_shared, bounds),
-                "of_symbols": segment_sums(of_symbols, bounds) / math.log(10),
-                "own_masses": segment_sums(masses * ~is_shared, bounds),
-                "shared_masses": segment_sums(masses * is_shared, bounds),
+                "per_mass": segment_sums(predicted / math.log(10) - of_symbols[symbols], bounds),
+                "masses": segment_sums(log_masses[ranks], bounds),
                 "unlisted": as_lists(np.searchsorted(unlisted, bounds), tokens[unlisted]),
             }
         )

@@ -6,14 +6,18 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tallyhall.llm import language_model, log_bilinear
 from tallyhall.llm.language_model import ModelShape, score_texts, train_language_model
 from tallyhall.llm.log_bilinear import LogBilinear
+from tallyhall.llm.words import split_words
 from tests.llm.support import ODD_ROWS, by_id, documents, records, words_of
+from tests.support import spark_conf
 
 # Small enough that many tokens share a symbol and most counts must be joined.
-SHAPE = ModelShape(symbols=64, listed_tokens=100, rounds=2)
+SHAPE = ModelShape(symbols=64, hashed_symbols=16, listed_tokens=100, rounds=2)
 
 
 def counting_text(seed: int) -> str:
@@ -76,8 +80,84 @@ def test_counts_and_base_scores_equal_brute_force(spark, model):
 
 def test_without_its_vectors_the_model_is_the_base_model(spark, model):
     blank = replace(model, network=replace(model.network, parameters=np.zeros_like(model.network.parameters)))
+    # But for the unknown token, which each hashed symbol has and the base model has once.
+    spread = math.log10(1 + 0.5 * (SHAPE.hashed_symbols - 1) / (model.train_tokens + 0.5 * (model.vocabulary + 1)))
     for row in records(score_texts(documents(spark, SCORED), blank)):
-        assert row["score"] == pytest.approx(row["base_score"], rel=1e-5)
+        assert row["score"] == pytest.approx(row["base_score"] - row["n_tokens"] * spread, rel=1e-5)
+
+
+def test_scores_equal_a_plain_loop_over_the_tokens(spark, model):
+    def hashed(word: str | None) -> int:
+        return int(split_words(pa.array([word])).hashes().view(np.int64)[0]) if word else 0
+
+    counts = Counter(token for _, text in TRAINING for token in tokens_of(text))
+    own, choices = model.listing.tokens[: model.listing.own].tolist(), model.network.choices
+    inputs, positions, outputs = (table[:, :-1].astype(float) for table in model.network.tables())
+
+    def symbol(token: str | None) -> int:
+        return own.index(code) if (code := hashed(token)) in own else len(own) + code % SHAPE.hashed_symbols
+
+    masses = np.array([0.0] * len(own) + [0.5] * SHAPE.hashed_symbols)
+    np.add.at(masses, list(map(symbol, counts)), np.array(list(counts.values())) + 0.5)
+
+    def probability(token: str | None, before: list) -> float:
+        predicted = np.append(np.concatenate([inputs[symbol(each)] for each in before[::-1]]) @ positions, 1)
+        odds, own_class = np.exp(outputs @ predicted), choices.class_of[symbol(token)]
+        of_classes = odds[: choices.classes] * np.bincount(choices.class_of, masses)
+        of_siblings = odds[choices.classes :] * masses * (choices.class_of == own_class)
+        of_symbol = of_classes[own_class] / of_classes.sum() * of_siblings[symbol(token)] / of_siblings.sum()
+        return of_symbol * (counts[token] + 0.5) / masses[symbol(token)]
+
+    texts = [None, SCORED[-2][1], ODD_ROWS[-2][1], counting_text(-1)[:400]]
+    scored = by_id(score_texts(documents(spark, list(enumerate(texts))), model))
+    for doc_id, padded in enumerate([None] * 3 + tokens_of(text) for text in texts):
+        expected = sum(math.log10(probability(padded[at], padded[at - 3 : at])) for at in range(3, len(padded)))
+        assert scored[doc_id]["score"] == pytest.approx(expected, rel=1e-4)
+
+
+def test_the_gradient_equals_finite_differences(monkeypatch):
+    draw, gradients = np.random.default_rng(2), []
+    network = replace(zipf_network(), parameters=draw.normal(0, 0.5, len(zipf_network().parameters)))
+    contexts = draw.integers(5, size=(9, 2))
+    chosen = network._with_noise(draw.integers(300, size=9), network.choices.noise_table(), draw)
+
+    def objective() -> float:
+        vectors, predicted = network.tables()[2][chosen][:, :, :-1], network._predict(contexts)[1]
+        log_odds = (vectors * predicted).sum(axis=2) - math.log(log_bilinear.NOISE_SAMPLES)
+        return -np.logaddexp(0, -log_odds[:2]).sum() - np.logaddexp(0, log_odds[2:]).sum()
+
+    monkeypatch.setattr(log_bilinear, "_ascend", lambda *arguments: gradients.append(arguments[:3]))
+    network._step(contexts, chosen)
+    assert len(gradients) == 3
+    for table, rows, gradient in gradients:
+        for (place, column), expected in np.ndenumerate(gradient):
+            before = objective()
+            table[rows[place], column] += 1e-7
+            assert (objective() - before) / 1e-7 == pytest.approx(expected, abs=1e-3)
+
+
+def test_the_model_is_the_same_however_the_input_is_laid_out(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TOKENS_PER_SHARD", 20_000)
+    docs, models, scores = documents(spark, TRAINING[240:]), [], []
+    for partitions in (1, 3, 8):
+        with spark_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(3 * partitions)}):
+            models.append(train_language_model(docs.repartition(partitions), SHAPE))
+            scores.append(sorted(row["score"] for row in records(score_texts(docs, models[-1]))))
+    assert all(np.array_equal(model.network.parameters, models[0].network.parameters) for model in models)
+    assert all(each == pytest.approx(scores[0], rel=1e-6) for each in scores)
+
+
+def test_words_without_a_symbol_of_their_own_are_predicted_and_predict(spark):
+    docs = documents(spark, TRAINING[:150])
+    model = train_language_model(docs, ModelShape(symbols=2, rounds=1))
+    scored = by_id(score_texts(documents(spark, [(1, counting_text(-2))]), model))
+    assert model.listing.own <= 2 and scored[1]["perplexity"] < 4
+
+
+@pytest.mark.parametrize(("symbols", "own"), [(2, 1), (3, 3)])
+def test_tokens_that_tie_for_the_last_symbol_are_all_hashed(spark, symbols, own):
+    docs = documents(spark, [(1, "a " * 9 + "b c " * 6 + "d " * 5)])
+    assert train_language_model(docs, ModelShape(symbols=symbols, rounds=1)).listing.own == own
 
 
 def test_an_unseen_text_is_far_likelier_in_order_than_shuffled(spark, model):
