@@ -8,11 +8,16 @@ The guarantee: n good holdout documents cut the space of all good documents into
 blocks hold more than a share `risk` has probability P(Binomial(n, risk) < b) exactly. The largest b that keeps this
 below the allowed error is dealt out to the rules in turn, and the allowed error shared among the strata (Bonferroni).
 Any looser cutoff keeps the bound, so the choice among the certified cutoffs needs no further correction.
+
+Every stratum is certified on its own labels alone. Where they give a rule no cutoff, it may borrow one that rejects
+none of its good documents. If its labels certify the rule, that is the strictest such cutoff found anywhere, and the
+bound stands. If they are too few, it is the cutoff of all strata pooled, provided that the stratum's good documents
+pass all pooled cutoffs. The stratum then reports the wider bound that its labels support.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.llm.corpus import binary_labels, text_hash, texts_of, without
@@ -40,14 +45,14 @@ CUTOFF_STEPS = 1000
 class RiskControl:
     """With the given `confidence`, no stratum loses more than `risk` of its good documents that pass the base rules.
 
-    Strata with fewer than `min_good` good labelled documents are calibrated as one, and the bound holds for them
-    together. Within the bound, a cutoff gives up one good document to catch `false_rejection_cost` more bad ones.
+    Within the bound, a cutoff gives up one good document to catch `false_rejection_cost` more bad ones. A stratum with
+    too few labels to certify a rule may still `borrow` its pooled cutoff, and then has a wider bound of its own.
     """
 
     risk: float = 0.05
     confidence: float = 0.95
-    min_good: int = 300
     false_rejection_cost: float = 20.0
+    borrow: bool = True
 
     def __post_init__(self) -> None:
         if not (0 < self.risk < 1 and 0 < self.confidence < 1):
@@ -59,7 +64,7 @@ def measure_texts(docs: DataFrame, stratum: str = "lang") -> DataFrame:
 
     `word_chars` are the code points in words. `n_lines` have a word, and `n_dup_lines` of them equal an earlier line.
     `n_repeat_words` lie in a window of three words that occurs twice or more. A null or empty text has all counts 0
-    and fails the base rules.
+    and fails the base rules. A very long text is measured whole.
     """
     split = texts_of(docs, text_hash(), F.col(stratum).cast("string").alias("stratum")).withColumns(
         {
@@ -89,27 +94,42 @@ def measure_texts(docs: DataFrame, stratum: str = "lang") -> DataFrame:
 
 
 def calibrate_cutoffs(measures: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:
-    """For each `stratum`: its `good_documents` in the holdout, and `cutoffs`, a map from rule to share.
+    """For each `stratum`: its `good_documents` in the holdout, `cutoffs` from rule to share, and their `risk_bound`.
 
-    `labels.quality` is 1 for good and 0 for bad documents; copies of a text count once. A rule gets a cutoff only if
-    one is certified and worth its cost, and a stratum without any has no row. Null is a stratum like any other.
+    `labels.quality` is 1 for good and 0 for bad documents; copies of a text count once. A rule has a cutoff only if one
+    is worth its cost. Null is a stratum like any other, and one without labels that borrows has the bound 1.
     """
     labelled = measures.where(~F.col("base_failed")).join(binary_labels(labels, "quality"), "doc_id")
     levels = (F.ceil(F.expr(share) * CUTOFF_STEPS).alias(rule) for rule, share in RULES.items())
-    holdout = materialize(labelled.drop("doc_id").distinct().select("stratum", "label", *levels))
-    strata = materialize_keys(
-        holdout.groupBy("stratum")
-        .agg((F.sum("label") < control.min_good).alias("pooled"))
-        .selectExpr("stratum", "struct(pooled, IF(pooled, NULL, stratum) AS name) AS family")
-    )
-    holdout = lookup(holdout, strata, ["stratum"])
+    alone, pooled = "struct(false AS pooled, stratum AS name)", "struct(true AS pooled, string(NULL) AS name)"
+    in_both = F.expr(f"explode(array({alone}, {pooled})) AS family")
+    holdout = materialize(labelled.drop("doc_id").distinct().select(in_both, "label", *levels))
     worst = F.struct(*(F.max(rule).alias(rule) for rule in RULES)).alias("worst_good")
     families = materialize_keys(holdout.where("label = 1").groupBy("family").agg(F.count("*").alias("n"), worst))
 
-    error = (1 - control.confidence) / max(families.count(), 1)
-    allowances = certified_blocks(families.selectExpr("family", "n AS good_documents"), control.risk, error)
-    cutoffs = _best_cutoffs(lookup(holdout, families, ["family"], "inner"), allowances, control.false_rejection_cost)
-    return strata.join(cutoffs, "family").drop("family")
+    error = (1 - control.confidence) / max(families.where("NOT family.pooled").count(), 1)
+    sizes = families.selectExpr("family", "n AS good_documents")
+    allowances = materialize_keys(certified_blocks(sizes, control.risk, error))
+    candidates = lookup(holdout, families, ["family"], "inner")
+    found = materialize_keys(_best_cutoffs(candidates, allowances, control.false_rejection_cost))
+
+    strata = measures.select("stratum").distinct().withColumn("family", F.expr(alone))
+    each_rule = ", ".join(f"'{rule}', {turn}, coalesce(worst_good.{rule}, 0)" for turn, rule in enumerate(RULES, 1))
+    wanted = (
+        strata.join(families, "family", "left")
+        .join(allowances, "family", "left")
+        .fillna(0, ["good_documents", "blocks"])
+        .selectExpr("*", f"stack({len(RULES)}, {each_rule}) AS (rule, turn, worst)")
+    )
+    chosen = _with_borrowed(wanted.join(found, ["family", "rule"], "left"), found, control.borrow)
+    entries = F.collect_list(F.when(F.isnotnull("cutoff"), F.struct("rule", "cutoff")))
+    is_certified = F.expr("every(cutoff IS NULL OR turn <= blocks)")
+    return (
+        chosen.groupBy("stratum", "good_documents")
+        .agg(F.map_from_entries(F.sort_array(entries)).alias("cutoffs"), is_certified.alias("certified"))
+        .withColumn("risk_bound", F.when(F.col("certified"), control.risk).otherwise(_supported_risk(error)))
+        .drop("certified")
+    )
 
 
 def certified_blocks(holdouts: DataFrame, risk: float, error: float) -> DataFrame:
@@ -136,11 +156,11 @@ def apply_cutoffs(measures: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add the `failed_rules` of each text that passes the base rules, and whether it is `kept`.
 
     A share equal to its cutoff passes. `calibrated_rules` are those with a cutoff in the text's stratum; where there
-    are none, only the base rules have judged it.
+    are none, only the base rules have judged it. `risk_bound` is the share of good documents that they may cost there.
     """
     failures = ", ".join(f"IF({share} > cutoffs['{rule}'], '{rule}', NULL)" for rule, share in RULES.items())
     return (
-        lookup(measures, materialize_keys(cutoffs.select("stratum", "cutoffs")), ["stratum"])
+        lookup(measures, materialize_keys(cutoffs.select("stratum", "cutoffs", "risk_bound")), ["stratum"])
         .withColumn("failed_rules", F.expr(f"IF(base_failed, array(), array_compact(array({failures})))"))
         .withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
         .withColumn("calibrated_rules", F.coalesce(F.map_keys("cutoffs"), F.array()))
@@ -151,7 +171,10 @@ def apply_cutoffs(measures: DataFrame, cutoffs: DataFrame) -> DataFrame:
 def judge_quality(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", control: RiskControl = RiskControl()
 ) -> DataFrame:
-    """Measure all texts once, calibrate on the labelled ones and give every row its verdict."""
+    """Measure all texts once, calibrate on the labelled ones and give every row its verdict.
+
+    Repeated rows get the same verdict, other columns are ignored, and no rows give no rows.
+    """
     measures = materialize(measure_texts(docs, stratum))
     return apply_cutoffs(measures, calibrate_cutoffs(measures, labels, control))
 
@@ -159,7 +182,7 @@ def judge_quality(
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", control: RiskControl = RiskControl()
 ) -> DataFrame:
-    """The rows that `judge_quality` keeps. Null and empty texts go; repeated rows go or stay together."""
+    """The rows that `judge_quality` keeps, with all their columns. Null and empty texts go; repeats share a fate."""
     return without(docs, judge_quality(docs, labels, stratum, control).where(~F.col("kept")))
 
 
@@ -186,8 +209,28 @@ def _best_cutoffs(holdout: DataFrame, allowances: DataFrame, false_rejection_cos
         candidates.join(allowances, "family")
         .where(F.col("good_lost") * len(RULES) + turn <= F.col("blocks"))
         .where("bad_caught > 0 AND gain >= 0 AND cutoff IS NOT NULL")
-        .groupBy("family", "good_documents", "rule")
+        .groupBy("family", "rule")
         .agg(F.max_by("cutoff", F.expr("struct(gain, -good_lost, bad_caught)")).alias("cutoff"))
-        .groupBy("family", "good_documents")
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("rule", "cutoff")))).alias("cutoffs"))
     )
+
+
+def _with_borrowed(rules: DataFrame, found: DataFrame, beyond_certified: bool) -> DataFrame:
+    """Fill in a missing `cutoff` from those `found` elsewhere, unless it lies below the `worst` good level."""
+    # One row per rule, and cutoffs lie on a fixed grid.
+    offers = found.groupBy("rule").agg(
+        F.collect_set("cutoff").alias("anywhere"), F.expr("max(IF(family.pooled, cutoff, NULL)) AS pooled")
+    )
+    strictest = F.expr(f"array_min(filter(anywhere, it -> it >= worst / {CUTOFF_STEPS}))")
+    fits_pool = F.expr(f"every((pooled < worst / {CUTOFF_STEPS}) IS NOT TRUE) OVER (PARTITION BY stratum)")
+    borrowed = F.when(F.expr("turn <= blocks"), strictest).when(fits_pool & beyond_certified, F.col("pooled"))
+    return rules.join(F.broadcast(offers), "rule", "left").withColumn("cutoff", F.coalesce("cutoff", borrowed))
+
+
+def _supported_risk(error: float) -> Column:
+    """The least risk, rounded up to the grid, at which `good_documents` would certify one block for every rule."""
+    risk, ways, terms = f"(step / {CUTOFF_STEPS})", "1D", []
+    for k in range(len(RULES)):
+        terms.append(f"{ways} * pow({risk}, {k}) * pow(1 - {risk}, greatest(good_documents - {k}, 0))")
+        ways += f" * (good_documents - {k}) / {k + 1}"
+    enough = f"filter(sequence(1, {CUTOFF_STEPS}), step -> {' + '.join(terms)} <= {error}D)"
+    return F.expr(f"coalesce(array_min({enough}) / {CUTOFF_STEPS}, 1D)")

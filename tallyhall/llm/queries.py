@@ -106,11 +106,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the quality rules, with cutoffs calibrated for its language.
 
     `calibrated_rules` names the rules that have such a cutoff. Where it is empty, only the base rules applied.
+    `risk_bound` is the share of the language's good documents that these rules are certified to reject at most.
     """
     return judge_quality(read_documents(spark, data_dir), read_labels(spark, data_dir)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules")),
         F.array_join("calibrated_rules", ",").alias("calibrated_rules"),
+        "risk_bound",
     )
 
 
@@ -136,7 +138,8 @@ def packed_token_index(spark: SparkSession, data_dir: str, tokenizer: str | None
     """
     folder, tokenizer = new_folder(spark), tokenizer or _in_tokenizer_folder(TOKENIZER_FILE)
     write_tokens(read_documents(spark, data_dir), folder, tokenizer, END_OF_DOCUMENT_ID)
-    return read_tokens(spark, folder, as_bytes=True).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+    written = read_tokens(spark, folder, as_bytes=True)
+    return written.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,12 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pytest
 
 from tallyhall.llm.quality_rules import (
     RULES,
     RiskControl,
+    apply_cutoffs,
     calibrate_cutoffs,
     certified_blocks,
     drop_low_quality,
@@ -78,31 +80,101 @@ def test_cutoffs_as_strict_as_allowed_keep_the_risk_in_every_stratum(spark):
 
 
 def test_each_stratum_gets_the_cutoff_that_its_labels_support(spark):
-    # Symbols are normal in code. The two small strata certify a cutoff only together.
+    # Symbols are normal in code. The stratum without bad labels borrows a cutoff, as does the one without any.
     kinds = [("prose", 0, 1)] * 320 + [("prose", 30, 0)] * 20 + [("code", 30, 1)] * 320 + [("code", 80, 0)] * 20
     kinds += [("small", 0, 1)] * 150 + [(None, 0, 1)] * 150 + [("small", 30, 0)] * 5
-    probes = [("prose", 30), ("prose", 3), ("code", 30), ("code", 80), (None, 30), ("unlabelled", 80)]
+    probes = [("prose", 30), ("prose", 3), ("code", 30), ("code", 80), (None, 30), ("new", 80), ("new", 30)]
     rows = [(n, with_symbols(n, symbols), lang) for n, (lang, symbols, *_) in enumerate(kinds + probes)]
     odd_labels = [(None, 1, 0), (len(kinds), None, None), (len(kinds) + 1, 0, 0), (len(kinds) + 1, 1, 0), (0, 1, 0)]
     labels = frame(spark, LABELS, [(n, quality, 0) for n, (_, _, quality) in enumerate(kinds)] + odd_labels)
 
     verdicts = by_id(judge_quality(documents(spark, rows), labels))
     assert [verdicts[n]["kept"] for n in range(len(kinds))] == [bool(quality) for _, _, quality in kinds]
-    assert [verdicts[n]["kept"] for n in range(len(kinds), len(rows))] == [False, True, True, False, False, True]
+    assert [verdicts[n]["kept"] for n in range(len(kinds), len(rows))] == [False, True, True, False, False, False, True]
     assert "symbols" in verdicts[len(kinds)]["failed_rules"]
     assert {rule for row in verdicts.values() for rule in row["failed_rules"]} <= RULES.keys()
 
 
-def test_a_small_pool_keeps_the_cutoffs_it_can_certify_and_rows_name_them(spark):
+def test_a_small_stratum_keeps_the_cutoffs_it_can_certify_and_rows_name_them(spark):
     kinds = [("large", 0, 1)] * 300 + [("small", 0, 1)] * 120 + [("small", 30, 0)] * 5 + [("unlabelled", 30, None)]
     rows = [(n, with_symbols(n, symbols), lang) for n, (lang, symbols, _) in enumerate(kinds)]
     labels = [(n, quality, 0) for n, (_, _, quality) in enumerate(kinds)]
     docs = documents(spark, [*rows, (-1, with_symbols(-1, 0).upper(), "small")])
-    verdicts = by_id(judge_quality(docs, frame(spark, LABELS, [*labels, (-1, 0, 0)])))
+    control = RiskControl(borrow=False)
+    verdicts = by_id(judge_quality(docs, frame(spark, LABELS, [*labels, (-1, 0, 0)]), control=control))
     assert {n for n, row in verdicts.items() if not row["kept"]} == {-1, *range(420, 425)}
     # 120 good documents certify two blocks, so no third rule may have a cutoff.
     assert verdicts[420]["calibrated_rules"] == ["capitals", "symbols"]
     assert verdicts[425]["calibrated_rules"] == []
+    assert {row["risk_bound"] for row in verdicts.values()} == {0.05}
+
+
+@pytest.mark.parametrize("good", [5, 299, 300])
+def test_a_stratum_whose_good_texts_look_like_the_junk_of_others_keeps_them(spark, good):
+    # All strata pooled, five good texts are worth giving up for so much junk.
+    kinds = [("plain", 0, 1)] * 1500 + [("plain", 30, 0)] * 200 + [("rare", 60, 1)] * good + [("rare", 40, None)] * 100
+    docs = documents(spark, [(n, with_symbols(n, symbols), lang) for n, (lang, symbols, _) in enumerate(kinds)])
+    labels = frame(spark, LABELS, [(n, quality, 0) for n, (_, _, quality) in enumerate(kinds)])
+    verdicts = by_id(judge_quality(docs, labels))
+    assert [verdicts[n]["kept"] for n in range(len(kinds))] == [quality != 0 for _, _, quality in kinds]
+
+
+def plain_cutoffs(holdout: list[tuple[np.ndarray, int]], error: float) -> tuple[dict[int, float], int]:
+    """The cutoff of each rule by its number, and the certified blocks, from the levels and labels of one holdout."""
+    good = [levels for levels, label in holdout if label]
+    blocks = max(b for b in range(40) if binomial_below(b, len(good), 0.05) <= error)
+    subtle = [levels for levels, label in holdout if good and not label and (levels <= np.max(good, axis=0)).all()]
+    cutoffs = {}
+    for rule in range(len(RULES)):
+        steps, options = sorted({levels[rule] for levels, _ in holdout}), []
+        for below, level in zip(steps, steps[1:], strict=False):
+            lost, caught = (sum(it[rule] >= level and label == kind for it, label in holdout) for kind in (1, 0))
+            gain = sum(levels[rule] >= level for levels in subtle) - 2 * lost
+            if caught and gain >= 0 and lost * len(RULES) + rule + 1 <= blocks:
+                options.append((gain, -lost, caught, (level - 1 + below) / 2000))
+        cutoffs |= {rule: max(options)[-1]} if options else {}
+    return cutoffs, blocks
+
+
+def binomial_below(count: int, trials: int, risk: float) -> float:
+    return sum(math.comb(trials, k) * risk**k * (1 - risk) ** (trials - k) for k in range(min(count, trials + 1)))
+
+
+def test_cutoffs_bounds_and_verdicts_equal_brute_force(spark):
+    draw, sizes = np.random.default_rng(5), {"a": 700, "b": 260, "c": 150, "d": 40, "e": 4, "none": 30}
+    strata = np.repeat(list(sizes), list(sizes.values()))
+    label = np.where(strata == "none", -1, (draw.random(len(strata)) < 0.8) | (strata == "c"))
+    usual = np.where(strata == "d", 60, 20) * np.where(label == 1, 1, 3)
+    counts = (draw.random((len(strata), 4)) * usual[:, None]).astype(int) + np.outer(strata == "b", [0, 25, 0, 0])
+    shares = np.column_stack([counts / 1024, np.ones(len(strata)), np.zeros(len(strata))])
+    levels, error = np.ceil(shares * 1000), 0.05 / 5
+
+    def of(chosen: np.ndarray) -> tuple[dict[int, float], int]:
+        return plain_cutoffs([(levels[n], label[n]) for n in np.flatnonzero(chosen & (label >= 0))], error)
+
+    found, pooled, expected = {name: of(strata == name) for name in sizes}, of(strata != "")[0], {}
+    for name, (own, blocks) in found.items():
+        good, cutoffs = levels[(strata == name) & (label == 1)], dict(own)
+        fits_pool = all((good[:, rule] / 1000 <= cutoff).all() for rule, cutoff in pooled.items())
+        for rule in set(range(len(RULES))) - own.keys():
+            lenders = [pooled, *(each for each, _ in found.values())] if rule < blocks else [pooled] * fits_pool
+            harmless = [it[rule] for it in lenders if rule in it and (good[:, rule] / 1000 <= it[rule]).all()]
+            cutoffs |= {rule: min(harmless)} if harmless else {}
+        wider = next((r / 1000 for r in range(1, 1000) if binomial_below(6, len(good), r / 1000) <= error), 1.0)
+        expected[name] = cutoffs, 0.05 if max(cutoffs, default=-1) < blocks else wider
+
+    rows = [(n, n, str(strata[n]), *counts[n].tolist(), int(label[n])) for n in range(len(strata))]
+    varied = "n_symbols bigint, n_capitals bigint, n_dup_lines bigint, n_repeat_words bigint, quality int"
+    measures = frame(spark, f"doc_id bigint, text_hash bigint, stratum string, {varied}", rows).selectExpr(
+        "*", *(f"1024 AS {name}" for name in ("n_words", "word_chars", "n_lines")), "false AS base_failed"
+    )
+    calibrated = calibrate_cutoffs(measures.drop("quality"), measures, RiskControl(false_rejection_cost=2))
+    verdicts = by_id(apply_cutoffs(measures, calibrated))
+    for n, (cutoffs, bound) in enumerate(expected[name] for name in strata):
+        assert verdicts[n]["kept"] == all(shares[n, rule] <= cutoff for rule, cutoff in cutoffs.items())
+        assert verdicts[n]["calibrated_rules"] == sorted(list(RULES)[rule] for rule in cutoffs)
+        assert verdicts[n]["risk_bound"] == pytest.approx(bound)
+    assert len({bound for _, bound in expected.values()}) >= 3
 
 
 def test_without_labels_only_the_base_rules_filter_odd_rows(spark):
