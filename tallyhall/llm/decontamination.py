@@ -6,6 +6,10 @@ are lossless: whichever words were replaced, one of them ignores them all.
 
 The corpus has several seeds per word, so they pass a Bloom filter of bounded size before they become rows. A
 benchmark that overfills the filter lets more rows into the join and gets the same result.
+
+Items that share a template crowd the seeds that read only the template. Such a seed is replaced by finer ones, which
+ignore no more positions than may be replaced. All windows with one of those match alike, so it keeps just one, and no
+window of a text meets more than a few items.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -19,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tallyhall.llm.corpus import text_hash, texts_of, whole_text, without
 from tallyhall.llm.words import Words, as_lists, chunks, mixed, split_terms
-from tallyhall.operators.joins import lookup
-from tallyhall.session import materialize
+from tallyhall.operators.joins import lookup, stacked
+from tallyhall.session import counted, materialize_keys, observed, row_count
 
 FILTER_BITS_PER_SEED = 64
 MAX_FILTER_BITS = 1 << 28
@@ -29,6 +33,10 @@ FILTER_PROBES = 6
 # A seed's row carries its window, so this many take about 30 MB.
 MAX_BROADCAST_SEEDS = 200_000
 
+# A seed with more windows of the benchmark than this is crowded.
+MAX_WINDOWS_PER_SEED = 8
+
+ITEM_SEEDS = "item_id bigint, seed bigint, item_words array<bigint>, tolerated bigint"
 ROW_KEY = ["doc_id", "text_hash"]
 
 
@@ -37,13 +45,15 @@ class Overlap:
     """What counts as overlap: `window` consecutive words of an item, at most `substitutions` of them replaced.
 
     A shorter item must occur whole, with proportionally fewer substitutions. Near copies of items of fewer than
-    `shortest_item` words occur by chance, so those must occur without any: an item of one word matches every text that
-    has the word. Case and punctuation never matter.
+    `shortest_item` words occur by chance, so those must occur without any. Even then the match is only significant if
+    the corpus's words, thrown together at random, would be expected to form the item less than `chance_matches` times.
+    An item of one word never is. Case and punctuation never matter.
     """
 
     window: int = 13
     substitutions: int = 2
     shortest_item: int = 8
+    chance_matches: float = 1e-4
 
     def __post_init__(self) -> None:
         if not (2 <= self.shortest_item <= self.window and 0 <= self.substitutions <= self.window // 3):
@@ -61,63 +71,122 @@ class Overlap:
         lanes = self.tolerated(width) + 2
         return [[place for place in range(width) if place % lanes in read] for read in combinations(range(lanes), 2)]
 
+    def gaps(self, width: int) -> list[tuple[int, ...]]:
+        """The positions that each of the finer masks ignores: every choice of those that may be replaced."""
+        return [gap for count in range(self.tolerated(width) + 1) for gap in combinations(range(width), count)]
+
+
+@dataclass(frozen=True)
+class SeedIndex:
+    """The benchmark's counted `seeds`, the `widths` of its windows, and Bloom filters of wanted and crowded seeds."""
+
+    seeds: DataFrame
+    widths: Sequence[int]
+    wanted: np.ndarray
+    crowded: np.ndarray | None
+
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The stretches of text that overlap the benchmark, once for each distinct `doc_id` and `text_hash`.
 
     `start` and `end` (exclusive) count code points. `item_ids` lists the closest item of each window in the
     stretch, the lowest id where several are as close, and `substitutions` is the fewest that any window needs.
-    Null, empty and repeated items add nothing; an item without an id is found but not listed.
+    It is `significant` unless it only holds short items that may be there by chance. Null, empty and repeated items
+    add nothing; an item without an id is found but not listed.
     """
-    items = benchmark.select(F.col("item_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
-    item_seeds = materialize(
-        items.mapInArrow(
-            lambda batches: _item_seeds(batches, overlap),
-            "item_id bigint, seed bigint, item_words array<bigint>, tolerated bigint",
-        )
-        .groupBy("seed", "item_words", "tolerated")
-        .agg(F.min("item_id").alias("item_id"))
-    )
-    seed_count, widths = item_seeds.agg(F.count("*"), F.collect_set(F.size("item_words"))).first()
-    seed_filter = _seed_filter(item_seeds, seed_count)
-
+    index = _seed_index(benchmark, overlap)
     texts = texts_of(docs, text_hash()).withColumn("text", F.make_valid_utf8("text"))
-    doc_seeds = texts.mapInArrow(
-        lambda batches: _document_seeds(batches, overlap, widths, seed_filter),
-        "doc_id bigint, text_hash bigint, seed bigint, words array<bigint>, start bigint, end bigint",
-    )
-    item_side = item_seeds.hint("broadcast" if seed_count <= MAX_BROADCAST_SEEDS else "merge")
     differences = F.zip_with("words", "item_words", lambda ours, theirs: ours != theirs)
-    windows = (
-        lookup(doc_seeds, item_side, ["seed"], "inner")
-        .withColumn("substitutions", F.size(F.array_remove(differences, False)))
-        .where("substitutions <= tolerated")
-        .groupBy(*ROW_KEY, "start", "end")
-        .agg(F.min(F.struct("substitutions", "item_id")).alias("closest"))
+    matches = _seed_hits(texts, index, overlap).withColumn("substitutions", F.size(F.array_remove(differences, False)))
+    matches, is_significant = matches.where("substitutions <= tolerated"), F.size("words") >= overlap.shortest_item
+    if min(index.widths, default=overlap.window) < overlap.shortest_item:
+        matches = lookup(matches, _unlikely_items(texts, index.seeds, overlap), ["seed"])
+        is_significant |= F.isnotnull("expected")
+    windows = matches.groupBy(*ROW_KEY, "start", "end").agg(
+        F.min(F.struct("substitutions", "item_id")).alias("closest"), F.max(is_significant).alias("significant")
     )
     return _merged(windows)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """For each row: `doc_id`, whether it is `contaminated`, its `overlap_chars` and its `passages` in order.
+    """For each row: `doc_id`, its `passages` in order, their `overlap_chars`, and whether it is `contaminated`.
 
-    A null or empty text, or an empty benchmark, gives false, 0 and no passages. Repeated rows get the same answer.
+    That takes a significant passage. A null or empty text, or an empty benchmark, gives false, 0 and no passages. A
+    very long text is searched whole. Repeated rows get the same answer, other columns are ignored, and no rows give no
+    rows.
     """
+    passage = F.struct("start", "end", "item_ids", "substitutions", "significant")
     found = benchmark_passages(docs, benchmark, overlap).groupBy(*ROW_KEY).agg(
+        F.max("significant").alias("contaminated"),
         F.sum(F.col("end") - F.col("start")).alias("overlap_chars"),
-        F.sort_array(F.collect_list(F.struct("start", "end", "item_ids", "substitutions"))).alias("passages"),
+        F.sort_array(F.collect_list(passage)).alias("passages"),
     )
     return lookup(texts_of(docs, text_hash()).drop("text"), found, ROW_KEY).selectExpr(
         "doc_id",
-        "passages IS NOT NULL AS contaminated",
+        "contaminated IS TRUE AS contaminated",
         "coalesce(overlap_chars, 0) AS overlap_chars",
         "coalesce(passages, array()) AS passages",
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """The rows that hold no benchmark passage, null and empty texts among them."""
-    return without(docs, benchmark_passages(docs, benchmark, overlap))
+    """The rows, with all their columns, that hold no significant passage; null and empty texts are among them."""
+    return without(docs, benchmark_passages(docs, benchmark, overlap).where("significant"))
+
+
+def _seed_index(benchmark: DataFrame, overlap: Overlap) -> SeedIndex:
+    items = benchmark.select(F.col("item_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
+    seeds, seen = observed(
+        items.mapInArrow(lambda batches: _item_seeds(batches, overlap), ITEM_SEEDS)
+        .groupBy("seed", "item_words", "tolerated")
+        .agg(F.min("item_id").alias("item_id")),
+        widths=F.collect_set(F.size("item_words")),
+    )
+    crowded = counted(seeds.groupBy("seed").count().where(F.col("count") > MAX_WINDOWS_PER_SEED).select("seed"))
+    if not row_count(crowded):
+        return SeedIndex(seeds, list(seen["widths"]), _seed_filter(seeds), None)
+    finer = (
+        lookup(seeds, crowded, ["seed"], "left_semi")
+        .groupBy("item_words")
+        .agg(F.min("item_id").alias("item_id"))
+        .mapInArrow(lambda batches: _finer_item_seeds(batches, overlap), ITEM_SEEDS)
+        .groupBy("seed")
+        .agg(F.min(F.struct("item_id", "item_words", "tolerated")).alias("lowest"))
+    )
+    seeds = counted(stacked(lookup(seeds, crowded, ["seed"], "left_anti"), finer.select("seed", "lowest.*")))
+    return SeedIndex(seeds, list(seen["widths"]), _seed_filter(seeds), _seed_filter(crowded))
+
+
+def _seed_hits(texts: DataFrame, index: SeedIndex, overlap: Overlap) -> DataFrame:
+    """A row for each seed that a window of a text shares with a window of the benchmark."""
+    widths, filters = index.widths, (index.wanted, index.crowded)
+    doc_seeds = texts.mapInArrow(
+        lambda batches: _document_seeds(batches, overlap, widths, *filters),
+        "doc_id bigint, text_hash bigint, seed bigint, words array<bigint>, start bigint, end bigint",
+    )
+    item_side = index.seeds.hint("broadcast" if row_count(index.seeds) <= MAX_BROADCAST_SEEDS else "merge")
+    return lookup(doc_seeds, item_side, ["seed"], "inner")
+
+
+def _unlikely_items(texts: DataFrame, item_seeds: DataFrame, overlap: Overlap) -> DataFrame:
+    """The one `seed` of each short item that chance does not explain, and how often it is `expected` by chance."""
+    short = item_seeds.where(F.size("item_words") < overlap.shortest_item)
+    spelled = short.selectExpr("seed", "explode(item_words) AS word")
+    wanted = _seed_filter(counted(spelled.selectExpr("word AS seed").distinct()))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            hashes = split_terms(chunk["text"]).hashes()
+            words, uses = np.unique(hashes[_passing(hashes, wanted)].view(np.int64), return_counts=True)
+            # All other words are counted as the word 0, for the sake of the total.
+            yield pa.record_batch({"word": np.append(words, 0), "uses": np.append(uses, len(hashes) - uses.sum())})
+
+    by_chunk = texts.select("text").mapInArrow(count, "word bigint, uses bigint")
+    counts, seen = observed(by_chunk.groupBy("word").agg(F.sum("uses").alias("uses")), total=F.sum("uses"))
+    total = seen["total"] or 1
+    expected = (total * F.exp(F.sum(F.log(F.col("uses") / total)))).alias("expected")
+    chances = lookup(spelled, counts, ["word"], "inner").groupBy("seed").agg(expected)
+    return materialize_keys(chances.where(F.col("expected") < overlap.chance_matches))
 
 
 def _merged(windows: DataFrame) -> DataFrame:
@@ -133,6 +202,7 @@ def _merged(windows: DataFrame) -> DataFrame:
             F.max("end").alias("end"),
             F.sort_array(F.collect_set("closest.item_id")).alias("item_ids"),
             F.min("closest.substitutions").alias("substitutions"),
+            F.max("significant").alias("significant"),
         )
         .drop("stretch")
     )
@@ -153,6 +223,14 @@ def _seeds(hashes: np.ndarray, width: int, overlap: Overlap) -> Iterator[np.ndar
         yield seeds
 
 
+def _finer_seeds(hashes: np.ndarray, first: np.ndarray, width: int, overlap: Overlap) -> Iterator[np.ndarray]:
+    """For each of the finer masks, the seeds of the windows that begin at the `first` words."""
+    terms = hashes[first[:, None] + np.arange(width)] * _odd_multipliers(width)
+    whole = terms.sum(axis=1)
+    for gap in overlap.gaps(width) if len(first) else []:
+        yield whole - terms[:, list(gap)].sum(axis=1)
+
+
 def _within_one_text(words: Words, first: np.ndarray, width: int) -> np.ndarray:
     return first[first + width <= words.bounds[np.searchsorted(words.bounds, first, side="right")]]
 
@@ -180,17 +258,43 @@ def _item_seeds(batches: Iterable[pa.RecordBatch], overlap: Overlap) -> Iterator
                 )
 
 
+def _finer_item_seeds(batches: Iterable[pa.RecordBatch], overlap: Overlap) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        widths = batch["item_words"].value_lengths().to_numpy()
+        for width in np.unique(widths).tolist():
+            windows = batch.filter(widths == width)
+            hashes, count = windows["item_words"].flatten().to_numpy().view(np.uint64), len(windows)
+            for seeds in _finer_seeds(hashes, np.arange(count) * width, width, overlap):
+                yield pa.record_batch(
+                    {
+                        "item_id": windows["item_id"],
+                        "seed": seeds.view(np.int64),
+                        "item_words": windows["item_words"],
+                        "tolerated": np.full(count, overlap.tolerated(width)),
+                    }
+                )
+
+
 def _document_seeds(
-    batches: Iterable[pa.RecordBatch], overlap: Overlap, widths: Sequence[int], seed_filter: np.ndarray
+    batches: Iterable[pa.RecordBatch],
+    overlap: Overlap,
+    widths: Sequence[int],
+    wanted: np.ndarray,
+    crowded: np.ndarray | None,
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = split_terms(chunk["text"])
         hashes = words.hashes()
         for width in widths:
-            hits = []
+            hits, in_crowds = [], np.zeros(0, np.int64)
             for seeds in _seeds(hashes, width, overlap):
-                passed = _within_one_text(words, _passing(seeds, seed_filter), width)
+                passed = _within_one_text(words, _passing(seeds, wanted), width)
                 hits.append((passed, seeds[passed].view(np.int64)))
+                if crowded is not None:
+                    in_crowds = np.union1d(in_crowds, _within_one_text(words, _passing(seeds, crowded), width))
+            for seeds in _finer_seeds(hashes, in_crowds, width, overlap):
+                passed = _passing(seeds, wanted)
+                hits.append((in_crowds[passed], seeds[passed].view(np.int64)))
             first, seeds = np.concatenate(hits, axis=1)
             owner, start, end = words.spans(first, first + width - 1)
             keys = {name: chunk[name].take(owner) for name in ROW_KEY}
@@ -204,9 +308,9 @@ def _filter_bits(seeds: np.ndarray, probe: np.uint64, size: int) -> np.ndarray:
     return ((seeds.view(np.uint64) * probe) >> (65 - size.bit_length())).view(np.int64)
 
 
-def _seed_filter(item_seeds: DataFrame, seed_count: int) -> np.ndarray:
-    """The bytes of a Bloom filter over the benchmark's seeds."""
-    size = min(FILTER_BITS_PER_SEED << seed_count.bit_length(), MAX_FILTER_BITS)
+def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
+    """The bytes of a Bloom filter over counted seeds."""
+    size = min(FILTER_BITS_PER_SEED << row_count(item_seeds).bit_length(), MAX_FILTER_BITS)
 
     def set_bits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
