@@ -55,9 +55,9 @@ FAULTS = ("blank", "duplicate", "truncated")
 def plan_edits(turns: DataFrame, costs: EditCosts = EditCosts()) -> DataFrame:
     """The stored plan, with one row for each distinct input row at its `position` in the conversation.
 
-    `blank`, `duplicate` and `truncated` count the first fault of each of its copies, and `illegal` the copies whose role
-    may not follow the one before. `script` has two characters for each edit up to its last copy, and for the last row
-    also after it: K, R, D or I, and the initial of the role that results. `cost` is that of these edits.
+    `blank`, `duplicate` and `truncated` count the first fault of each of its copies, and `illegal` the copies whose
+    role may not follow the one before. `script` has two characters for each edit up to its last copy, and for the last
+    row also after it: K, R, D or I, and the initial of the role that results. `cost` is that of these edits.
     """
     rows = _diagnosed(turns)
     pieces = materialize(
@@ -110,7 +110,7 @@ def repaired_turns(turns: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def repair_report(plan: DataFrame) -> DataFrame:
-    """For each `conv_id`: the `gaps` in its turn numbers, its faults, the `cost`, and as `audit` the edits' initials."""
+    """For each `conv_id`: the `gaps` in its turn numbers, its faults, the `cost`, and the edits' `audit`."""
     totals = [*FAULTS, "illegal", "cost", "new_number"]
 
     def summed_up(rows: DataFrame, *by: Column | str) -> DataFrame:

@@ -1,11 +1,11 @@
 """The cheapest edits that make turns alternate, as products of min-plus transitions. This runs inside Spark tasks.
 
-A valid conversation is empty, or an optional system turn and then pairs of a user's and an assistant's turn. Four states
-follow that rule. A stretch of rows is a *transition*: for each state before and after it, the cheapest edits between.
+A valid conversation is empty, or an optional system turn and then pairs of a user's and an assistant's turn. Four
+states follow that rule. A stretch of rows is a *transition*: the cheapest edits for each state before and after it.
 Transitions multiply associatively, so a run of n equal rows takes log n cached squarings, and the pieces of a long
 conversation can be multiplied out by different tasks.
 
-Of equally cheap edits the alphabetically first are wanted. No edits of a stretch are the beginning of other edits of it,
+Of equally cheap edits the alphabetically first are wanted. No edits of a stretch begin other edits of it,
 so a product needs only their order, not their text. It notes the state at which its halves meet, and the text is
 unrolled from those choices at the end.
 """

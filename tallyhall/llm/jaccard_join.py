@@ -54,7 +54,8 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     """For each `doc_id`: `n_shingles`, `component_id`, the lowest id that links lead to, and `n_links` to others.
 
     Rows that share an id are one document; if their texts differ, the one with the lowest hash stands for it. Each row
-    without an id is reported with a null component and no links.
+    without an id is reported with a null component and no links. A null or empty text has no shingles and no links, and
+    a very long one is compared whole. Other columns are ignored, and no rows give no rows.
     """
     rows, members, records = _index(docs, similarity)
     links = _links(records, similarity, countable=True)

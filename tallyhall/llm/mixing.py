@@ -50,6 +50,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, labelled: bool
     A draw depends on `seed`, `doc_id` and the text alone, so repeated rows are copied equally often, and null ids and
     texts are drawn like others. Sources without a rate are left out. If `labelled`, each row gets its number `copy`,
     from 0, and the `shuffle_key` by which the result is sorted, in place of any input columns with these names.
+    Texts of any length are copied whole, and no rows give no rows.
     """
     added = ["copy", "shuffle_key"] if labelled else []
     carried, restored = passengers(docs, added)

@@ -134,7 +134,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: FactorisationMachine, metadata: Sequence[Column | str] = ()) -> DataFrame:
     """For each row: `doc_id` and `score`, the probability of good quality. Pass the `metadata` used in training.
 
-    A null or empty text has no words and all statistics 0, and is scored on that.
+    A null or empty text has no words and all statistics 0, and is scored on that. A very long text is read whole.
+    Repeated rows get the same score, other columns are ignored, and no rows give no rows.
     """
 
     def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

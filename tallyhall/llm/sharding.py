@@ -53,6 +53,8 @@ def assign_shards(
     random sample of the texts. `size` is the `record_size` by default. Slots follow key and `doc_id`; with `scatter`
     they are permuted so that the rows of a group lie far apart in their shard.
 
+    No text is ever cut, however long: the capacity is at least the size of the largest group.
+
     Null and empty texts form one group. A null key comes first, and a null size or one below 1 counts as 1. Repeated
     rows get a slot each. With fewer groups than shards, the last shards stay empty. Input columns with the three
     added names are replaced.

@@ -38,6 +38,7 @@ def length_histogram(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """The number of `documents` of each length `n_tokens`.
 
     Null and empty texts have length 0, repeated rows count each time, and special tokens' spellings are plain text.
+    A very long text is counted whole, other columns are ignored, and no rows give an empty histogram.
     """
 
     def lengths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

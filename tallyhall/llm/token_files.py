@@ -67,7 +67,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int)
 
     order = ["doc_id", "text_hash"]
     ordered = texts_of(docs, text_hash()).repartitionByRange(*order).sortWithinPartitions(*order)
-    files = materialize(ordered.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(write, FILE_COLUMNS))
+    texts = ordered.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    files = materialize(texts.mapInArrow(write, FILE_COLUMNS))
     look_back(files, [], ["file"], sums={"first_token": F.col("tokens")}).write.parquet(f"{folder}/manifest")
 
 
@@ -118,7 +119,8 @@ def read_windows(starts: DataFrame, folder: str, length: int) -> DataFrame:
             yield pa.record_batch({"start": batch["start"], "file": batch["file"], "ids": ids})
 
     def stretches(first: str, count: int | str) -> str:
-        return f"explode(sequence({first} DIV {STRETCH_TOKENS}, ({first} + {count} - 1) DIV {STRETCH_TOKENS})) AS stretch"
+        last = f"({first} + {count} - 1)"
+        return f"explode(sequence({first} DIV {STRETCH_TOKENS}, {last} DIV {STRETCH_TOKENS})) AS stretch"
 
     windows = starts.selectExpr("bigint(start)").where("start >= 0").selectExpr("*", stretches("start", length))
     files = read_manifest(starts.sparkSession, folder).selectExpr("*", stretches("first_token", "tokens"))

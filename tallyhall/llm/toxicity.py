@@ -119,7 +119,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row: `doc_id`, `score`, the probability that it is toxic, and all its significant `passages` in order.
 
     A passage has a `start` and an exclusive `end` in code points, its summed log-odds `score` and a `p_value`. Null and
-    empty texts have no passages and the score of any text without evidence.
+    empty texts have no passages and the score of any text without evidence. A very long text is searched whole.
+    Repeated rows get the same answer, other columns are ignored, and no rows give no rows.
     """
     lexicon = model.lexicon
     texts = _with_unlisted(_valid(texts_of(docs)), lexicon, model.unlisted)

@@ -31,7 +31,8 @@ def plainly(rows: list[tuple], target: list[tuple], features: Features, draw: Dr
     our_total, their_total, scored = ours.total() + features.buckets, theirs.total() + features.buckets, []
     for doc_id, text in rows:
         words, buckets = buckets_of(text, features)
-        gains = [math.floor(1000 * math.log((theirs[b] + 1) * our_total / ((ours[b] + 1) * their_total))) for b in buckets]
+        ratios = [(theirs[b] + 1) * our_total / ((ours[b] + 1) * their_total) for b in buckets]
+        gains = [math.floor(1000 * math.log(ratio)) for ratio in ratios]
         weight = sum(gains) // max(len(gains), 1)
         hashed = int(hashlib.sha256(f"{draw.seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()[:8], 16)
         score = weight + math.floor(-1000 * math.log(-math.log((hashed + 0.5) / 2**32)))

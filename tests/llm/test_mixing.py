@@ -10,7 +10,7 @@ import pytest
 
 from tallyhall.llm.mixing import mix_sources, poisson_quantiles, source_rates
 from tests.llm.support import ODD_ROWS, documents, records
-from tests.support import rows_of, spark_conf
+from tests.support import frame, rows_of, spark_conf
 
 SOURCES = ["web"] * 3600 + ["books"] * 400 + [None] * 100
 
@@ -63,6 +63,20 @@ def test_odd_rows_at_a_huge_rate(spark):
     assert {row["rate"] for row in mixture} == {"extra"}
 
 
+def test_the_copies_of_each_row_equal_a_plain_inversion_of_its_hash(spark):
+    rows = [*ODD_ROWS, *((n, f"text {n}", "en", str(n % 3)) for n in range(300))]
+    docs, rates = documents(spark, rows), {None: 4.0, "0": 0.4, "1": 2.5}
+    expected = Counter()
+    for row in records(docs.selectExpr("doc_id", "text", "source", "xxhash64(0, doc_id, coalesce(text, '')) AS hash")):
+        level, rate, copies = row["hash"] / 2**64 + 0.5, rates.get(row["source"], 0.0), 0
+        while (level := level - math.exp(-rate) * rate**copies / math.factorial(copies)) >= 0:
+            copies += 1
+        expected.update((row["doc_id"], row["text"], copy) for copy in range(copies))
+    mixture = records(mix_sources(docs, frame(spark, "source string, rate double", list(rates.items()))))
+    assert Counter((row["doc_id"], row["text"], row["copy"]) for row in mixture) == expected
+    assert max(len(row["text"] or "") for row in mixture) > 200_000
+
+
 def test_no_weight_gives_no_rows_and_a_negative_one_is_refused(docs):
     assert mix_sources(docs, source_rates(docs, {})).isEmpty()
     with pytest.raises(ValueError, match="negative"):

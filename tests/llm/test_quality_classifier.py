@@ -1,9 +1,11 @@
 """The factorisation machine equals its definition, and learns quality from structure, words and metadata."""
 
+import math
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhall.llm import quality_classifier
@@ -15,7 +17,8 @@ from tallyhall.llm.quality_classifier import (
     score_quality,
     train_quality_model,
 )
-from tests.llm.support import LABELS, ODD_ROWS, by_id, documents, made_up_words, prose, records
+from tallyhall.llm.words import split_words
+from tests.llm.support import LABELS, ODD_ROWS, ODD_TEXTS, by_id, documents, made_up_words, prose, records, words_of
 from tests.support import frame
 
 ROWS = SparseRows(np.array([0, 4, 4, 7]), np.array([0, 2, 3, 5, 1, 2, 4]), np.array([1, -2, 0.5, 1, 3, 1, -1.0]))
@@ -33,6 +36,36 @@ def text_of(doc_id: int) -> str:
     return corrupted[doc_id % 10] if doc_id % 10 < 3 else " ".join(words)
 
 
+def plain_features(text: str, metadata: int) -> dict[int, float]:
+    words, encoded = words_of(text), text.encode()
+    triples, n_words, n_bytes = list(zip(words, words[1:], words[2:], strict=False)), len(words) or 1, len(encoded) or 1
+    statistics = [
+        math.log1p(len(words)) / 12,
+        len(words) / n_bytes,
+        *(math.sqrt(sum(byte in kind for byte in encoded) / n_bytes) for kind in quality_classifier.BYTE_CLASSES),
+        (len(words) - len(set(words))) / n_words,
+        (len(triples) - len(set(triples))) / n_words,
+        sum(first == second for first, second in pairwise(words)) / n_words,
+    ]
+    buckets = Counter()
+    for word, uses in Counter(words).items():
+        buckets[int(split_words(pa.array([word])).hashes()[0]) >> 48] += uses
+    features = {bucket: math.sqrt(uses / n_words) for bucket, uses in buckets.items()} | {2**16 + metadata: 1.0}
+    for number, value in enumerate(statistics):
+        first = quality_classifier.FIRST_STATISTIC + 17 * number
+        features |= {first: value, first + 1 + min(int(16 * value), 15): 1.0}
+    return features
+
+
+def test_the_features_of_each_text_equal_a_plain_count():
+    texts = [*(text[:9000] for text in ODD_TEXTS[1:]), *map(text_of, range(5)), "So so SO 12, so so.\nSo so"]
+    rows = quality_classifier._features(pa.record_batch({"text": texts, "metadata": [[n] for n in range(len(texts))]}))
+    for number, text in enumerate(texts):
+        own = rows.take(np.array([number]))
+        found = dict(zip(own.features.tolist(), own.values.tolist(), strict=True))
+        assert found == pytest.approx(plain_features(text, number))
+
+
 def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     machine = random_machine()
     vectors = machine.factors.T

@@ -1,6 +1,8 @@
 """Segments are maximal, and the model finds planted passages. The insults are made up for the tests."""
 
+import math
 import random
+import re
 from collections import Counter
 from itertools import accumulate
 
@@ -47,6 +49,41 @@ def test_the_scan_finds_every_maximal_segment(scores):
     assert [(hits[first], hits[last]) for first, last in found] == best_first(scores, 0, len(scores))
 
 
+def test_passages_and_scores_equal_a_plain_count_and_search(spark, model):
+    def terms(word: str) -> list[str | bytes]:
+        return [word, word.encode()[:5]]
+
+    counts = {True: Counter(), False: Counter()}
+    for is_toxic, text in [*((n % 7 == 0, text_of(n)) for n in range(700)), (False, prose("repeated"))]:
+        counts[is_toxic].update(term for word in set(re.findall(r"\w+", text.lower())) for term in terms(word))
+    toxic, clean = counts.values()
+    share, log_odds = (toxic.total() + 1) / (toxic.total() + clean.total() + 2), {}
+    for term, ours in toxic.items():
+        odds, both = (ours / share + 3) / (clean[term] / (1 - share) + 3), ours + clean[term]
+        if math.log(odds) >= 1.5 and ours - share * both >= 3 * math.sqrt(share * (1 - share) * (both + 3)):
+            log_odds[term] = math.log(odds)
+    others = [1 - sum(side[term] for term in log_odds) / (side.total() + 1) for side in (toxic, clean)]
+    background = min(math.log(others[0] / others[1]), -0.005)
+
+    texts = [*map(text_of, range(1001, 1016)), f"zorkface {prose(1, 60)} Zorkface zorkfaces {prose(2, 60)} zorkface"]
+    scored = by_id(score_toxicity(documents(spark, list(enumerate(texts))), model))
+    for doc_id, text in enumerate(texts):
+        found, scores, passages = list(re.finditer(r"\w+", text.lower())), [], []
+        for at, word in enumerate(found):
+            uses = [earlier[0] for earlier in found[max(at - 100, 0) : at + 1]].count(word[0])
+            scores.append(max(log_odds.get(term, 0) for term in terms(word[0])) / math.sqrt(uses) or background)
+        for first, last in best_first(scores, 0, len(scores)):
+            total = sum(scores[first : last + 1])
+            p_value = -math.expm1(-model.law.rate * len(found) * math.exp(-model.law.decay * (total - 1.5)))
+            passages.append((found[first].start(), found[last].end(), total, p_value))
+        significant = [passage for passage in passages if passage[3] <= 0.01]
+        surprise = -math.log(min([math.prod(it[3] for it in significant), *(it[3] for it in passages)]))
+        assert [tuple(it.values()) for it in scored[doc_id]["passages"]] == list(map(pytest.approx, significant))
+        logit = model.intercept + model.slope * math.log1p(surprise)
+        assert scored[doc_id]["score"] == pytest.approx(1 / (1 + math.exp(-logit)))
+    assert sum(bool(row["passages"]) for row in scored.values()) >= 3
+
+
 def test_unseen_texts_are_told_apart(spark, model):
     scored = by_id(score_toxicity(documents(spark, [(n, text_of(n)) for n in range(1000, 1700)]), model))
     assert sum((row["score"] >= 0.5) != (doc_id % 7 == 0) for doc_id, row in scored.items()) <= 3
