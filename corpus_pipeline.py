@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 
 The input folder holds `documents`, `labels` and `benchmark`. Each stage works on all that the one before it kept. All
-but the last return the columns that they were given, whatever their names, and no rows in give no rows out.
+but the last return the columns that they were given, whatever their names, and no rows in give no rows out. Every
+stage judges and passes on texts whole, however long.
 """
 
 import argparse
@@ -32,7 +33,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a passage of the benchmark. Null and empty texts stay."""
+    """Drop every row that holds a passage of the benchmark other than by chance. Null and empty texts stay."""
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
