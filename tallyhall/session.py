@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Streams and loops run the same few hundred stages over and over; this keeps their compiled code.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # By default even the smallest sort or aggregation starts by clearing a memory page of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
