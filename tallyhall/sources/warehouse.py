@@ -26,13 +26,14 @@ from tallyhall.session import broadcast_if_few, counted, new_folder, row_count
 from tallyhall.sources.buckets import BucketedTables, default_buckets
 from tallyhall.sources.export import no_rows, table_path
 from tallyhall.sources.files import Location
-from tallyhall.sources.tables import ByDay, Table
+from tallyhall.sources.tables import ByArrival, ByDay, Table
 
 MAX_BATCHES = 32
 MAX_LISTED_IDS = 1000
 
-# What a folder holds if not one partition: an exported table, rows of a table without partitions, or newer versions.
-UNSORTED, ROWS, CHANGES = "*", "rows", "changes"
+# What a folder holds if not one partition: an exported table, rows of a table without partitions, newer versions of
+# such rows, or a full partition of a table that lies in the order of arrival.
+UNSORTED, ROWS, CHANGES, CLOSED = "*", "rows", "changes", "closed"
 
 # Paths of folders, each with what it holds.
 Folders = dict[str, str]
@@ -257,11 +258,12 @@ class Warehouse:
         return rows.selectExpr(*table.schema.names)
 
     def _compact(self, table: Table) -> None:
-        folders = self._folders(table)
+        folders = {path: held for path, held in self._folders(table).items() if held != CLOSED}
         batches = Counter(held if table.is_partitioned else ROWS for held in folders.values())
         full = {held for held, count in batches.items() if count >= MAX_BATCHES}
         if merged := {path: held for path, held in folders.items() if held in full or ROWS in full}:
-            self._write(table, self._resolved(table, merged), merged)
+            holds = CLOSED if isinstance(table.layout, ByArrival) else None
+            self._write(table, self._resolved(table, merged), merged, holds)
 
     def _write(self, table: Table, rows: DataFrame, instead_of: Folders, holds: str | None = None) -> None:
         expected, folders = {table.name: self._state["tables"].get(table.name)}, self._folders(table)
@@ -279,7 +281,7 @@ class Warehouse:
             spread = labelled.hint("rebalance", "part") if isinstance(table.layout, ByDay) else labelled
             spread.write.partitionBy("part").parquet(target)
         else:
-            rows.selectExpr(*typed).write.parquet(f"{target}/part={holds}" if holds else target)
+            rows.selectExpr(*typed).write.parquet(f"{target}/part={holds}" if table.is_partitioned else target)
 
         names = Location(self.spark, target).children()
         if table.is_partitioned:
