@@ -15,6 +15,7 @@ others are joined.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
@@ -35,7 +36,7 @@ END_TOKEN = 0
 SMOOTHING = 0.5
 MIN_SYMBOL_COUNT = 5
 TOKENS_PER_HASHED_SYMBOL = 50
-PARAMETERS_PER_ROW = 32
+PARAMETERS_PER_ROW = 512
 
 # The weights of a round's shards add up to about this, which leaves 27 bits for the size of a step.
 FIXED_POINT = 1 << 36
@@ -221,17 +222,31 @@ def _train_round(texts: DataFrame, shards: int, listing: Listing, network: LogBi
             learned += len(examples)
         if learned:
             starts, weight = np.arange(0, size, PARAMETERS_PER_ROW), math.ceil(learned * weight_per_token)
-            steps = as_lists(np.append(starts, size), own.parameters - network.parameters)
+            steps = [row.tobytes() for row in np.split(_halved(own.parameters - network.parameters), starts[1:])]
             yield pa.record_batch({"start": starts, "weight": np.full(len(starts), weight), "steps": steps})
 
-    # Whole numbers add up to the same in any order.
-    sums = [f"sum(bigint(double(get(steps, {place})) * weight)) / sum(weight)" for place in range(PARAMETERS_PER_ROW)]
-    learned = texts.mapInArrow(learn, "start bigint, weight bigint, steps array<float>")
-    means = learned.groupBy("start").agg(*map(F.expr, sums)).toArrow().sort_by("start").drop_columns("start")
+    learned = texts.mapInArrow(learn, "start bigint, weight bigint, steps binary").repartition("start")
+    means = learned.mapInArrow(_mean_steps, "start bigint, steps array<float>").toArrow().sort_by("start")
     if not means.num_rows:
         return network
-    moved = network.parameters + np.column_stack(means.columns).ravel()[:size]
-    return replace(network, parameters=moved.astype(np.float32))
+    return replace(network, parameters=network.parameters + means["steps"].combine_chunks().flatten().to_numpy())
+
+
+def _halved(steps: np.ndarray) -> np.ndarray:
+    """Floats rounded to their upper 16 bits (bfloat16). A step is far noisier than what that loses."""
+    return ((steps.view(np.uint32) + 0x8000) >> 16).astype("<u2")
+
+
+def _mean_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weighted mean of the halved steps from each `start`. Whole numbers add up to the same in any order."""
+    sums, weights = {}, Counter()
+    for batch in batches:
+        for start, weight, halves in zip(*batch.to_pydict().values(), strict=True):
+            steps = (np.frombuffer(halves, "<u2").astype(np.uint32) << 16).view(np.float32)
+            sums[start] = sums.get(start, 0) + (steps * np.float64(weight)).astype(np.int64)
+            weights[start] += weight
+    means = pa.array([total / weights[start] for start, total in sums.items()], pa.list_(pa.float64()))
+    yield pa.record_batch({"start": pa.array(list(sums), pa.int64()), "steps": means.cast(pa.list_(pa.float32()))})
 
 
 def _partial_scores(
