@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tallyhall import FloodCheck, Settings, Warehouse, cli
+from tallyhall.plans.boards.totals import maintained
 from tallyhall.service import startup, timers
 from tallyhall.settings import SettingsError, load_settings
 from tallyhall.sources.export import SchemaError
@@ -78,16 +79,16 @@ def test_a_restart_runs_only_the_remaining_jobs(spark, awkward_dir, settings, mo
     assert set(Path(settings.warehouse).rglob("*")) == written
 
 
-def test_all_refreshes_share_one_reading_of_the_large_tables(spark, awkward_dir, monkeypatch):
+def test_a_refresh_reads_none_of_the_large_tables(spark, awkward_dir, monkeypatch):
     def counting_read(store, table, *partitions):
         reads[table] += 1
         return read(store, table, *partitions)
 
-    read, reads = Warehouse.read, Counter()
-    monkeypatch.setattr(Warehouse, "read", counting_read)
-    store = Warehouse(spark, awkward_dir)
-    timers.refresh(store, NOW)
-    assert [reads[table] for table in (MESSAGES, VOTES, MEMBER_COUNTS)] == [1, 1, 1]
+    read, reads, store = Warehouse.read, Counter(), Warehouse(spark, awkward_dir)
+    with maintained(store, NOW):
+        monkeypatch.setattr(Warehouse, "read", counting_read)
+        timers.refresh(store, NOW, Settings(retention_months=2))
+    assert [reads[table] for table in (MESSAGES, VOTES, MEMBER_COUNTS)] == [0, 0, 0]
     for job in startup.REFRESH_JOBS:
         assert_meets_spec(job.read(store, NOW), awkward_dir, job.name)
 
