@@ -56,6 +56,11 @@ class Settings:
         if min(self.retention_months, self.clock_quorum) < 1:
             raise SettingsError("retention_months and clock_quorum must be at least 1")
 
+    @property
+    def is_one_batch(self) -> bool:
+        """Whether a stream takes all its input at once and then stops, so that waiting for more is pointless."""
+        return not (self.files_per_batch or self.poll_seconds)
+
 
 DEFAULTS = Settings()
 

@@ -90,6 +90,17 @@ def insert_missing(store: Warehouse, table: Table, rows: DataFrame) -> None:
     store.append(table, missing_from(store, table, rows))
 
 
+def net_changes(table: Table, signed: DataFrame) -> DataFrame:
+    """Sum up the `sign` of equal rows, and keep those that do not cancel out."""
+    return signed.groupBy(*table.schema.names).agg(F.sum("sign").alias("sign")).where("sign != 0")
+
+
+def difference(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that are only in `after` with a `sign` of 1, and those only in `before` with one of -1."""
+    names = table.schema.names
+    return net_changes(table, before.selectExpr(*names, "-1 AS sign").union(after.selectExpr(*names, "1")))
+
+
 def revise(store: Warehouse, table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
     """Turn the stored rows `before` into the rows `after`, leaving alone those in both.
 
@@ -98,10 +109,7 @@ def revise(store: Warehouse, table: Table, before: DataFrame, after: DataFrame)
     if not store.partitions(table):
         store.append(table, after)
         return store.read(table).selectExpr("*", "1L AS sign")
-    names = table.schema.names
-    balance = before.selectExpr(*names, "-1 AS sign").union(after.selectExpr(*names, "1"))
-    changed = balance.groupBy(*names).agg(F.sum("sign").alias("sign")).where("sign != 0")
-    changes, seen = observed(changed, removals=F.expr("count_if(sign < 0)"))
+    changes, seen = observed(difference(table, before, after), removals=F.expr("count_if(sign < 0)"))
     if seen["removals"]:
         exchange(store, table, remove=changes.where("sign < 0"), add=changes.where("sign > 0"))
     elif row_count(changes):
