@@ -3,9 +3,10 @@
 Rows are kept, given another role or deleted, and empty turns inserted, at the least total cost; see `edit_paths`.
 Blank rows and rows that repeat an earlier role and text always go.
 
-The edits are planned on digests, so the texts move only when they are put together again. Repeated rows are counted
-before any shuffle, and a conversation is cut into pieces of bounded length. Each piece is multiplied out to one small
-transition, only these meet to decide the states between the pieces, and each piece then unrolls its own edits.
+The edits are planned on digests, so the texts move only when they are put together again. A conversation of up to
+`PIECE_ROWS` rows is planned in one place. A longer one has its repeated rows counted before any shuffle, and is cut
+into pieces of that length. Each piece is multiplied out to one small transition, only these meet to decide the states
+between the pieces, and each piece then unrolls its own edits. Both ways give the same plan.
 
 Rows go by `turn`, nulls first, then by role and the start of their text. A null text is blank, a null role is none of
 the three, and rows without `conv_id` form one conversation. Texts of any length are compared and kept whole. Other
@@ -21,7 +22,7 @@ from itertools import groupby, islice
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.llm.corpus import whole_text
@@ -36,9 +37,9 @@ from tallyhall.llm.edit_paths import (
     Transition,
     product,
 )
-from tallyhall.operators.joins import lookup
+from tallyhall.operators.joins import lookup, stacked
 from tallyhall.operators.ordered import look_back
-from tallyhall.session import materialize
+from tallyhall.session import broadcast_if_few, counted, materialize, row_count
 
 PIECE_ROWS = 2048
 DIGESTS_PER_BATCH = 10_000
@@ -49,6 +50,9 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 SENTENCE_ENDS = (".", "!", "?")
 
 ROW_KEY = ["conv_id", "turn", "role", "digest"]
+ROW_ORDER = ["turn", "role", "opening", "digest"]
+SAYING = ["conv_id", "role", "digest"]
+TRAITS = ("opening", "is_blank", "is_cut_off")
 FAULTS = ("blank", "duplicate", "truncated")
 
 
@@ -57,32 +61,19 @@ def plan_edits(turns: DataFrame, costs: EditCosts = EditCosts()) -> DataFrame:
 
     `blank`, `duplicate` and `truncated` count the first fault of each of its copies, and `illegal` the copies whose
     role may not follow the one before. `script` has two characters for each edit up to its last copy, and for the last
-    row also after it: K, R, D or I, and the initial of the role that results. `cost` is that of these edits.
+    row also after it: K, R, D or I, and the initial of the role that results. `cost` is that of these edits, and
+    `new_turn` the number of turns that the earlier rows' edits leave.
     """
-    rows = _diagnosed(turns)
-    pieces = materialize(
-        rows.groupBy("conv_id", F.expr(f"int(position DIV {PIECE_ROWS}) AS piece"))
-        .agg(F.sort_array(F.collect_list(F.struct(*rows.drop("conv_id").columns))).alias("rows"))
-        .withColumn("symbols", F.array_join("rows.symbol", " "))
-    )
-    summaries = pieces.select("conv_id", "piece", _in_tasks(_summary, "string", costs)("symbols").alias("summary"))
-    route = _in_tasks(_route, "array<string>", costs)(F.array_join("summaries.summary", ";"))
-    legs = (
-        summaries.groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(F.struct("piece", "summary"))).alias("summaries"))
-        .select("conv_id", F.posexplode(route).alias("piece", "leg"))
-    )
+    rows = _described(turns)
+    long = counted(rows.groupBy("conv_id").count().where(F.col("count") > PIECE_ROWS).drop("count"))
+    plan = _planned_whole(lookup(rows, broadcast_if_few(long), ["conv_id"], "left_anti"), costs)
+    if row_count(long):
+        in_pieces = _planned_in_pieces(lookup(rows, broadcast_if_few(long), ["conv_id"], "left_semi"), costs)
+        plan = plan.unionByName(in_pieces)
     prices = {"R": costs.rerole, "D": costs.delete, "I": costs.insert}
     edit_costs = (F.regexp_count("script", F.lit(edit)).cast("bigint") * price for edit, price in prices.items())
     surcharge = F.when(F.col("script").rlike("[KR]"), F.col("truncated") * costs.truncated).otherwise(0)
-    return materialize(
-        lookup(pieces, legs, ["conv_id", "piece"], "inner")
-        .withColumn("script", _in_tasks(_scripts, "array<string>", costs)("symbols", "leg"))
-        .select("conv_id", F.inline(F.arrays_zip("rows", "script")))
-        .select("conv_id", "rows.*", "script")
-        .withColumn("cost", sum(edit_costs, surcharge))
-        .drop("symbol")
-    )
+    return materialize(plan.withColumn("cost", sum(edit_costs, surcharge)).drop("symbol"))
 
 
 def repaired_turns(turns: DataFrame, plan: DataFrame) -> DataFrame:
@@ -90,18 +81,19 @@ def repaired_turns(turns: DataFrame, plan: DataFrame) -> DataFrame:
 
     A conversation whose rows are all deleted has no turns.
     """
-    remaining = plan.select(*ROW_KEY, "position", F.regexp_extract_all("script", F.lit("[KRI]."), 0).alias("edits"))
-    placed = look_back(remaining.where("size(edits) > 0"), ["conv_id"], ["position"], sums={"first": F.size("edits")})
-    texts = _keyed(turns).dropDuplicates(ROW_KEY).alias("texts")
+    remaining = plan.where(_turns_left() > 0).select(*ROW_KEY, "new_turn", "script")
+    edits = F.regexp_extract_all("script", F.lit("[KRI]."), 0)
     edit, initial = F.substring("step", 1, 1), F.substring("step", 2, 1)
     new_role = F.coalesce(*(F.when(initial == letter, role) for letter, role in ROLES.items()))
+    # One aggregation both merges the copies of a row and brings its text to its edits.
     return (
-        placed.alias("placed")
-        .join(texts, F.expr(" AND ".join(f"placed.{key} <=> texts.{key}" for key in ROW_KEY)))
-        .select("placed.*", "text", F.posexplode("edits").alias("offset", "step"))
+        stacked(remaining, _keyed(turns))
+        .groupBy(*ROW_KEY)
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("new_turn", "script", "text")))
+        .select("*", F.posexplode(edits).alias("offset", "step"))
         .select(
             "conv_id",
-            F.expr("first + offset AS turn"),
+            F.expr("new_turn + offset AS turn"),
             F.when(edit == "K", F.col("role")).otherwise(new_role).alias("role"),
             F.when(edit == "I", "").otherwise(F.col("text")).alias("text"),
             edit.alias("edit"),
@@ -159,23 +151,82 @@ def _keyed(turns: DataFrame) -> DataFrame:
     return rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
-def _diagnosed(turns: DataFrame) -> DataFrame:
-    """The distinct rows in order, with their faults. A `symbol` is followed by the number of the row's copies."""
+def _described(turns: DataFrame) -> DataFrame:
+    """Each row's key and `TRAITS`, which is all that planning needs to know of its text."""
     last = F.right(F.rtrim("text", F.lit(WHITE_SPACE)), F.lit(1))
-    traits = {"opening": F.left("text", F.lit(16)), "is_blank": last == "", "is_cut_off": ~last.isin(*SENTENCE_ENDS)}
-    distinct = _keyed(turns).withColumns(traits).groupBy(*ROW_KEY, *traits).agg(F.count("*").alias("copies"))
-    initial, copies = F.left("role", F.lit(1)), F.col("copies")
-    before = {"initial_before": initial, "turn_before": F.col("turn")}
-    ordered = look_back(distinct, ["conv_id"], ["turn", "role", "opening", "digest"], {"position": F.lit(1)}, before)
+    traits = F.left("text", F.lit(16)), last == "", ~last.isin(*SENTENCE_ENDS)
+    return _keyed(turns).select(*ROW_KEY, *(trait.alias(name) for name, trait in zip(TRAITS, traits, strict=True)))
+
+
+def _merged(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*ROW_KEY, *TRAITS).agg(F.count("*").alias("copies"))
+
+
+def _neighbour_values() -> dict[str, Column]:
+    """What a row has to know of the one before it."""
+    return {"initial_before": F.left("role", F.lit(1)), "turn_before": F.col("turn")}
+
 
-    saying = ["conv_id", "role", "digest"]
-    firsts = distinct.groupBy(*saying).agg(F.min(F.struct("turn")).alias("first"), F.count("*").alias("uses"))
+def _turns_left() -> Column:
+    return F.regexp_count("script", F.lit("[KRI]"))
+
+
+def _planned_whole(rows: DataFrame, costs: EditCosts) -> DataFrame:
+    """Plan conversations that fit into one piece. All steps share a single shuffle."""
+    in_order = Window.partitionBy("conv_id").orderBy(*ROW_ORDER)
+    ordered = _merged(rows.repartition("conv_id")).select(
+        "*",
+        (F.row_number().over(in_order).cast("bigint") - 1).alias("position"),
+        *(F.lag(value).over(in_order).alias(name) for name, value in _neighbour_values().items()),
+        (F.row_number().over(Window.partitionBy(*SAYING).orderBy("turn")) > 1).alias("is_repeat"),
+    )
+    scripted = _unrolled(_pieces(ordered), _in_tasks(_whole_scripts, "array<string>", costs)("symbols"))
+    so_far = Window.partitionBy("conv_id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    return scripted.withColumn("new_turn", F.sum(_turns_left()).over(so_far) - _turns_left())
+
+
+def _planned_in_pieces(rows: DataFrame, costs: EditCosts) -> DataFrame:
+    """Plan conversations of any length, each spread over as many tasks as it needs."""
+    distinct = materialize(_merged(rows))
+    ordered = look_back(distinct, ["conv_id"], ROW_ORDER, {"position": F.lit(1)}, _neighbour_values())
+    firsts = distinct.groupBy(*SAYING).agg(F.min(F.struct("turn")).alias("first"), F.count("*").alias("uses"))
     is_repeat = F.expr("first IS NOT NULL AND NOT first.turn <=> turn")
-    is_usable = ~F.col("is_blank") & ~is_repeat
+    pieces = materialize(_pieces(lookup(ordered, firsts.where("uses > 1"), SAYING).withColumn("is_repeat", is_repeat)))
+
+    summaries = pieces.select("conv_id", "piece", _in_tasks(_summary, "string", costs)("symbols").alias("summary"))
+    route = _in_tasks(_route, "array<string>", costs)(F.array_join("summaries.summary", ";"))
+    legs = (
+        summaries.groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(F.struct("piece", "summary"))).alias("summaries"))
+        .select("conv_id", F.posexplode(route).alias("piece", "leg"))
+    )
+    scripts = _in_tasks(_scripts, "array<string>", costs)("symbols", "leg")
+    scripted = materialize(_unrolled(lookup(pieces, legs, ["conv_id", "piece"], "inner"), scripts))
+    return look_back(scripted, ["conv_id"], ["position"], sums={"new_turn": _turns_left()})
+
+
+def _pieces(ordered: DataFrame) -> DataFrame:
+    rows = _diagnosed(ordered)
+    return (
+        rows.groupBy("conv_id", F.expr(f"int(position DIV {PIECE_ROWS}) AS piece"))
+        .agg(F.sort_array(F.collect_list(F.struct(*rows.drop("conv_id").columns))).alias("rows"))
+        .withColumn("symbols", F.array_join("rows.symbol", " "))
+    )
+
+
+def _unrolled(pieces: DataFrame, scripts: Column) -> DataFrame:
+    zipped = pieces.withColumn("script", scripts).select("conv_id", F.inline(F.arrays_zip("rows", "script")))
+    return zipped.select("conv_id", "rows.*", "script")
+
+
+def _diagnosed(ordered: DataFrame) -> DataFrame:
+    """The faults of distinct rows that know their neighbour. A `symbol` is followed by the number of its copies."""
+    initial, copies = F.left("role", F.lit(1)), F.col("copies")
+    is_usable = ~F.col("is_blank") & ~F.col("is_repeat")
     letter = F.when(initial.isin(*ROLES), initial).otherwise(OTHER_ROLE)
     symbol = F.when(~is_usable, UNUSABLE).when(F.col("is_cut_off"), F.upper(letter)).otherwise(letter)
     is_illegal = (~F.concat("initial_before", initial).isin(*LEGAL_NEIGHBOURS)).eqNullSafe(True)
-    return lookup(ordered, firsts.where("uses > 1"), saying).select(
+    return ordered.select(
         "position",
         *ROW_KEY,
         F.concat(symbol, copies.cast("string")).alias("symbol"),
@@ -217,11 +268,21 @@ def _route(powers: Powers, summaries: str) -> list[str]:
 
 
 def _scripts(powers: Powers, symbols: str, leg: str) -> list[str]:
+    return _cut(_transition(powers, symbols), symbols, leg)
+
+
+def _cut(transition: Transition, symbols: str, leg: str) -> list[str]:
     """The piece's script, cut after the last copy of each row."""
-    script, scripts, start = _transition(powers, symbols).unroll(int(leg[0]), int(leg[1])), [], 0
+    script, scripts, start = transition.unroll(int(leg[0]), int(leg[1])), [], 0
     for row in symbols.split():
         scripts.append(re.compile(f"(?:(?:I.)*+[KRD].){{{row[1:]}}}+").match(script, start)[0])
         start += len(scripts[-1])
     if leg.endswith("."):
         scripts[-1] += CLOSING_SCRIPTS[int(leg[1])]
     return scripts
+
+
+def _whole_scripts(powers: Powers, symbols: str) -> list[str]:
+    """The scripts of a conversation that is a single piece."""
+    transition = _transition(powers, symbols)
+    return _cut(transition, symbols, f"{START}{transition.then(powers.closing()).paths[START, START].choice}.")
