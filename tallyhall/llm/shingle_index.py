@@ -6,6 +6,7 @@ near copies of a book thus have a single bundle in common, instead of a million
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -29,14 +30,40 @@ from tallyhall.llm.words import (
     segment_sums,
     split_words,
 )
-from tallyhall.session import materialize
+from tallyhall.session import counted, materialize, row_count
 
 POSTINGS_PER_BUCKET = 1 << 20
 
-# A shingle is hot if it would fill a sixteenth of a bucket. Only those in several sets of a chunk are counted for this.
+# A shingle is hot if it would fill a sixteenth of a bucket. It is counted exactly in a chunk where several sets have
+# it. Of the other shingles each chunk reports evenly spaced ones, so that a hot one is expected to be sighted often.
 HOT_POSTINGS = POSTINGS_PER_BUCKET // 16
 MIN_SETS_IN_CHUNK = 3
-MAX_HOT_SHINGLES = 200_000
+SIGHTINGS_WHEN_HOT = 32
+
+# Tasks get the hottest shingles as a list, and any further ones as a bitmap of at most 32 MB.
+MAX_LISTED_SHINGLES = 200_000
+MAX_BITMAP_WORDS = 1 << 22
+
+
+@dataclass(frozen=True)
+class HotShingles:
+    """The shingles to spread over all buckets: some `listed` with their frequency, the rest marked in a `bitmap`.
+
+    Those that are only marked count as `least` frequent. A rare shingle may share the bit of a hot one. That costs it
+    its bundling but changes no link, since prefix filtering is exact under any order on which all sets agree.
+    """
+
+    listed: pd.Series
+    bitmap: np.ndarray
+    least: int
+
+    def frequencies(self, shingles: np.ndarray) -> np.ndarray:
+        """The rough number of sets that have each shingle; 0 unless it is hot."""
+        found = np.append(self.listed.to_numpy(), 0)[self.listed.index.get_indexer(shingles)]
+        if len(self.bitmap):
+            marked = self.bitmap[(shingles >> 6) % len(self.bitmap)] >> (shingles & 63) & 1
+            found = np.maximum(found, marked * self.least)
+        return found
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,8 +87,9 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], np.searchsorted(distinct, bounds)
 
 
-def describe_sets(docs: DataFrame, width: int) -> tuple[DataFrame, pd.Series]:
-    """Each row's `doc_id`, `text_hash`, set `size` and `fingerprint`; and the rough frequency of each hot shingle."""
+def describe_sets(docs: DataFrame, width: int) -> tuple[DataFrame, HotShingles]:
+    """Each row's `doc_id`, `text_hash`, set `size` and `fingerprint`; and the hot shingles."""
+    stride = max(HOT_POSTINGS // SIGHTINGS_WHEN_HOT, 1)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -69,9 +97,13 @@ def describe_sets(docs: DataFrame, width: int) -> tuple[DataFrame, pd.Series]:
             prints = [xxhash.xxh3_128_digest(shingles[first:end]) for first, end in pairwise(bounds.tolist())]
             pooled = np.sort(shingles[np.repeat(~pd.Index(prints).duplicated(), np.diff(bounds))])
             runs = run_bounds(pooled)
-            often = np.diff(runs) >= MIN_SETS_IN_CHUNK
+            counts = np.diff(runs)
+            estimates = np.where(counts >= MIN_SETS_IN_CHUNK, counts, 0)
+            sighted = slice(xxhash.xxh3_64_intdigest(b"".join(prints)) % stride, None, stride)
+            estimates[sighted] = counts[sighted] * np.where(estimates[sighted], 1, stride)
+            reported = np.flatnonzero(estimates)
             sets = _one_list(doc_id=chunk["doc_id"], text_hash=chunk["text_hash"], size=np.diff(bounds), digest=prints)
-            repeated = _one_list(shingle=pooled[runs[:-1][often]], sets=np.diff(runs)[often])
+            repeated = _one_list(shingle=pooled[runs[reported]], sets=estimates[reported])
             yield pa.record_batch({"sets": sets, "repeated": repeated})
 
     by_chunk = materialize(
@@ -81,20 +113,12 @@ def describe_sets(docs: DataFrame, width: int) -> tuple[DataFrame, pd.Series]:
             repeated array<struct<shingle: bigint, sets: bigint>>""",
         )
     )
-    hot = (
-        by_chunk.select(F.inline("repeated"))
-        .groupBy("shingle")
-        .agg(F.sum("sets").alias("sets"))
-        .where(F.col("sets") >= HOT_POSTINGS)
-        .orderBy(F.desc("sets"), "shingle")
-        .limit(MAX_HOT_SHINGLES)
-        .toArrow()
-    )
+    totals = by_chunk.select(F.inline("repeated")).groupBy("shingle").agg(F.sum("sets").alias("sets"))
     sets = by_chunk.select(F.inline("sets")).withColumnRenamed("digest", "fingerprint")
-    return sets, pd.Series(hot["sets"].to_numpy(), hot["shingle"].to_numpy())
+    return sets, _for_tasks(counted(totals.where(F.col("sets") >= HOT_POSTINGS)))
 
 
-def shared_bundles(docs: DataFrame, width: int, postings: int, hot: pd.Series) -> DataFrame:
+def shared_bundles(docs: DataFrame, width: int, postings: int, hot: HotShingles) -> DataFrame:
     """For each `set_id`, the `doc_id` of a text: its `bundles`, rarest first, as `frequency`, `bundle` and `weight`.
 
     All `postings` of a shingle meet in one bucket, to which they travel in packed arrays. Those of `hot` shingles
@@ -107,7 +131,7 @@ def shared_bundles(docs: DataFrame, width: int, postings: int, hot: pd.Series) -
             ids, rows = np.unique(chunk["doc_id"].to_numpy(), return_index=True)
             shingles, bounds = shingle_sets(chunk["text"].take(rows), width)
             owners = np.repeat(ids, np.diff(bounds))
-            salt = np.where(hot.index.get_indexer(shingles) < 0, 0, owners)
+            salt = np.where(hot.frequencies(shingles), owners, 0)
             bucket = (mixed(shingles + salt) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
             order = np.argsort(bucket, kind="stable")
             runs = run_bounds(bucket[order])
@@ -136,23 +160,34 @@ def shared_bundles(docs: DataFrame, width: int, postings: int, hot: pd.Series) -
     )
 
 
+def _for_tasks(hot: DataFrame) -> HotShingles:
+    """Bring any number of counted hot shingles into a form of bounded size."""
+    listed = hot.orderBy(F.desc("sets"), "shingle").limit(MAX_LISTED_SHINGLES).toArrow()
+    bitmap = np.zeros(0 if len(listed) == row_count(hot) else min(row_count(hot), MAX_BITMAP_WORDS), np.int64)
+    if len(bitmap):
+        word = F.expr(f"pmod(shiftright(shingle, 6), {len(bitmap)}) AS word")
+        filled = hot.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63))) AS bits")).toArrow()
+        bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return HotShingles(pd.Series(listed["sets"].to_numpy(), listed["shingle"].to_numpy()), bitmap, HOT_POSTINGS)
+
+
 def _one_list(**fields: object) -> pa.ListArray:
     entries = pa.record_batch(fields).to_struct_array()
     return as_lists(np.array([0, len(entries)]), entries)
 
 
-def _shared_postings(shingles: np.ndarray, owners: np.ndarray, hot: pd.Series) -> pa.Table:
+def _shared_postings(shingles: np.ndarray, owners: np.ndarray, hot: HotShingles) -> pa.Table:
     """One row for each set and shingle of it that another set has too. A bundle is named by a hash of its sets."""
     order = np.argsort(shingles)
     lengths = np.diff(run_bounds(shingles[order]))
-    order = order[np.repeat(lengths > 1, lengths) | (hot.index.get_indexer(shingles) >= 0)[order]]
+    order = order[np.repeat(lengths > 1, lengths) | (hot.frequencies(shingles) > 0)[order]]
     # A row that is repeated in several chunks has posted its shingles from each of them.
     postings = pd.DataFrame({"shingle": shingles[order], "owner": owners[order]}).drop_duplicates()
     shingles, owners = postings["shingle"].to_numpy(), postings["owner"].to_numpy()
 
     runs = run_bounds(shingles)
     distinct, lengths = shingles[runs[:-1]], np.diff(runs)
-    hot_frequency = hot.reindex(distinct, fill_value=0).to_numpy()
+    hot_frequency = hot.frequencies(distinct)
     bundles = np.where(hot_frequency > 0, distinct, segment_sums(mixed(owners), runs).view(np.int64))
     frequencies = np.where(hot_frequency > 0, hot_frequency, lengths)
     return pa.table({"set_id": owners, "frequency": frequencies.repeat(lengths), "bundle": bundles.repeat(lengths)})

@@ -5,13 +5,14 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhall.llm import jaccard_join, shingle_index
 from tallyhall.llm.jaccard_join import Similarity, drop_near_duplicates, link_documents, similar_pairs
 from tallyhall.llm.prefix_filter import choose_prefix
 from tests.llm.support import ODD_ROWS, documents, made_up_words, prose, records, words_of
-from tests.support import rows_of
+from tests.support import rows_of, spark_conf
 
 
 def corpus() -> dict[int, str | None]:
@@ -57,10 +58,18 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(jaccard_join, "SETS_PER_BLOCK", 11)
 
 
-@pytest.mark.parametrize("huge", [False, True])
-def test_components_and_link_counts_equal_brute_force(request, spark, huge):
-    if huge:
-        request.getfixturevalue("as_if_huge")
+@pytest.fixture
+def with_a_crowded_bitmap(as_if_huge, monkeypatch):
+    """More hot shingles than are listed, and so few bits for them that many rare ones pass for hot."""
+    monkeypatch.setattr(shingle_index, "HOT_POSTINGS", 30)
+    monkeypatch.setattr(shingle_index, "MAX_LISTED_SHINGLES", 20)
+    monkeypatch.setattr(shingle_index, "MAX_BITMAP_WORDS", 4)
+
+
+@pytest.mark.parametrize("limits", [None, "as_if_huge", "with_a_crowded_bitmap"])
+def test_components_and_link_counts_equal_brute_force(request, spark, limits):
+    if limits:
+        request.getfixturevalue(limits)
     texts = corpus()
     links = all_links(texts)
     lowest, degrees = components(list(texts), links), Counter(doc_id for pair in links for doc_id in pair)
@@ -124,6 +133,22 @@ def test_neither_a_flood_of_near_copies_nor_a_common_template_is_paired_off(spar
     assert tiled[0] < len(flood)
 
 
+@pytest.mark.parametrize("listed", [96, 95, 0])
+def test_hot_shingles_are_found_if_spread_one_to_a_chunk_and_if_too_many_to_list(spark, monkeypatch, listed):
+    def hashed(text: str) -> np.ndarray:
+        return shingle_index.shingle_sets(pa.array([text]), 5)[0]
+
+    monkeypatch.setattr(shingle_index, "HOT_POSTINGS", 256)
+    monkeypatch.setattr(shingle_index, "MAX_LISTED_SHINGLES", listed)
+    passage = " ".join(f"p{at}" for at in range(100))
+    docs = documents(spark, [(number, f"{passage} {prose(number, 30)}") for number in range(600)])
+    with spark_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        _, hot = shingle_index.describe_sets(docs, 5)
+    assert (len(hot.listed), len(hot.bitmap)) == (listed, 0 if listed == 96 else 96)
+    assert hot.frequencies(hashed(passage)).min() >= 256
+    assert np.mean(hot.frequencies(hashed(prose("rare", 5000))) > 0) < 0.03
+
+
 def test_a_prefix_grows_past_a_common_passage_only_while_that_pays():
     weights = np.array([1, 30, 44])
     cheap, dear = (choose_prefix(100, np.array([50, 50, last]), weights, 75) for last in (50, 10_000))
