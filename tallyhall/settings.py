@@ -33,8 +33,8 @@ class Settings:
 
     as_of: the moment that reports describe, in UTC without a zone; normally when the tables were exported.
     warehouse: folder of the stored tables. Without one, each run gets a new folder on shared storage.
-    clock_quorum: how many different senders must date their events at or after a time, within a stretch of the feeds
-        that is less than twice as long, before the live service takes that time to have come.
+    clock_quorum: how many different senders must date their events at or after a time, and be most of the senders
+        in a stretch of the feeds, before the live service or the ingest stream takes that time to have come.
     files_per_batch: how many input files a stream takes at once; all that are waiting by default.
     poll_seconds: keeps streams and timers running at this pace; by default they stop once they have caught up.
     """
