@@ -4,14 +4,17 @@
     block offsets   int64: the byte at which each block begins, and where the last one ends
     block bounds    int64: the number of ids before each block, and their total
     bounds          int64: the same for each document
+    checksums       int64: the CRC-32 of each block's bytes
     document ids    int64, followed by one byte each that is 1 if the document has no id
     trailer         uint64: bits per id, blocks and documents; then the eight bytes of `MAGIC`
 
 All numbers are little-endian. Eight ids fill exactly `bits` bytes, so any id's place follows from its block's offset.
+Any bits read as ids, so only the checksums reveal damage; they are compared whenever a block is read whole.
 Nothing here needs Spark: a training job can read the files with `TokenFile` alone.
 """
 
 import struct
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -23,7 +26,7 @@ from pyarrow import fs
 
 from tallyhall.llm.words import bounds_of
 
-MAGIC = b"TOKPACK1"
+MAGIC = b"TOKPACK2"
 TRAILER = "<3Q8s"
 LANES = 8
 
@@ -70,15 +73,16 @@ def write_token_file(uri: str, blocks: Iterable[Block], bits: int) -> tuple[pa.A
     """Write at least one block, one at a time. Returns the ids of the documents and the number of tokens."""
     system, path = _resolved(uri)
     system.create_dir(path.rpartition("/")[0])
-    sizes, doc_ids, lengths = [], [], []
+    sizes, checksums, doc_ids, lengths = [], [], [], []
     with system.open_output_stream(path) as file:
         for block in blocks:
-            sizes.append(file.write(pack(block.ids, bits)))
+            sizes.append(file.write(packed := pack(block.ids, bits)))
+            checksums.append(zlib.crc32(packed))
             # A copy, because a slice would keep its whole batch of texts alive.
             doc_ids.append(pa.concat_arrays([block.doc_ids]))
             lengths.append(block.lengths)
         listed, bounds = pa.concat_arrays(doc_ids), bounds_of(np.concatenate(lengths))
-        tables = bounds_of(sizes), bounds_of([each.sum() for each in lengths]), bounds, listed.fill_null(0)
+        tables = bounds_of(sizes), bounds_of([each.sum() for each in lengths]), bounds, checksums, listed.fill_null(0)
         file.write(np.concatenate(tables, dtype="<i8").tobytes())
         file.write(np.asarray(listed.is_null()).tobytes())
         file.write(struct.pack(TRAILER, bits, len(sizes), len(listed), MAGIC))
@@ -90,18 +94,18 @@ class TokenFile:
 
     def __init__(self, uri: str) -> None:
         system, path = _resolved(uri)
-        self._file = system.open_input_file(path)
+        self._uri, self._file = uri, system.open_input_file(path)
         tables_end = self._file.size() - struct.calcsize(TRAILER)
         trailer = self._file.read_at(struct.calcsize(TRAILER), max(tables_end, 0))
         if tables_end < 0 or not trailer.endswith(MAGIC):
             self._file.close()
             raise ValueError(f"not a complete token file: {uri}")
         self.bits, blocks, documents, _ = struct.unpack(TRAILER, trailer)
-        counts = [blocks + 1, blocks + 1, documents + 1, documents]
+        counts = [blocks + 1, blocks + 1, documents + 1, blocks, documents]
         size = 8 * sum(counts) + documents
         tables = self._file.read_at(size, tables_end - size)
         numbers = np.split(np.frombuffer(tables, "<i8", sum(counts)), np.cumsum(counts[:-1]))
-        self._offsets, self._block_bounds, self.bounds, doc_ids = numbers
+        self._offsets, self._block_bounds, self.bounds, self._checksums, doc_ids = numbers
         self.doc_ids = pa.array(doc_ids, mask=np.frombuffer(tables, bool, offset=8 * sum(counts)))
 
     def __enter__(self) -> "TokenFile":
@@ -119,6 +123,9 @@ class TokenFile:
             count = min(stop, int(self._block_bounds[block + 1])) - start
             size = -(-(skipped + count) // LANES) * self.bits
             packed = self._file.read_at(size, int(self._offsets[block]) + group * self.bits)
+            is_whole = size == self._offsets[block + 1] - self._offsets[block]
+            if is_whole and zlib.crc32(packed) != self._checksums[block]:
+                raise ValueError(f"block {block} is damaged: {self._uri}")
             parts.append(unpack(packed, self.bits)[skipped : skipped + count])
             start += count
         return np.concatenate(parts)

@@ -33,7 +33,10 @@ class Encoder:
         self._tokenizer.no_padding()
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         whole, apart = self._each([_SPACING_PROBE]), self._each(_SPACING_PROBE.split())
-        self.by_words = bool(suffix) and whole.flatten().equals(apart.flatten())
+        # Added tokens are matched before words are cut, so they could span two words or end in the middle of one.
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        keeps_words = not any(token.isalpha() or any(map(str.isspace, token)) for token in added)
+        self.by_words = bool(suffix) and keeps_words and whole.flatten().equals(apart.flatten())
         if self.by_words:
             self._word_ends = np.array([id_ for it, id_ in self._tokenizer.get_vocab().items() if it.endswith(suffix)])
             self._forget()
