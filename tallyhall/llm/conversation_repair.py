@@ -5,8 +5,9 @@ Blank rows and rows that repeat an earlier role and text always go.
 
 The edits are planned on digests, so the texts move only when they are put together again. A conversation of up to
 `PIECE_ROWS` rows is planned in one place. A longer one has its repeated rows counted before any shuffle, and is cut
-into pieces of that length. Each piece is multiplied out to one small transition, only these meet to decide the states
-between the pieces, and each piece then unrolls its own edits. Both ways give the same plan.
+into pieces of that length. Each piece is multiplied out to one small transition, and these are multiplied up a
+tree, `FAN_IN` at a time. The best states between them are handed down again, and each piece then unrolls its own edits.
+Both ways give the same plan.
 
 Rows go by `turn`, nulls first, then by role and the start of their text. A null text is blank, a null role is none of
 the three, and rows without `conv_id` form one conversation. Texts of any length are compared and kept whole. Other
@@ -39,9 +40,10 @@ from tallyhall.llm.edit_paths import (
 )
 from tallyhall.operators.joins import lookup, stacked
 from tallyhall.operators.ordered import look_back
-from tallyhall.session import broadcast_if_few, counted, materialize, row_count
+from tallyhall.session import broadcast_if_few, counted, materialize, observed, row_count
 
 PIECE_ROWS = 2048
+FAN_IN = 1024
 DIGESTS_PER_BATCH = 10_000
 
 ROLES = {"s": "system", "u": "user", "a": "assistant"}
@@ -191,20 +193,34 @@ def _planned_in_pieces(rows: DataFrame, costs: EditCosts) -> DataFrame:
     ordered = look_back(distinct, ["conv_id"], ROW_ORDER, {"position": F.lit(1)}, _neighbour_values())
     firsts = distinct.groupBy(*SAYING).agg(F.min(F.struct("turn")).alias("first"), F.count("*").alias("uses"))
     is_repeat = F.expr("first IS NOT NULL AND NOT first.turn <=> turn")
-    pieces = materialize(_pieces(lookup(ordered, firsts.where("uses > 1"), SAYING).withColumn("is_repeat", is_repeat)))
+    marked = lookup(ordered, firsts.where("uses > 1"), SAYING).withColumn("is_repeat", is_repeat)
+    pieces, seen = observed(_pieces(marked), last_piece=F.max("piece"))
 
     summaries = pieces.select("conv_id", "piece", _in_tasks(_summary, "string", costs)("symbols").alias("summary"))
-    route = _in_tasks(_route, "array<string>", costs)(F.array_join("summaries.summary", ";"))
-    legs = (
-        summaries.groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(F.struct("piece", "summary"))).alias("summaries"))
-        .select("conv_id", F.posexplode(route).alias("piece", "leg"))
-    )
+    legs = _legs(summaries, seen["last_piece"], costs)
     scripts = _in_tasks(_scripts, "array<string>", costs)("symbols", "leg")
     scripted = materialize(_unrolled(lookup(pieces, legs, ["conv_id", "piece"], "inner"), scripts))
     return look_back(scripted, ["conv_id"], ["position"], sums={"new_turn": _turns_left()})
 
 
+def _legs(summaries: DataFrame, last_piece: int, costs: EditCosts) -> DataFrame:
+    """The `leg` of each piece on its conversation's best route. `FAN_IN` pieces are one piece of the level above."""
+    groups = (
+        summaries.groupBy("conv_id", F.expr(f"int(piece DIV {FAN_IN}) AS parent"))
+        .agg(F.expr("array_join(sort_array(collect_list(struct(piece, summary))).summary, ';') AS summaries"))
+        .withColumnRenamed("parent", "piece")
+    )
+    if last_piece < FAN_IN:
+        route = _in_tasks(_whole_route, "array<string>", costs)("summaries")
+    else:
+        groups = materialize(groups.withColumn("summary", _in_tasks(_joint_summary, "string", costs)("summaries")))
+        above = _legs(groups.drop("summaries"), last_piece // FAN_IN, costs)
+        groups = lookup(groups, above, ["conv_id", "piece"], "inner")
+        route = _in_tasks(_route, "array<string>", costs)("summaries", "leg")
+    legs = groups.select("conv_id", "piece", F.posexplode(route).alias("child", "leg"))
+    return legs.selectExpr("conv_id", f"piece * {FAN_IN} + child AS piece", "leg")
+
+
 def _pieces(ordered: DataFrame) -> DataFrame:
     rows = _diagnosed(ordered)
     return (
@@ -254,17 +270,35 @@ def _transition(powers: Powers, symbols: str) -> Transition:
     return powers.over(pair for row in symbols.split() for pair in ((row[0], 1), (UNUSABLE, int(row[1:]) - 1)))
 
 
-def _summary(powers: Powers, symbols: str) -> str:
-    return json.dumps([(*states, path.cost, path.order) for states, path in _transition(powers, symbols).paths.items()])
+def _written(transition: Transition) -> str:
+    return json.dumps([(*states, path.cost, path.order) for states, path in transition.paths.items()])
 
 
-def _route(powers: Powers, summaries: str) -> list[str]:
-    """A leg for each piece: the digits of the states before and after it, and a full stop after the last."""
+def _chained(summaries: str) -> Transition:
+    """The product of consecutive pieces, which unrolls to their legs: the digits of the states around each."""
     pieces = [
         Transition({(entry, end): Path(cost, order, f" {entry}{end}") for entry, end, cost, order in json.loads(paths)})
         for paths in summaries.split(";")
     ]
-    return f"{product([*pieces, powers.closing()]).unroll(START, START)}.".split()
+    return product(pieces)
+
+
+def _summary(powers: Powers, symbols: str) -> str:
+    return _written(_transition(powers, symbols))
+
+
+def _joint_summary(powers: Powers, summaries: str) -> str:
+    return _written(_chained(summaries))
+
+
+def _whole_route(powers: Powers, summaries: str) -> list[str]:
+    """A leg for each piece of a conversation, with a full stop after the last."""
+    return f"{_chained(summaries).then(powers.closing()).unroll(START, START)}.".split()
+
+
+def _route(powers: Powers, summaries: str, leg: str) -> list[str]:
+    """The legs of the pieces that together make up `leg`."""
+    return f"{_chained(summaries).unroll(int(leg[0]), int(leg[1]))}{leg[2:]}".split()
 
 
 def _scripts(powers: Powers, symbols: str, leg: str) -> list[str]:
