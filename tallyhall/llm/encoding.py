@@ -2,7 +2,8 @@
 
 The library manages about a megabyte a second. Most words of a corpus are repetitions, though, and a vocabulary that
 marks word ends and drops white space encodes a word alike wherever it stands. For such a vocabulary the library sees
-each distinct word once, and texts are put together from the words' ids.
+each distinct word once, and texts are put together from the words' ids. If a word also ends before a full stop or a
+comma, these count as words of their own, which leaves far fewer distinct ones.
 """
 
 import os
@@ -17,9 +18,13 @@ from tallyhall.llm.words import as_lists
 # This many words take about 80 MB with their ids.
 REMEMBERED_WORDS = 1 << 21
 WORDS_PER_CALL = 1000
+# A word that texts hardly ever hold. Where one does, its call is repeated word by word.
+SEPARATOR = "\x1a"
+MARKS = ".,"
 
 IDS = pa.list_(pa.uint32())
 _SPACING_PROBE = " It's  a\tTEST,\n\nof\x0bevery\x0ckind\r\n of 12 blanks . "
+_MARKS_PROBE = "It's. A TEST, e.g., of... x.y,z,' n.5 end.!"
 
 
 class Encoder:
@@ -34,11 +39,15 @@ class Encoder:
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         whole, apart = self._each([_SPACING_PROBE]), self._each(_SPACING_PROBE.split())
         # Added tokens are matched before words are cut, so they could span two words or end in the middle of one.
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         keeps_words = not any(token.isalpha() or any(map(str.isspace, token)) for token in added)
-        self.by_words = bool(suffix) and keeps_words and whole.flatten().equals(apart.flatten())
+        self._separator = self._each([SEPARATOR]).flatten().to_numpy()
+        is_marked = bool(suffix) and len(self._separator) == 1
+        self.by_words = is_marked and keeps_words and whole.flatten().equals(apart.flatten())
         if self.by_words:
             self._word_ends = np.array([id_ for it, id_ in self._tokenizer.get_vocab().items() if it.endswith(suffix)])
+            probes = pa.array([_MARKS_PROBE, *(f"a{token}." for token in added)])
+            self._cuts_marks = self._each(probes.to_pylist()).equals(self._each(_marks_apart(probes).to_pylist()))
             self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +55,8 @@ class Encoder:
         if not self.by_words:
             encoded = self._each(texts.to_pylist())
             return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        texts = texts.cast(pa.string())
+        words = pc.ascii_split_whitespace(_marks_apart(texts) if self._cuts_marks else texts)
         coded = words.flatten().dictionary_encode()
         encoded = self._of_words(coded.dictionary).take(coded.indices)
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[words.offsets.to_numpy()]
@@ -60,20 +70,44 @@ class Encoder:
         wanted = pc.index_in(self._words, distinct)
         known_as = np.full(len(distinct), -1)
         known_as[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
-        is_new, is_plain = known_as < 0, np.asarray(pc.ascii_is_alpha(distinct))
-        for chosen, encode in ((is_new & is_plain, self._together), (is_new & ~is_plain, self._each)):
+        is_new, is_plain = known_as < 0, np.asarray(pc.utf8_is_alpha(distinct))
+        for chosen, encode in ((is_new & is_plain, self._together), (is_new & ~is_plain, self._separated)):
             words = distinct.filter(chosen)
             known_as[chosen] = len(self._words) + np.arange(len(words))
             calls = (words[first : first + WORDS_PER_CALL] for first in range(0, len(words), WORDS_PER_CALL))
-            self._ids = pa.concat_arrays([self._ids, *(encode(call.to_pylist()) for call in calls)])
+            self._ids = pa.concat_arrays([self._ids, *map(encode, calls)])
             self._words = pa.concat_arrays([self._words, words])
         return self._ids.take(known_as)
 
     def _each(self, texts: list[str]) -> pa.ListArray:
         return pa.array([each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)], IDS)
 
-    def _together(self, words: list[str]) -> pa.ListArray:
-        """Words of letters have one word end each, so they can be encoded as one text and cut apart there."""
-        ids = self._each([" ".join(words)]).flatten()
+    def _joined(self, words: pa.Array, after_each: str) -> pa.Array:
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), after_each)[0].as_py()
+        return self._each([text + after_each]).flatten()
+
+    def _together(self, words: pa.Array) -> pa.ListArray:
+        """Words of letters seldom have more than one word end, so they are encoded as one text and cut apart there."""
+        ids = self._joined(words, " ")
         ends = np.flatnonzero(np.isin(ids, self._word_ends, kind="table")) + 1
-        return as_lists(np.append(0, ends), ids) if len(ends) == len(words) else self._each(words)
+        return as_lists(np.append(0, ends), ids) if len(ends) == len(words) else self._each(words.to_pylist())
+
+    def _separated(self, words: pa.Array) -> pa.ListArray:
+        """Other words may have any number of word ends, so they are cut apart at a `SEPARATOR` after each."""
+        ids = self._joined(words, f" {SEPARATOR} ").to_numpy()
+        cuts = np.flatnonzero(ids == self._separator)
+        if len(cuts) != len(words):
+            return self._each(words.to_pylist())
+        return as_lists(np.append(0, cuts - np.arange(len(cuts))), np.delete(ids, cuts))
+
+
+def _marks_apart(texts: pa.StringArray) -> pa.StringArray:
+    """The texts with a space between each ASCII letter and one of the `MARKS` that follows it."""
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    data, bounds = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    marks = np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in MARKS.encode()])) + 1
+    lower_case = data[marks - 1] | 0x20
+    marks = marks[(lower_case >= ord("a")) & (lower_case <= ord("z"))]
+    shifted = (bounds + np.searchsorted(marks, bounds)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(texts), *map(pa.py_buffer, (shifted, np.insert(data, marks, ord(" ")))))
