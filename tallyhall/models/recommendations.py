@@ -16,13 +16,16 @@ from tallyhall.operators.joins import lookup, stacked
 from tallyhall.operators.ordered import numbered
 from tallyhall.operators.ranking import top
 from tallyhall.plans.boards.measures import visible_groups
-from tallyhall.session import materialize
+from tallyhall.session import counted, materialize, materialize_keys, row_count, tasks_for
 from tallyhall.settings import DEFAULTS, Settings
 from tallyhall.sources.tables import CHAT_GROUPS, MESSAGES, ByHash, Table
 from tallyhall.sources.warehouse import Warehouse
 
 LIST_LENGTH = 10
 
+# Nearly all users look at the same first places of a shelf, so these are sent to them.
+FRONT_PLACES = 100
+
 # An account that posts everywhere looks far along its shelves. Blocks of places spread that over tasks.
 PLACES_PER_BLOCK = 1000
 
@@ -46,44 +49,65 @@ def _on_shelves(groups: DataFrame) -> DataFrame:
     )
 
 
-def _worth_per_poster(posted: DataFrame, groups: DataFrame, stocked: DataFrame) -> DataFrame:
+def _worth_per_poster(posted: DataFrame, groups: DataFrame, stocked: DataFrame, tasks: int) -> DataFrame:
     """For each user's shelves: their `own_groups` there, and what a poster adds to a score from there outwards."""
-    shelved = _on_shelves(lookup(posted, groups.select("group_id", "lang", "category"), ["group_id"]))
+    described = lookup(posted, groups.select("group_id", "lang", "category"), ["group_id"])
+    shelved = _on_shelves(described.drop("group_id").repartition(tasks, "user_id"))
     visits = shelved.groupBy("user_id", "shelf", "level", "path").agg(F.count("*").alias("own_groups"))
-    sizes = stocked.groupBy("shelf").agg(F.sum("posters").alias("shelf_posters"))
+    sizes = materialize_keys(stocked.groupBy("shelf").agg(F.sum("posters").alias("shelf_posters")))
 
     def at_level(level: int, value: str) -> Column:
         beneath = Window.partitionBy("user_id", F.get("path", level))
         return F.max(F.when(F.col("level") == level, F.expr(value))).over(beneath)
 
     shares = sum(F.coalesce(at_level(level, "own_groups / shelf_posters"), F.lit(0.0)) for level in LEVELS)
-    by_user = lookup(visits, sizes, ["shelf"], "inner").repartition("user_id")
+    by_user = lookup(visits, sizes, ["shelf"], "inner")
     return by_user.select("user_id", "shelf", "own_groups", (shares / at_level(0, "own_groups")).alias("worth"))
 
 
+def _offers(shelves: DataFrame, placed: DataFrame, tasks: int) -> DataFrame:
+    """The `score` of each group that a user finds on one of their `shelves`, looking as far as its `depth`."""
+    front = shelves.selectExpr("*", f"explode(sequence(1L, least(depth, {FRONT_PLACES}))) AS place")
+    back = (
+        shelves.where(f"depth > {FRONT_PLACES}")
+        .selectExpr("*", f"explode(sequence({FRONT_PLACES + 1}L, depth, {PLACES_PER_BLOCK})) AS first")
+        .repartition(tasks, "user_id", "shelf", "first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {PLACES_PER_BLOCK - 1}, depth))) AS place")
+    )
+    in_front, spot = F.col("place") <= FRONT_PLACES, ["shelf", "place"]
+    found = stacked(
+        lookup(front, materialize_keys(placed.where(in_front)), spot, "inner"),
+        lookup(back, placed.where(~in_front), spot, "inner"),
+    )
+    return found.selectExpr("user_id", "group_id", "worth * posters AS score")
+
+
 def recommend(messages: DataFrame, groups: DataFrame, eligible: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Each poster's best `eligible` groups among those that have messages and none from them."""
-    posted = materialize(messages.select("group_id", "user_id").distinct())
+    posted = counted(messages.select("group_id", "user_id").distinct())
     audiences = posted.groupBy("group_id").agg(F.count("*").alias("posters"))
     stocked = materialize(_on_shelves(audiences.join(eligible.select("group_id", "lang", "category"), "group_id")))
-    placed = numbered(stocked.drop("path", "level"), ["shelf"], [F.desc("posters"), "group_id"], "place")
+    placed = materialize(numbered(stocked.drop("path", "level"), ["shelf"], [F.desc("posters"), "group_id"], "place"))
 
     # Looking as much further along a shelf as the user has groups on it always leaves a full list.
-    depth = f"own_groups + {length}"
-    browsed = (
-        _worth_per_poster(posted, groups, stocked)
-        .selectExpr("*", f"explode(sequence(1L, {depth}, {PLACES_PER_BLOCK})) AS first")
-        .repartition("user_id", "shelf", "first")
-        .selectExpr("*", f"explode(sequence(first, least(first + {PLACES_PER_BLOCK - 1}, {depth}))) AS place")
-    )
-    offers = lookup(browsed, materialize(placed), ["shelf", "place"], "inner")
+    depth = F.col("own_groups") + length
+    tasks = tasks_for(posted.sparkSession, row_count(posted) * len(SHELVES) * (length + 1))
+    shelves = materialize(_worth_per_poster(posted, groups, stocked, tasks).withColumn("depth", depth))
+
+    # Most lists are settled in one task. The offers to a user who looks far are first narrowed down in lanes.
+    far = shelves.where(f"depth > {FRONT_PLACES}").groupBy("user_id").agg(F.sum("depth").alias("depth"))
+    lanes = materialize_keys(far.selectExpr("user_id", f"depth DIV {PLACES_PER_BLOCK} + 1 AS lanes"))
     unvisited = (
-        stacked(offers.selectExpr("user_id", "group_id", "worth * posters AS score"), posted)
-        .groupBy("user_id", "group_id")
+        lookup(stacked(_offers(shelves, placed, tasks), posted), lanes, ["user_id"])
+        .selectExpr("user_id", "group_id", "score", "pmod(xxhash64(group_id), coalesce(lanes, 1)) AS lane")
+        .repartition(tasks, "user_id", "lane")
+        .groupBy("user_id", "lane", "group_id")
         .agg(F.max("score").alias("score"), F.expr("bool_or(score IS NULL) AS visited"))
         .where("NOT visited")
     )
-    return top(unvisited, ["user_id"], [F.desc("score"), "group_id"], length)
+    best_first = [F.desc("score"), "group_id"]
+    finalists = top(unvisited, ["user_id", "lane"], best_first, length).drop("lane", "position")
+    return top(finalists.repartition(tasks, "user_id"), ["user_id"], best_first, length)
 
 
 def group_recommendations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -33,6 +33,9 @@ RECOMMENDED_CONF = {
 # A hash table of this many id tuples takes well under 100 MB.
 MAX_BROADCAST_KEYS = 500_000
 
+# Sorting or aggregating this many narrow rows takes a task about 200 MB.
+ROWS_PER_TASK = 2_000_000
+
 _ROW_COUNTS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
@@ -109,6 +112,14 @@ def materialize_keys(keys: DataFrame) -> DataFrame:
     return broadcast_if_few(counted(keys))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of partitions that keeps every core busy and gives none more than `ROWS_PER_TASK` of so many `rows`.
+
+    Adaptive execution sizes a task by the compressed bytes that it reads, which says little if it multiplies its rows.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs together and return their results once all have ended."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
