@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhall.operators import ordered
+from tallyhall.session import counted
 from tallyhall.sources.tables import GROUPS_REF
 from tallyhall.sources.timeline import KNOWN, Timeline, edits
 from tests.support import frame, rows_of, stop
@@ -38,3 +39,25 @@ def test_a_timeline_of_small_groups_is_read_without_slicing(spark, monkeypatch):
     monkeypatch.setattr(ordered, "_sliced", stop)
     found = titles.at(requests, ["title"])
     assert rows_of(found, "update_id", "title") == [(10, "first"), (11, None), (30, "second"), (31, "new")]
+
+
+@pytest.mark.parametrize(("limit", "counts", "is_sliced"), [(100, 0, False), (6, 1, False), (3, 1, True)])
+def test_the_stored_table_is_not_read_to_find_large_keys(spark, monkeypatch, limit, counts, is_sliced):
+    stored = frame(spark, GROUPS_REF.columns, [*2 * [{"group_id": 1, "title": "first"}], {"title": "no id"}])
+    renames = frame(spark, "group_id bigint, update_id bigint, title string", [(1, 20, None), (1, 40, "last")])
+    titles = Timeline(GROUPS_REF, stored, counted(edits(renames, GROUPS_REF, {KNOWN: "true", "title": "title"})))
+    requests = frame(spark, "group_id bigint, update_id bigint", [(1, 10), (None, 11), (2, 12), (1, 30), (1, 50)])
+    plans, sliced, look_back = [], [], ordered.look_back
+
+    def noting_plan(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return counted(rows)
+
+    monkeypatch.setattr(ordered, "counted", noting_plan)
+    monkeypatch.setattr(ordered, "look_back", lambda *arguments: sliced.append(True) or look_back(*arguments))
+    monkeypatch.setattr(ordered, "MAX_UNSLICED_GROUP", limit)
+    found = rows_of(titles.at(requests, ["title"]), "update_id", "title")
+    assert found == [(10, "first"), (11, None), (12, None), (30, None), (50, "last")]
+    assert len(plans) == counts and bool(sliced) == is_sliced
+    # Of the three inputs, only the stored rows are not materialized.
+    assert not any("LocalRelation" in plan for plan in plans)
